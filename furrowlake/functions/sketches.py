@@ -1,0 +1,12 @@
+"""Mergeable summaries of fixed size."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# 2^14 registers: 16 kB at most, and a standard error of 0.8%.
+_LOG2_REGISTERS = 14
+
+
+def distinct_sketch(value: Column) -> Column:
+    """Aggregate non-null values into a HyperLogLog sketch. They are hashed first, or empty text would be skipped."""
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG2_REGISTERS)

@@ -1,0 +1,64 @@
+"""Loads archived exports into bronze, delivery by delivery, so that later layers are built as they are when live."""
+
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import SparkSession
+
+from furrowlake.ingest.ingestor import stamped
+from furrowlake.ingest.spec import Partition, Sink
+from furrowlake.session import side_by_side
+from furrowlake.sources import exports
+from furrowlake.sources.exports import Export
+from furrowlake.storage.lakehouse import Lakehouse
+from furrowlake.streaming.flows import Flow, run_flows
+
+_MONTHLY = Partition("year_month")
+
+BRONZE_SINKS = {
+    exports.APP_EVENTS: Sink("events_raw", partition=_MONTHLY),
+    exports.ORDER_CHANGES: Sink("orders_raw", partition=_MONTHLY),
+    exports.SENSOR_READINGS: Sink("sensor_raw", partition=_MONTHLY),
+    exports.INVENTORY_SNAPSHOTS: Sink("inventory_raw", partition=_MONTHLY),
+    exports.PRODUCT_EXPORTS: Sink("products_raw"),
+    exports.WEATHER_FORECASTS: Sink("weather_raw"),
+}
+
+# Ways to group the deliveries into runs, as one SQL condition per run.
+ONE_RUN = ("true",)
+TWO_RUNS = ("drop_no <= 10", "drop_no > 10")
+THREE_RUNS = ("drop_no < 6", "drop_no BETWEEN 6 AND 10", "drop_no > 10")
+
+FlowOf = Callable[[Lakehouse], Flow]
+
+
+def load_deliveries(lake: Lakehouse, data_dir: str, datasets: Sequence[Export], deliveries: str = "true") -> None:
+    """Append the rows of the chosen deliveries, unchanged, to each dataset's bronze table."""
+
+    def load(dataset: Export) -> None:
+        sink = BRONZE_SINKS[dataset]
+        rows = stamped(dataset.read(lake.spark, data_dir).where(deliveries), datetime.now(UTC), sink.partition)
+        table = lake.bronze.table(sink.name, partition_by=sink.partition and sink.partition.name)
+        table.declare(rows.schema).append(rows)
+
+    side_by_side(lake.spark, load, datasets)
+
+
+def backfill(
+    spark: SparkSession,
+    data_dir: str,
+    datasets: Sequence[Export],
+    *stages: FlowOf | Sequence[FlowOf],
+    runs: Sequence[str] = ONE_RUN,
+) -> Lakehouse:
+    """Build a new lakehouse from exports.
+
+    Each run loads its deliveries and then drains the stages in turn; a stage is one flow, or several that run side
+    by side. Flows are built anew for each run, so all they carry over is what they saved.
+    """
+    lake = Lakehouse.scratch(spark)
+    for deliveries in runs:
+        load_deliveries(lake, data_dir, datasets, deliveries)
+        for stage in stages:
+            run_flows(flow_of(lake) for flow_of in ([stage] if callable(stage) else stage))
+    return lake

@@ -1,0 +1,32 @@
+"""Raw events stored by channel, so that one channel can be read without the files of the others."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from furrowlake.ingest.ingestor import Ingestor
+from furrowlake.ingest.spec import FileSource, FlowSpec, Partition, Sink
+from furrowlake.sources.exports import APP_EVENTS
+from furrowlake.storage.lakehouse import Lakehouse
+
+EVENTS_BY_CHANNEL = FlowSpec(
+    FileSource("parquet", APP_EVENTS.pattern, schema=APP_EVENTS.schema),
+    Sink("events_by_channel", partition=Partition("column", "channel")),
+)
+
+
+def partition_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the event export into an external table partitioned by channel, and describe each partition.
+
+    Every task writes the channels it meets, so the largest channel is never gathered in one place. Null and empty
+    channels share a partition and read back as null.
+    """
+    ingestor = Ingestor.into(Lakehouse.scratch(spark), landing=data_dir)
+    ingestor.run(EVENTS_BY_CHANNEL)
+    by_channel = ingestor.read(EVENTS_BY_CHANNEL.sink.name).groupBy("channel")
+    return by_channel.agg(F.count("*").alias("row_count"), F.count_distinct("event_id").alias("distinct_events"))
+
+
+CHANNEL_PARTITIONS_SQL = """
+SELECT nullif(channel, '') AS channel, count(*) AS row_count, count(DISTINCT event_id) AS distinct_events
+FROM app_events GROUP BY ALL
+"""

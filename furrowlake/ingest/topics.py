@@ -1,0 +1,103 @@
+"""The business's topics as bronze tables, read from the message archive. Their flows are in ``specs/topics.json``."""
+
+from collections.abc import Iterator
+from dataclasses import replace
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from furrowlake.ingest.ingestor import Ingestor
+from furrowlake.ingest.messages import CONTENT_TYPE, header_text
+from furrowlake.ingest.spec import FlowSpec, packaged_flow
+from furrowlake.operators.joins import lookup
+from furrowlake.sources.brokers import ArchiveBroker, Broker, TableBroker, exported_topics
+from furrowlake.storage.lakehouse import Lakehouse
+from furrowlake.storage.tables import TableKind
+
+POSITION = ("_topic", "_partition", "_offset", "_timestamp")
+REPLAY_FROM = datetime(2026, 2, 1, tzinfo=UTC)
+
+
+def consume(lake: Lakehouse, broker: Broker, flow: FlowSpec) -> DataFrame:
+    """Drain one topic flow into a managed bronze table, and return that table."""
+    ingestor = Ingestor.into(lake, managed=True, broker=broker)
+    ingestor.run(flow)
+    return ingestor.read(flow.sink.name)
+
+
+def replay_in_halves(lake: Lakehouse, archive: ArchiveBroker, topic: str) -> Iterator[Broker]:
+    """Yield a broker that holds the lower half of each partition's offsets, and then once more with all of them."""
+    messages = archive.read().where(F.col("topic") == topic)
+    middles = messages.groupBy("partition").agg(F.avg("offset").alias("_middle"))
+    placed, is_early = lookup(messages, middles, ["partition"]), F.col("offset") <= F.col("_middle")
+    broker = TableBroker(lake.bronze.table("replayed_messages", TableKind.STATE))
+    for half in (is_early, ~is_early):
+        broker.table.append(placed.where(half))
+        yield broker
+
+
+def bronze_json_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a topic of JSON events with envelope and payload columns, stopping midway and resuming."""
+    lake, flow = Lakehouse.scratch(spark), packaged_flow("topics", "sensors_json_raw")
+    for broker in replay_in_halves(lake, exported_topics(spark, data_dir), flow.source.topic):
+        consume(lake, broker, flow)
+    return lake.bronze.table(flow.sink.name).read().drop("_ingested_at")
+
+
+def bronze_avro_topics_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all topics of bare Avro events, found by a pattern, in one table."""
+    flow = packaged_flow("topics", "sensors_avro_raw")
+    return consume(Lakehouse.scratch(spark), exported_topics(spark, data_dir), flow).drop("_ingested_at")
+
+
+def ingest_framed_avro_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a topic of Avro events that start with a schema id, without that prefix."""
+    flow = packaged_flow("topics", "events_framed_raw")
+    stored = consume(Lakehouse.scratch(spark), exported_topics(spark, data_dir), flow)
+    return stored.drop("_ingested_at", "_timestampType")
+
+
+def ingest_topic_from_offsets(spark: SparkSession, data_dir: str, since: datetime = REPLAY_FROM) -> DataFrame:
+    """Replay the JSON topic from each partition's first message at or after ``since``, and expose its headers."""
+    archive, flow = exported_topics(spark, data_dir), packaged_flow("topics", "sensors_json_raw")
+    options = {"startingOffsets": archive.offsets_at(flow.source.topic, since), "includeHeaders": True}
+    stored = consume(Lakehouse.scratch(spark), archive, replace(flow, source=replace(flow.source, options=options)))
+    return stored.select(
+        *POSITION,
+        "_value",
+        F.zeroifnull(F.array_size("_headers")).alias("header_count"),
+        header_text("_headers", CONTENT_TYPE).alias("content_type"),
+    )
+
+
+def preview(rows: DataFrame, count: int = 10) -> DataFrame:
+    """Any ``count`` rows, each with the number of all rows as ``table_rows``."""
+    return rows.limit(count).withColumn("table_rows", F.lit(rows.count()).cast("bigint"))
+
+
+def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the JSON topic, then count the new table and show ten of its rows."""
+    flow = packaged_flow("topics", "sensors_json_raw")
+    stored = consume(Lakehouse.scratch(spark), exported_topics(spark, data_dir), flow)
+    return preview(stored.select(*POSITION, "_value"))
+
+
+JSON_PAYLOADS_SQL = """
+SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS doc
+FROM (SELECT *, try(decode(msg_value)) AS payload FROM topic_messages)
+"""
+JSON_TOPIC_SQL = f"""
+SELECT msg_key AS _key, payload AS _value, topic AS _topic, msg_partition AS _partition, msg_offset AS _offset,
+       msg_ts AS _timestamp, msg_ts_type AS _timestampType, headers AS _headers,
+       doc->>'event_id' AS event_id, doc->>'event_ts' AS event_ts, doc->>'session_id' AS session_id,
+       doc->>'customer_id' AS customer_id, doc->>'event_type' AS event_type, doc->>'product_id' AS product_id,
+       doc->>'channel' AS channel
+FROM ({JSON_PAYLOADS_SQL}) WHERE topic = 'sensors-json'
+"""
+REPLAYED_TOPIC_SQL = f"""
+SELECT _topic, _partition, _offset, _timestamp, _value, coalesce(len(_headers), 0)::INTEGER AS header_count,
+       decode([header.value FOR header IN _headers IF header.key = 'content-type'][-1]) AS content_type
+FROM ({JSON_TOPIC_SQL})
+QUALIFY _offset >= min(_offset) FILTER (_timestamp >= TIMESTAMPTZ '{REPLAY_FROM}') OVER (PARTITION BY _partition)
+"""

@@ -1,0 +1,96 @@
+"""A live list of sessions whose last cart addition was not followed by a purchase within an hour."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from furrowlake.functions.times import HOUR, shifted
+from furrowlake.ingest.backfill import THREE_RUNS, backfill
+from furrowlake.operators.joins import lookup
+from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
+from furrowlake.sources.exports import APP_EVENTS
+from furrowlake.storage.lakehouse import Lakehouse
+from furrowlake.storage.tables import TableKind
+from furrowlake.streaming.flows import Flow
+from furrowlake.streaming.keyed_tables import KeyedTable, content
+
+TIME_TO_BUY = HOUR
+
+
+def abandoned_carts(events: DataFrame, now: Column) -> DataFrame:
+    """The sessions whose time to buy ran out before ``now``, with the number of products ever put in their cart."""
+    carts = (
+        events.where("event_type = 'add_to_cart' AND session_id IS NOT NULL")
+        .groupBy("session_id")
+        .agg(
+            F.max(F.struct("event_ts", "customer_id"))["customer_id"].alias("customer_id"),
+            F.max("event_ts").alias("last_cart_ts"),
+            F.count_distinct("product_id").alias("cart_products"),
+        )
+    )
+    deadline = shifted("last_cart_ts", TIME_TO_BUY)
+    purchases = events.where("event_type = 'purchase'").select("session_id", "event_ts")
+    bought = (
+        lookup(purchases, carts.select("session_id", "last_cart_ts"), ["session_id"], "inner")
+        .where(F.col("event_ts").between(F.col("last_cart_ts"), deadline))
+        .select("session_id")
+        .distinct()
+    )
+    return carts.where(deadline < now).join(bought, "session_id", "left_anti")
+
+
+class AbandonedCarts(KeyedTable):
+    """The list as a keyed table. Its clock is the latest event time seen, so a replay gives the same result.
+
+    A session can become abandoned without any event of its own. Each batch therefore logs its latest time, and also
+    touches the sessions with a deadline that the clock has just passed.
+    """
+
+    def __init__(self, lake: Lakehouse):
+        super().__init__(
+            lake,
+            lake.gold.table("abandoned_carts", TableKind.STREAMING),
+            keys=["session_id"],
+            time="last_cart_ts",
+            summarise=self._cart_facts,
+            derive=lambda facts: abandoned_carts(facts, self._now),
+        )
+        self._now = F.lit(None).cast("timestamp")
+
+    def _cart_facts(self, events: DataFrame) -> DataFrame:
+        concerns_cart = F.col("event_type").isin("add_to_cart", "purchase") & F.col("session_id").isNotNull()
+        return events.where(concerns_cart | (F.col("event_ts") == self._now))
+
+    def merge(self, batch: DataFrame, token: str) -> None:
+        logged = self.log.read()
+        before = _latest_time(logged)
+        self._now = F.greatest(before, _latest_time(batch))
+        falling_due = logged.where(F.col("event_ts") >= shifted(before, -TIME_TO_BUY)).select("session_id")
+        self.merge_touching(batch, token, falling_due)
+
+
+def _latest_time(events: DataFrame) -> Column:
+    (latest,) = events.agg(F.unix_micros(F.max("event_ts"))).first()
+    return F.timestamp_micros(F.lit(latest).cast("bigint"))
+
+
+def abandoned_carts_flow(lake: Lakehouse) -> Flow:
+    return AbandonedCarts(lake).flow(event_stream(lake).drop("event_id", "channel"))
+
+
+def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream events over three runs into the list. A late purchase withdraws its session."""
+    lake = backfill(spark, data_dir, [APP_EVENTS], abandoned_carts_flow, runs=THREE_RUNS)
+    return content(lake.gold.table("abandoned_carts"))
+
+
+ABANDONED_CARTS_SQL = f"""
+WITH clean AS ({CLEAN_EVENTS_SQL}), carts AS (
+    SELECT session_id, last(customer_id ORDER BY event_ts, customer_id) AS customer_id, max(event_ts) AS last_cart_ts,
+           count(DISTINCT product_id) AS cart_products
+    FROM clean WHERE event_type = 'add_to_cart' AND session_id IS NOT NULL GROUP BY session_id
+)
+SELECT * FROM carts
+WHERE last_cart_ts + INTERVAL 1 HOUR < (SELECT max(event_ts) FROM clean)
+  AND NOT EXISTS (SELECT 1 FROM clean WHERE clean.session_id = carts.session_id AND event_type = 'purchase'
+                                        AND event_ts BETWEEN last_cart_ts AND last_cart_ts + INTERVAL 1 HOUR)
+"""

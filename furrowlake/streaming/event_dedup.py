@@ -1,0 +1,41 @@
+"""Events without their redelivered copies."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from furrowlake.functions.times import utc_period
+from furrowlake.ingest.backfill import THREE_RUNS, backfill
+from furrowlake.operators.joins import lookup
+from furrowlake.silver.events import CLEAN_EVENTS_SQL, EVENT_FIELDS, event_stream
+from furrowlake.sources.exports import APP_EVENTS
+from furrowlake.storage.lakehouse import Lakehouse
+from furrowlake.storage.tables import TableKind
+from furrowlake.streaming.flows import Flow, Progress
+from furrowlake.streaming.keyed_tables import PERIOD, content, in_periods_of
+
+
+def distinct_events_flow(lake: Lakehouse) -> Flow:
+    """Appends each event to ``events_distinct`` when it first arrives. Copies are equal in all seven fields.
+
+    A copy may come at any later time, so nothing can be forgotten. The table itself is therefore the state: a batch
+    is checked against it, and only against the periods in which the batch's events happened.
+    """
+    events = event_stream(lake).withColumn(PERIOD, utc_period("event_ts", lake.grain))
+    table = lake.silver.table("events_distinct", TableKind.STREAMING, partition_by=PERIOD).declare(events.schema)
+
+    def store(batch: DataFrame, token: str) -> None:
+        unseen = batch.distinct()
+        if table.has_files():
+            stored = table.read().where(in_periods_of(batch)).drop(PERIOD)
+            unseen = lookup(unseen, stored, EVENT_FIELDS, "left_anti")
+        table.append_once(unseen.hint("rebalance", PERIOD), token)
+
+    return Flow(Progress.of(table, lake.meta), lambda: events, store)
+
+
+def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream events over three runs, storing each distinct one once however late its copies come."""
+    lake = backfill(spark, data_dir, [APP_EVENTS], distinct_events_flow, runs=THREE_RUNS)
+    return content(lake.silver.table("events_distinct"))
+
+
+DISTINCT_EVENTS_SQL = f"SELECT DISTINCT * FROM ({CLEAN_EVENTS_SQL})"

@@ -1,0 +1,75 @@
+"""Frost alerts per probe. They open and close at different temperatures, so they do not flap around freezing."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from furrowlake.ingest.backfill import THREE_RUNS, backfill
+from furrowlake.operators.ordered import Series, max_before
+from furrowlake.silver.sensors import VALID_READINGS_SQL, reading_stream
+from furrowlake.sources.exports import SENSOR_READINGS
+from furrowlake.storage.lakehouse import Lakehouse
+from furrowlake.storage.tables import TableKind
+from furrowlake.streaming.flows import Flow
+from furrowlake.streaming.keyed_tables import KeyedTable, content
+
+OPENS_AT_CELSIUS = 0
+CLOSES_AT_CELSIUS = 2
+
+
+def frost_alerts(readings: DataFrame) -> DataFrame:
+    """One row per alert, with ``closed_at`` null while it is open. Of simultaneous readings the coldest counts.
+
+    An alert is open whenever the last cold point is later than the last warm one. That turns the state machine into
+    two running maxima, and the last warm point also tells which points share an alert.
+    """
+    time, temperature = F.col("event_ts"), F.col("temperature")
+    cold, warm = temperature <= OPENS_AT_CELSIUS, temperature >= CLOSES_AT_CELSIUS
+    points = readings.groupBy("sensor_id", "event_ts").agg(F.min(temperature).alias("temperature"))
+    was_open = F.coalesce(F.col("last_cold") > F.col("last_warm"), F.col("last_cold").isNotNull())
+    return (
+        Series(points, ["sensor_id"], ["event_ts"])
+        .scan(points, last_cold=max_before(F.when(cold, time)), last_warm=max_before(F.when(warm, time)))
+        .where(cold | was_open)
+        .groupBy("sensor_id", "last_warm")
+        .agg(
+            F.min(time).alias("opened_at"),
+            F.max(F.when(warm, time)).alias("closed_at"),
+            F.count_if(~warm).alias("points"),
+            F.min(temperature).alias("min_temperature"),
+        )
+        .drop("last_warm")
+    )
+
+
+def frost_alerts_flow(lake: Lakehouse) -> Flow:
+    alerts = KeyedTable(
+        lake,
+        lake.gold.table("frost_alerts", TableKind.STREAMING),
+        keys=["sensor_id"],
+        time="opened_at",
+        derive=frost_alerts,
+    )
+    return alerts.flow(reading_stream(lake).select("sensor_id", "event_ts", "temperature"))
+
+
+def stream_field_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream readings over three runs into frost alerts. A late reading revises the alerts around it."""
+    lake = backfill(spark, data_dir, [SENSOR_READINGS], frost_alerts_flow, runs=THREE_RUNS)
+    return content(lake.gold.table("frost_alerts"))
+
+
+FROST_ALERTS_SQL = f"""
+WITH points AS (
+    SELECT sensor_id, event_ts, min(temperature) AS temperature FROM ({VALID_READINGS_SQL}) GROUP BY ALL
+), alerts AS (
+    SELECT cold.sensor_id, min(cold.event_ts) AS opened_at, warm.event_ts AS closed_at
+    FROM (FROM points WHERE temperature <= 0) cold
+    ASOF LEFT JOIN (FROM points WHERE temperature >= 2) warm
+        ON cold.sensor_id = warm.sensor_id AND cold.event_ts < warm.event_ts
+    GROUP BY ALL
+)
+SELECT alerts.*, count(*) AS points, min(temperature) AS min_temperature
+FROM alerts JOIN points USING (sensor_id)
+WHERE event_ts >= opened_at AND (closed_at IS NULL OR event_ts < closed_at)
+GROUP BY ALL
+"""

@@ -1,0 +1,56 @@
+"""Live hourly counts of events, purchases and customers per channel."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from furrowlake.functions.times import HOUR, floor_instant
+from furrowlake.ingest.backfill import THREE_RUNS, backfill
+from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
+from furrowlake.sources.exports import APP_EVENTS
+from furrowlake.storage.lakehouse import Lakehouse
+from furrowlake.storage.tables import TableKind
+from furrowlake.streaming.flows import Flow
+from furrowlake.streaming.keyed_tables import KeyedTable, content
+
+_HOUR_AND_CHANNEL = ("hour_start", "channel")
+
+
+def customer_hours(events: DataFrame) -> DataFrame:
+    """Counts per hour, channel and customer: the least from which distinct customers can be counted exactly."""
+    return events.groupBy(floor_instant("event_ts", HOUR).alias("hour_start"), "channel", "customer_id").agg(
+        F.count("*").alias("event_count"), F.count_if(F.col("event_type") == "purchase").alias("purchases")
+    )
+
+
+def activity_by_hour(hours: DataFrame) -> DataFrame:
+    """Add up ``customer_hours`` from any number of batches."""
+    return hours.groupBy(*_HOUR_AND_CHANNEL).agg(
+        F.sum("event_count").alias("event_count"),
+        F.sum("purchases").alias("purchases"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
+def hourly_activity_flow(lake: Lakehouse) -> Flow:
+    activity = KeyedTable(
+        lake,
+        lake.gold.table("hourly_activity", TableKind.STREAMING),
+        keys=_HOUR_AND_CHANNEL,
+        time="hour_start",
+        summarise=customer_hours,
+        derive=activity_by_hour,
+    )
+    return activity.flow(event_stream(lake).select("event_ts", "channel", "customer_id", "event_type"))
+
+
+def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream events over three runs into hourly counts. A late event corrects its own hour, however old."""
+    lake = backfill(spark, data_dir, [APP_EVENTS], hourly_activity_flow, runs=THREE_RUNS)
+    return content(lake.gold.table("hourly_activity"))
+
+
+ACTIVITY_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', event_ts) AS hour_start, channel, count(*) AS event_count,
+       count(*) FILTER (event_type = 'purchase') AS purchases, count(DISTINCT customer_id) AS customers
+FROM ({CLEAN_EVENTS_SQL}) GROUP BY ALL
+"""

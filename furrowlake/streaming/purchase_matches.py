@@ -1,0 +1,58 @@
+"""Purchases in the app matched with the orders they caused, to expose purchases that never became an order."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from furrowlake.ingest.backfill import THREE_RUNS, backfill
+from furrowlake.operators.joins import join_within
+from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
+from furrowlake.silver.orders import VALID_CHANGES_SQL, change_stream
+from furrowlake.sources.exports import APP_EVENTS, ORDER_CHANGES
+from furrowlake.storage.lakehouse import Lakehouse
+from furrowlake.storage.tables import TableKind
+from furrowlake.streaming.flows import Flow
+from furrowlake.streaming.keyed_tables import KeyedTable, content
+
+MAX_ORDER_DELAY = timedelta(minutes=10)
+
+
+def purchases_and_orders(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """Purchase events and new app orders in one frame, each with nulls in the other's columns."""
+    purchases = events.where("event_type = 'purchase'").select("customer_id", F.col("event_ts").alias("purchase_ts"))
+    new_orders = changes.where("op_type = 'I' AND sales_channel = 'app' AND customer_id IS NOT NULL")
+    orders = new_orders.select("customer_id", "order_id", F.col("op_ts").alias("order_ts"))
+    return purchases.unionByName(orders, allowMissingColumns=True)
+
+
+def match_purchases(both: DataFrame) -> DataFrame:
+    """Each distinct purchase with every order that its customer placed soon after, or with nulls."""
+    purchases = both.select("customer_id", "purchase_ts").dropna().distinct()
+    orders = both.select("customer_id", "order_id", "order_ts").dropna().distinct()
+    return join_within(purchases, orders, ["customer_id"], start="purchase_ts", end="order_ts", span=MAX_ORDER_DELAY)
+
+
+def purchase_matches_flow(lake: Lakehouse) -> Flow:
+    matches = KeyedTable(
+        lake,
+        lake.gold.table("purchase_matches", TableKind.STREAMING),
+        keys=["customer_id"],
+        time="purchase_ts",
+        derive=match_purchases,
+    )
+    return matches.flow(purchases_and_orders(event_stream(lake), change_stream(lake)))
+
+
+def stream_purchase_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match both streams over three runs. Either side may come late; a late order withdraws the unmatched row."""
+    lake = backfill(spark, data_dir, [APP_EVENTS, ORDER_CHANGES], purchase_matches_flow, runs=THREE_RUNS)
+    return content(lake.gold.table("purchase_matches"))
+
+
+PURCHASE_MATCHES_SQL = f"""
+SELECT DISTINCT purchases.customer_id, event_ts AS purchase_ts, order_id, op_ts AS order_ts
+FROM (SELECT * FROM ({CLEAN_EVENTS_SQL}) WHERE event_type = 'purchase') purchases
+LEFT JOIN (SELECT * FROM ({VALID_CHANGES_SQL}) WHERE op_type = 'I' AND sales_channel = 'app') new_orders
+    ON purchases.customer_id = new_orders.customer_id AND op_ts BETWEEN event_ts AND event_ts + INTERVAL 10 MINUTE
+"""

@@ -1,0 +1,54 @@
+"""Live order counts and values per sales channel and status."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from furrowlake.ingest.backfill import THREE_RUNS, backfill
+from furrowlake.operators.changes import WEIGHT
+from furrowlake.silver.orders import CURRENT_ORDERS_SQL, current_orders_flow
+from furrowlake.sources.exports import ORDER_CHANGES
+from furrowlake.storage.lakehouse import Lakehouse
+from furrowlake.storage.tables import TableKind
+from furrowlake.streaming.flows import Flow, Progress
+from furrowlake.streaming.keyed_tables import edit_feed
+
+
+def _summed(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("sales_channel", "order_status").agg(
+        F.sum("order_count").alias("order_count"), F.sum("value_eur").cast("decimal(22,2)").alias("value_eur")
+    )
+
+
+def status_totals_flow(lake: Lakehouse) -> Flow:
+    """Maintains ``status_totals`` from the edits of ``orders_current``, without reading any unchanged order.
+
+    A removed row counts negatively, which takes an order out of its former group. Each batch books its adjustments
+    once in a small ledger, and the totals are that ledger's sums, so a replayed batch changes nothing.
+    """
+    adjustments = edit_feed(lake.silver.table("orders_current")).stream().select(
+        "sales_channel",
+        "order_status",
+        F.col(WEIGHT).alias("order_count"),
+        (F.col(WEIGHT) * F.col("order_total_eur")).alias("value_eur"),
+    )
+    schema = _summed(adjustments).schema
+    ledger = lake.gold.table("status_totals_ledger", TableKind.STATE).declare(schema)
+    totals = lake.gold.table("status_totals", TableKind.STREAMING).declare(schema)
+
+    def store(batch: DataFrame, token: str) -> None:
+        ledger.append_once(_summed(batch), token)
+        totals.overwrite(_summed(ledger.read()).where("order_count > 0"))
+
+    return Flow(Progress.of(totals, lake.meta), lambda: adjustments, store)
+
+
+def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream order changes over three runs into totals of the orders that exist now."""
+    lake = backfill(spark, data_dir, [ORDER_CHANGES], current_orders_flow, status_totals_flow, runs=THREE_RUNS)
+    return lake.gold.table("status_totals").read()
+
+
+STATUS_TOTALS_SQL = f"""
+SELECT sales_channel, order_status, count(*) AS order_count, sum(order_total_eur)::DECIMAL(22, 2) AS value_eur
+FROM ({CURRENT_ORDERS_SQL}) GROUP BY ALL
+"""

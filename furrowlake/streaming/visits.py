@@ -1,0 +1,78 @@
+"""Each customer's events grouped into visits, which end after more than 30 idle minutes."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from furrowlake.functions.times import floor_instant, shifted
+from furrowlake.ingest.backfill import THREE_RUNS, backfill
+from furrowlake.operators.ordered import Series, max_before, previous
+from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
+from furrowlake.sources.exports import APP_EVENTS
+from furrowlake.storage.lakehouse import Lakehouse
+from furrowlake.storage.tables import TableKind
+from furrowlake.streaming.flows import Flow
+from furrowlake.streaming.keyed_tables import KeyedTable, content
+
+MAX_IDLE = timedelta(minutes=30)
+
+
+def activity_cells(events: DataFrame) -> DataFrame:
+    """Summarise events per customer and cell of ``MAX_IDLE``. No visit can end inside a cell, so nothing is lost."""
+    return events.groupBy("customer_id", floor_instant("event_ts", MAX_IDLE).alias("cell")).agg(
+        F.min("event_ts").alias("visit_start"),
+        F.max("event_ts").alias("visit_end"),
+        F.count("*").alias("event_count"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+    )
+
+
+def _combined(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("customer_id", "cell").agg(
+        F.min("visit_start").alias("visit_start"),
+        F.max("visit_end").alias("visit_end"),
+        F.sum("event_count").alias("event_count"),
+        F.sum("purchases").alias("purchases"),
+    )
+
+
+def visits_of(cells: DataFrame) -> DataFrame:
+    """Chain ``activity_cells`` from any number of batches into visits."""
+    cells = _combined(cells)
+    series = Series(cells, ["customer_id"], ["cell"])
+    after_pause = F.coalesce(F.col("visit_start") > shifted("last_seen", MAX_IDLE), F.lit(True))
+    marked = series.scan(cells, last_seen=previous("visit_end")).withColumn("opens", F.when(after_pause, F.col("cell")))
+    labelled = series.scan(marked, opened=max_before("opens")).withColumn("cell", F.coalesce("opens", "opened"))
+    return _combined(labelled).drop("cell")
+
+
+def visits_flow(lake: Lakehouse) -> Flow:
+    visits = KeyedTable(
+        lake,
+        lake.gold.table("customer_visits", TableKind.STREAMING),
+        keys=["customer_id"],
+        time="visit_start",
+        summarise=activity_cells,
+        derive=visits_of,
+    )
+    return visits.flow(event_stream(lake).select("customer_id", "event_ts", "event_type"))
+
+
+def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream events over three runs into visits. A late event can extend a stored visit or join two."""
+    lake = backfill(spark, data_dir, [APP_EVENTS], visits_flow, runs=THREE_RUNS)
+    return content(lake.gold.table("customer_visits"))
+
+
+VISITS_SQL = f"""
+WITH marked AS (
+    SELECT *, event_ts > lag(event_ts) OVER (PARTITION BY customer_id ORDER BY event_ts) + INTERVAL 30 MINUTE AS opens
+    FROM ({CLEAN_EVENTS_SQL})
+), numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY event_ts) AS visit FROM marked
+)
+SELECT customer_id, min(event_ts) AS visit_start, max(event_ts) AS visit_end, count(*) AS event_count,
+       count(*) FILTER (event_type = 'purchase') AS purchases
+FROM numbered GROUP BY customer_id, visit
+"""
