@@ -80,14 +80,15 @@ def live_customers_flow(lake: Lakehouse) -> Flow:
     return view.flow(order_edits.unionByName(events, allowMissingColumns=True))
 
 
-def _view_of_exports(spark: SparkSession, data_dir: str, deliveries: str = "true") -> DataFrame:
+def exported_customer_view(spark: SparkSession, data_dir: str, deliveries: str = "true") -> DataFrame:
+    """``customer_view`` over the chosen deliveries, straight from the exports."""
     changes, events = (export.read(spark, data_dir).where(deliveries) for export in (ORDER_CHANGES, APP_EVENTS))
     return customer_view(ORDER_LOG.current(valid_changes(changes)), clean_events(events))
 
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customer view from the exports, store it as a gold table and return it from there."""
-    return Lakehouse.scratch(spark).refresh_view("customer_360", _view_of_exports(spark, data_dir))
+    return Lakehouse.scratch(spark).refresh_view("customer_360", exported_customer_view(spark, data_dir))
 
 
 def customer_360_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +100,8 @@ def customer_360_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_360_changes(spark: SparkSession, data_dir: str, last_refreshed_drop: int = 10) -> DataFrame:
     """Store, for downstream consumers, the customer rows that the latest deliveries insert, update or delete."""
-    old = _view_of_exports(spark, data_dir, f"drop_no <= {last_refreshed_drop:d}")
-    changes = changes_between(old, _view_of_exports(spark, data_dir), ["customer_id"])
+    old = exported_customer_view(spark, data_dir, f"drop_no <= {last_refreshed_drop:d}")
+    changes = changes_between(old, exported_customer_view(spark, data_dir), ["customer_id"])
     return Lakehouse.scratch(spark).refresh_view("customer_360_changes", changes)
 
 

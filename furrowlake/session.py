@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -62,11 +63,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], object], items: Iterable[Item]) -> None:
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for all items at once, so that the tail of one Spark job does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        for future in [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]:
-            future.result()
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in futures]
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -7,6 +7,7 @@ from that log. Only the periods in which a row really changed are then rewritten
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +35,13 @@ def edit_feed(table: Table) -> Table:
     return table.namespace.table(f"{table.name}_edits", TableKind.STATE)
 
 
+def _periods_of(rows: DataFrame) -> list[date]:
+    return [period for (period,) in rows.select(PERIOD).distinct().collect()]
+
+
 def in_periods_of(rows: DataFrame) -> Column:
     """A partition filter for the periods in which ``rows`` fall. It collects one date per period."""
-    return F.col(PERIOD).isin([period for (period,) in rows.select(PERIOD).distinct().collect()])
+    return F.col(PERIOD).isin(_periods_of(rows))
 
 
 class KeyedTable:
@@ -88,25 +93,19 @@ class KeyedTable:
         """Merge one batch, and derive the keys in ``also_touched`` again although they have no new facts."""
         commit = self.log.append_once(self._facts(batch), token)
         facts, stored = self.log.read(), self.table.read()
-        if not commit.replayed and not self.table.has_files():
+        if commit.replayed:
+            # All keys are compared after a crash, which also restores a partition whose overwrite was cut short.
+            self._replace(stored, self._derive(facts), token)
+        elif not self.table.has_files():
             self._fill(self._derive(facts), token)
-            return
-        # After a crash all keys are compared, which also restores a partition whose overwrite was cut short.
-        if not commit.replayed:
+        else:
             touched = self.log.read_commit(commit).select(*self._keys)
-            if also_touched is not None:
-                touched = touched.unionByName(also_touched)
+            touched = (touched if also_touched is None else touched.unionByName(also_touched)).distinct()
             if self._keyed_by_time:
                 periods = in_periods_of(touched.withColumn(PERIOD, self._period))
                 facts, stored = facts.where(periods), stored.where(periods)
-            facts, stored = (lookup(rows, touched.distinct(), self._keys, "left_semi") for rows in (facts, stored))
-        edits = edits_between(stored, self._derive(facts).withColumn(PERIOD, self._period)).persist()
-        try:
-            if self.feed:
-                self.feed.append_once(edits.hint("rebalance"), token)
-            self._apply(edits)
-        finally:
-            edits.unpersist()
+            facts, stored = (lookup(rows, touched, self._keys, "left_semi") for rows in (facts, stored))
+            self._replace(stored, self._derive(facts), token)
 
     def _by_period(self, rows: DataFrame) -> DataFrame:
         """Gather each period into few files; a large period is split over as many tasks as it needs."""
@@ -121,17 +120,20 @@ class KeyedTable:
             rows = self.feed.read_commit(self.feed.append_once(rows.withColumn(WEIGHT, F.lit(1)), token))
         self.table.overwrite(self._by_period(rows))
 
-    def _apply(self, edits: DataFrame) -> None:
+    def _replace(self, old: DataFrame, new: DataFrame, token: str) -> None:
+        edits = cut_lineage(edits_between(old, new.withColumn(PERIOD, self._period)))
         gains_rows = dict(edits.groupBy(PERIOD).agg(F.max(WEIGHT) > 0).collect())
         if not gains_rows:
             return
+        # The feed comes first: once the table has changed, a replay could no longer tell what the edits were.
+        if self.feed:
+            self.feed.append_once(edits, token)
         added, removed = (edits.where(F.signum(WEIGHT) == sign).drop(WEIGHT) for sign in (1, -1))
         changed = self.table.read().where(F.col(PERIOD).isin(list(gains_rows)))
         kept = lookup(changed, removed, removed.columns, "left_anti")
         emptied = {period for period, gains in gains_rows.items() if not gains}
         if emptied:
-            surviving = kept.where(F.col(PERIOD).isin(list(emptied))).select(PERIOD).distinct()
-            emptied -= {period for (period,) in surviving.collect()}
+            emptied -= set(_periods_of(kept.where(F.col(PERIOD).isin(list(emptied)))))
         self.table.overwrite(kept.unionByName(added.hint("rebalance", PERIOD)))
         for period in emptied:
             self.table.empty_partition(period.isoformat())
