@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from furrowlake.functions.times import utc_period
 from furrowlake.operators.changes import WEIGHT, edits_between
 from furrowlake.operators.joins import lookup
-from furrowlake.session import small_frame
+from furrowlake.session import cut_lineage, small_frame
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import Table, TableKind
 from furrowlake.streaming.flows import Flow, Progress
