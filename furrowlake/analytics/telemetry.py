@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.functions.times import DAY, HOUR, floor_instant, micros, shifted
-from furrowlake.operators.joins import as_of_join, trailing_sums
-from furrowlake.operators.ordered import Series, following
+from furrowlake.operators.joins import as_of_join
+from furrowlake.operators.ordered import Series, following, sum_before
 from furrowlake.silver.sensors import VALID_READINGS_SQL, exported_readings
 from furrowlake.silver.weather import TYPED_FORECASTS_SQL, exported_forecasts
 
@@ -30,9 +30,10 @@ def with_known_forecast(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     A forecast applies once it is both issued and due. The latest one due is also the last to expire, so only that
     one needs checking against the length of a step.
     """
+    usable = forecasts.dropna(subset=["forecast_ts", "temperature"])
     return as_of_join(
         readings,
-        forecasts.dropna(subset=["forecast_ts", "temperature"]).withColumnRenamed("temperature", "forecast_temperature"),
+        usable.withColumnRenamed("temperature", "forecast_temperature"),
         ["field_id"],
         at="event_ts",
         known_from=F.greatest("forecast_ts", "issued_at"),
@@ -66,15 +67,35 @@ def hourly_series(readings: DataFrame, max_bridged: int = MAX_BRIDGED_HOURS) ->
     )
 
 
+def _with_baseline_sums(points: DataFrame) -> DataFrame:
+    """Add the number, ``total`` and ``squares`` of the temperatures that each point's probe sent in the day before.
+
+    A point enters the running sums at its time and leaves them a day later. A sliding frame would instead add up the
+    whole day again for every point, which is quadratic for a probe that reports very often.
+    """
+    entering = F.struct(F.col("event_ts").alias("moment"), F.lit(False).alias("leaves"))
+    leaving = F.struct(shifted("event_ts", DAY).alias("moment"), F.lit(True).alias("leaves"))
+    steps = points.select("sensor_id", "temperature", F.inline(F.array(entering, leaving)))
+    exact = exact_temperature()
+    sums = {
+        name: sum_before(F.when(F.col("leaves"), -amount).otherwise(amount))
+        for name, amount in {"baseline_points": F.lit(1), "total": exact, "squares": exact * exact}.items()
+    }
+    return (
+        Series(points.withColumn("step", entering).select("sensor_id", "step.*"), ["sensor_id"], ["moment", "leaves"])
+        .scan(steps, **sums)
+        .where("NOT leaves")
+        .select("sensor_id", F.col("moment").alias("event_ts"), "temperature", *sums)
+    )
+
+
 def temperature_spikes(readings: DataFrame) -> DataFrame:
     """The points whose temperature lies far from the same probe's previous 24 hours, earlier spikes included."""
     points = readings.groupBy("sensor_id", "event_ts").agg(F.max("temperature").alias("temperature"))
-    exact = exact_temperature()
-    amounts = {"baseline_points": F.lit(1), "total": exact, "squares": exact * exact}
     count, total, squares = F.col("baseline_points"), F.col("total").cast("double"), F.col("squares").cast("double")
     variance = F.try_divide(squares - F.try_divide(total * total, count), count - 1)
     return (
-        trailing_sums(points, points, ["sensor_id"], at="event_ts", point_time="event_ts", amounts=amounts, span=DAY)
+        _with_baseline_sums(points)
         .where(count >= MIN_BASELINE_POINTS)
         .withColumn("baseline_mean", F.try_divide(total, count))
         .withColumn("baseline_sd", F.sqrt(F.greatest(variance, F.lit(MIN_BASELINE_SD**2))))

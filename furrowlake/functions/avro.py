@@ -2,19 +2,24 @@
 
 import io
 import json
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from furrowlake.functions.avro_records import DECODING_ERRORS, compile_schema
+from furrowlake.functions.avro_records import DECODING_ERRORS, compile_schema, read_string_records
 from furrowlake.functions.columns import column
 
 # A magic byte and a four-byte schema id, which schema registries put before the record.
 FRAME_BYTES = 5
 
+# Enough for the length of any string that Spark can hold.
+_MAX_LENGTH_BYTES = 5
+
 
 def has_spark_avro(spark: SparkSession) -> bool:
     """Whether the spark-avro package is on the session's class path."""
@@ -31,8 +36,12 @@ def decode_record(spark: SparkSession, payload: Column, schema: str) -> Column:
     """Decode a bare record into a struct. Its fields are null if the payload is null or cannot be decoded."""
     if has_spark_avro(spark):
         return from_avro(payload, schema, {"mode": "PERMISSIVE"})
-    record_type, read = compile_schema(json.loads(schema))
+    parsed = json.loads(schema)
+    record_type, read = compile_schema(parsed)
+    if not isinstance(record_type, StructType):
+        raise ValueError("The Avro schema of a message must be a record.")
     arrow_type = to_arrow_type(record_type)
+    only_strings = all(field["type"] == "string" for field in parsed["fields"])
 
     def decode(data: bytes | None) -> object:
         try:
@@ -42,23 +51,30 @@ def decode_record(spark: SparkSession, payload: Column, schema: str) -> Column:
 
     @F.arrow_udf(record_type)
     def decode_batch(payloads: pa.Array) -> pa.Array:
+        if only_strings:
+            with suppress(pa.ArrowInvalid):
+                return read_string_records(payloads, arrow_type.names)
         return pa.array([decode(data) for data in payloads.to_pylist()], arrow_type)
 
     return decode_batch(payload)
 
 
-def _length_prefix(data: Column) -> Column:
-    """A byte count in Avro's form: doubled, then in groups of seven bits, all but the last with the top bit set."""
-    doubled = F.length(data).cast("bigint") * 2
-    groups = []
-    for shift in range(0, 32, 7):
-        rest = F.shiftright(doubled, shift)
-        byte = F.unhex(F.hex(F.when(rest < 0x80, rest).otherwise(rest % 0x80 + 0x80)))
-        groups.append(F.when(rest > 0, byte).otherwise(F.lit(b"")) if shift else byte)
-    return F.concat(*groups)
+def _varint(number: Column, max_bytes: int = _MAX_LENGTH_BYTES) -> Column:
+    """A non-negative number in groups of seven bits, lowest first, all but the last with the top bit set."""
+
+    def byte(value: Column) -> Column:
+        return F.substr(F.lit(bytes(range(256))), value.cast("int") + 1, F.lit(1))
+
+    if max_bytes == 1:
+        return byte(number)
+    continued = F.concat(byte(number.bitwiseAND(0x7F) + 0x80), _varint(F.shiftright(number, 7), max_bytes - 1))
+    return F.when(number < 0x80, byte(number)).otherwise(continued)
 
 
 def encode_string_record(*fields: str | Column) -> Column:
     """Encode a bare record of non-null strings, inside the JVM. Null if any field is null."""
-    encoded = [column(field).cast("binary") for field in fields]
-    return F.concat(*(part for data in encoded for part in (_length_prefix(data), data)))
+
+    def append(record: Column, text: Column) -> Column:
+        return F.concat(record, _varint(F.octet_length(text).cast("bigint") * 2), text.cast("binary"))
+
+    return F.aggregate(F.array(*map(column, fields)), F.lit(b""), append)

@@ -1,10 +1,12 @@
 """Reading Avro's binary encoding inside tasks, for clusters that lack the spark-avro package."""
 
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 from typing import BinaryIO
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import types as T
 
 from furrowlake.session import ship_with_tasks
@@ -119,3 +121,38 @@ def compile_schema(schema: str | list | dict) -> tuple[T.DataType, Reader]:
         case {"type": plain}:
             return compile_schema(plain)
     raise NotImplementedError(f"The Avro type {schema!r} needs the spark-avro package.")
+
+
+def _read_lengths(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The string length stated at each start, negative if there is no valid one, and where that string begins."""
+    numbers, unfinished = np.zeros_like(starts), np.ones(len(starts), bool)
+    for shift in range(0, 63, 7):
+        reading = unfinished & (starts < ends)
+        if not reading.any():
+            break
+        byte = data[starts[reading]].astype(np.int64)
+        numbers[reading] |= (byte & 0x7F) << shift
+        unfinished[reading] = byte >= 0x80
+        starts = starts + reading
+    return np.where(unfinished | (numbers % 2 == 1), -1, numbers >> 1), starts
+
+
+def read_string_records(payloads: pa.Array, names: Sequence[str]) -> pa.StructArray:
+    """Decode a batch of records that hold only strings, field by field instead of row by row.
+
+    A record that is cut off becomes null. Raises ``pyarrow.ArrowInvalid`` if the batch holds invalid UTF-8.
+    """
+    payloads = pa.concat_arrays([payloads.fill_null(b"").cast(pa.large_binary())])
+    _, offsets, buffer = payloads.buffers()
+    bounds, data = np.frombuffer(offsets, np.int64, len(payloads) + 1), np.frombuffer(buffer, np.uint8)
+    stops, ends = bounds[:-1], bounds[1:]
+    broken, fields = np.zeros(len(payloads), bool), []
+    for _ in names:
+        lengths, starts = _read_lengths(data, stops, ends)
+        broken |= (lengths < 0) | (lengths > ends - starts)
+        stops = starts + np.where(broken, 0, lengths)
+        # Cut at every start and stop, so that the values alternate with the bytes between them.
+        cuts = pa.py_buffer(np.append(np.column_stack([starts, stops]), bounds[-1]))
+        pieces = pa.Array.from_buffers(pa.large_binary(), 2 * len(payloads), [None, cuts, buffer])
+        fields.append(pieces[::2].cast(pa.string()))
+    return pa.StructArray.from_arrays(fields, names, mask=pa.array(broken))

@@ -1,10 +1,12 @@
 """Casts that give null for a value they cannot read, so that quality rules decide what happens to its row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType, TimestampType
 
-from furrowlake.functions.columns import column
+from furrowlake.functions.columns import column, with_costly_column
 from furrowlake.functions.times import parse_instant
 
 
@@ -38,7 +40,7 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
     return value.try_cast(target)
 
 
-def converted_fields(field_of, source: StructType, target: StructType) -> list[Column]:
+def converted_fields(field_of: Callable[[str], Column], source: StructType, target: StructType) -> list[Column]:
     """The fields of ``target``, converted from ``field_of(name)``, or null where ``source`` lacks the name."""
     return [
         convert(field_of(field.name), source[field.name].dataType, field.dataType).alias(field.name)
@@ -50,4 +52,8 @@ def converted_fields(field_of, source: StructType, target: StructType) -> list[C
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Give ``rows`` exactly the columns and types of a DDL schema. Other columns go and missing ones are null."""
-    return rows.select(*converted_fields(column, rows.schema, StructType.fromDDL(schema)))
+    target, found = StructType.fromDDL(schema), dict(rows.dtypes)
+    for field in target:
+        if field.dataType == TimestampType() and found.get(field.name) == "string":
+            rows = with_costly_column(rows, field.name, parse_instant(field.name))
+    return rows.select(*converted_fields(column, rows.schema, target))

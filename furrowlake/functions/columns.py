@@ -1,6 +1,6 @@
 """Names and columns that stay safe when they come from data."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,12 @@ def column(name: str | Column) -> Column:
 def nulls_last(*names: str) -> list[Column]:
     """Struct fields that order like the named columns with nulls last, for use in ``min(struct(...))``."""
     return [part for name in names for part in (column(name).isNull().alias(f"_no_{name}"), column(name))]
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but ``value`` is computed once per row.
+
+    Spark copies an expression into every filter that it pushes down. It cannot do so with a generator's output,
+    while filters on the other columns still reach the scan.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -50,11 +50,6 @@ def floor_instant(instant: str | Column, step: timedelta) -> Column:
     return F.timestamp_micros(elapsed - F.pmod(elapsed, micros(step)))
 
 
-def days_between(start: str | Column, end: str | Column) -> Column:
-    """Elapsed days with their fraction."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / micros(DAY)
-
-
 def utc_date(instant: str | Column) -> Column:
     """The UTC day of an instant."""
     return F.date_from_unix_date((F.unix_micros(floor_instant(instant, DAY)) / micros(DAY)).cast("int"))

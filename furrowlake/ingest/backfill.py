@@ -1,17 +1,20 @@
-"""Loads archived exports into bronze, delivery by delivery, so that later layers are built as they are when live."""
+"""Brings archived exports into bronze, so that the later layers are built from them as they are from live data."""
 
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
+from hashlib import sha256
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from furrowlake.ingest.ingestor import stamped
 from furrowlake.ingest.spec import Partition, Sink
+from furrowlake.ingest.stamps import stamped
 from furrowlake.session import side_by_side
 from furrowlake.sources import exports
 from furrowlake.sources.exports import Export
 from furrowlake.storage.lakehouse import Lakehouse
-from furrowlake.streaming.flows import Flow, run_flows
+from furrowlake.storage.tables import Table
+from furrowlake.streaming.flows import Flow, Progress, run_flows
 
 _MONTHLY = Partition("year_month")
 
@@ -24,7 +27,7 @@ BRONZE_SINKS = {
     exports.WEATHER_FORECASTS: Sink("weather_raw"),
 }
 
-# Ways to group the deliveries into runs, as one SQL condition per run.
+# Ways to group all deliveries into runs, as one SQL condition per run.
 ONE_RUN = ("true",)
 TWO_RUNS = ("drop_no <= 10", "drop_no > 10")
 THREE_RUNS = ("drop_no < 6", "drop_no BETWEEN 6 AND 10", "drop_no > 10")
@@ -32,18 +35,42 @@ THREE_RUNS = ("drop_no < 6", "drop_no BETWEEN 6 AND 10", "drop_no > 10")
 FlowOf = Callable[[Lakehouse], Flow]
 
 
+def attach_exports(lake: Lakehouse, data_dir: str, datasets: Sequence[Export]) -> None:
+    """Let whole exports serve as read-only bronze tables, without copying them."""
+    for dataset in datasets:
+        lake.bronze.attach(BRONZE_SINKS[dataset].name, dataset.schema, dataset.glob(lake.spark, data_dir))
+
+
+def _bronze_table(lake: Lakehouse, sink: Sink, rows: DataFrame) -> Table:
+    table = lake.bronze.table(sink.name, partition_by=sink.partition_column)
+    return table.declare(stamped(rows, datetime.now(UTC), sink.partition).schema)
+
+
+def _store(table: Table, sink: Sink, rows: DataFrame, token: str) -> None:
+    table.append_once(stamped(rows, datetime.now(UTC), sink.partition), token)
+
+
+def _load_name(data_dir: str, deliveries: str) -> str:
+    return sha256(f"{data_dir} {deliveries}".encode()).hexdigest()[:16]
+
+
 def load_deliveries(lake: Lakehouse, data_dir: str, datasets: Sequence[Export], deliveries: str = "true") -> None:
-    """Append the rows of the chosen deliveries, unchanged, to each dataset's bronze table."""
+    """Append the rows of the chosen deliveries to each dataset's bronze table. Repeating the call adds nothing."""
 
     def load(dataset: Export) -> None:
-        sink = BRONZE_SINKS[dataset]
-        rows = stamped(dataset.read(lake.spark, data_dir).where(deliveries), datetime.now(UTC), sink.partition)
-        table = lake.bronze.table(sink.name, partition_by=sink.partition and sink.partition.name)
-        table.declare(rows.schema).append(rows)
+        sink, rows = BRONZE_SINKS[dataset], dataset.read(lake.spark, data_dir).where(deliveries)
+        _store(_bronze_table(lake, sink, rows), sink, rows, _load_name(data_dir, deliveries))
 
     side_by_side(lake.spark, load, datasets)
 
 
+def delivery_flow(lake: Lakehouse, data_dir: str, dataset: Export, deliveries: str = "true") -> Flow:
+    """Streams the chosen deliveries into bronze, for an export that keeps gaining files."""
+    sink, rows = BRONZE_SINKS[dataset], dataset.stream(lake.spark, data_dir).where(deliveries)
+    progress = Progress(lake.meta, lake.bronze.name, f"{sink.name}_{_load_name(data_dir, deliveries)}")
+    return Flow(progress, lambda: rows, partial(_store, _bronze_table(lake, sink, rows), sink))
+
+
 def backfill(
     spark: SparkSession,
     data_dir: str,
@@ -54,11 +81,15 @@ def backfill(
     """Build a new lakehouse from exports.
 
     Each run loads its deliveries and then drains the stages in turn; a stage is one flow, or several that run side
-    by side. Flows are built anew for each run, so all they carry over is what they saved.
+    by side. Flows are built anew for each run, so all they carry over is what they saved. A single run reads the
+    exports in place.
     """
     lake = Lakehouse.scratch(spark)
     for deliveries in runs:
-        load_deliveries(lake, data_dir, datasets, deliveries)
+        if runs == ONE_RUN:
+            attach_exports(lake, data_dir, datasets)
+        else:
+            load_deliveries(lake, data_dir, datasets, deliveries)
         for stage in stages:
             run_flows(flow_of(lake) for flow_of in ([stage] if callable(stage) else stage))
     return lake

@@ -1,9 +1,8 @@
 """Runs the flows of a spec into append-only bronze tables."""
 
-import json
 import os
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
@@ -11,14 +10,15 @@ from functools import cached_property
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from furrowlake.functions.times import utc_date
 from furrowlake.ingest.messages import decode, json_messages, unwrap
 from furrowlake.ingest.schemas import SchemaTracker, remembered_schema, type_kind
-from furrowlake.ingest.spec import Evolution, FileSource, FlowSpec, Partition, SecretLookup, SpecError, parse_spec
+from furrowlake.ingest.spec import Evolution, FileSource, FlowSpec, SecretLookup, Spec, SpecError, load_spec, parse_spec
+from furrowlake.ingest.stamps import stamped
 from furrowlake.operators.json_rows import RESCUE_SCHEMA
-from furrowlake.session import small_frame
+from furrowlake.session import side_by_side, small_frame
 from furrowlake.sources.brokers import ENVELOPE_SCHEMA, Broker, KafkaBroker
 from furrowlake.sources.files import FILE_FORMATS, LINEAGE_SCHEMA, landed_name
 from furrowlake.storage.folders import Folder, escape_glob
@@ -35,37 +35,6 @@ def secret_from_environment(scope: str, key: str) -> str:
     return os.environ[name]
 
 
-def load_spec(spark: SparkSession, path: str) -> list[FlowSpec]:
-    """Read and check a spec file on any storage that Spark can reach."""
-    folder, _, name = path.rpartition("/")
-    return parse_spec(json.loads(Folder(spark, folder or ".").read_text(name)))
-
-
-def _distinct_names(names: Iterable[str]) -> list[str]:
-    """Number the later of names that differ only in case, which files can tell apart but tables cannot."""
-    chosen = {}
-    for name in names:
-        candidate, copy = name, 1
-        while candidate.lower() in chosen:
-            copy += 1
-            candidate = f"{name}_{copy}"
-        chosen[candidate.lower()] = candidate
-    return list(chosen.values())
-
-
-def stamped(rows: DataFrame, moment: datetime, partition: Partition | None = None, position: int = 0) -> DataFrame:
-    """Insert ``_ingested_at`` at a column position, and add the partition column if it derives from that time."""
-    stamp = F.lit(moment)
-    periods = {"year": F.year(utc_date(stamp)), "year_month": F.date_format(utc_date(stamp), "yyyy-MM")}
-    added = {"_ingested_at": stamp}
-    if partition and partition.type in periods:
-        added[partition.name] = periods[partition.type]
-    names = _distinct_names([*added, *rows.columns])[len(added) :]
-    rows = rows.toDF(*names).withColumns(added)
-    order = [*range(position), len(names), *range(position, len(names)), *range(len(names) + 1, len(rows.columns))]
-    return rows.select(*(rows[index] for index in order))
-
-
 @dataclass
 class Ingestor:
     """Fills one table per flow in ``catalog.schema``: managed, or external under ``location`` if that is given.
@@ -100,15 +69,15 @@ class Ingestor:
     def namespace(self) -> Namespace:
         return Namespace(self.spark, self.schema, self.catalog, external_root=self.location)
 
-    def run(self, spec) -> list[FlowOutcome]:
+    def run(self, spec: Spec) -> list[FlowOutcome]:
         """Check the whole spec, run its flows side by side and wait for all. Raises ``FlowsFailed`` if any failed."""
         return run_flows(self.flows(spec))
 
-    def start(self, spec) -> list[RunningFlow]:
+    def start(self, spec: Spec) -> list[RunningFlow]:
         """Check the whole spec and start its flows, without waiting."""
         return [flow.start() for flow in self.flows(spec)]
 
-    def flows(self, spec) -> list[Flow | DirectFlow]:
+    def flows(self, spec: Spec) -> list[Flow | DirectFlow]:
         """Check the whole spec, its schemas included, and return its flows unstarted."""
         flows = []
         for flow in parse_spec(spec):
@@ -129,11 +98,13 @@ class Ingestor:
 
     def report(self, outcomes: Sequence[FlowOutcome]) -> DataFrame:
         """One row per flow with its status, the rows that its table holds now, and its error if it failed."""
-        tables = [self.namespace.table(outcome.flow) for outcome in outcomes]
-        rows = [
-            (it.flow, it.status, table.read().count() if table.exists() else 0, it.error and repr(it.error))
-            for it, table in zip(outcomes, tables, strict=True)
-        ]
+
+        def describe(outcome: FlowOutcome) -> tuple:
+            table = self.namespace.table(outcome.flow)
+            row_count = table.read().count() if table.exists() else 0
+            return outcome.flow, outcome.status, row_count, repr(outcome.error) if outcome.error else None
+
+        rows = side_by_side(self.spark, describe, outcomes)
         return small_frame(self.spark, rows, "flow string, status string, row_count bigint, error_text string")
 
     def remembered_columns(self, names: Sequence[str]) -> DataFrame:
@@ -149,7 +120,7 @@ class Ingestor:
         return Folder(self.spark, f"{self.meta}/schemas/{self.schema}.{name}")
 
     def _table(self, spec: FlowSpec) -> Table:
-        return self.namespace.table(spec.sink.name, partition_by=spec.sink.partition and spec.sink.partition.name)
+        return self.namespace.table(spec.sink.name, partition_by=spec.sink.partition_column)
 
     def _file_flow(self, spec: FlowSpec) -> Flow:
         source, sink = spec.source, spec.sink
@@ -198,9 +169,10 @@ class Ingestor:
         def store(batch: DataFrame, token: str) -> None:
             table.append_once(bronze_rows(batch, self.clock()), token)
 
-        def open_relay():
+        def open_relay() -> DataStreamWriter:
             options = source.broker_options(self.secrets)
-            return self.broker.relay(json_messages(decoded(options), sink.topic, "_key", fields), options)
+            writer = self.broker.relay(json_messages(decoded(options), sink.topic, "_key", fields), options)
+            return writer.outputMode("update" if sink.schedule.type == "realTime" else "append")
 
         if not sink.topic:
             return Flow(progress, open_stream, store, sink.schedule.arguments)
@@ -209,3 +181,19 @@ class Ingestor:
         if not supports_trigger(sink.schedule.type):
             raise SpecError(f"PySpark {self.spark.version} has no {sink.schedule.type} trigger")
         return DirectFlow(progress, open_relay, sink.schedule.arguments)
+
+
+def ingest_spec_file(
+    spark: SparkSession,
+    spec_file: str,
+    *,
+    catalog: str,
+    schema: str,
+    landing: str,
+    meta: str,
+    location: str | None = None,
+    broker: Broker | None = None,
+) -> DataFrame:
+    """Run all flows of a JSON spec file and return ``Ingestor.report``. Raises ``SpecError`` or ``FlowsFailed``."""
+    ingestor = Ingestor(spark, catalog, schema, landing, meta, location, broker)
+    return ingestor.report(ingestor.run(load_spec(spark, spec_file)))

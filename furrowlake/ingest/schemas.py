@@ -1,7 +1,6 @@
 """The schema of a file flow: declared or inferred, remembered between runs, and evolved as its mode allows."""
 
 import json
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -48,14 +47,15 @@ class _Merge:
             case T.StructType(), T.StructType():
                 types = {field.name: field.dataType for field in known}
                 for field in seen:
-                    types[field.name] = self(types.get(field.name, T.NullType()), field.dataType, f"{path}.{field.name}")
+                    so_far = types.get(field.name, T.NullType())
+                    types[field.name] = self(so_far, field.dataType, f"{path}.{field.name}")
                 return T.StructType([T.StructField(*field) for field in types.items()])
             case T.ArrayType(), T.ArrayType():
                 return T.ArrayType(self(known.elementType, seen.elementType, path))
-            case (T.StringType(), _) | (T.DoubleType(), T.IntegralType()) | (T.MapType(), T.StructType()) | (
-                T.StructType(),
-                T.MapType(),
-            ) if self.textual:
+            case (T.StringType(), _) | (T.DoubleType(), T.IntegralType()) if self.textual:
+                return known
+            # An object that has only ever been empty is seen as a map.
+            case (T.MapType(), T.StructType()) | (T.StructType(), T.MapType()) if self.textual:
                 return known
         for ladder in _LADDERS:
             if known in ladder and seen in ladder and (self.widen or ladder.index(seen) < ladder.index(known)):

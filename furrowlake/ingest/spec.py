@@ -5,6 +5,7 @@ file. A key may be written as the field's name, in camel case, or as one of the
 """
 
 import json
+import posixpath
 import re
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +14,12 @@ from enum import StrEnum
 from functools import partial
 from importlib.resources import files
 
+from pyspark.sql import SparkSession
+
 from furrowlake.sources.files import FILE_FORMATS
+from furrowlake.storage.folders import Folder
+
+PACKAGED_SPECS = files(__package__) / "specs"
 
 TOPIC_FORMATS = ("kafka", "event-hubs")
 DRAINING_TRIGGERS = ("once", "availableNow")
@@ -246,6 +252,10 @@ class Sink(_Block):
         _require(re.fullmatch(r"\w+", self.name, re.ASCII), "a name may hold only letters, digits and underscores")
         _require(not (self.topic and self.partition), "only a table can be partitioned")
 
+    @property
+    def partition_column(self) -> str | None:
+        return self.partition.name if self.partition else None
+
     @property
     def schedule(self) -> Trigger:
         """The trigger in force. Unless one is chosen, a flow drains its backlog and stops."""
@@ -262,6 +272,8 @@ def _source(block: object) -> FileSource | TopicSource:
 
 @dataclass(frozen=True)
 class FlowSpec(_Block):
+    """One flow: where its rows come from and where they go."""
+
     source: FileSource | TopicSource = _key(_source)
     sink: Sink = _key(Sink.parse)
 
@@ -274,7 +286,10 @@ class FlowSpec(_Block):
         )
 
 
-def parse_spec(spec: Mapping | FlowSpec | Sequence[Mapping | FlowSpec]) -> list[FlowSpec]:
+Spec = Mapping | FlowSpec | Sequence[Mapping | FlowSpec]
+
+
+def parse_spec(spec: Spec) -> list[FlowSpec]:
     """Check one flow or a list of them, and return them in order."""
     if isinstance(spec, Mapping | FlowSpec):
         spec = [spec]
@@ -291,9 +306,22 @@ def parse_spec(spec: Mapping | FlowSpec | Sequence[Mapping | FlowSpec]) -> list[
     return flows
 
 
+def _parse_text(text: str) -> list[FlowSpec]:
+    try:
+        return parse_spec(json.loads(text))
+    except (json.JSONDecodeError, TypeError) as error:
+        raise SpecError(f"the file holds no JSON spec: {error}") from error
+
+
+def load_spec(spark: SparkSession, path: str) -> list[FlowSpec]:
+    """Read and check a spec file on any storage that Spark can reach."""
+    folder, name = posixpath.split(path)
+    return _parse_text(Folder(spark, folder or ".").read_text(name))
+
+
 def packaged_spec(name: str) -> list[FlowSpec]:
-    """One of the specs in the folder ``specs`` beside this module."""
-    return parse_spec(json.loads((files(__package__) / "specs" / f"{name}.json").read_text(encoding="utf-8")))
+    """One of the specs in ``PACKAGED_SPECS``."""
+    return _parse_text((PACKAGED_SPECS / f"{name}.json").read_text(encoding="utf-8"))
 
 
 def packaged_flow(spec_name: str, sink_name: str) -> FlowSpec:

@@ -30,7 +30,8 @@ def customers_as_of(active_days: DataFrame, cutoff: date) -> DataFrame:
         *(F.count_if(before & (age <= days)).alias(f"active_{days}") for days in _RECENT_PERIODS),
     )
     # How many active days the silence would have held at the customer's usual pace.
-    missed_days = F.col("idle_days") * F.try_divide(F.col("active_days") - 1, F.col("known_days") - F.col("idle_days") + 7)
+    usual_pace = F.try_divide(F.col("active_days") - 1, F.col("known_days") - F.col("idle_days") + 7)
+    missed_days = F.col("idle_days") * usual_pace
     return (
         customers.where("active_days > 0")
         .withColumn("missed_days", missed_days)

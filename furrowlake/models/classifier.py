@@ -24,7 +24,9 @@ def score_probability(
     if positives in (0, examples):
         return rows.withColumn("score", F.lit((positives + 1) / (examples + 2)))
     stages = [
-        FeatureHasher(inputCols=categories, categoricalCols=categories, outputCol="_hashed", numFeatures=_CATEGORY_SLOTS),
+        FeatureHasher(
+            inputCols=categories, categoricalCols=categories, outputCol="_hashed", numFeatures=_CATEGORY_SLOTS
+        ),
         VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.003, maxIter=30, tol=1e-4),
     ]

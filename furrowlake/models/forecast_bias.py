@@ -18,8 +18,11 @@ def forecasts_with_outcome(readings: DataFrame, forecasts: DataFrame) -> DataFra
         "field_id", shifted("forecast_ts", HOUR / 2).alias("hour_end"), F.col("temperature").alias("x")
     )
     amounts = {"readings": F.lit(1), "total": exact_temperature()}
-    sums = trailing_sums(expected, readings, ["field_id"], at="hour_end", point_time="event_ts", amounts=amounts, span=HOUR)
-    return sums.where("readings > 0").select("field_id", "x", F.try_divide(F.col("total").cast("double"), "readings").alias("y"))
+    sums = trailing_sums(
+        expected, readings, ["field_id"], at="hour_end", point_time="event_ts", amounts=amounts, span=HOUR
+    )
+    measured = F.try_divide(F.col("total").cast("double"), "readings")
+    return sums.where("readings > 0").select("field_id", "x", measured.alias("y"))
 
 
 def bias_models(readings: DataFrame, forecasts: DataFrame) -> DataFrame:

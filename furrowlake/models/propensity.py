@@ -1,4 +1,4 @@
-"""How likely a session is to end in a purchase, judged at the moment it starts."""
+"""How likely a session is to end in a purchase, estimated at the moment it starts."""
 
 from datetime import UTC, datetime
 

@@ -35,8 +35,8 @@ def product_affinities(interactions: DataFrame) -> DataFrame:
         .count()
     )
     totals = moves.groupBy("product_id").agg(F.sum("count").alias("total"))
-    affinity = F.col("count") / F.col("total") - CHANCE_SHARE
-    return lookup(moves, totals, ["product_id"]).where(affinity > 0).select("product_id", "related", affinity.alias("affinity"))
+    affinity = (F.col("count") / F.col("total") - CHANCE_SHARE).alias("affinity")
+    return lookup(moves, totals, ["product_id"]).select("product_id", "related", affinity).where("affinity > 0")
 
 
 def popularity_ranks(seen: DataFrame) -> DataFrame:

@@ -52,9 +52,8 @@ def forecast_orders(orders: DataFrame, first_day: date, horizon: int = HORIZON_D
         .withColumn("days_ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
         .withColumn("sales_day", F.date_add(F.lit(first_day), ahead))
         .join(daily, ["sales_channel", "sales_day"], "left")
-        .select(
-            "sales_channel", "sales_day", F.zeroifnull("orders").alias("actual_orders"), forecast.alias("forecast_orders")
-        )
+        .withColumns({"actual_orders": F.zeroifnull("orders"), "forecast_orders": forecast})
+        .select("sales_channel", "sales_day", "actual_orders", "forecast_orders")
     )
 
 

@@ -1,6 +1,6 @@
 """Customers clustered by orders, spend and activity."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,9 @@ def segment_customers(customers: DataFrame, segments: int = 5) -> DataFrame:
     logs = known.withColumn("logs", array_to_vector(F.array(*map(F.log1p, FIGURES))))
     points = StandardScaler(inputCol="logs", outputCol="point", withMean=True).fit(logs).transform(logs)
 
-    def fit(seed: int):
-        return KMeans(k=segments, featuresCol="point", predictionCol="segment", seed=seed, maxIter=50, tol=5e-3).fit(points)
+    def fit(seed: int) -> KMeansModel:
+        method = KMeans(k=segments, featuresCol="point", predictionCol="segment", seed=seed, maxIter=50, tol=5e-3)
+        return method.fit(points)
 
     best = min(side_by_side(customers.sparkSession, fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*known.columns, "segment")

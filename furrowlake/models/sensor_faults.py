@@ -4,7 +4,7 @@ Normal behaviour is learned from the whole fleet, with medians so that faulty pr
 measure moves within a day, how it follows the forecast temperature, and how far it wanders beyond that.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.analytics.telemetry import MEASURES
@@ -30,7 +30,7 @@ _MEDIAN_TO_SD = 1.4826
 def hourly_signals(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     """One ``value`` per probe, measure and hour, with the ``forecast`` temperature if there is one for that hour."""
 
-    def nearest_hour(time: str):
+    def nearest_hour(time: str) -> Column:
         return floor_instant(shifted(time, HOUR / 2), HOUR).alias("hour")
 
     measured = readings.groupBy("sensor_id", "field_id", nearest_hour("event_ts")).agg(
@@ -96,5 +96,5 @@ def probe_health(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def sensor_fault_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every probe of the exported readings."""
+    """Assess every probe of the exported readings."""
     return probe_health(exported_readings(spark, data_dir), exported_forecasts(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
 from furrowlake.functions.columns import column
+from furrowlake.session import cached
 
 HOT_KEY_ROWS_SETTING = "spark.furrowlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -28,7 +29,11 @@ _SAMPLES_PER_SLICE = 16
 
 @dataclass(frozen=True)
 class Look:
-    """What a row wants to know about the other rows of its key."""
+    """What a row wants to know about the ``value`` in other rows of its key.
+
+    ``over`` finds it within a window. ``summarise`` reduces a slice's values, given their order, to the one that
+    other slices need. ``combine`` joins what a row found inside its slice with what was found outside.
+    """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
@@ -74,9 +79,9 @@ def sum_before(value: str | Column) -> Look:
 class Series:
     """The order of rows within their keys, and where hot keys are cut.
 
-    Building one scans the key and order columns of ``rows`` once, or twice if a key is hot. It can then serve any
-    frame with the same keys and order, such as a subset of ``rows``. Keys may be null. The first order column must
-    be a non-null number or timestamp, and keys and order together must identify a row: aggregate copies first.
+    Building one scans the key and order columns of ``rows`` once. It can then serve any frame with the same keys and
+    order, such as a subset of ``rows``. Keys may be null. The first order column must be a non-null number or
+    timestamp, and keys and order together must identify a row: aggregate copies first.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -92,17 +97,18 @@ class Series:
 
     def _find_cuts(self, rows: DataFrame, hot_key_rows: int) -> None:
         # Sampling by a hash of keys and order lets Spark push the sample below the aggregate that removed copies.
-        row_hash = F.xxhash64(*self.keys, *self.order)
-        stride = max(1, hot_key_rows // _SAMPLES_PER_HOT_KEY)
-        sizes = rows.where(row_hash % stride == 0).groupBy(self._key_hash.alias("key")).count()
-        hot = sizes.where(F.col("count") * stride > hot_key_rows).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-        if not hot:
-            return
-        self._is_hot = self._key_hash.isin([row["key"] for row in hot])
-        stride *= 1 + sum(row["count"] for row in hot) // (_MAX_SLICES * _SAMPLES_PER_SLICE)
-        sample = rows.where(self._is_hot & (row_hash % stride == 0)).select(self._position)
-        positions = sorted(position for (position,) in sample.collect())
+        stride, draw = max(1, hot_key_rows // _SAMPLES_PER_HOT_KEY), F.col("draw")
+        drawn = rows.select(self._key_hash, self._position, F.xxhash64(*self.keys, *self.order))
+        with cached(drawn.toDF("key", "position", "draw").where(draw % stride == 0)) as sample:
+            sizes = sample.groupBy("key").count().where(F.col("count") * stride > hot_key_rows)
+            hot = dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+            if not hot:
+                return
+            stride *= 1 + sum(hot.values()) // (_MAX_SLICES * _SAMPLES_PER_SLICE)
+            thinned = sample.where(F.col("key").isin(list(hot)) & (draw % stride == 0))
+            positions = sorted(position for (position,) in thinned.select("position").collect())
         step = max(1, min(_SAMPLES_PER_SLICE, hot_key_rows))
+        self._is_hot = self._key_hash.isin(list(hot))
         self.cuts = sorted(set(positions[step::step]))
 
     def sliced(self, rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from furrowlake.audits.row_counts import REFINED_KINDS, count_rows
 from furrowlake.gold.fields import CONDITIONS_BY_DAY_SQL, conditions_by_day
 from furrowlake.gold.sales import SALES_BY_DAY_SQL, sales_by_day
 from furrowlake.gold.stock import STOCK_WITH_DETAILS_SQL, stock_with_details
-from furrowlake.ingest.backfill import BRONZE_SINKS, TWO_RUNS, load_deliveries
+from furrowlake.ingest.backfill import BRONZE_SINKS, TWO_RUNS, delivery_flow
 from furrowlake.operators.changes import open_versions
 from furrowlake.plans.shop import SHOP_FLOWS, SHOP_TABLES_SQL, stored_customer_view
 from furrowlake.session import side_by_side
@@ -47,6 +47,12 @@ def refine_all(lake: Lakehouse) -> None:
     side_by_side(lake.spark, lambda name: lake.refresh_view(name, views[name]), views)
 
 
+def run_farm_job(lake: Lakehouse, data_dir: str, deliveries: str = "true") -> None:
+    """Stream what is new in the chosen deliveries of all six exports into bronze, and then refine it."""
+    run_flows(delivery_flow(lake, data_dir, dataset, deliveries) for dataset in BRONZE_SINKS)
+    refine_all(lake)
+
+
 def table_sizes(lake: Lakehouse) -> DataFrame:
     """``layer``, ``table_name`` and ``row_count`` of every table but the flows' own state."""
     counts = count_rows(lake.spark, lake.bronze.catalog, lake.schema_pattern, (TableKind.PLAIN, *REFINED_KINDS))
@@ -58,8 +64,7 @@ def six_source_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all six exports through the three layers in two runs, and report the size of each table."""
     lake = Lakehouse.scratch(spark)
     for deliveries in TWO_RUNS:
-        load_deliveries(lake, data_dir, list(BRONZE_SINKS), deliveries)
-        refine_all(lake)
+        run_farm_job(lake, data_dir, deliveries)
     return table_sizes(lake)
 
 

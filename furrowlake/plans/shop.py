@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from furrowlake.audits.row_counts import count_rows
 from furrowlake.gold.customers import CUSTOMER_VIEW_SQL, customer_view
-from furrowlake.ingest.backfill import load_deliveries
+from furrowlake.ingest.backfill import attach_exports
 from furrowlake.ingest.ingestor import Ingestor
-from furrowlake.ingest.spec import packaged_spec
+from furrowlake.ingest.spec import Spec, packaged_spec
 from furrowlake.operators.changes import open_versions
 from furrowlake.silver import events, orders
 from furrowlake.sources.exports import APP_EVENTS, ORDER_CHANGES
@@ -38,7 +38,7 @@ def refine_shop(lake: Lakehouse) -> None:
     lake.refresh_view("customer_360", stored_customer_view(lake))
 
 
-def run_shop_job(lake: Lakehouse, landing: str, spec=None) -> dict[str, int]:
+def run_shop_job(lake: Lakehouse, landing: str, spec: Spec | None = None) -> dict[str, int]:
     """Ingest, refine and audit, each only if the stage before it succeeded. Returns the audited row counts.
 
     ``spec`` must fill ``events_raw`` and ``orders_raw``; the default is ``specs/shop.json``. Every stage resumes
@@ -54,7 +54,7 @@ def run_shop_job(lake: Lakehouse, landing: str, spec=None) -> dict[str, int]:
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the shop's tables from the exports, then discover the refined ones in the catalog and count them."""
     lake = Lakehouse.scratch(spark)
-    load_deliveries(lake, data_dir, [APP_EVENTS, ORDER_CHANGES])
+    attach_exports(lake, data_dir, [APP_EVENTS, ORDER_CHANGES])
     refine_shop(lake)
     counts = count_rows(spark, lake.bronze.catalog, lake.schema_pattern)
     return counts.withColumn("table_name", F.substr("table_name", F.lit(len(lake.prefix) + 1)))

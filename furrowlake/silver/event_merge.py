@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.functions.columns import nulls_last
-from furrowlake.ingest.backfill import load_deliveries
+from furrowlake.ingest.backfill import attach_exports
 from furrowlake.ingest.ingestor import Ingestor
 from furrowlake.ingest.spec import packaged_flow
 from furrowlake.silver.events import EVENT_FIELDS, clean_events
@@ -55,7 +55,7 @@ def merged_events_flow(lake: Lakehouse) -> Flow:
 def events_multi_source_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take events from all three origins into bronze, and merge them into one table keyed by event id."""
     lake = Lakehouse.scratch(spark)
-    load_deliveries(lake, data_dir, [APP_EVENTS])
+    attach_exports(lake, data_dir, [APP_EVENTS])
     topic_flows = [packaged_flow("topics", ORIGINS[origin]) for origin in ("json", "avro")]
     Ingestor.into(lake, broker=exported_topics(spark, data_dir)).run(topic_flows)
     run_flows([merged_events_flow(lake)])

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowlake.functions.columns import with_costly_column
 from furrowlake.functions.times import instant_sql, parse_instant
-from furrowlake.ingest.backfill import load_deliveries
+from furrowlake.ingest.backfill import attach_exports
 from furrowlake.operators.joins import lookup
 from furrowlake.operators.quality import passes_all, rejected
 from furrowlake.session import cut_lineage
@@ -44,7 +45,7 @@ def repair_events(raw: DataFrame, clean: DataFrame) -> DataFrame:
         .groupBy("session_id")
         .agg(F.when(F.min("customer_id") == F.max("customer_id"), F.min("customer_id")).alias("_owner"))
     )
-    typed = raw.withColumns({"_time_text": F.col("event_ts"), "event_ts": parse_instant("event_ts")})
+    typed = with_costly_column(raw.withColumn("_time_text", F.col("event_ts")), "event_ts", parse_instant("event_ts"))
     repairs = {
         "original": F.struct(*EVENT_FIELDS),
         "event_ts": repaired_time(F.col("_time_text")),
@@ -62,7 +63,7 @@ def replay_quarantine(lake: Lakehouse) -> DataFrame:
     """
     run_flows([curated_events_flow(lake), quarantined_events_flow(lake)])
     bronze = lake.bronze.table("events_raw").read()
-    place = (F.col("_metadata.file_name").alias("_bronze_file"), F.col("_metadata.row_index").alias("_bronze_row"))
+    place = (F.col("_metadata.file_path").alias("_bronze_file"), F.col("_metadata.row_index").alias("_bronze_row"))
     waiting = bronze.select(*EVENT_FIELDS, *place)
     ledger = lake.silver.table("events_recovered", TableKind.STATE)
     attempts = repair_events(waiting, clean_events(bronze))
@@ -78,7 +79,7 @@ def replay_quarantine(lake: Lakehouse) -> DataFrame:
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the event tables, then repair the quarantined events and move the recovered ones."""
     lake = Lakehouse.scratch(spark)
-    load_deliveries(lake, data_dir, [APP_EVENTS])
+    attach_exports(lake, data_dir, [APP_EVENTS])
     return replay_quarantine(lake)
 
 

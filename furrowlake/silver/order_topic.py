@@ -1,16 +1,13 @@
 """Order changes that arrive as messages instead of files."""
 
-from pyspark.sql import DataFrame, SparkSession
-
 from furrowlake.functions.times import instant_sql
 from furrowlake.ingest.ingestor import Ingestor
 from furrowlake.ingest.spec import packaged_flow
-from furrowlake.ingest.topics import JSON_PAYLOADS_SQL, replay_in_halves
+from furrowlake.ingest.topics import JSON_PAYLOADS_SQL
 from furrowlake.silver.orders import ORDER_HISTORY_SQL, order_history_flow, quarantined_changes_flow
-from furrowlake.sources.brokers import Broker, exported_topics
+from furrowlake.sources.brokers import Broker
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.streaming.flows import run_flows
-from furrowlake.streaming.keyed_tables import content
 
 
 def follow_change_topic(lake: Lakehouse, broker: Broker) -> None:
@@ -19,14 +16,6 @@ def follow_change_topic(lake: Lakehouse, broker: Broker) -> None:
     run_flows([order_history_flow(lake), quarantined_changes_flow(lake)])
 
 
-def orders_from_change_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the order history from the archived change topic, stopping midway and resuming."""
-    lake = Lakehouse.scratch(spark)
-    for broker in replay_in_halves(lake, exported_topics(spark, data_dir), "orders-cdc"):
-        follow_change_topic(lake, broker)
-    return content(lake.silver.table("orders_curated"))
-
-
 TOPIC_ORDER_HISTORY_SQL = f"""
 WITH order_changes AS (
     SELECT doc->>'order_id' AS order_id, doc->>'customer_id' AS customer_id, doc->>'order_status' AS order_status,

@@ -100,6 +100,11 @@ def orders_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return content(lake.silver.table("orders_curated"))
 
 
+def orders_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the whole history in one pass, to check the merged table against or to replace it after rules change."""
+    return ORDER_LOG.history(exported_changes(spark, data_dir))
+
+
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change log, over three runs, into a table of the orders that exist now."""
     lake = backfill(spark, data_dir, [ORDER_CHANGES], [current_orders_flow, quarantined_changes_flow], runs=THREE_RUNS)

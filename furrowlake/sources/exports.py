@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrowlake.storage.folders import escape_glob
+from furrowlake.storage.folders import Folder, escape_glob
 from furrowlake.storage.tables import KEEP_OLD_FILES
 
 
@@ -20,12 +20,15 @@ class Export:
         """A glob that matches just this export. Streams need one, because they refuse the path of a single file."""
         return f"{{{self.name}}}.parquet"
 
+    def glob(self, spark: SparkSession, data_dir: str) -> str:
+        """``pattern`` as a full path."""
+        return f"{escape_glob(Folder(spark, data_dir).path)}/{self.pattern}"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(f"{escape_glob(data_dir)}/{self.name}.parquet")
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        reader = spark.readStream.schema(self.schema).options(**KEEP_OLD_FILES)
-        return reader.parquet(f"{escape_glob(data_dir)}/{self.pattern}")
+        return spark.readStream.schema(self.schema).options(**KEEP_OLD_FILES).parquet(self.glob(spark, data_dir))
 
 
 APP_EVENTS = Export(

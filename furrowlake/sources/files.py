@@ -24,6 +24,7 @@ from furrowlake.functions.avro_records import DECODING_ERRORS, compile_schema
 from furrowlake.functions.casts import convert, same_type
 from furrowlake.functions.columns import column
 from furrowlake.operators.json_rows import infer_schema, spread_members
+from furrowlake.session import batch_file_listings
 from furrowlake.sources.file_heads import avro_blocks, avro_layout, header_line, parquet_layout
 from furrowlake.storage.folders import escape_glob
 from furrowlake.storage.tables import KEEP_OLD_FILES
@@ -57,6 +58,7 @@ def _lineage() -> list[Column]:
 
 
 def _stream_reader(spark: SparkSession, options: Options) -> DataStreamReader:
+    batch_file_listings(spark)
     return spark.readStream.options(**KEEP_OLD_FILES, recursiveFileLookup=True).options(**options)
 
 

@@ -42,7 +42,7 @@ class Lakehouse:
 
     @property
     def schema_pattern(self) -> str:
-        """A SQL ``LIKE`` pattern for the three schemas."""
+        """A SQL ``LIKE`` pattern for the schemas that start with the prefix."""
         return self.prefix.lower().replace("_", r"\_") + "%"
 
     @cached_property

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,16 +24,21 @@ KIND_PROPERTY = "furrowlake.kind"
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
 _PARALLEL_MOVES = 16
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableKind(StrEnum):
+    """What a table is for. It is kept as a table property, by which audits find tables. ``STATE`` belongs to a flow."""
+
     PLAIN = "PLAIN"
     STREAMING = "STREAMING_TABLE"
     MATERIALIZED = "MATERIALIZED_VIEW"
     STATE = "STATE"
 
 
-def _literal(text: str) -> str:
+def _literal(text: str | None) -> str:
+    if text is None:
+        return "NULL"
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -55,9 +61,9 @@ class Namespace:
         self.spark = spark
         self.name = name
         self.catalog = catalog or spark.catalog.currentCatalog()
-        self.external_root = external_root
+        self.external_root = Folder(spark, external_root).path if external_root else None
         self.identifier = f"{quoted(self.catalog)}.{quoted(name)}"
-        location = f"LOCATION {_literal(managed_root)}" if managed_root else ""
+        location = f"LOCATION {_literal(Folder(spark, managed_root).path)}" if managed_root else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.identifier} {location}")
 
     def table(
@@ -70,6 +76,13 @@ class Namespace:
     ) -> "Table":
         return Table(self, name, kind, partition_by, cluster_by)
 
+    def attach(self, name: str, schema: str, pattern: str) -> None:
+        """Register the Parquet files that match a glob as a plain table, where they are. It is only for reading."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.table(name).identifier} ({schema}) USING parquet"
+            f" LOCATION {_literal(pattern)} TBLPROPERTIES ('{KIND_PROPERTY}' = '{TableKind.PLAIN}')"
+        )
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -78,6 +91,12 @@ class Commit:
     files: Sequence[str]
     replayed: bool
 
+    @property
+    def partitions(self) -> list[str | None]:
+        """The partition values that the files lie under."""
+        spelled = sorted({name.partition("/")[0].partition("=")[2] for name in self.files if "/" in name})
+        return [None if value == _NULL_PARTITION else unquote(value) for value in spelled]
+
 
 @dataclass
 class Table:
@@ -155,8 +174,9 @@ class Table:
         waiting = [name for name in staged["files"] if not (replayed and self.folder.exists(name))]
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(lambda name: self.folder.move(f"{staged['folder']}/{name}", name), waiting))
-        self._register_files()
-        return Commit(staged["files"], replayed)
+        commit = Commit(staged["files"], replayed)
+        self._register(commit)
+        return commit
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, or the whole content if the table has no partitions."""
@@ -165,8 +185,7 @@ class Table:
     def empty_partition(self, value: str) -> None:
         """Overwrite one partition with no rows, which ``overwrite`` cannot express."""
         nothing = small_frame(self.spark, [], self.spark.table(self.identifier).drop(self.partition_by).schema)
-        partition = f"{quoted(self.partition_by)} = {_literal(value)}"
-        self.spark.sql(f"INSERT OVERWRITE {self.identifier} PARTITION ({partition}) TABLE {{nothing}}", nothing=nothing)
+        self.spark.sql(f"INSERT OVERWRITE {self.identifier} {self._partition(value)} TABLE {{rows}}", rows=nothing)
 
     def refresh(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the content of this unpartitioned table, and return them as stored."""
@@ -196,10 +215,10 @@ class Table:
             f"TBLPROPERTIES ('{KIND_PROPERTY}' = '{self.kind}')",
         ]
         self.spark.sql(" ".join(clauses))
-        if location and self.folder.exists():
-            self._register_files()
-        elif location:
+        if location and not self.folder.exists():
             self.folder.make()
+        elif location and self.partition_by:
+            self.spark.catalog.recoverPartitions(self.identifier)
 
     def _external_location(self) -> str | None:
         """Where the table lies unless it is managed. Files that outlived an in-memory catalog are attached again."""
@@ -208,17 +227,20 @@ class Table:
         managed = Folder(self.spark, self.spark.catalog.getDatabase(self.namespace.identifier).locationUri)
         return f"{managed.path}/{self.name.lower()}" if managed.exists(self.name.lower()) else None
 
-    def _register_files(self) -> None:
-        if self.partition_by:
-            self.spark.catalog.recoverPartitions(self.identifier)
-        else:
-            self.spark.catalog.refreshTable(self.identifier)
+    def _partition(self, value: str | None) -> str:
+        return f"PARTITION ({quoted(self.partition_by)} = {_literal(value)})"
+
+    def _register(self, commit: Commit) -> None:
+        """Tell the catalog about new files, without listing the partitions that were there before."""
+        if partitions := " ".join(map(self._partition, commit.partitions)):
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(self.identifier)
 
     def _evolve(self, schema: StructType) -> None:
         stored = self.spark.table(self.identifier).schema
-        if any(name in stored.names and not same_type(schema[name].dataType, stored[name].dataType)
-               for name in schema.names):
-            self._retype(StructType([schema[field.name] if field.name in schema.names else field for field in stored]))
+        widened = StructType([schema[field.name] if field.name in schema.names else field for field in stored])
+        if not same_type(widened, stored):
+            self._retype(widened)
         if added := [field for field in schema if field.name not in stored.names]:
             self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({StructType(added).toDDL()})")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from furrowlake.functions.times import HOUR, shifted
 from furrowlake.ingest.backfill import THREE_RUNS, backfill
 from furrowlake.operators.joins import lookup
+from furrowlake.session import side_by_side
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
 from furrowlake.sources.exports import APP_EVENTS
 from furrowlake.storage.lakehouse import Lakehouse
@@ -54,18 +55,20 @@ class AbandonedCarts(KeyedTable):
             summarise=self._cart_facts,
             derive=lambda facts: abandoned_carts(facts, self._now),
         )
-        self._now = F.lit(None).cast("timestamp")
+        self._before = self._now = F.lit(None).cast("timestamp")
 
     def _cart_facts(self, events: DataFrame) -> DataFrame:
         concerns_cart = F.col("event_type").isin("add_to_cart", "purchase") & F.col("session_id").isNotNull()
         return events.where(concerns_cart | (F.col("event_ts") == self._now))
 
     def merge(self, batch: DataFrame, token: str) -> None:
-        logged = self.log.read()
-        before = _latest_time(logged)
-        self._now = F.greatest(before, _latest_time(batch))
-        falling_due = logged.where(F.col("event_ts") >= shifted(before, -TIME_TO_BUY)).select("session_id")
-        self.merge_touching(batch, token, falling_due)
+        self._before, latest = side_by_side(self.table.spark, _latest_time, [self.log.read(), batch])
+        self._now = F.greatest(self._before, latest)
+        super().merge(batch, token)
+
+    def touched_keys(self, new_facts: DataFrame) -> DataFrame:
+        falling_due = self.log.read().where(F.col("event_ts") >= shifted(self._before, -TIME_TO_BUY))
+        return super().touched_keys(new_facts.unionByName(falling_due))
 
 
 def _latest_time(events: DataFrame) -> Column:

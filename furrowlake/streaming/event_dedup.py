@@ -1,32 +1,34 @@
 """Events without their redelivered copies."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrowlake.functions.times import utc_period
 from furrowlake.ingest.backfill import THREE_RUNS, backfill
-from furrowlake.operators.joins import lookup
-from furrowlake.silver.events import CLEAN_EVENTS_SQL, EVENT_FIELDS, event_stream
+from furrowlake.operators.sieve import KeySieve
+from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
 from furrowlake.sources.exports import APP_EVENTS
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow, Progress
-from furrowlake.streaming.keyed_tables import PERIOD, content, in_periods_of
+from furrowlake.streaming.keyed_tables import PERIOD, content, period_of, periods_in
 
 
 def distinct_events_flow(lake: Lakehouse) -> Flow:
     """Appends each event to ``events_distinct`` when it first arrives. Copies are equal in all seven fields.
 
-    A copy may come at any later time, so nothing can be forgotten. The table itself is therefore the state: a batch
-    is checked against it, and only against the periods in which the batch's events happened.
+    A copy may come at any later time, so nothing can be forgotten. The table itself is therefore the state. Only
+    the periods in which a batch's events happened are read, and only events of a matching id and time are shuffled.
     """
-    events = event_stream(lake).withColumn(PERIOD, utc_period("event_ts", lake.grain))
+    events = event_stream(lake).withColumn(PERIOD, period_of("event_ts", lake.grain))
     table = lake.silver.table("events_distinct", TableKind.STREAMING, partition_by=PERIOD).declare(events.schema)
 
     def store(batch: DataFrame, token: str) -> None:
-        unseen = batch.distinct()
+        sightings = batch.withColumn("is_new", F.lit(True))
         if table.has_files():
-            stored = table.read().where(in_periods_of(batch)).drop(PERIOD)
-            unseen = lookup(unseen, stored, EVENT_FIELDS, "left_anti")
+            stored = table.read().where(F.col(PERIOD).isin(periods_in(batch)))
+            suspects = KeySieve(batch, ["event_id", "event_ts"]).caught(stored)
+            sightings = sightings.unionByName(suspects.withColumn("is_new", F.lit(False)))
+        unseen = sightings.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
         table.append_once(unseen.hint("rebalance", PERIOD), token)
 
     return Flow(Progress.of(table, lake.meta), lambda: events, store)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from furrowlake.session import PARQUET_SETTINGS
 from furrowlake.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -120,6 +121,9 @@ class Flow:
         def store_batch(batch: DataFrame, batch_id: int) -> None:
             running = started.result()
             try:
+                # A stream runs in a copy of the session, so these settings do not reach the caller.
+                for name, value in PARQUET_SETTINGS.items():
+                    batch.sparkSession.conf.set(name, value)
                 self.store(batch, f"{running.query.id}-{batch_id}")
             except Exception as error:
                 # Spark would hand back only its text.

@@ -2,19 +2,19 @@
 
 Watermarked state would drop late rows, and state without a watermark would keep the whole history in executors. So
 the state is a table: each batch appends its facts to a log, and the rows of the keys it touched are derived afresh
-from that log. Only the periods in which a row really changed are then rewritten.
+from that log. Only the periods in which a row really changed are then rewritten. Rows of other keys are scanned and
+copied, but never shuffled.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrowlake.functions.times import utc_period
-from furrowlake.operators.changes import WEIGHT, edits_between
-from furrowlake.operators.joins import lookup
+from furrowlake.operators.changes import WEIGHT, compare_rows
+from furrowlake.operators.sieve import KeySieve
 from furrowlake.session import cut_lineage, small_frame
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import Table, TableKind
@@ -25,6 +25,16 @@ PERIOD = "_period"
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def period_of(time: str | Column, grain: str) -> Column:
+    """The partition value for an instant: the first day of its period, as text."""
+    return utc_period(time, grain).cast("string")
+
+
+def periods_in(rows: DataFrame) -> list[str]:
+    """The periods in which ``rows`` fall. The calendar bounds their number."""
+    return [period for (period,) in rows.select(PERIOD).distinct().collect()]
+
+
 def content(table: Table) -> DataFrame:
     """The rows of a table without the period by which it may be partitioned."""
     return table.read().drop(PERIOD)
@@ -35,13 +45,9 @@ def edit_feed(table: Table) -> Table:
     return table.namespace.table(f"{table.name}_edits", TableKind.STATE)
 
 
-def _periods_of(rows: DataFrame) -> list[date]:
-    return [period for (period,) in rows.select(PERIOD).distinct().collect()]
-
-
-def in_periods_of(rows: DataFrame) -> Column:
-    """A partition filter for the periods in which ``rows`` fall. It collects one date per period."""
-    return F.col(PERIOD).isin(_periods_of(rows))
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Bring each period together, so that it gets few files. A large one is split over as many tasks as it needs."""
+    return rows.hint("rebalance", PERIOD)
 
 
 class KeyedTable:
@@ -49,7 +55,8 @@ class KeyedTable:
 
     ``summarise`` reduces a batch to its facts. ``derive`` must treat keys independently and return no row twice.
     The table is partitioned by the period of the non-null instant ``time``, so that the settled past stays in
-    place. With ``publish_edits`` later flows can stream its ``edit_feed``.
+    place. If ``time`` is one of the keys, the log is partitioned too and a batch reads only the periods it touches.
+    With ``publish_edits`` later flows can stream the table's ``edit_feed``.
     """
 
     def __init__(
@@ -65,7 +72,7 @@ class KeyedTable:
     ):
         self._meta = lake.meta
         self._keys = keys
-        self._period = utc_period(time, lake.grain)
+        self._period = period_of(time, lake.grain)
         self._summarise = summarise
         self._derive = derive
         self._keyed_by_time = isinstance(time, str) and time in keys
@@ -79,61 +86,60 @@ class KeyedTable:
         """Create the tables if need be, and return the flow that merges the stream ``source`` into them."""
         if not self.table.exists():
             self.log.declare(self._facts(small_frame(source.sparkSession, [], source.schema)).schema)
-            rows = self._derive(self.log.read().limit(0))
+            rows = self._rows(self.log.read().limit(0))
             if self.feed:
-                self.feed.declare(rows.withColumn(WEIGHT, F.lit(1)).schema)
-            self.table.declare(rows.withColumn(PERIOD, self._period).schema)
+                self.feed.declare(rows.drop(PERIOD).withColumn(WEIGHT, F.lit(1)).schema)
+            self.table.declare(rows.schema)
         return Flow(Progress.of(self.table, self._meta), lambda: source, self.merge)
 
     def merge(self, batch: DataFrame, token: str) -> None:
         """Merge one batch. Merging it again under the same token changes nothing."""
-        self.merge_touching(batch, token, None)
-
-    def merge_touching(self, batch: DataFrame, token: str, also_touched: DataFrame | None) -> None:
-        """Merge one batch, and derive the keys in ``also_touched`` again although they have no new facts."""
         commit = self.log.append_once(self._facts(batch), token)
         facts, stored = self.log.read(), self.table.read()
         if commit.replayed:
             # All keys are compared after a crash, which also restores a partition whose overwrite was cut short.
-            self._replace(stored, self._derive(facts), token)
+            self._replace(stored, self._rows(facts), stored.limit(0), token)
         elif not self.table.has_files():
-            self._fill(self._derive(facts), token)
+            self._fill(self._rows(facts), token)
         else:
-            touched = self.log.read_commit(commit).select(*self._keys)
-            touched = (touched if also_touched is None else touched.unionByName(also_touched)).distinct()
             if self._keyed_by_time:
-                periods = in_periods_of(touched.withColumn(PERIOD, self._period))
-                facts, stored = facts.where(periods), stored.where(periods)
-            facts, stored = (lookup(rows, touched, self._keys, "left_semi") for rows in (facts, stored))
-            self._replace(stored, self._derive(facts), token)
+                facts, stored = (rows.where(F.col(PERIOD).isin(commit.partitions)) for rows in (facts, stored))
+            touched = KeySieve(self.touched_keys(self.log.read_commit(commit)), self._keys)
+            self._replace(touched.caught(stored), self._rows(touched.caught(facts)), touched.missed(stored), token)
 
-    def _by_period(self, rows: DataFrame) -> DataFrame:
-        """Gather each period into few files; a large period is split over as many tasks as it needs."""
-        return rows.withColumn(PERIOD, self._period).hint("rebalance", PERIOD)
+    def touched_keys(self, new_facts: DataFrame) -> DataFrame:
+        """The keys whose rows a batch can change. A table whose rows also depend on a clock adds to them."""
+        return new_facts.select(*self._keys)
 
     def _facts(self, batch: DataFrame) -> DataFrame:
         facts = self._summarise(batch)
-        return self._by_period(facts) if self._keyed_by_time else facts
+        return _gathered(facts.withColumn(PERIOD, self._period)) if self._keyed_by_time else facts
+
+    def _rows(self, facts: DataFrame) -> DataFrame:
+        return self._derive(facts).withColumn(PERIOD, self._period)
 
     def _fill(self, rows: DataFrame, token: str) -> None:
         if self.feed:
-            rows = self.feed.read_commit(self.feed.append_once(rows.withColumn(WEIGHT, F.lit(1)), token))
-        self.table.overwrite(self._by_period(rows))
-
-    def _replace(self, old: DataFrame, new: DataFrame, token: str) -> None:
-        edits = cut_lineage(edits_between(old, new.withColumn(PERIOD, self._period)))
-        gains_rows = dict(edits.groupBy(PERIOD).agg(F.max(WEIGHT) > 0).collect())
-        if not gains_rows:
+            commit = self.feed.append_once(rows.withColumn(WEIGHT, F.lit(1)), token)
+            rows = self.feed.read_commit(commit).withColumn(PERIOD, self._period)
+        self.table.overwrite(_gathered(rows))
+
+    def _replace(self, old: DataFrame, new: DataFrame, untouched: DataFrame, token: str) -> None:
+        """Put ``new`` in the place of the stored rows ``old``. All other stored rows are in ``untouched``."""
+        compared = cut_lineage(compare_rows(old, new))
+        is_edit, remains = F.col(WEIGHT) != 0, F.col(WEIGHT) >= 0
+        by_period = compared.groupBy(PERIOD).agg(F.bool_or(remains), F.bool_or(is_edit).alias("edited"))
+        edited_periods = dict(by_period.where("edited").drop("edited").collect())
+        if not edited_periods:
             return
         # The feed comes first: once the table has changed, a replay could no longer tell what the edits were.
         if self.feed:
-            self.feed.append_once(edits, token)
-        added, removed = (edits.where(F.signum(WEIGHT) == sign).drop(WEIGHT) for sign in (1, -1))
-        changed = self.table.read().where(F.col(PERIOD).isin(list(gains_rows)))
-        kept = lookup(changed, removed, removed.columns, "left_anti")
-        emptied = {period for period, gains in gains_rows.items() if not gains}
+            self.feed.append_once(compared.where(is_edit), token)
+
+        emptied = {period for period, has_new_rows in edited_periods.items() if not has_new_rows}
         if emptied:
-            emptied -= set(_periods_of(kept.where(F.col(PERIOD).isin(list(emptied)))))
-        self.table.overwrite(kept.unionByName(added.hint("rebalance", PERIOD)))
+            emptied -= set(periods_in(untouched.where(F.col(PERIOD).isin(emptied))))
+        rewritten = untouched.unionByName(_gathered(compared.where(remains).drop(WEIGHT)))
+        self.table.overwrite(rewritten.where(F.col(PERIOD).isin(list(edited_periods))))
         for period in emptied:
-            self.table.empty_partition(period.isoformat())
+            self.table.empty_partition(period)

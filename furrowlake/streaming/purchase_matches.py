@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowlake.functions.times import floor_instant, shifted
 from furrowlake.ingest.backfill import THREE_RUNS, backfill
-from furrowlake.operators.joins import join_within
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
 from furrowlake.silver.orders import VALID_CHANGES_SQL, change_stream
 from furrowlake.sources.exports import APP_EVENTS, ORDER_CHANGES
@@ -16,29 +16,46 @@ from furrowlake.streaming.flows import Flow
 from furrowlake.streaming.keyed_tables import KeyedTable, content
 
 MAX_ORDER_DELAY = timedelta(minutes=10)
+CELL = "purchase_cell"
+
+_CUSTOMER_AND_CELL = ("customer_id", CELL)
 
 
 def purchases_and_orders(events: DataFrame, changes: DataFrame) -> DataFrame:
-    """Purchase events and new app orders in one frame, each with nulls in the other's columns."""
-    purchases = events.where("event_type = 'purchase'").select("customer_id", F.col("event_ts").alias("purchase_ts"))
-    new_orders = changes.where("op_type = 'I' AND sales_channel = 'app' AND customer_id IS NOT NULL")
-    orders = new_orders.select("customer_id", "order_id", F.col("op_ts").alias("order_ts"))
+    """Purchase events and new app orders in one frame, each with nulls in the other's columns.
+
+    Time is cut into cells of ``MAX_ORDER_DELAY``. A purchase belongs to its own ``purchase_cell``, and an order to
+    both cells in which its purchase can lie. So even the busiest customer is matched a few minutes at a time.
+    """
+    purchases = events.where("event_type = 'purchase'").select(
+        "customer_id", floor_instant("event_ts", MAX_ORDER_DELAY).alias(CELL), F.col("event_ts").alias("purchase_ts")
+    )
+    order_cell = floor_instant("op_ts", MAX_ORDER_DELAY)
+    orders = changes.where("op_type = 'I' AND sales_channel = 'app' AND customer_id IS NOT NULL").select(
+        "customer_id",
+        F.explode(F.array(order_cell, shifted(order_cell, -MAX_ORDER_DELAY))).alias(CELL),
+        "order_id",
+        F.col("op_ts").alias("order_ts"),
+    )
     return purchases.unionByName(orders, allowMissingColumns=True)
 
 
 def match_purchases(both: DataFrame) -> DataFrame:
     """Each distinct purchase with every order that its customer placed soon after, or with nulls."""
-    purchases = both.select("customer_id", "purchase_ts").dropna().distinct()
-    orders = both.select("customer_id", "order_id", "order_ts").dropna().distinct()
-    return join_within(purchases, orders, ["customer_id"], start="purchase_ts", end="order_ts", span=MAX_ORDER_DELAY)
+    purchases = both.select(*_CUSTOMER_AND_CELL, "purchase_ts").dropna().distinct().alias("purchase")
+    orders = both.select(*_CUSTOMER_AND_CELL, "order_id", "order_ts").dropna().distinct().alias("order")
+    same_cell = [F.col(f"purchase.{key}") == F.col(f"order.{key}") for key in _CUSTOMER_AND_CELL]
+    in_time = F.col("order_ts").between(F.col("purchase_ts"), shifted("purchase_ts", MAX_ORDER_DELAY))
+    return purchases.join(orders, [*same_cell, in_time], "left").select("purchase.*", "order_id", "order_ts")
 
 
 def purchase_matches_flow(lake: Lakehouse) -> Flow:
+    """Maintains ``purchase_matches``. A batch revisits only the cells that it adds to, not its customers' past."""
     matches = KeyedTable(
         lake,
         lake.gold.table("purchase_matches", TableKind.STREAMING),
-        keys=["customer_id"],
-        time="purchase_ts",
+        keys=_CUSTOMER_AND_CELL,
+        time=CELL,
         derive=match_purchases,
     )
     return matches.flow(purchases_and_orders(event_stream(lake), change_stream(lake)))
@@ -47,7 +64,7 @@ def purchase_matches_flow(lake: Lakehouse) -> Flow:
 def stream_purchase_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match both streams over three runs. Either side may come late; a late order withdraws the unmatched row."""
     lake = backfill(spark, data_dir, [APP_EVENTS, ORDER_CHANGES], purchase_matches_flow, runs=THREE_RUNS)
-    return content(lake.gold.table("purchase_matches"))
+    return content(lake.gold.table("purchase_matches")).drop(CELL)
 
 
 PURCHASE_MATCHES_SQL = f"""
