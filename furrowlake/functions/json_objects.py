@@ -28,22 +28,26 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "tim
 def member_texts(document: Column) -> Column:
     """Map each member to its text: a string's value, or another value's JSON. Null unless given exactly one object.
 
-    The parser stops after the first complete value, so the document is put in an array to expose what follows it.
+    The parser stops after the first complete value and ignores the rest. So the document is put in an array before
+    a marker, which is the second element only if the document was one value and nothing more.
     """
-    wrapped = F.concat(F.lit('{"values":['), F.when(F.rtrim(document, F.lit(" \t\r\n")).endswith("}"), document))
+    candidate = F.when(F.rtrim(document, F.lit(" \t\r\n")).endswith("}"), document)
     parsed = F.from_json(
-        F.concat(wrapped, F.lit("]}")),
+        F.concat(F.lit('{"values":['), candidate, F.lit(',{"end_of_document":""}]}')),
         "values array<map<string,string>>, unparsed string",
         {**_STRICT, "columnNameOfCorruptRecord": "unparsed"},
     )
+
+    def only_value(it: Column) -> Column:
+        marker = F.get(it["values"], 1)["end_of_document"]
+        return F.when(it["unparsed"].isNull() & marker.isNotNull(), it["values"][0])
+
     # Passing the result through a lambda names it, so that it is parsed once and not once per field.
-    return F.transform(
-        F.array(parsed), lambda it: F.when(it["unparsed"].isNull() & (F.size(it["values"]) == 1), it["values"][0])
-    )[0]
+    return F.transform(F.array(parsed), only_value)[0]
 
 
 def member_values(document: Column) -> Column:
-    """Map each member of an object to a variant, which tells ``"5"`` from ``5``."""
+    """Map each member to a variant, which tells ``"5"`` from ``5``. Null if a nested object repeats a name."""
     return F.from_json(document, "map<string,variant>", _STRICT)
 
 
@@ -62,14 +66,16 @@ def json_kind(text: Column, value: Column) -> Column:
 
 def typed_member(text: Column, value: Column, data_type: DataType) -> Column:
     """One member as ``data_type``, or null if it is of another JSON kind or out of range. Strings take any value."""
-    unquoted = F.when(F.schema_of_variant(value) != "STRING", text)
+    unquoted = F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), text)
     match data_type:
         case VariantType():
             return value
         case BooleanType():
             return F.when(text.isin("true", "false"), unquoted == "true")
         case DecimalType():
-            return F.when(unquoted.try_cast("double").isNotNull(), value.try_cast(data_type))
+            # The variant keeps every digit as written, while the text has been through a double.
+            as_written = F.coalesce(value.try_cast(data_type), text.try_cast(data_type))
+            return F.when(unquoted.try_cast("double").isNotNull(), as_written)
         case IntegralType() | FractionalType():
             return unquoted.try_cast(data_type)
         case StructType() | MapType():

@@ -18,9 +18,10 @@ _STARTS = 4
 def segment_customers(customers: DataFrame, segments: int = 5) -> DataFrame:
     """Give each identified customer a ``segment``, by k-means on the standardised logarithms of their figures."""
     known = cut_lineage(customers.dropna(subset=["customer_id"]).select("customer_id", *FIGURES))
-    if known.isEmpty():
-        return known.withColumn("segment", F.lit(0))
     logs = known.withColumn("logs", array_to_vector(F.array(*map(F.log1p, FIGURES))))
+    (varied,) = known.agg(F.min(F.struct(*FIGURES)) < F.max(F.struct(*FIGURES))).first()
+    if not varied:
+        return known.withColumn("segment", F.lit(0))
     points = StandardScaler(inputCol="logs", outputCol="point", withMean=True).fit(logs).transform(logs)
 
     def fit(seed: int) -> KMeansModel:

@@ -1,6 +1,7 @@
 """Parquet tables in the session catalog, with the three kinds of write that the layers need."""
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -37,9 +38,10 @@ class TableKind(StrEnum):
 
 
 def _literal(text: str | None) -> str:
+    """``text`` as a SQL literal. Dollar signs are escaped too, because Spark expands ``${...}`` even inside quotes."""
     if text is None:
         return "NULL"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
 
 
 class Namespace:

@@ -95,7 +95,7 @@ class DirectFlow:
     def start(self) -> RunningFlow:
         """Start from the saved progress. A failure to start is reported by the result, not raised."""
         try:
-            writer = self.writer().trigger(**self.trigger).queryName(f"{self.progress.schema}.{self.progress.name}")
+            writer = self.writer().trigger(**self.trigger).queryName(f"{self.progress.schema}__{self.progress.name}")
             return RunningFlow(self.progress.name, writer.start(checkpointLocation=self.progress.folder))
         except Exception as error:
             return RunningFlow(self.progress.name, error=error)

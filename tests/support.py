@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -10,13 +11,24 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from furrowlake.session import build_session
 
 
-def local_session() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+def local_session(folder: Path) -> SparkSession:
+    """A small session that keeps all its files in ``folder``. Its time zone is not UTC, which must not matter."""
+    settings = {
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "2g",
+        "spark.buffer.pageSize": "1m",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+    }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("OFF")
     return spark
@@ -47,6 +59,14 @@ def configured(spark: SparkSession, settings: dict[str, object]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, parameter: str, work: Callable) -> Iterator[dict]:
+    """Start ``work`` for each value of ``parameter`` among the selected tests, because small jobs mostly wait."""
+    calls = (test.callspec.params for test in request.session.items if hasattr(test, "callspec"))
+    with ThreadPoolExecutor(4) as pool:
+        yield {call[parameter]: pool.submit(work, call[parameter]) for call in calls if parameter in call}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with each export in ``data_dir`` as a view."""
     with duckdb.connect() as connection:
