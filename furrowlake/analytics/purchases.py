@@ -7,9 +7,12 @@ from furrowlake.functions.times import utc_period
 from furrowlake.operators.changes import START_AT
 from furrowlake.operators.joins import as_of_join, lookup
 from furrowlake.operators.ranks import top_per_group
+from furrowlake.session import cut_lineage
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, exported_events
 from furrowlake.silver.products import PRODUCT_HISTORY_SQL, PRODUCT_LOG, exported_listings
 
+_DETAILS = ("category", "supplier", "price_eur")
+
 
 def with_product_version(rows: DataFrame, history: DataFrame, at: str) -> DataFrame:
     """Add the start, category, supplier and price of the product version that held at each row's time, or nulls.
@@ -18,11 +21,11 @@ def with_product_version(rows: DataFrame, history: DataFrame, at: str) -> DataFr
     """
     return as_of_join(
         rows,
-        history.withColumnRenamed(START_AT, "version_start"),
+        cut_lineage(history.select("product_id", F.col(START_AT).alias("version_start"), *_DETAILS)),
         ["product_id"],
         at=at,
         known_from="version_start",
-        values=["version_start", "category", "supplier", "price_eur"],
+        values=["version_start", *_DETAILS],
     )
 
 
@@ -41,8 +44,9 @@ def weekly_best_sellers(events: DataFrame, products: DataFrame, count: int = 5)
 def purchases_priced_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each exported purchase the price and supplier that the catalogue held at that moment."""
     purchases = exported_events(spark, data_dir).where("event_type = 'purchase'")
-    history = PRODUCT_LOG.history(exported_listings(spark, data_dir))
-    return with_product_version(purchases.drop("session_id", "event_type", "channel"), history, at="event_ts")
+    # Purchases are a small share of the events, which are thus read only once.
+    purchases = cut_lineage(purchases.select("event_id", "event_ts", "customer_id", "product_id"))
+    return with_product_version(purchases, PRODUCT_LOG.history(exported_listings(spark, data_dir)), at="event_ts")
 
 
 def top_products_weekly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Casts that give null for a value they cannot read, so that quality rules decide what happens to its row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, DateType, IntegralType, StringType, StructType, TimestampType
 
 from furrowlake.functions.columns import column, with_costly_column
 from furrowlake.functions.times import parse_instant
@@ -40,6 +40,16 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
     return value.try_cast(target)
 
 
+def read_text(text: Column, target: DataType, options: Mapping[str, str]) -> Column:
+    """``convert`` for text from a file whose reader ``options`` may give a ``timestampformat`` or ``dateformat``."""
+    match target:
+        case TimestampType() if "timestampformat" in options:
+            return F.try_to_timestamp(text, F.lit(options["timestampformat"]))
+        case DateType() if "dateformat" in options:
+            return F.try_to_date(text, options["dateformat"])
+    return convert(text, StringType(), target)
+
+
 def converted_fields(field_of: Callable[[str], Column], source: StructType, target: StructType) -> list[Column]:
     """The fields of ``target``, converted from ``field_of(name)``, or null where ``source`` lacks the name."""
     return [

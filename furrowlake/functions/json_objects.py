@@ -4,51 +4,84 @@ Spark's JSON reader accepts single quotes and trailing junk, spreads a top-level
 the members it was not asked for. Bronze tables need one row per line and an account of every member.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    BooleanType,
-    DataType,
-    DecimalType,
-    FractionalType,
-    IntegralType,
-    MapType,
-    StringType,
-    StructType,
-    VariantType,
+from pyspark.sql import types as T
+
+from furrowlake.functions.casts import read_text
+
+# The options of Spark's JSON reader that relax the syntax. All are off unless a flow turns them on.
+_LENIENCIES = (
+    "allowBackslashEscapingAnyCharacter",
+    "allowComments",
+    "allowNonNumericNumbers",
+    "allowNumericLeadingZeros",
+    "allowSingleQuotes",
+    "allowUnquotedControlChars",
+    "allowUnquotedFieldNames",
 )
 
-from furrowlake.functions.casts import convert
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "timeZone": "UTC"}
+@dataclass(frozen=True)
+class JsonReader:
+    """Reads objects under a flow's reader ``options``, whose names are in lower case."""
 
+    options: Mapping[str, str] = field(default_factory=dict)
 
-def member_texts(document: Column) -> Column:
-    """Map each member to its text: a string's value, or another value's JSON. Null unless given exactly one object.
+    def _parse(self, text: Column, data_type: str | T.DataType, **options: str) -> Column:
+        syntax = {name: self.options.get(name.lower(), "false") for name in _LENIENCIES}
+        return F.from_json(text, data_type, {**syntax, "timeZone": "UTC", **options})
 
-    The parser stops after the first complete value and ignores the rest. So the document is put in an array before
-    a marker, which is the second element only if the document was one value and nothing more.
-    """
-    candidate = F.when(F.rtrim(document, F.lit(" \t\r\n")).endswith("}"), document)
-    parsed = F.from_json(
-        F.concat(F.lit('{"values":['), candidate, F.lit(',{"end_of_document":""}]}')),
-        "values array<map<string,string>>, unparsed string",
-        {**_STRICT, "columnNameOfCorruptRecord": "unparsed"},
-    )
+    def member_texts(self, document: Column) -> Column:
+        """Map each member to its text: a string's value, or another value's JSON. Null unless given one object.
+
+        The parser stops after the first complete value and ignores the rest. So the document is put in an array
+        before a marker, which is the second element only if the document was one value and nothing more.
+        """
+        parsed = self._parse(
+            F.concat(F.lit('{"values":['), document, F.lit('\n,{"end_of_document":""}]}')),
+            "values array<map<string,string>>, unparsed string",
+            columnNameOfCorruptRecord="unparsed",
+        )
 
-    def only_value(it: Column) -> Column:
-        marker = F.get(it["values"], 1)["end_of_document"]
-        return F.when(it["unparsed"].isNull() & marker.isNotNull(), it["values"][0])
+        def only_value(it: Column) -> Column:
+            marker = F.get(it["values"], 1)["end_of_document"]
+            return F.when(it["unparsed"].isNull() & marker.isNotNull(), it["values"][0])
 
-    # Passing the result through a lambda names it, so that it is parsed once and not once per field.
-    return F.transform(F.array(parsed), only_value)[0]
+        # Passing the result through a lambda names it, so that it is parsed once and not once per field.
+        return F.transform(F.array(parsed), only_value)[0]
 
+    def member_values(self, document: Column) -> Column:
+        """Map each member to a variant, which tells ``"5"`` from ``5``. Null if a nested object repeats a name."""
+        return self._parse(document, "map<string,variant>")
 
-def member_values(document: Column) -> Column:
-    """Map each member to a variant, which tells ``"5"`` from ``5``. Null if a nested object repeats a name."""
-    return F.from_json(document, "map<string,variant>", _STRICT)
+    def typed_member(self, text: Column, value: Column, data_type: T.DataType) -> Column:
+        """One member as ``data_type``, or null if it is of another JSON kind or out of range. Strings take any."""
+        unquoted = F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), text)
+        match data_type:
+            case T.VariantType():
+                return value
+            case T.BooleanType():
+                return F.when(text.isin("true", "false"), unquoted == "true")
+            case T.DecimalType():
+                # The variant keeps every digit as written, while the text has been through a double.
+                as_written = F.coalesce(value.try_cast(data_type), text.try_cast(data_type))
+                return F.when(unquoted.try_cast("double").isNotNull(), as_written)
+            case T.IntegralType() | T.FractionalType():
+                return unquoted.try_cast(data_type)
+            case T.StructType() | T.MapType():
+                return self._parse(F.when(text.startswith("{"), unquoted), data_type)
+            case T.ArrayType():
+                return self._parse(F.when(text.startswith("["), unquoted), data_type)
+            case T.BinaryType():
+                return F.try_to_binary(text, F.lit("base64"))
+        return read_text(text, data_type, self.options)
+
+
+STRICT_JSON = JsonReader()
 
 
 def json_kind(text: Column, value: Column) -> Column:
@@ -60,28 +93,6 @@ def json_kind(text: Column, value: Column) -> Column:
         .when(text.startswith("["), "array")
         .when(text.isin("true", "false"), "boolean")
         .when(text.rlike(r"^-?[0-9]+\z"), "integer")
-        .otherwise("number")
+        .when(text.try_cast("double").isNotNull(), "number")
+        .otherwise("string")
     )
-
-
-def typed_member(text: Column, value: Column, data_type: DataType) -> Column:
-    """One member as ``data_type``, or null if it is of another JSON kind or out of range. Strings take any value."""
-    unquoted = F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), text)
-    match data_type:
-        case VariantType():
-            return value
-        case BooleanType():
-            return F.when(text.isin("true", "false"), unquoted == "true")
-        case DecimalType():
-            # The variant keeps every digit as written, while the text has been through a double.
-            as_written = F.coalesce(value.try_cast(data_type), text.try_cast(data_type))
-            return F.when(unquoted.try_cast("double").isNotNull(), as_written)
-        case IntegralType() | FractionalType():
-            return unquoted.try_cast(data_type)
-        case StructType() | MapType():
-            return F.from_json(F.when(text.startswith("{"), unquoted), data_type, _STRICT)
-        case ArrayType():
-            return F.from_json(F.when(text.startswith("["), unquoted), data_type, _STRICT)
-        case BinaryType():
-            return F.try_to_binary(text, F.lit("base64"))
-    return convert(text, StringType(), data_type)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from furrowlake.ingest.messages import decode, json_messages, unwrap
+from furrowlake.ingest.messages import decode, relayed_messages, unwrap
 from furrowlake.ingest.schemas import SchemaTracker, remembered_schema, type_kind
 from furrowlake.ingest.spec import Evolution, FileSource, FlowSpec, SecretLookup, Spec, SpecError, load_spec, parse_spec
 from furrowlake.ingest.stamps import stamped
@@ -171,7 +171,7 @@ class Ingestor:
 
         def open_relay() -> DataStreamWriter:
             options = source.broker_options(self.secrets)
-            writer = self.broker.relay(json_messages(decoded(options), sink.topic, "_key", fields), options)
+            writer = self.broker.relay(relayed_messages(decoded(options), sink.topic, fields), options)
             return writer.outputMode("update" if sink.schedule.type == "realTime" else "append")
 
         if not sink.topic:

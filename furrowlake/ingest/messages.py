@@ -1,6 +1,6 @@
 """Between message envelopes and columns, in both directions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from furrowlake.ingest.spec import TopicSource
 from furrowlake.operators.json_rows import spread_members
 
 CONTENT_TYPE = "content-type"
+RELAYED_FROM = "relayed-from"
 
 
 def unwrap(envelope: DataFrame, source: TopicSource) -> DataFrame:
@@ -42,22 +43,33 @@ def _with_iso_times(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: format_instant(column(name)) for name in times})
 
 
-def _messages(rows: DataFrame, topic: str, key: str, value: Column, content_type: str) -> DataFrame:
-    header = F.struct(F.lit(CONTENT_TYPE).alias("key"), F.lit(content_type.encode()).alias("value"))
+def _messages(rows: DataFrame, topic: str, key: str, value: Column, headers: Mapping[str, Column]) -> DataFrame:
+    entries = (F.struct(F.lit(name).alias("key"), it.cast("binary").alias("value")) for name, it in headers.items())
     return _with_iso_times(rows).select(
         column(key).cast("binary").alias("key"),
         value.cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
-        F.array(header).alias("headers"),
+        F.array(*entries).alias("headers"),
     )
 
 
-def json_messages(rows: DataFrame, topic: str, key: str, fields: Sequence[str]) -> DataFrame:
+def json_messages(
+    rows: DataFrame, topic: str, key: str, fields: Sequence[str], headers: Mapping[str, Column] | None = None
+) -> DataFrame:
     """One message per row: ``fields`` as a UTF-8 JSON object, with nulls spelled out and times in ISO form."""
     value = F.to_json(F.struct(*map(column, fields)), {"ignoreNullFields": "false"})
-    return _messages(rows, topic, key, value, "application/json")
+    return _messages(rows, topic, key, value, {CONTENT_TYPE: F.lit("application/json"), **(headers or {})})
 
 
 def avro_messages(rows: DataFrame, topic: str, key: str, fields: Sequence[str]) -> DataFrame:
     """One message per row: ``fields``, which must be non-null text or times, as a bare Avro record of strings."""
-    return _messages(rows, topic, key, encode_string_record(*fields), "avro/binary")
+    return _messages(rows, topic, key, encode_string_record(*fields), {CONTENT_TYPE: F.lit("avro/binary")})
+
+
+def relayed_messages(decoded: DataFrame, topic: str, fields: Sequence[str]) -> DataFrame:
+    """Decoded messages as JSON for another topic, each with its ``topic/partition/offset`` in a header.
+
+    A relay delivers at least once, and that header lets consumers drop the repeats.
+    """
+    origin = F.concat_ws("/", "_topic", "_partition", "_offset")
+    return json_messages(decoded, topic, "_key", fields, {RELAYED_FROM: origin})

@@ -22,6 +22,8 @@ INTERACTIONS = ("view_product", "add_to_cart", "purchase")
 # The share of a product's moves that is put down to chance. Affinity is what a link has beyond that.
 CHANCE_SHARE = 0.025
 
+_RANKS_PER_BLOCK = 1000
+
 
 def product_affinities(interactions: DataFrame) -> DataFrame:
     """The positive ``affinity`` of each product to the ``related`` ones that customers move to or come from."""
@@ -48,6 +50,16 @@ def popularity_ranks(seen: DataFrame) -> DataFrame:
     return ranked.select("product_id", (F.col("ahead") + 1).alias("rank"))
 
 
+def popular_candidates(seen: DataFrame, count: int) -> DataFrame:
+    """For a customer who has met n products, the n + ``count`` most popular: the best unseen ones are among them."""
+    reach = seen.groupBy("customer_id").agg((F.count("*") + count).alias("last"))
+    # Ranks are listed in blocks, so that a customer who has met most of the catalogue is spread over many tasks.
+    blocks = reach.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_PER_BLOCK))))
+    block = F.sequence("first", F.least(F.col("first") + _RANKS_PER_BLOCK - 1, "last"))
+    ranks = blocks.repartition("customer_id", "first").select("customer_id", F.explode(block).alias("rank"))
+    return lookup(ranks, popularity_ranks(seen), ["rank"], "inner")
+
+
 def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame:
     """For each customer with an interaction before ``cutoff``, the ``count`` best products they had not met by then."""
     interactions = events.where(
@@ -57,13 +69,9 @@ def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame
     related = lookup(seen, product_affinities(interactions), ["product_id"], "inner").select(
         "customer_id", F.col("related").alias("product_id"), (F.col("interest") * F.col("affinity")).alias("affinity")
     )
-    # A customer who has met n products finds the most popular unseen ones among the first n + count.
-    reach = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank")
-    ranks = seen.groupBy("customer_id").count().select("customer_id", reach)
-    popular = lookup(ranks, popularity_ranks(seen), ["rank"], "inner")
     score = F.coalesce(1 + F.sum("affinity"), 1 / F.min("rank"))
     candidates = (
-        related.unionByName(popular, allowMissingColumns=True)
+        related.unionByName(popular_candidates(seen, count), allowMissingColumns=True)
         .unionByName(seen, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
         .agg(F.round(score, 12).alias("score"), F.count("interest").alias("met"))

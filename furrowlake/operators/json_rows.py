@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from furrowlake.functions.columns import column
-from furrowlake.functions.json_objects import json_kind, member_texts, member_values, typed_member
+from furrowlake.functions.json_objects import STRICT_JSON, JsonReader, json_kind
 
 RESCUE_SCHEMA = "_malformed boolean, _rescued_fields string, _rescued_data string"
 
@@ -30,21 +30,24 @@ _TEXTS = "_member_texts"
 _VALUES = "_member_values"
 
 
-def _parsed(rows: DataFrame, document: str) -> DataFrame:
-    return rows.withColumns({_TEXTS: member_texts(column(document)), _VALUES: member_values(column(document))})
+def _parsed(rows: DataFrame, document: str, reader: JsonReader) -> DataFrame:
+    text = column(document)
+    return rows.withColumns({_TEXTS: reader.member_texts(text), _VALUES: reader.member_values(text)})
 
 
-def spread_members(rows: DataFrame, document: str, schema: StructType, rescue: bool = False) -> DataFrame:
+def spread_members(
+    rows: DataFrame, document: str, schema: StructType, rescue: bool = False, reader: JsonReader = STRICT_JSON
+) -> DataFrame:
     """Add one column per field of ``schema``, from the member of exactly that name.
 
     With ``rescue``, the columns of ``RESCUE_SCHEMA`` keep what would otherwise be lost: undeclared members, values
     that do not fit their column, and the whole text of a document that is not one JSON object.
     """
     texts, values = F.col(_TEXTS), F.col(_VALUES)
-    typed = {field.name: typed_member(texts[field.name], values[field.name], field.dataType) for field in schema}
+    typed = {it.name: reader.typed_member(texts[it.name], values[it.name], it.dataType) for it in schema}
     columns = [*map(column, rows.columns), *(value.alias(name) for name, value in typed.items())]
     if not rescue:
-        return _parsed(rows, document).select(*columns)
+        return _parsed(rows, document, reader).select(*columns)
 
     undeclared = F.array_except(F.map_keys(texts), F.array(*map(F.lit, schema.names)))
     mistyped = [
@@ -54,10 +57,10 @@ def spread_members(rows: DataFrame, document: str, schema: StructType, rescue: b
     ]
     lost = F.col("_lost_members")
     # Parsed here rather than taken from above, so that an all-text schema pays for variants only in rows that drift.
-    lost_members = F.map_filter(member_values(column(document)), lambda name, _: F.array_contains(lost, name))
+    lost_members = F.map_filter(reader.member_values(column(document)), lambda name, _: F.array_contains(lost, name))
     rescued = F.when(F.size(lost) > 0, F.coalesce(F.to_json(lost_members), column(document)))
     return (
-        _parsed(rows, document)
+        _parsed(rows, document, reader)
         .withColumn("_lost_members", F.sort_array(F.concat(undeclared, F.array_compact(F.array(*mistyped)))))
         .select(
             *columns,
@@ -68,23 +71,23 @@ def spread_members(rows: DataFrame, document: str, schema: StructType, rescue: b
     )
 
 
-def list_members(rows: DataFrame, document: str) -> DataFrame:
+def list_members(rows: DataFrame, document: str, reader: JsonReader = STRICT_JSON) -> DataFrame:
     """One row per top-level member of each object, with ``member_name``, ``json_kind``, ``text`` and ``value``."""
     others = [column(name) for name in rows.columns if name != document]
     name = F.col("member_name")
     text, value = F.col(_TEXTS)[name], F.col(_VALUES)[name]
     return (
-        _parsed(rows, document)
+        _parsed(rows, document, reader)
         .withColumn("member_name", F.explode(F.array_distinct(F.map_keys(_TEXTS))))
         .select(*others, name, json_kind(text, value).alias("json_kind"), text.alias("text"), value.alias("value"))
     )
 
 
-def infer_schema(rows: DataFrame, document: str) -> StructType:
+def infer_schema(rows: DataFrame, document: str, reader: JsonReader = STRICT_JSON) -> StructType:
     """The schema that fits every object. Mixed kinds give a string, and a member that is always null has no type."""
     kind = F.col("json_kind")
     members = (
-        list_members(rows.select(document), document)
+        list_members(rows.select(document), document, reader)
         .groupBy("member_name")
         .agg(
             F.count("*").alias("lines"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
 from furrowlake.functions.columns import column
-from furrowlake.session import cached
+from furrowlake.session import cached, estimated_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.furrowlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -26,6 +26,9 @@ _MAX_SLICES = 32_768
 _SAMPLES_PER_HOT_KEY = 64
 _SAMPLES_PER_SLICE = 16
 
+# An input no larger than one hot key at this density fits one task anyway, and is not sampled.
+_STORED_BYTES_PER_ROW = 16
+
 
 @dataclass(frozen=True)
 class Look:
@@ -93,7 +96,9 @@ class Series:
         self._position = column(order[0]).cast("double")
         self._is_hot = F.lit(False)
         self.cuts: list[float] = []
-        self._find_cuts(rows, int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))))
+        hot_key_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        if estimated_bytes(rows) > hot_key_rows * _STORED_BYTES_PER_ROW:
+            self._find_cuts(rows, hot_key_rows)
 
     def _find_cuts(self, rows: DataFrame, hot_key_rows: int) -> None:
         # Sampling by a hash of keys and order lets Spark push the sample below the aggregate that removed copies.
@@ -106,7 +111,7 @@ class Series:
                 return
             stride *= 1 + sum(hot.values()) // (_MAX_SLICES * _SAMPLES_PER_SLICE)
             thinned = sample.where(F.col("key").isin(list(hot)) & (draw % stride == 0))
-            positions = sorted(position for (position,) in thinned.select("position").collect())
+            positions = sorted(row.position for row in thinned.distinct().collect())
         step = max(1, min(_SAMPLES_PER_SLICE, hot_key_rows))
         self._is_hot = self._key_hash.isin(list(hot))
         self.cuts = sorted(set(positions[step::step]))

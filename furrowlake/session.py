@@ -77,6 +77,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows. It comes from file sizes, so no job runs."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few values, such as flow outcomes, that needs no Python worker and whose size Spark knows."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

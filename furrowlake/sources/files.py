@@ -13,16 +13,17 @@ from functools import cached_property, partial, reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from furrowlake.functions.avro import has_spark_avro
 from furrowlake.functions.avro_records import DECODING_ERRORS, compile_schema
-from furrowlake.functions.casts import convert, same_type
+from furrowlake.functions.casts import convert, read_text, same_type
 from furrowlake.functions.columns import column
+from furrowlake.functions.json_objects import JsonReader
 from furrowlake.operators.json_rows import infer_schema, spread_members
 from furrowlake.session import batch_file_listings
 from furrowlake.sources.file_heads import avro_blocks, avro_layout, header_line, parquet_layout
@@ -46,6 +47,8 @@ BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 FILES_PER_BATCH = 100_000
 AVRO_RANGE_BYTES = 8 << 20
 
+_DOCUMENT = "_json_document"
+
 Options = Mapping[str, str]
 
 
@@ -66,6 +69,12 @@ def _is_on(options: Options, name: str) -> bool:
     return options.get(name, "").lower() == "true"
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lineage columns of every non-empty file under a folder. No file is opened."""
+    batch_file_listings(spark)
+    return spark.read.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True).select(*_lineage())
+
+
 def landed_name(landing: str) -> Column:
     """A bronze row's file as a plain path relative to ``landing``, which must be fully qualified."""
     path = F.url_decode(F.replace("_file_path", F.lit("+"), F.lit("%2B")))
@@ -98,20 +107,25 @@ class FileBatch(ABC):
 
 
 class JsonBatch(FileBatch):
-    """JSON Lines, or one object per file with the option ``multiLine``."""
+    """JSON Lines or, with the option ``multiLine``, one object or one array of objects per file."""
 
     textual = True
 
     @staticmethod
     def stream(spark: SparkSession, pattern: str, options: Options) -> DataFrame:
-        lines = _stream_reader(spark, options).text(pattern, wholetext=_is_on(options, "multiline"))
-        return lines.where(F.col("value").rlike(r"(?U)\S")).select(*_lineage(), F.col("value").alias("_json_line"))
+        whole_files, text = _is_on(options, "multiline"), F.col("value")
+        if "encoding" in options:
+            text = F.decode(text.cast("binary"), options["encoding"])
+        if whole_files:
+            text = F.explode(F.coalesce(F.from_json(text, "array<string>"), F.array(text)))
+        files = _stream_reader(spark, options).text(pattern, wholetext=whole_files)
+        return files.select(*_lineage(), text.alias(_DOCUMENT)).where(F.col(_DOCUMENT).rlike(r"(?U)\S"))
 
     def schemas(self) -> list[StructType]:
-        return [infer_schema(self.batch, "_json_line")]
+        return [infer_schema(self.batch, _DOCUMENT, JsonReader(self.options))]
 
     def rows(self, schema: StructType, rescue: bool) -> DataFrame:
-        return spread_members(self.batch, "_json_line", schema, rescue).drop("_json_line")
+        return spread_members(self.batch, _DOCUMENT, schema, rescue, JsonReader(self.options)).drop(_DOCUMENT)
 
 
 class BinaryBatch(FileBatch):
@@ -149,7 +163,7 @@ class SelfDescribingBatch(FileBatch):
         """Read files of one layout into the lineage columns and a struct ``_record``."""
 
     @property
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.batch.sparkSession.read.options(**self.options)
 
     @cached_property
@@ -251,11 +265,8 @@ class CsvBatch(SelfDescribingBatch):
         return super()._aligned(scan, schema, rescue)
 
     def _typed(self, value: Column, found: StructField, wanted: StructField, rescue: bool) -> Column:
-        match found.dataType, wanted.dataType:
-            case StringType(), TimestampType() if "timestampformat" in self.options:
-                return F.try_to_timestamp(value, F.lit(self.options["timestampformat"]))
-            case StringType(), DateType() if "dateformat" in self.options:
-                return F.try_to_date(value, self.options["dateformat"])
+        if found.dataType == StringType():
+            return read_text(value, wanted.dataType, self.options)
         return convert(value, found.dataType, wanted.dataType)
 
 

@@ -3,6 +3,7 @@
 import gzip
 import json
 import os
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from furrowlake import FlowsFailed, Ingestor, SpecError
+from furrowlake.audits.landed_files import file_coverage
 from furrowlake.ingest.schemas import NewColumns, SchemaDrift
 from furrowlake.sources.files import LINEAGE_TYPES, DamagedFiles
 from tests.avro_library import AvroLibrary, string_record
@@ -75,9 +77,18 @@ def test_a_flow_without_files_gives_an_empty_table(site, file_format):
     assert site.run(file_format).count() == 0
 
 
-def test_json_objects_may_span_lines_and_be_compressed(site):
+def test_a_json_file_may_be_one_object_or_array_and_be_compressed(site):
     (site.folder / "a.json.gz").write_bytes(gzip.compress(b'{\n  "id": 1\n}\n'))
-    assert_rows(site.run("json", options={"multiLine": True}).select("id"), [(1,)])
+    site.lines("b.json", "[", '{"id": 2},', '{"id": 3}', "]")
+    assert_rows(site.run("json", options={"multiLine": True}).select("id"), [(1,), (2,), (3,)])
+
+
+def test_json_reader_options_apply(site):
+    (site.folder / "a.json").write_bytes("{name: 'año', day: '31.12.2025'} // a comment\n".encode("latin-1"))
+    lenient = dict.fromkeys(["allowComments", "allowSingleQuotes", "allowUnquotedFieldNames"], True)
+    options = {**lenient, "encoding": "ISO-8859-1", "dateFormat": "dd.MM.yyyy"}
+    stored = site.run("json", schemaHints="day date", options=options)
+    assert_rows(stored.select("name", "day"), [("año", date(2025, 12, 31))])
 
 
 def test_csv_cells_follow_the_header_of_their_own_file(site):
@@ -273,3 +284,20 @@ def test_one_bad_schema_keeps_every_flow_from_starting(site):
 
 def test_an_empty_spec_does_nothing(site):
     assert site.ingestor().run([]) == []
+
+
+def test_the_file_audit_finds_files_that_bronze_does_not_reflect(site):
+    for name in ("kept.json", "grown.json", "gone.json", "stray.tmp"):
+        site.lines(name, '{"id": 1}')
+    site.run("json", path="*.json")
+    site.lines("grown.json", '{"id": 1}', '{"id": 2}')
+    (site.folder / "gone.json").unlink()
+    assert_rows(
+        file_coverage(site.ingestor(), ["raw"]),
+        [
+            ("kept.json", "stored", 10, "raw", 1),
+            ("grown.json", "changed", 20, "raw", 1),
+            ("gone.json", "removed", None, "raw", 1),
+            ("stray.tmp", "unread", 10, None, 0),
+        ],
+    )

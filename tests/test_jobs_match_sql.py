@@ -13,7 +13,7 @@ from furrowlake.analytics import (
     stock_levels,
     telemetry,
 )
-from furrowlake.audits import change_log, rule_metrics, schema_drift, topic_offsets
+from furrowlake.audits import change_log, lateness, orphans, rule_metrics, schema_drift, topic_offsets
 from furrowlake.gold import customers, fields, sales, stock
 from furrowlake.ingest import channel_partitions, topics
 from furrowlake.ingest.spec import packaged_flow
@@ -73,6 +73,8 @@ SQL_OF_JOB = {
     change_log.layer_reconciliation: change_log.RECONCILIATION_SQL,
     change_log.change_log_audit: change_log.LOG_BREAKS_SQL,
     topic_offsets.topic_offset_audit: topic_offsets.PARTITION_HEALTH_SQL,
+    lateness.delivery_lateness: lateness.LATENESS_BY_DELIVERY_SQL,
+    orphans.orphan_id_audit: orphans.ORPHAN_COUNTS_SQL,
     event_dedup.stream_event_dedup: event_dedup.DISTINCT_EVENTS_SQL,
     hourly_activity.stream_hourly_activity: hourly_activity.ACTIVITY_BY_HOUR_SQL,
     visits.stream_customer_visits: visits.VISITS_SQL,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrowlake import FlowsFailed, Ingestor, SpecError
-from furrowlake.ingest.messages import header_text
+from furrowlake.ingest.messages import RELAYED_FROM, header_text
 from furrowlake.session import small_frame
 from furrowlake.sources.brokers import ENVELOPE_SCHEMA, TableBroker
 from furrowlake.streaming.flows import supports_trigger
@@ -45,7 +45,8 @@ class TickingBroker:
     def subscribe(self, options, progress):
         ticks = self._spark.readStream.load(format="rate", rowsPerSecond=20, numPartitions=1)
         payload = F.format_string('{"id": %d, "undeclared": 1}', "value")
-        return ticks.select(F.lit(b"key").alias("key"), payload.cast("binary").alias("value"))
+        envelope = ticks.select(F.lit(b"key"), payload.cast("binary"), F.lit("ticks"), F.lit(0), "value")
+        return envelope.toDF("key", "value", "topic", "partition", "offset")
 
     def relay(self, messages, options):
         return messages.writeStream.format("memory")
@@ -124,10 +125,10 @@ def test_a_continuous_flow_relays_typed_messages_without_batches(spark, lake):
             time.sleep(0.2)
     finally:
         outcome = running.stop()
-    relayed = rows_of(spark.table(running.query.name).select("topic", "key", "value"))
+    relayed = spark.table(running.query.name).select("topic", "key", header_text("headers", RELAYED_FROM), "value")
     assert outcome.error is None
-    assert [(topic, key, json.loads(value)) for topic, key, value in relayed[:3]] == [
-        ("typed-events", b"key", {"id": number}) for number in range(3)
+    assert [(*envelope, json.loads(value)) for *envelope, value in rows_of(relayed)[:3]] == [
+        ("typed-events", b"key", f"ticks/0/{number}", {"id": number}) for number in range(3)
     ]
 
 

@@ -86,6 +86,7 @@ def test_members_match_by_exact_name_and_json_kind(spark):
 def test_text_that_is_not_one_object_is_rescued_whole(spark):
     documents = ['{"n": 1', '{"n": 1} tail', '{"n": 1}{"n": 2}', '{"n": 1}, {"n": 2}', "{'n': 1}", '[{"n": 1}]']
     documents += ["null", "7", '{"n": NaN}', '{"n": 1}]}', '{"n": 1}], "other": [{}', '{"n": 1, "m": {"k": 2}']
+    documents += ['{"n": 1,', '{"n": [1', '{"n": "cut', '{"n": 1},', '""', "[]"]
     assert spread(spark, documents, "n int", rescue=True) == [(None, True, None, text) for text in documents]
 
 
