@@ -5,13 +5,16 @@ from furrowlake.ingest.spec import FlowSpec, SpecError, load_spec, parse_spec
 from furrowlake.operators.changes import ChangeLog
 from furrowlake.session import build_session
 from furrowlake.storage.lakehouse import Lakehouse
+from furrowlake.streaming.change_tables import CurrentTable, HistoryTable
 from furrowlake.streaming.flows import FlowsFailed, run_flows
 from furrowlake.streaming.keyed_tables import KeyedTable
 
 __all__ = [
     "ChangeLog",
+    "CurrentTable",
     "FlowSpec",
     "FlowsFailed",
+    "HistoryTable",
     "Ingestor",
     "KeyedTable",
     "Lakehouse",

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowlake.functions.sketches import distinct_sketch
 from furrowlake.functions.times import utc_date
 from furrowlake.silver.events import exported_events
 from furrowlake.silver.orders import ORDER_LOG, exported_changes
@@ -13,12 +12,16 @@ from furrowlake.storage.lakehouse import Lakehouse
 
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 2000
+# A HyperLogLog sketch of this size takes at most 16 kB and has a standard error of 0.8%.
+_LOG2_REGISTERS = 14
 
 
 def daily_summaries(events: DataFrame) -> DataFrame:
     """One row of bounded size per UTC day: its number of events, and a sketch of its customers."""
     return events.groupBy(utc_date("event_ts").alias("activity_day")).agg(
-        F.count("*").alias("event_count"), distinct_sketch(F.col("customer_id")).alias("customers")
+        F.count("*").alias("event_count"),
+        # Ids are hashed first, because the sketch would skip an empty one.
+        F.hll_sketch_agg(F.xxhash64("customer_id"), _LOG2_REGISTERS).alias("customers"),
     )
 
 

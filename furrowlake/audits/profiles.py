@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.functions.columns import column
-from furrowlake.functions.sketches import distinct_sketch
 from furrowlake.silver.events import EVENT_FIELDS
 from furrowlake.sources.exports import APP_EVENTS
 
 # A frequent-items sketch of this size miscounts a value by less than 0.04% of the rows.
 _TRACKED_VALUES = 10_000
+# A distinct count from a theta sketch of this size has a standard error of 0.8%.
+_LOG2_SKETCH_ENTRIES = 14
 
 
 def column_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -19,13 +20,15 @@ def column_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
     def profile(name: str) -> Column:
         value = column(name)
+        # Values are hashed first, because a sketch would skip empty text.
+        sketch = F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG2_SKETCH_ENTRIES)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("null_count"),
             F.count_if(F.trim(value) == "").alias("blank_count"),
             F.max(F.length(value)).alias("max_length"),
-            F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
+            F.theta_sketch_estimate(sketch).alias("approx_distinct"),
         )
 
     return rows.agg(F.array(*map(profile, names)).alias("profiles")).select(F.inline("profiles"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 
 def quoted(name: str) -> str:
@@ -26,3 +27,13 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     while filters on the other columns still reach the scan.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def constant_of(rows: DataFrame, aggregate: Column) -> Column:
+    """Compute one aggregate of ``rows`` now, and return it as a literal with which filters can skip files."""
+    result = rows.agg(aggregate.alias("value"))
+    data_type = result.schema["value"].dataType
+    if data_type == TimestampType():
+        # Python's datetime would pass through the local time zone, and lacks the years before 1.
+        return F.timestamp_micros(constant_of(rows, F.unix_micros(aggregate)))
+    return F.lit(result.first().value).cast(data_type)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowlake.ingest.backfill import THREE_RUNS, backfill
+from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.changes import WEIGHT, changes_between, net_edits
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, clean_events, event_stream
 from furrowlake.silver.orders import CURRENT_ORDERS_SQL, ORDER_LOG, current_orders_flow, valid_changes
@@ -91,10 +91,10 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lakehouse.scratch(spark).refresh_view("customer_360", exported_customer_view(spark, data_dir))
 
 
-def customer_360_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the customer view over three runs, recomputing only the customers that each run touches."""
+def customer_360_incremental(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
+    """Build the customer view run by run, recomputing only the customers that each run touches."""
     datasets = [APP_EVENTS, ORDER_CHANGES]
-    lake = backfill(spark, data_dir, datasets, current_orders_flow, live_customers_flow, runs=THREE_RUNS)
+    lake = backfill(spark, data_dir, datasets, current_orders_flow, live_customers_flow, runs=runs)
     return content(lake.gold.table("customer_360_live"))
 
 

@@ -28,6 +28,7 @@ BRONZE_SINKS = {
 }
 
 # Ways to group all deliveries into runs, as one SQL condition per run.
+Runs = Sequence[str]
 ONE_RUN = ("true",)
 TWO_RUNS = ("drop_no <= 10", "drop_no > 10")
 THREE_RUNS = ("drop_no < 6", "drop_no BETWEEN 6 AND 10", "drop_no > 10")
@@ -76,7 +77,7 @@ def backfill(
     data_dir: str,
     datasets: Sequence[Export],
     *stages: FlowOf | Sequence[FlowOf],
-    runs: Sequence[str] = ONE_RUN,
+    runs: Runs = ONE_RUN,
 ) -> Lakehouse:
     """Build a new lakehouse from exports.
 

@@ -25,6 +25,8 @@ DRIFT_SCORE_LIMIT = 6
 _SIGNAL = ["sensor_id", "measure"]
 # Turns a median absolute value into the standard deviation that it implies for normal data.
 _MEDIAN_TO_SD = 1.4826
+# Keeps a signal without any noise from scoring infinitely.
+_LEAST_NOISE = 1e-6
 
 
 def hourly_signals(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -61,26 +63,37 @@ def flat_days(signals: DataFrame) -> DataFrame:
     )
 
 
-def unexplained_trends(signals: DataFrame) -> DataFrame:
-    """Per signal: the trend that the weather does not explain, and its size in the fleet's standard deviations."""
+def _moments(signals: DataFrame) -> DataFrame:
+    """Per signal: how its values vary with the weather and with time, over the hours whose weather is known."""
     weather = F.when(F.col("measure").isin(*WEATHER_DRIVEN), F.col("forecast")).otherwise(0.0)
-    day = F.when(weather.isNotNull(), F.unix_micros("hour") / micros(DAY))
-    fits = signals.groupBy(*_SIGNAL).agg(
+    value, day = (F.when(weather.isNotNull(), it) for it in (F.col("value"), F.unix_micros("hour") / micros(DAY)))
+    return signals.groupBy(*_SIGNAL).agg(
         F.count("*").alias("hours"),
-        F.regr_slope("value", weather).alias("response"),
-        F.when(F.count(day) >= MIN_TREND_HOURS, F.regr_slope("value", day)).alias("trend"),
+        F.count(day).alias("points"),
+        F.regr_slope(value, weather).alias("response"),
+        F.regr_slope(value, day).alias("trend"),
         F.regr_slope(weather, day).alias("weather_trend"),
-        F.sqrt(F.regr_sxx("value", day)).alias("evidence"),
+        F.covar_pop(value, weather).alias("covariance"),
+        F.var_pop(value).alias("value_variance"),
+        F.var_pop(weather).alias("weather_variance"),
+        F.var_pop(day).alias("day_variance"),
     )
-    fits = cut_lineage(fits)
-    responses = fits.groupBy("measure").agg(F.zeroifnull(F.percentile_approx("response", 0.5)).alias("usual_response"))
-    drift = F.col("trend") - F.col("usual_response") * F.col("weather_trend")
-    drifts = lookup(fits, responses, ["measure"]).withColumn("drift_per_day", drift)
-    # A short record shows a steep trend by chance, so trends are weighed by the evidence behind them.
-    weighed = F.col("drift_per_day") * F.col("evidence")
-    usual = drifts.groupBy("measure").agg((F.percentile_approx(F.abs(weighed), 0.5) * _MEDIAN_TO_SD).alias("usual"))
-    score = F.try_divide(weighed, "usual").alias("drift_score")
-    return lookup(drifts, usual, ["measure"]).select(*_SIGNAL, "hours", "drift_per_day", score)
+
+
+def unexplained_trends(signals: DataFrame) -> DataFrame:
+    """Per signal: the trend that the weather does not explain, and its size in the fleet's standard deviations."""
+    moments = cut_lineage(_moments(signals))
+    responses = moments.groupBy("measure").agg(F.zeroifnull(F.percentile_approx("response", 0.5)).alias("usual"))
+    response, day_variance = F.col("usual"), F.col("day_variance")
+    drift = F.when(F.col("points") >= MIN_TREND_HOURS, F.col("trend") - response * F.col("weather_trend"))
+    by_weather = 2 * response * F.col("covariance") - response**2 * F.col("weather_variance")
+    noise = F.greatest(F.col("value_variance") - by_weather - drift**2 * day_variance, F.lit(_LEAST_NOISE))
+    # A short record or a few spikes show a trend by chance, so each trend is set against its own standard error.
+    clarity = drift * F.sqrt(F.col("points") * day_variance / noise)
+    drifts = lookup(moments, responses, ["measure"]).withColumns({"drift_per_day": drift, "clarity": clarity})
+    spread = F.greatest(F.percentile_approx(F.abs("clarity"), 0.5) * _MEDIAN_TO_SD, F.lit(1.0))
+    scored = lookup(drifts, drifts.groupBy("measure").agg(spread.alias("spread")), ["measure"])
+    return scored.select(*_SIGNAL, "hours", "drift_per_day", (F.col("clarity") / F.col("spread")).alias("drift_score"))
 
 
 def probe_health(readings: DataFrame, forecasts: DataFrame) -> DataFrame:

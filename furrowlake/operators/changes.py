@@ -45,16 +45,14 @@ class ChangeLog:
             .select(*self.keys, self.sequence_by, "_winner.*")
         )
 
+    def latest(self, changes: DataFrame) -> DataFrame:
+        """The last entry of each key, which may be a delete. An aggregate, so hot keys shrink before the shuffle."""
+        last = F.max(F.struct(self.sequence_by, DELETED, *self.values))
+        return self.entries(changes).groupBy(*self.keys).agg(last.alias("_last")).select(*self.keys, "_last.*")
+
     def current(self, changes: DataFrame) -> DataFrame:
-        """The last values and position of each key that is not deleted. An aggregate, so hot keys shrink map-side."""
-        return (
-            self.entries(changes)
-            .groupBy(*self.keys)
-            .agg(F.max(F.struct(self.sequence_by, DELETED, *self.values)).alias("_last"))
-            .select(*self.keys, "_last.*")
-            .where(~F.col(DELETED))
-            .select(*self.keys, *self.values, self.sequence_by)
-        )
+        """The last values and position of each key that is not deleted."""
+        return self.latest(changes).where(~F.col(DELETED)).select(*self.keys, *self.values, self.sequence_by)
 
     def history(self, changes: DataFrame) -> DataFrame:
         """One row per version, valid from ``START_AT`` until ``END_AT``. A delete ends a version and opens none."""

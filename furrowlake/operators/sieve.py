@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The bitmap has at most this many rows of two numbers, which bounds its broadcast at about 64 MB.
@@ -10,7 +10,7 @@ BITMAP_WORDS = 1 << 21
 
 
 class KeySieve:
-    """Splits any frame by key in two: ``caught`` holds at least the keys of ``rows``, and ``missed`` all the rest.
+    """Catches in any frame the keys that occur in ``rows``, and a few more.
 
     Keys are hashed into a bitmap, a Bloom filter of one hash. A key that shares a bit with a wanted one is caught
     too, with all its rows and in every frame alike, so that costs work but never changes a result. Ten million
@@ -25,7 +25,9 @@ class KeySieve:
         self._is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
 
     def caught(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is marked."""
         return rows.join(self._bitmap, self._is_marked, "left_semi")
 
-    def missed(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._bitmap, self._is_marked, "left_anti")
+    def split(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+        """The caught rows that meet ``condition``, and exactly all other rows."""
+        return self.caught(rows.where(condition)), rows.join(self._bitmap, self._is_marked & condition, "left_anti")

@@ -7,7 +7,7 @@ from furrowlake.audits.row_counts import REFINED_KINDS, count_rows
 from furrowlake.gold.fields import CONDITIONS_BY_DAY_SQL, conditions_by_day
 from furrowlake.gold.sales import SALES_BY_DAY_SQL, sales_by_day
 from furrowlake.gold.stock import STOCK_WITH_DETAILS_SQL, stock_with_details
-from furrowlake.ingest.backfill import BRONZE_SINKS, TWO_RUNS, delivery_flow
+from furrowlake.ingest.backfill import BRONZE_SINKS, TWO_RUNS, Runs, delivery_flow
 from furrowlake.operators.changes import open_versions
 from furrowlake.plans.shop import SHOP_FLOWS, SHOP_TABLES_SQL, stored_customer_view
 from furrowlake.session import side_by_side
@@ -60,10 +60,10 @@ def table_sizes(lake: Lakehouse) -> DataFrame:
     return counts.select(name[0].alias("layer"), name[1].alias("table_name"), "row_count")
 
 
-def six_source_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take all six exports through the three layers in two runs, and report the size of each table."""
+def six_source_refresh(spark: SparkSession, data_dir: str, runs: Runs = TWO_RUNS) -> DataFrame:
+    """Take all six exports through the three layers run by run, and report the size of each table."""
     lake = Lakehouse.scratch(spark)
-    for deliveries in TWO_RUNS:
+    for deliveries in runs:
         run_farm_job(lake, data_dir, deliveries)
     return table_sizes(lake)
 

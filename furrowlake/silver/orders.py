@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.functions.casts import conform
-from furrowlake.ingest.backfill import THREE_RUNS, backfill
+from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.changes import DELETED, ChangeLog
 from furrowlake.operators.quality import accepted, rejected
 from furrowlake.sources.exports import ORDER_CHANGES
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
+from furrowlake.streaming.change_tables import CurrentTable, HistoryTable
 from furrowlake.streaming.flows import Flow, append_flow
-from furrowlake.streaming.keyed_tables import KeyedTable, content
+from furrowlake.streaming.keyed_tables import content
 
 CHANGE_SCHEMA = (
     "order_id string, customer_id string, order_status string, sales_channel string, order_total_eur decimal(12,2),"
@@ -68,35 +69,20 @@ def quarantined_changes_flow(lake: Lakehouse) -> Flow:
 
 
 def order_history_flow(lake: Lakehouse) -> Flow:
-    """Maintains ``orders_curated``. Its log keeps deletes, so a late older change reopens nothing."""
-    history = KeyedTable(
-        lake,
-        lake.silver.table("orders_curated", TableKind.STREAMING),
-        keys=ORDER_LOG.keys,
-        time="op_ts",
-        summarise=ORDER_LOG.entries,
-        derive=ORDER_LOG.history,
-    )
-    return history.flow(change_stream(lake))
+    """Maintains ``orders_curated``, with one row per version of each order."""
+    table = lake.silver.table("orders_curated", TableKind.STREAMING)
+    return HistoryTable(lake, table, ORDER_LOG, time="op_ts").flow(change_stream(lake))
 
 
 def current_orders_flow(lake: Lakehouse) -> Flow:
     """Maintains ``orders_current``, and the feed of its edits that incremental gold tables follow."""
-    current = KeyedTable(
-        lake,
-        lake.silver.table("orders_current", TableKind.STREAMING),
-        keys=ORDER_LOG.keys,
-        time="op_ts",
-        summarise=ORDER_LOG.entries,
-        derive=ORDER_LOG.current,
-        publish_edits=True,
-    )
-    return current.flow(change_stream(lake))
-
-
-def orders_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change log, over three runs, into a history with one row per version of each order."""
-    lake = backfill(spark, data_dir, [ORDER_CHANGES], order_history_flow, runs=THREE_RUNS)
+    table = lake.silver.table("orders_current", TableKind.STREAMING)
+    return CurrentTable(lake, table, ORDER_LOG, time="op_ts").flow(change_stream(lake))
+
+
+def orders_curated(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
+    """Merge the change log, run by run, into a history with one row per version of each order."""
+    lake = backfill(spark, data_dir, [ORDER_CHANGES], order_history_flow, runs=runs)
     return content(lake.silver.table("orders_curated"))
 
 
@@ -105,9 +91,9 @@ def orders_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return ORDER_LOG.history(exported_changes(spark, data_dir))
 
 
-def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change log, over three runs, into a table of the orders that exist now."""
-    lake = backfill(spark, data_dir, [ORDER_CHANGES], [current_orders_flow, quarantined_changes_flow], runs=THREE_RUNS)
+def orders_upsert(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
+    """Merge the change log, run by run, into a table of the orders that exist now."""
+    lake = backfill(spark, data_dir, [ORDER_CHANGES], [current_orders_flow, quarantined_changes_flow], runs=runs)
     return content(lake.silver.table("orders_current"))
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowlake.functions.columns import constant_of
 from furrowlake.functions.times import HOUR, shifted
-from furrowlake.ingest.backfill import THREE_RUNS, backfill
+from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.joins import lookup
 from furrowlake.session import side_by_side
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
@@ -72,17 +73,16 @@ class AbandonedCarts(KeyedTable):
 
 
 def _latest_time(events: DataFrame) -> Column:
-    (latest,) = events.agg(F.unix_micros(F.max("event_ts"))).first()
-    return F.timestamp_micros(F.lit(latest).cast("bigint"))
+    return constant_of(events, F.max("event_ts"))
 
 
 def abandoned_carts_flow(lake: Lakehouse) -> Flow:
     return AbandonedCarts(lake).flow(event_stream(lake).drop("event_id", "channel"))
 
 
-def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream events over three runs into the list. A late purchase withdraws its session."""
-    lake = backfill(spark, data_dir, [APP_EVENTS], abandoned_carts_flow, runs=THREE_RUNS)
+def stream_abandoned_carts(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
+    """Stream events run by run into the list. A late purchase withdraws its session."""
+    lake = backfill(spark, data_dir, [APP_EVENTS], abandoned_carts_flow, runs=runs)
     return content(lake.gold.table("abandoned_carts"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowlake.ingest.backfill import THREE_RUNS, backfill
+from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.sieve import KeySieve
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
 from furrowlake.sources.exports import APP_EVENTS
@@ -34,9 +34,9 @@ def distinct_events_flow(lake: Lakehouse) -> Flow:
     return Flow(Progress.of(table, lake.meta), lambda: events, store)
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream events over three runs, storing each distinct one once however late its copies come."""
-    lake = backfill(spark, data_dir, [APP_EVENTS], distinct_events_flow, runs=THREE_RUNS)
+def stream_event_dedup(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
+    """Stream events run by run, storing each distinct one once however late its copies come."""
+    lake = backfill(spark, data_dir, [APP_EVENTS], distinct_events_flow, runs=runs)
     return content(lake.silver.table("events_distinct"))
 
 

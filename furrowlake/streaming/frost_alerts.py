@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowlake.ingest.backfill import THREE_RUNS, backfill
+from furrowlake.functions.columns import constant_of
+from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.ordered import Series, max_before
 from furrowlake.silver.sensors import VALID_READINGS_SQL, reading_stream
 from furrowlake.sources.exports import SENSOR_READINGS
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow
-from furrowlake.streaming.keyed_tables import KeyedTable, content
+from furrowlake.streaming.keyed_tables import KeyedTable, Scope, content
 
 OPENS_AT_CELSIUS = 0
 CLOSES_AT_CELSIUS = 2
@@ -41,20 +42,27 @@ def frost_alerts(readings: DataFrame) -> DataFrame:
     )
 
 
+class FrostAlerts(KeyedTable):
+    """The stored alerts. Those that closed before a batch's earliest reading are settled, and their points unread."""
+
+    def __init__(self, lake: Lakehouse):
+        table = lake.gold.table("frost_alerts", TableKind.STREAMING)
+        super().__init__(lake, table, keys=["sensor_id"], time="opened_at", derive=frost_alerts)
+
+    def scope(self, new_facts: DataFrame, facts: DataFrame, stored: DataFrame) -> Scope:
+        earliest = constant_of(new_facts, F.min("event_ts"))
+        unsettled = F.isnull("closed_at") | (F.col("closed_at") >= earliest)
+        since = F.least(earliest, constant_of(stored.where(unsettled), F.min("opened_at")))
+        return Scope(unsettled, facts.where(F.col("event_ts") >= since))
+
+
 def frost_alerts_flow(lake: Lakehouse) -> Flow:
-    alerts = KeyedTable(
-        lake,
-        lake.gold.table("frost_alerts", TableKind.STREAMING),
-        keys=["sensor_id"],
-        time="opened_at",
-        derive=frost_alerts,
-    )
-    return alerts.flow(reading_stream(lake).select("sensor_id", "event_ts", "temperature"))
+    return FrostAlerts(lake).flow(reading_stream(lake).select("sensor_id", "event_ts", "temperature"))
 
 
-def stream_field_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream readings over three runs into frost alerts. A late reading revises the alerts around it."""
-    lake = backfill(spark, data_dir, [SENSOR_READINGS], frost_alerts_flow, runs=THREE_RUNS)
+def stream_field_alerts(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
+    """Stream readings run by run into frost alerts. A late reading revises the alerts around it."""
+    lake = backfill(spark, data_dir, [SENSOR_READINGS], frost_alerts_flow, runs=runs)
     return content(lake.gold.table("frost_alerts"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.functions.times import HOUR, floor_instant
-from furrowlake.ingest.backfill import THREE_RUNS, backfill
+from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
 from furrowlake.sources.exports import APP_EVENTS
 from furrowlake.storage.lakehouse import Lakehouse
@@ -43,9 +43,9 @@ def hourly_activity_flow(lake: Lakehouse) -> Flow:
     return activity.flow(event_stream(lake).select("event_ts", "channel", "customer_id", "event_type"))
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream events over three runs into hourly counts. A late event corrects its own hour, however old."""
-    lake = backfill(spark, data_dir, [APP_EVENTS], hourly_activity_flow, runs=THREE_RUNS)
+def stream_hourly_activity(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
+    """Stream events run by run into hourly counts. A late event corrects its own hour, however old."""
+    lake = backfill(spark, data_dir, [APP_EVENTS], hourly_activity_flow, runs=runs)
     return content(lake.gold.table("hourly_activity"))
 
 

@@ -7,7 +7,7 @@ copied, but never shuffled.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,14 @@ def _gathered(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", PERIOD)
 
 
+@dataclass(frozen=True)
+class Scope:
+    """A condition for the rows that a batch can change, and ``facts`` that suffice to derive those rows."""
+
+    unsettled: Column
+    facts: DataFrame
+
+
 class KeyedTable:
     """A table whose rows for a key are ``derive`` of all facts logged for that key.
 
@@ -104,13 +112,23 @@ class KeyedTable:
         else:
             if self._keyed_by_time:
                 facts, stored = (rows.where(F.col(PERIOD).isin(commit.partitions)) for rows in (facts, stored))
-            touched = KeySieve(self.touched_keys(self.log.read_commit(commit)), self._keys)
-            self._replace(touched.caught(stored), self._rows(touched.caught(facts)), touched.missed(stored), token)
+            new_facts = self.log.read_commit(commit)
+            touched = KeySieve(self.touched_keys(new_facts), self._keys)
+            scope = self.scope(new_facts, touched.caught(facts), touched.caught(stored))
+            old, untouched = touched.split(stored, scope.unsettled)
+            self._replace(old, self._rows(scope.facts).where(scope.unsettled), untouched, token)
 
     def touched_keys(self, new_facts: DataFrame) -> DataFrame:
         """The keys whose rows a batch can change. A table whose rows also depend on a clock adds to them."""
         return new_facts.select(*self._keys)
 
+    def scope(self, new_facts: DataFrame, facts: DataFrame, stored: DataFrame) -> Scope:
+        """How much to derive again, given all ``facts`` and ``stored`` rows of the touched keys.
+
+        By default that is everything. A table that can tell which part of a key's past is settled narrows it.
+        """
+        return Scope(F.lit(True), facts)
+
     def _facts(self, batch: DataFrame) -> DataFrame:
         facts = self._summarise(batch)
         return _gathered(facts.withColumn(PERIOD, self._period)) if self._keyed_by_time else facts

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.functions.times import floor_instant, shifted
-from furrowlake.ingest.backfill import THREE_RUNS, backfill
+from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
 from furrowlake.silver.orders import VALID_CHANGES_SQL, change_stream
 from furrowlake.sources.exports import APP_EVENTS, ORDER_CHANGES
@@ -61,9 +61,9 @@ def purchase_matches_flow(lake: Lakehouse) -> Flow:
     return matches.flow(purchases_and_orders(event_stream(lake), change_stream(lake)))
 
 
-def stream_purchase_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match both streams over three runs. Either side may come late; a late order withdraws the unmatched row."""
-    lake = backfill(spark, data_dir, [APP_EVENTS, ORDER_CHANGES], purchase_matches_flow, runs=THREE_RUNS)
+def stream_purchase_order_match(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
+    """Match both streams run by run. Either side may come late; a late order withdraws the unmatched row."""
+    lake = backfill(spark, data_dir, [APP_EVENTS, ORDER_CHANGES], purchase_matches_flow, runs=runs)
     return content(lake.gold.table("purchase_matches")).drop(CELL)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowlake.ingest.backfill import THREE_RUNS, backfill
+from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.changes import WEIGHT
 from furrowlake.silver.orders import CURRENT_ORDERS_SQL, current_orders_flow
 from furrowlake.sources.exports import ORDER_CHANGES
@@ -42,9 +42,9 @@ def status_totals_flow(lake: Lakehouse) -> Flow:
     return Flow(Progress.of(totals, lake.meta), lambda: adjustments, store)
 
 
-def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream order changes over three runs into totals of the orders that exist now."""
-    lake = backfill(spark, data_dir, [ORDER_CHANGES], current_orders_flow, status_totals_flow, runs=THREE_RUNS)
+def stream_status_totals(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
+    """Stream order changes run by run into totals of the orders that exist now."""
+    lake = backfill(spark, data_dir, [ORDER_CHANGES], current_orders_flow, status_totals_flow, runs=runs)
     return lake.gold.table("status_totals").read()
 
 

@@ -2,34 +2,25 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowlake.functions.columns import constant_of
 from furrowlake.functions.times import floor_instant, shifted
-from furrowlake.ingest.backfill import THREE_RUNS, backfill
-from furrowlake.operators.ordered import Series, max_before, previous
+from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
+from furrowlake.operators.ordered import Series, max_before
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
 from furrowlake.sources.exports import APP_EVENTS
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow
-from furrowlake.streaming.keyed_tables import KeyedTable, content
+from furrowlake.streaming.keyed_tables import KeyedTable, Scope, content
 
 MAX_IDLE = timedelta(minutes=30)
 
 
-def activity_cells(events: DataFrame) -> DataFrame:
-    """Summarise events per customer and cell of ``MAX_IDLE``. No visit can end inside a cell, so nothing is lost."""
-    return events.groupBy("customer_id", floor_instant("event_ts", MAX_IDLE).alias("cell")).agg(
-        F.min("event_ts").alias("visit_start"),
-        F.max("event_ts").alias("visit_end"),
-        F.count("*").alias("event_count"),
-        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
-    )
-
-
-def _combined(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("customer_id", "cell").agg(
+def _merged(spans: DataFrame, group: Column) -> DataFrame:
+    return spans.groupBy("customer_id", group.alias("cell")).agg(
         F.min("visit_start").alias("visit_start"),
         F.max("visit_end").alias("visit_end"),
         F.sum("event_count").alias("event_count"),
@@ -37,31 +28,57 @@ def _combined(cells: DataFrame) -> DataFrame:
     )
 
 
-def visits_of(cells: DataFrame) -> DataFrame:
-    """Chain ``activity_cells`` from any number of batches into visits."""
-    cells = _combined(cells)
+def _by_cell(spans: DataFrame) -> DataFrame:
+    """Merge the spans that start in one cell of ``MAX_IDLE``, since no visit can end between them."""
+    return _merged(spans, floor_instant("visit_start", MAX_IDLE))
+
+
+def activity_spans(events: DataFrame) -> DataFrame:
+    """Reduce events to parts of visits, in the columns of a visit. A customer has at most 48 of them per day."""
+    moments = events.select(
+        "customer_id",
+        F.col("event_ts").alias("visit_start"),
+        F.col("event_ts").alias("visit_end"),
+        F.lit(1).alias("event_count"),
+        F.col("event_type").eqNullSafe("purchase").cast("int").alias("purchases"),
+    )
+    return _by_cell(moments).drop("cell")
+
+
+def visits_of(spans: DataFrame) -> DataFrame:
+    """Chain spans into visits. They may overlap, and may be whole visits that were chained before."""
+    cells = _by_cell(spans)
     series = Series(cells, ["customer_id"], ["cell"])
-    after_pause = F.coalesce(F.col("visit_start") > shifted("last_seen", MAX_IDLE), F.lit(True))
-    marked = series.scan(cells, last_seen=previous("visit_end")).withColumn("opens", F.when(after_pause, F.col("cell")))
-    labelled = series.scan(marked, opened=max_before("opens")).withColumn("cell", F.coalesce("opens", "opened"))
-    return _combined(labelled).drop("cell")
+    after_pause = F.coalesce(F.col("visit_start") > shifted("seen", MAX_IDLE), F.lit(True))
+    marked = series.scan(cells, seen=max_before("visit_end")).withColumn("opens", F.when(after_pause, F.col("cell")))
+    return _merged(series.scan(marked, opened=max_before("opens")), F.coalesce("opens", "opened")).drop("cell")
+
+
+class Visits(KeyedTable):
+    """The stored visits. New spans are chained to the visits that they can reach, so the log only serves recovery."""
+
+    def __init__(self, lake: Lakehouse):
+        super().__init__(
+            lake,
+            lake.gold.table("customer_visits", TableKind.STREAMING),
+            keys=["customer_id"],
+            time="visit_start",
+            summarise=activity_spans,
+            derive=visits_of,
+        )
+
+    def scope(self, new_facts: DataFrame, facts: DataFrame, stored: DataFrame) -> Scope:
+        in_reach = F.col("visit_end") >= shifted(constant_of(new_facts, F.min("visit_start")), -MAX_IDLE)
+        return Scope(in_reach, stored.where(in_reach).select(new_facts.columns).union(new_facts))
 
 
 def visits_flow(lake: Lakehouse) -> Flow:
-    visits = KeyedTable(
-        lake,
-        lake.gold.table("customer_visits", TableKind.STREAMING),
-        keys=["customer_id"],
-        time="visit_start",
-        summarise=activity_cells,
-        derive=visits_of,
-    )
-    return visits.flow(event_stream(lake).select("customer_id", "event_ts", "event_type"))
+    return Visits(lake).flow(event_stream(lake).select("customer_id", "event_ts", "event_type"))
 
 
-def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream events over three runs into visits. A late event can extend a stored visit or join two."""
-    lake = backfill(spark, data_dir, [APP_EVENTS], visits_flow, runs=THREE_RUNS)
+def stream_customer_visits(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
+    """Stream events run by run into visits. A late event can extend a stored visit or join two."""
+    lake = backfill(spark, data_dir, [APP_EVENTS], visits_flow, runs=runs)
     return content(lake.gold.table("customer_visits"))
 
 

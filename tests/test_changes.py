@@ -1,16 +1,20 @@
 """Change logs, in one pass and merged batch by batch."""
 
+import random
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from furrowlake import ChangeLog, KeyedTable, Lakehouse
+from furrowlake import ChangeLog, CurrentTable, HistoryTable, Lakehouse
 from furrowlake.operators.changes import changes_between, net_edits
-from furrowlake.session import small_frame
+from furrowlake.operators.sieve import KeySieve
+from furrowlake.session import side_by_side, small_frame
 from furrowlake.storage.tables import Table
+from furrowlake.streaming import keyed_tables
 from furrowlake.streaming.keyed_tables import content
 from tests.brute_force import history_of
 from tests.support import assert_rows
@@ -23,22 +27,27 @@ CHANGE = st.tuples(st.sampled_from("abc"), st.integers(0, 6), st.sampled_from([F
 ON_SPARK = settings(deadline=None, phases=[Phase.generate])
 
 
-class MergedHistory:
-    """A history table in which every position has a period of its own."""
+class Merged:
+    """A history and a current table of the same log, in which every value has a period of its own."""
 
     def __init__(self, lake):
         self.spark = lake.spark
-        time = F.timestamp_seconds(F.col("__START_AT") * 40 * 86_400)
-        table = lake.silver.table("history")
-        self.keyed = KeyedTable(lake, table, keys=["key"], time=time, derive=LOG.history, publish_edits=True)
-        self.keyed.flow(small_frame(self.spark, [], SCHEMA))
+        time = F.timestamp_seconds(F.col("value") * 40 * 86_400)
+        self.history = HistoryTable(lake, lake.silver.table("history"), LOG, time)
+        self.current = CurrentTable(lake, lake.silver.table("current"), LOG, time)
+        for keyed in (self.history, self.current):
+            keyed.flow(small_frame(self.spark, [], SCHEMA))
 
     def merge(self, changes, token):
-        self.keyed.merge(small_frame(self.spark, changes, SCHEMA), token)
+        batch = small_frame(self.spark, changes, SCHEMA)
+        side_by_side(self.spark, lambda keyed: keyed.merge(batch, token), [self.history, self.current])
 
     def assert_holds(self, changes):
-        assert_rows(content(self.keyed.table), history_of(changes))
-        assert_rows(net_edits(self.keyed.feed.read()), [(*version, 1) for version in history_of(changes)])
+        versions = history_of(changes)
+        open_versions = [version[:3] for version in versions if version[3] is None]
+        assert_rows(content(self.history.table), versions)
+        assert_rows(content(self.current.table), open_versions)
+        assert_rows(net_edits(self.current.feed.read()), [(*version, 1) for version in open_versions])
 
 
 def test_late_repeated_and_deleted_changes(spark, slicing):
@@ -81,36 +90,48 @@ def test_changes_between_two_states(spark):
 
 @settings(ON_SPARK, max_examples=3)
 @given(batches=st.lists(st.lists(CHANGE, min_size=3, max_size=8), min_size=3, max_size=3))
-def test_any_batching_gives_the_same_history(spark, batches):
-    history = MergedHistory(Lakehouse.scratch(spark))
+def test_any_batching_gives_the_same_tables(spark, batches):
+    merged = Merged(Lakehouse.scratch(spark))
     for number, batch in enumerate(batches):
-        history.merge(batch, f"batch-{number}")
-    history.assert_holds([change for batch in batches for change in batch])
+        merged.merge(batch, f"batch-{number}")
+    merged.assert_holds([change for batch in batches for change in batch])
+
+
+def test_nearly_ordered_batches_resume_from_the_stored_rows(lake, monkeypatch):
+    # With a bitmap of one word, many keys that a batch does not touch are caught as well.
+    monkeypatch.setattr(keyed_tables, "KeySieve", partial(KeySieve, words=1))
+    chance, merged, arrived = random.Random(5), Merged(lake), []
+    for number in range(4):
+        positions = chance.choices(range(3 * number, 3 * number + 5), k=80)
+        batch = [(f"key {chance.randrange(90)}", it, chance.random() < 0.3, chance.randrange(3)) for it in positions]
+        merged.merge(batch, f"batch-{number}")
+        arrived += batch
+    merged.assert_holds(arrived)
 
 
 def test_a_delete_is_remembered_and_can_empty_a_period(lake):
-    history, arrived = MergedHistory(lake), []
-    batches = [[("a", 2, True, 0)], [("a", 1, False, 1), ("b", 3, False, 1)], [], [("b", 3, True, 0)]]
+    merged, arrived = Merged(lake), []
+    batches = [[("a", 2, True, 0)], [("a", 1, False, 1), ("b", 3, False, 2)], [], [("b", 3, True, 0)]]
     for number, batch in enumerate(batches):
-        history.merge(batch, f"batch-{number}")
+        merged.merge(batch, f"batch-{number}")
         arrived += batch
-        history.assert_holds(arrived)
+        merged.assert_holds(arrived)
 
 
 def test_only_periods_that_change_are_rewritten(lake):
-    history = MergedHistory(lake)
-    history.merge([("a", 0, False, 1), ("a", 1, False, 2), ("b", 2, False, 3)], "first")
-    before = set(history.keyed.table.read().inputFiles())
-    history.merge([("a", 3, False, 4)], "second")
-    (rewritten,) = before - set(history.keyed.table.read().inputFiles())
+    merged = Merged(lake)
+    merged.merge([("a", 0, False, 0), ("a", 1, False, 1), ("b", 2, False, 2)], "first")
+    before = set(merged.history.table.read().inputFiles())
+    merged.merge([("a", 3, False, 3)], "second")
+    (rewritten,) = before - set(merged.history.table.read().inputFiles())
     assert "1970-02-01" in rewritten
 
 
 @pytest.mark.parametrize("crash", ["before the overwrite", "in the middle", "after the overwrite"])
 def test_a_replay_repairs_a_crashed_merge(lake, monkeypatch, crash):
-    history, overwrite = MergedHistory(lake), Table.overwrite
-    first, second = [("a", 0, False, 1), ("bystander", 0, False, 2)], [("a", 1, False, 3)]
-    history.merge(first, "first")
+    merged, overwrite = Merged(lake), Table.overwrite
+    first, second = [("a", 0, False, 0), ("bystander", 0, False, 0)], [("a", 1, False, 1)]
+    merged.merge(first, "first")
 
     def crashing(table, rows):
         if crash == "in the middle":
@@ -121,6 +142,6 @@ def test_a_replay_repairs_a_crashed_merge(lake, monkeypatch, crash):
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
         patched.setattr(Table, "overwrite", crashing)
-        history.merge(second, "second")
-    history.merge(second, "second")
-    history.assert_holds(first + second)
+        merged.merge(second, "second")
+    merged.merge(second, "second")
+    merged.assert_holds(first + second)

@@ -118,14 +118,15 @@ def test_sales_forecast(spark, large_data):
 
 def test_planted_probe_faults_are_found(spark):
     chance, readings, forecasts = random.Random(3), [], []
-    for probe in ["stuck", "drifting", *(f"sound {number}" for number in range(20))]:
+    for probe in ["stuck", "drifting", "spiky", *(f"sound {number}" for number in range(20))]:
         for hour in range(240):
             time = at("2026-01-01") + timedelta(hours=hour)
             # The weather warms up for everybody, which must not count as drift.
             weather = 5 * math.sin(hour / 24 * math.tau) + hour / 30
             temperature = weather + chance.gauss(0, 0.5) + (hour / 40 if probe == "drifting" else 0)
             humidity = 55.0 if probe == "stuck" and hour > 100 else 70 - weather + chance.gauss(0, 2)
-            readings.append((hour, probe, probe, None, time, temperature, humidity, chance.gauss(7, 0.1)))
+            acidity = 13.0 if probe == "spiky" and hour > 237 else chance.gauss(7, 0.1)
+            readings.append((hour, probe, probe, None, time, temperature, humidity, acidity))
             forecasts.append((probe, time, time, weather, None))
     health = probe_health(small_frame(spark, readings, READING_SCHEMA), small_frame(spark, forecasts, FORECAST_SCHEMA))
     faults = health.where("verdict <> 'normal'").select("sensor_id", "measure", "verdict")

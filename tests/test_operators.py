@@ -158,7 +158,7 @@ def test_a_sieve_catches_whole_keys_and_misses_exactly_the_rest(spark, words):
     keys = [None, *range(200)]
     rows = small_frame(spark, [(key, copy) for key in keys for copy in range(2)], "key int, copy int")
     sieve = KeySieve(small_frame(spark, [(None,), (7,), (7,)], "key int"), ["key"], words)
-    caught, missed = (Counter(key for key, _ in rows_of(part)) for part in (sieve.caught(rows), sieve.missed(rows)))
+    caught, missed = (Counter(key for key, _ in rows_of(part)) for part in sieve.split(rows, F.lit(True)))
     assert {None, 7} <= caught.keys() and len(caught) < 20
     assert caught.keys().isdisjoint(missed)
     assert caught + missed == Counter(keys * 2)
