@@ -27,6 +27,7 @@ def read_exactly(stream: BinaryIO, size: int) -> bytes:
 
 
 def read_varint(stream: BinaryIO) -> int:
+    """An unsigned number in groups of seven bits, lowest first."""
     number = 0
     for shift in range(0, 64, 7):
         byte = stream.read(1)[0]
@@ -39,11 +40,13 @@ def read_varint(stream: BinaryIO) -> int:
 
 
 def read_long(stream: BinaryIO) -> int:
+    """A signed number, whose sign is its lowest bit."""
     zigzag = read_varint(stream)
     return (zigzag >> 1) ^ -(zigzag & 1)
 
 
 def read_bytes(stream: BinaryIO) -> bytes:
+    """Bytes that follow their own count."""
     return read_exactly(stream, read_long(stream))
 
 

@@ -4,23 +4,39 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DateType, IntegralType, StringType, StructType, TimestampType
+from pyspark.sql import types as T
 
 from furrowlake.functions.columns import column, with_costly_column
 from furrowlake.functions.times import parse_instant
 
+# The widenings that lose nothing and that the Parquet reader applies to old files, from narrow to wide.
+_LADDERS = (
+    (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()),
+    (T.FloatType(), T.DoubleType()),
+)
 
-def same_type(left: DataType, right: DataType) -> bool:
+
+def same_type(left: T.DataType, right: T.DataType) -> bool:
     """Whether two types are equal apart from nullability and metadata."""
     return left.simpleString() == right.simpleString()
 
 
+def widens_to(narrow: T.DataType, wide: T.DataType) -> bool:
+    """Whether Parquet files written as ``narrow`` can be read as ``wide`` without loss."""
+    match narrow, wide:
+        case T.StructType(), T.StructType():
+            return all(it.name in wide.names and widens_to(it.dataType, wide[it.name].dataType) for it in narrow)
+        case T.ArrayType(), T.ArrayType():
+            return widens_to(narrow.elementType, wide.elementType)
+    return same_type(narrow, wide) or any(narrow in it and wide in it[it.index(narrow) :] for it in _LADDERS)
+
+
 def finite(number: str | Column) -> Column:
     """The number, or null if it is NaN or infinite."""
     return F.when(F.abs(number) < float("inf"), column(number))
 
 
-def convert(value: Column, source: DataType, target: DataType) -> Column:
+def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
     """Cast ``value`` from ``source`` to ``target``.
 
     Struct fields match by exact name. Text becomes a timestamp only in ISO 8601 form, and an integer only as an
@@ -29,28 +45,28 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
     if same_type(source, target):
         return value
     match source, target:
-        case StructType(), StructType():
+        case T.StructType(), T.StructType():
             return F.when(value.isNotNull(), F.struct(*converted_fields(value.getField, source, target)))
-        case ArrayType(), ArrayType():
+        case T.ArrayType(), T.ArrayType():
             return F.transform(value, lambda element: convert(element, source.elementType, target.elementType))
-        case StringType(), TimestampType():
+        case T.StringType(), T.TimestampType():
             return parse_instant(value)
-        case StringType(), IntegralType():
+        case T.StringType(), T.IntegralType():
             return F.when(value.rlike(r"^ *[+-]?[0-9]+ *\z"), value).try_cast(target)
     return value.try_cast(target)
 
 
-def read_text(text: Column, target: DataType, options: Mapping[str, str]) -> Column:
+def read_text(text: Column, target: T.DataType, options: Mapping[str, str]) -> Column:
     """``convert`` for text from a file whose reader ``options`` may give a ``timestampformat`` or ``dateformat``."""
     match target:
-        case TimestampType() if "timestampformat" in options:
+        case T.TimestampType() if "timestampformat" in options:
             return F.try_to_timestamp(text, F.lit(options["timestampformat"]))
-        case DateType() if "dateformat" in options:
+        case T.DateType() if "dateformat" in options:
             return F.try_to_date(text, options["dateformat"])
-    return convert(text, StringType(), target)
+    return convert(text, T.StringType(), target)
 
 
-def converted_fields(field_of: Callable[[str], Column], source: StructType, target: StructType) -> list[Column]:
+def converted_fields(field_of: Callable[[str], Column], source: T.StructType, target: T.StructType) -> list[Column]:
     """The fields of ``target``, converted from ``field_of(name)``, or null where ``source`` lacks the name."""
     return [
         convert(field_of(field.name), source[field.name].dataType, field.dataType).alias(field.name)
@@ -62,8 +78,8 @@ def converted_fields(field_of: Callable[[str], Column], source: StructType, targ
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Give ``rows`` exactly the columns and types of a DDL schema. Other columns go and missing ones are null."""
-    target, found = StructType.fromDDL(schema), dict(rows.dtypes)
+    target, found = T.StructType.fromDDL(schema), dict(rows.dtypes)
     for field in target:
-        if field.dataType == TimestampType() and found.get(field.name) == "string":
+        if field.dataType == T.TimestampType() and found.get(field.name) == "string":
             rows = with_costly_column(rows, field.name, parse_instant(field.name))
     return rows.select(*converted_fields(column, rows.schema, target))

@@ -6,17 +6,11 @@ from functools import reduce
 
 from pyspark.sql import types as T
 
-from furrowlake.functions.casts import same_type
+from furrowlake.functions.casts import widens_to
 from furrowlake.ingest.spec import Evolution, FileSource
 from furrowlake.sources.files import BINARY_SCHEMA, FileBatch
 from furrowlake.storage.folders import Folder
 
-# The widenings that lose nothing and that the Parquet reader applies to old files, from narrow to wide.
-_LADDERS = (
-    (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()),
-    (T.FloatType(), T.DoubleType()),
-)
-
 
 class SchemaDrift(RuntimeError):
     """Files no longer match a flow's schema. The batch is not stored, and the next run will try it again."""
@@ -32,7 +26,11 @@ class NewColumns(SchemaDrift):
 
 @dataclass(frozen=True)
 class _Merge:
-    """Finds the type that holds both what is ``known`` and what was just ``seen``."""
+    """Finds the type that holds both what is ``known`` and what was just ``seen``.
+
+    In ``textual`` files a string column takes any value. Only with ``widen`` may a known number type grow. Any other
+    conflict is an error if ``strict``, and is otherwise decided for the known type.
+    """
 
     textual: bool
     widen: bool
@@ -57,10 +55,11 @@ class _Merge:
             # An object that has only ever been empty is seen as a map.
             case (T.MapType(), T.StructType()) | (T.StructType(), T.MapType()) if self.textual:
                 return known
-        for ladder in _LADDERS:
-            if known in ladder and seen in ladder and (self.widen or ladder.index(seen) < ladder.index(known)):
-                return max(known, seen, key=ladder.index)
-        if self.strict and not same_type(known, seen):
+        if widens_to(seen, known):
+            return known
+        if self.widen and widens_to(known, seen):
+            return seen
+        if self.strict:
             raise SchemaDrift(f"Column {path[1:]} is {known.simpleString()}, but files have {seen.simpleString()}.")
         return known
 

@@ -98,6 +98,7 @@ class _Block:
 
     @classmethod
     def parse(cls, block: object):
+        """Build the block from a JSON object, refusing unknown, repeated and missing keys."""
         if isinstance(block, cls):
             return block
         _require(isinstance(block, Mapping), "must be an object")
@@ -196,6 +197,7 @@ class TopicSource(_Block):
 
     @property
     def framed(self) -> bool:
+        """Whether payloads start with a schema id."""
         return self.format == "kafka" and self.messages == "avro"
 
     def broker_options(self, secrets: SecretLookup) -> dict[str, str]:

@@ -10,7 +10,7 @@ from furrowlake.functions.times import utc_date
 from furrowlake.models.classifier import score_probability
 from furrowlake.operators.joins import trailing_sums
 from furrowlake.session import cut_lineage
-from furrowlake.silver.events import exported_events
+from furrowlake.silver.events import CLEAN_EVENTS_SQL, exported_events
 
 TRAINED_UNTIL = datetime(2026, 3, 9, tzinfo=UTC)
 
@@ -56,3 +56,9 @@ def score_sessions(events: DataFrame, cutoff: datetime) -> DataFrame:
 def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINED_UNTIL) -> DataFrame:
     """Score the later exported sessions with a model of the earlier ones, beside their real outcome."""
     return score_sessions(exported_events(spark, data_dir), cutoff)
+
+
+SESSION_OUTCOMES_SQL = f"""
+SELECT session_id, min(event_ts) AS started_at, count(*) FILTER (event_type = 'purchase') > 0 AS purchased
+FROM ({CLEAN_EVENTS_SQL}) WHERE session_id IS NOT NULL GROUP BY session_id HAVING started_at >= '2026-03-09'
+"""

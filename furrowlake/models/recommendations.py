@@ -14,7 +14,7 @@ from furrowlake.operators.joins import lookup
 from furrowlake.operators.ordered import Series, following, sum_before
 from furrowlake.operators.ranks import top_per_group
 from furrowlake.session import cut_lineage
-from furrowlake.silver.events import exported_events
+from furrowlake.silver.events import CLEAN_EVENTS_SQL, exported_events
 
 TRAINED_UNTIL = datetime(2026, 3, 9, tzinfo=UTC)
 INTERACTIONS = ("view_product", "add_to_cart", "purchase")
@@ -84,3 +84,9 @@ def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINED_UNTIL) -> DataFrame:
     """Recommend ten unseen products to each customer of the exported events."""
     return recommend(exported_events(spark, data_dir), cutoff)
+
+
+MET_PRODUCTS_SQL = f"""
+SELECT DISTINCT customer_id, product_id, event_ts < '2026-03-09' AS in_training
+FROM ({CLEAN_EVENTS_SQL}) WHERE product_id IS NOT NULL AND event_type IN {INTERACTIONS}
+"""

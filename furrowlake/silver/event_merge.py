@@ -41,6 +41,7 @@ def merged_events(seen: DataFrame) -> DataFrame:
 
 
 def merged_events_flow(lake: Lakehouse) -> Flow:
+    """Maintains ``events_merged`` from the bronze tables of all origins. A better sighting replaces a stored one."""
     merged = KeyedTable(
         lake,
         lake.silver.table("events_merged", TableKind.STREAMING),

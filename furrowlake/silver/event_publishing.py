@@ -21,6 +21,7 @@ AVRO_RULES = {f"has_{name}": f"{name} IS NOT NULL" for name in EVENT_FIELDS}
 
 
 def send_as_json(events: DataFrame, outbox: Outbox) -> None:
+    """Send every event. JSON can spell a null, so none is rejected."""
     outbox.send(json_messages(events, JSON_TOPIC, "session_id", EVENT_FIELDS))
 
 

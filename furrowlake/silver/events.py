@@ -11,8 +11,11 @@ from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import Table, TableKind
 from furrowlake.streaming.flows import Flow, append_flow
 
+# The fields of an app event, in the order in which tables and messages hold them.
 EVENT_FIELDS = ("event_id", "event_ts", "session_id", "customer_id", "event_type", "product_id", "channel")
 EVENT_SCHEMA = ", ".join(f"{name} {'timestamp' if name == 'event_ts' else 'string'}" for name in EVENT_FIELDS)
+
+# The named quality rule that an event must pass. An empty customer id is not a missing one.
 EVENT_RULES = {"valid_events_record": "customer_id IS NOT NULL AND event_ts IS NOT NULL"}
 
 
@@ -37,18 +40,22 @@ def event_stream(lake: Lakehouse) -> DataFrame:
 
 
 def curated_events_table(lake: Lakehouse) -> Table:
+    """Clustered by time and then customer, so that a query for a few days skips the other files."""
     return lake.silver.table("events_curated", TableKind.STREAMING, cluster_by=("event_ts", "customer_id"))
 
 
 def quarantined_events_table(lake: Lakehouse) -> Table:
+    """Has the same columns as the curated table."""
     return lake.silver.table("events_quarantine", TableKind.STREAMING)
 
 
 def curated_events_flow(lake: Lakehouse) -> Flow:
+    """Appends new clean events to ``events_curated``."""
     return append_flow(event_stream(lake), curated_events_table(lake), lake.meta)
 
 
 def quarantined_events_flow(lake: Lakehouse) -> Flow:
+    """Appends to ``events_quarantine`` exactly the new events that the curated flow leaves out."""
     failing = rejected(typed_events(lake.bronze.table("events_raw").stream()), EVENT_RULES)
     return append_flow(failing, quarantined_events_table(lake), lake.meta)
 

@@ -37,6 +37,7 @@ def latest_counts(snapshots: DataFrame) -> DataFrame:
 
 
 def curated_snapshots_flow(lake: Lakehouse) -> Flow:
+    """Appends new snapshots, typed, to ``inventory_curated``."""
     snapshots = typed_snapshots(lake.bronze.table("inventory_raw").stream())
     return append_flow(snapshots, lake.silver.table("inventory_curated", TableKind.STREAMING), lake.meta)
 

@@ -14,10 +14,13 @@ from furrowlake.streaming.change_tables import CurrentTable, HistoryTable
 from furrowlake.streaming.flows import Flow, append_flow
 from furrowlake.streaming.keyed_tables import content
 
+# The fields of an order change with their silver types.
 CHANGE_SCHEMA = (
     "order_id string, customer_id string, order_status string, sales_channel string, order_total_eur decimal(12,2),"
     " item_count int, op_type string, op_ts timestamp, sequence_num bigint, is_deleted boolean"
 )
+
+# The named quality rules that a typed change must pass. They apply to deletes too.
 CHANGE_RULES = {
     "valid_order_id": "order_id IS NOT NULL",
     "valid_order_total": "order_total_eur >= 0",
@@ -64,6 +67,7 @@ def change_stream(lake: Lakehouse) -> DataFrame:
 
 
 def quarantined_changes_flow(lake: Lakehouse) -> Flow:
+    """Appends to ``orders_quarantine`` the new changes for which any rule is not true."""
     failing = rejected(typed_changes(lake.bronze.table("orders_raw").stream()), CHANGE_RULES)
     return append_flow(failing, lake.silver.table("orders_quarantine", TableKind.STREAMING), lake.meta)
 

@@ -40,11 +40,13 @@ def reading_stream(lake: Lakehouse) -> DataFrame:
 
 
 def curated_readings_flow(lake: Lakehouse) -> Flow:
+    """Appends new valid readings to ``sensor_curated``, with each customer's readings stored together."""
     table = lake.silver.table("sensor_curated", TableKind.STREAMING, cluster_by=("customer_id", "event_ts"))
     return append_flow(reading_stream(lake), table, lake.meta)
 
 
 def quarantined_readings_flow(lake: Lakehouse) -> Flow:
+    """Appends the other new readings to ``sensor_quarantine``, with their ``failed_rules``."""
     readings = conform(lake.bronze.table("sensor_raw").stream(), READING_SCHEMA)
     table = lake.silver.table("sensor_quarantine", TableKind.STREAMING)
     return append_flow(rejected(readings, READING_RULES, reasons="failed_rules"), table, lake.meta)

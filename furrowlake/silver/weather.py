@@ -35,6 +35,7 @@ def final_forecasts(forecasts: DataFrame) -> DataFrame:
 
 
 def curated_forecasts_flow(lake: Lakehouse) -> Flow:
+    """Appends new forecasts, typed, to ``weather_curated``, with each field's forecasts stored together."""
     table = lake.silver.table("weather_curated", TableKind.STREAMING, cluster_by=("field_id", "forecast_ts"))
     return append_flow(typed_forecasts(lake.bronze.table("weather_raw").stream()), table, lake.meta)
 

@@ -32,11 +32,15 @@ Options = Mapping[str, str]
 
 
 class Broker(Protocol):
+    """Where topic flows read from. One that also has ``relay`` can run them without micro-batches."""
+
     def subscribe(self, options: Options, progress: Folder) -> DataFrame:
         """Stream the subscribed topics. ``progress`` is the checkpoint folder of the flow that reads them."""
 
 
 class Outbox(Protocol):
+    """Where published messages go."""
+
     def send(self, messages: DataFrame) -> None:
         """Deliver rows of ``key``, ``value``, ``topic`` and ``headers``."""
 

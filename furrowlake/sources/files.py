@@ -237,6 +237,8 @@ def _records(files: DataFrame) -> DataFrame:
 
 
 class ParquetBatch(SelfDescribingBatch):
+    """Columns are matched by name. When rescuing, a column of another type than declared is rescued, not cast."""
+
     def _layout_probe(self) -> Callable[[str], bytes]:
         return parquet_layout
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrowlake.functions.casts import same_type
-from furrowlake.functions.columns import column, quoted
+from furrowlake.functions.casts import same_type, widens_to
+from furrowlake.functions.columns import quoted
 from furrowlake.session import small_frame
 from furrowlake.storage.folders import Folder, escape_glob
 
@@ -156,6 +156,7 @@ class Table:
         return self
 
     def append(self, rows: DataFrame) -> None:
+        """Append without regard to replays. Flows use ``append_once``."""
         self._arranged(rows).write.insertInto(self.identifier)
 
     def append_once(self, rows: DataFrame, token: str) -> Commit:
@@ -195,7 +196,10 @@ class Table:
         return self.read()
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*map(column, self.spark.table(self.identifier).columns))
+        """``rows`` in the table's columns, with nulls for those that a flow no longer fills, and in its layout."""
+        schema, given = self.spark.table(self.identifier).schema, {name.lower() for name in rows.columns}
+        unfilled = [F.lit(None).cast(it.dataType).alias(it.name) for it in schema if it.name.lower() not in given]
+        rows = rows.select("*", *unfilled).select(*map(quoted, schema.names))
         if not self.cluster_by:
             return rows
         # The input partition breaks ties, so that a mass of rows with equal keys still spreads over several ranges.
@@ -241,6 +245,9 @@ class Table:
     def _evolve(self, schema: StructType) -> None:
         stored = self.spark.table(self.identifier).schema
         widened = StructType([schema[field.name] if field.name in schema.names else field for field in stored])
+        # A materialized view is about to be overwritten, so its old files need not stay readable.
+        if self.kind != TableKind.MATERIALIZED and not widens_to(stored, widened):
+            raise ValueError(f"{self.name} holds {stored.toDDL()}, which cannot be read as {widened.toDDL()}.")
         if not same_type(widened, stored):
             self._retype(widened)
         if added := [field for field in schema if field.name not in stored.names]:

@@ -77,6 +77,7 @@ def _latest_time(events: DataFrame) -> Column:
 
 
 def abandoned_carts_flow(lake: Lakehouse) -> Flow:
+    """Maintains ``abandoned_carts`` from new clean events."""
     return AbandonedCarts(lake).flow(event_stream(lake).drop("event_id", "channel"))
 
 

@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FlowOutcome:
+    """How a flow ended: with the error that stopped it, or without one."""
+
     flow: str
     error: Exception | None = None
 
@@ -62,6 +64,7 @@ class RunningFlow:
         self.query.processAllAvailable()
 
     def stop(self) -> FlowOutcome:
+        """End the flow. A batch that this interrupts is replayed at the next start."""
         if self.query is not None:
             self.query.stop()
         return self.wait()

@@ -57,6 +57,7 @@ class FrostAlerts(KeyedTable):
 
 
 def frost_alerts_flow(lake: Lakehouse) -> Flow:
+    """Maintains ``frost_alerts`` from new valid readings."""
     return FrostAlerts(lake).flow(reading_stream(lake).select("sensor_id", "event_ts", "temperature"))
 
 

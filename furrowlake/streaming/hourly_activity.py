@@ -32,6 +32,7 @@ def activity_by_hour(hours: DataFrame) -> DataFrame:
 
 
 def hourly_activity_flow(lake: Lakehouse) -> Flow:
+    """Maintains ``hourly_activity``. A batch recounts only the hours in which its events fall."""
     activity = KeyedTable(
         lake,
         lake.gold.table("hourly_activity", TableKind.STREAMING),

@@ -73,6 +73,7 @@ class Visits(KeyedTable):
 
 
 def visits_flow(lake: Lakehouse) -> Flow:
+    """Maintains ``customer_visits`` from new clean events."""
     return Visits(lake).flow(event_stream(lake).select("customer_id", "event_ts", "event_type"))
 
 

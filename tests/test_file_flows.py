@@ -215,6 +215,14 @@ def test_a_strict_flow_stores_nothing_until_the_new_columns_are_declared(site):
     assert_rows(site.run("json", schema="id int, note string", **strict).select("id"), [(1,), (2,), (3,)])
 
 
+def test_a_declared_schema_may_lose_a_column_but_not_break_stored_files(site):
+    site.lines("a.json", '{"id": 1, "note": "x"}')
+    site.run("json", schema="id int, note string")
+    site.lines("b.json", '{"id": 2, "note": "y"}')
+    assert "cannot be read as" in str(site.failure("json", schema="id int, note int"))
+    assert_rows(site.run("json", schema="id bigint").select("id", "note"), [(1, "x"), (2, None)])
+
+
 def test_a_declared_schema_ignores_new_columns_by_default(site):
     site.lines("a.json", '{"id": 1, "note": "x"}')
     assert site.run("json", schema="id int").columns[-2:] == ["id", "source_file"]

@@ -11,12 +11,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrowlake.models import churn, propensity, recommendations
-from furrowlake.models.sales_forecast import FIRST_FORECAST_DAY, daily_sales_forecast, forecast_orders
+from furrowlake.models.sales_forecast import (
+    ACTUAL_ORDERS_SQL,
+    FIRST_FORECAST_DAY,
+    daily_sales_forecast,
+    forecast_orders,
+)
 from furrowlake.models.segments import FIGURES, customer_segments, segment_customers
 from furrowlake.models.sensor_faults import probe_health, sensor_fault_detection
 from furrowlake.session import small_frame
-from furrowlake.silver.events import CLEAN_EVENTS_SQL, EVENT_SCHEMA, exported_events
-from furrowlake.silver.orders import PLACEMENTS_SQL
+from furrowlake.silver.events import EVENT_SCHEMA, exported_events
 from furrowlake.silver.sensors import READING_SCHEMA
 from furrowlake.silver.weather import FORECAST_SCHEMA
 from tests.brute_force import area_under_roc
@@ -35,22 +39,13 @@ def views(spark, *pairs):
 
 def test_purchase_propensity(spark, large_data):
     scored = propensity.purchase_propensity(spark, large_data)
-    sessions = f"""
-        SELECT session_id, min(event_ts) AS started_at, count(*) FILTER (event_type = 'purchase') > 0 AS purchased
-        FROM ({CLEAN_EVENTS_SQL}) WHERE session_id IS NOT NULL GROUP BY session_id HAVING started_at >= '2026-03-09'
-    """
-    assert_matches_sql(scored.drop("score"), sessions, large_data)
+    assert_matches_sql(scored.drop("score"), propensity.SESSION_OUTCOMES_SQL, large_data)
     assert area_under_roc(*zip(*rows_of(scored.select("purchased", "score")), strict=True)) >= 0.65
 
 
 def test_churn(spark, large_data):
     scored = churn.customer_churn_model(spark, large_data)
-    customers = f"""
-        SELECT customer_id, max(event_ts) FILTER (event_ts < '2026-03-23') AS last_event_ts,
-               NOT bool_or(event_ts >= '2026-03-23' AND event_ts < '2026-04-20') AS churned
-        FROM ({CLEAN_EVENTS_SQL}) GROUP BY customer_id HAVING last_event_ts IS NOT NULL
-    """
-    assert_matches_sql(scored.drop("score"), customers, large_data)
+    assert_matches_sql(scored.drop("score"), churn.CHURN_OUTCOMES_SQL, large_data)
     assert area_under_roc(*zip(*rows_of(scored.select("churned", "score")), strict=True)) >= 0.72
 
 
@@ -82,12 +77,8 @@ def test_segments_are_tight(spark, large_data):
 
 
 def test_recommendations_are_unseen_and_beat_popularity(spark, large_data):
-    interactions = f"""
-        SELECT DISTINCT customer_id, product_id, event_ts < '2026-03-09' FROM ({CLEAN_EVENTS_SQL})
-        WHERE product_id IS NOT NULL AND event_type IN {recommendations.INTERACTIONS}
-    """
     seen, later, advised = defaultdict(set), defaultdict(set), defaultdict(list)
-    for customer, product, is_training in rows_of(run_sql(interactions, large_data)):
+    for customer, product, is_training in rows_of(run_sql(recommendations.MET_PRODUCTS_SQL, large_data)):
         (seen if is_training else later)[customer].add(product)
     for customer, *advice in sorted(rows_of(recommendations.product_recommendations(spark, large_data))):
         advised[customer].append(advice)
@@ -107,11 +98,7 @@ def test_recommendations_are_unseen_and_beat_popularity(spark, large_data):
 
 def test_sales_forecast(spark, large_data):
     forecast = daily_sales_forecast(spark, large_data)
-    placed = f"""
-        SELECT sales_channel, placed_at::DATE AS sales_day, count(*) AS actual_orders FROM ({PLACEMENTS_SQL})
-        WHERE sales_channel IS NOT NULL AND sales_day BETWEEN '2026-04-06' AND '2026-04-19' GROUP BY ALL
-    """
-    assert_matches_sql(forecast.where("actual_orders > 0").drop("forecast_orders"), placed, large_data)
+    assert_matches_sql(forecast.where("actual_orders > 0").drop("forecast_orders"), ACTUAL_ORDERS_SQL, large_data)
     days = rows_of(forecast.select("actual_orders", "forecast_orders"))
     assert sum(abs(actual - expected) for actual, expected in days) <= 0.22 * sum(actual for actual, _ in days)
 
