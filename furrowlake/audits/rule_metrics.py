@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowlake.bronze.backfill import backfill
 from furrowlake.functions.casts import conform
 from furrowlake.functions.times import instant_sql
-from furrowlake.ingest.backfill import backfill
 from furrowlake.operators.quality import rule_counts
 from furrowlake.silver.events import EVENT_RULES, EVENT_SCHEMA
 from furrowlake.silver.orders import CHANGE_RULES, CHANGE_SCHEMA, CHECKED_CHANGES_SQL

@@ -1,4 +1,4 @@
-"""The business's topics as bronze tables, read from the message archive. Their flows are in ``specs/topics.json``."""
+"""The business's topics as bronze tables, read from the message archive by the packaged spec ``topics``."""
 
 from dataclasses import replace
 from datetime import UTC, datetime

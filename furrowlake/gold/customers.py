@@ -1,19 +1,13 @@
-"""``customer_360``: each customer's current orders and app activity, refreshed in full or incrementally."""
+"""``customer_360``: each customer's current orders and app activity, and what a refresh changes in it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
-from furrowlake.operators.changes import WEIGHT, changes_between, net_edits
-from furrowlake.silver.events import CLEAN_EVENTS_SQL, clean_events, event_stream
-from furrowlake.silver.orders import CURRENT_ORDERS_SQL, ORDER_LOG, current_orders_flow, valid_changes
+from furrowlake.operators.changes import changes_between
+from furrowlake.silver.events import CLEAN_EVENTS_SQL, clean_events
+from furrowlake.silver.orders import CURRENT_ORDERS_SQL, ORDER_LOG, valid_changes
 from furrowlake.sources.exports import APP_EVENTS, ORDER_CHANGES
 from furrowlake.storage.lakehouse import Lakehouse
-from furrowlake.storage.tables import TableKind
-from furrowlake.streaming.flows import Flow
-from furrowlake.streaming.keyed_tables import KeyedTable, content, edit_feed
-
-_ORDER_FACTS = ("customer_id", "order_id", "order_total_eur", "op_ts", WEIGHT)
 
 
 def order_metrics(orders: DataFrame) -> DataFrame:
@@ -33,51 +27,12 @@ def event_metrics(events: DataFrame) -> DataFrame:
     )
 
 
-def _side_by_side(ordering: DataFrame, activity: DataFrame) -> DataFrame:
-    # Both sides were aggregated on the join key, so the join needs no shuffle and meets no hot customer.
-    numbers = ("total_orders", "total_spent_eur", "avg_order_value_eur", "total_events")
-    return ordering.join(activity, "customer_id", "full").withColumns({name: F.zeroifnull(name) for name in numbers})
-
-
 def customer_view(orders: DataFrame, events: DataFrame) -> DataFrame:
     """One row per customer with a current order or a clean event. A missing side gives zeros and a null time."""
-    return _side_by_side(order_metrics(orders), event_metrics(events))
-
-
-def _customer_facts(batch: DataFrame) -> DataFrame:
-    """Keep a batch's order edits, and reduce its events to one row per customer."""
-    is_event = F.isnull(WEIGHT)
-    order_edits = batch.where(~is_event).select(*_ORDER_FACTS)
-    return order_edits.unionByName(event_metrics(batch.where(is_event)), allowMissingColumns=True)
-
-
-def _view_from_facts(facts: DataFrame) -> DataFrame:
-    is_event = F.isnull(WEIGHT)
-    activity = (
-        facts.where(is_event)
-        .groupBy("customer_id")
-        .agg(F.sum("total_events").alias("total_events"), F.max("last_event_ts").alias("last_event_ts"))
-    )
-    return _side_by_side(order_metrics(net_edits(facts.where(~is_event).select(*_ORDER_FACTS))), activity)
-
-
-def live_customers_flow(lake: Lakehouse) -> Flow:
-    """Maintains ``customer_360_live`` from new events and the edits of ``orders_current``.
-
-    An edit retracts an order's former row as well as adding its new one, so a customer who loses an order is
-    touched too. No event is read twice, and the partitions of dormant customers are left alone.
-    """
-    view = KeyedTable(
-        lake,
-        lake.gold.table("customer_360_live", TableKind.MATERIALIZED),
-        keys=["customer_id"],
-        time=F.greatest("last_order_ts", "last_event_ts"),
-        summarise=_customer_facts,
-        derive=_view_from_facts,
-    )
-    order_edits = edit_feed(lake.silver.table("orders_current")).stream().select(*_ORDER_FACTS)
-    events = event_stream(lake).select("customer_id", "event_ts")
-    return view.flow(order_edits.unionByName(events, allowMissingColumns=True))
+    # Both sides were aggregated on the join key, so the join needs no shuffle and meets no hot customer.
+    both = order_metrics(orders).join(event_metrics(events), "customer_id", "full")
+    numbers = ("total_orders", "total_spent_eur", "avg_order_value_eur", "total_events")
+    return both.withColumns({name: F.zeroifnull(name) for name in numbers})
 
 
 def exported_customer_view(spark: SparkSession, data_dir: str, deliveries: str = "true") -> DataFrame:
@@ -91,13 +46,6 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lakehouse.scratch(spark).refresh_view("customer_360", exported_customer_view(spark, data_dir))
 
 
-def customer_360_incremental(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
-    """Build the customer view run by run, recomputing only the customers that each run touches."""
-    datasets = [APP_EVENTS, ORDER_CHANGES]
-    lake = backfill(spark, data_dir, datasets, current_orders_flow, live_customers_flow, runs=runs)
-    return content(lake.gold.table("customer_360_live"))
-
-
 def customer_360_changes(spark: SparkSession, data_dir: str, last_refreshed_drop: int = 10) -> DataFrame:
     """Store, for downstream consumers, the customer rows that the latest deliveries insert, update or delete."""
     old = exported_customer_view(spark, data_dir, f"drop_no <= {last_refreshed_drop:d}")

@@ -1 +1 @@
-"""The bronze layer: flows described by a JSON spec, their schemas, and publishing to topics."""
+"""Ingestion of any files and topics: the JSON spec, its flows, their schemas and message payloads."""

@@ -2,29 +2,26 @@
 
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
-
-from furrowlake.ingest.messages import decode, relayed_messages, unwrap
-from furrowlake.ingest.schemas import SchemaTracker, remembered_schema, type_kind
-from furrowlake.ingest.spec import Evolution, FileSource, FlowSpec, SecretLookup, Spec, SpecError, load_spec, parse_spec
-from furrowlake.ingest.stamps import stamped
-from furrowlake.operators.json_rows import RESCUE_SCHEMA
+
+from furrowlake.ingest.file_flows import FileLoader
+from furrowlake.ingest.schemas import remembered_schema, type_kind
+from furrowlake.ingest.spec import FileSource, FlowSpec, SecretLookup, Spec, SpecError, load_spec, parse_spec
+from furrowlake.ingest.stamps import Clock
+from furrowlake.ingest.topic_flows import TopicLoader
 from furrowlake.session import side_by_side, small_frame
-from furrowlake.sources.brokers import ENVELOPE_SCHEMA, Broker, KafkaBroker
-from furrowlake.sources.files import FILE_FORMATS, LINEAGE_SCHEMA, landed_name
-from furrowlake.storage.folders import Folder, escape_glob
+from furrowlake.sources.brokers import Broker, KafkaBroker
+from furrowlake.sources.files import landed_name
+from furrowlake.storage.folders import Folder
 from furrowlake.storage.lakehouse import Lakehouse
-from furrowlake.storage.tables import Namespace, Table
-from furrowlake.streaming.flows import DirectFlow, Flow, FlowOutcome, Progress, RunningFlow, run_flows, supports_trigger
+from furrowlake.storage.tables import Namespace
+from furrowlake.streaming.flows import DirectFlow, Flow, FlowOutcome, Progress, RunningFlow, run_flows
 
 
 def secret_from_environment(scope: str, key: str) -> str:
@@ -52,7 +49,7 @@ class Ingestor:
     location: str | None = None
     broker: Broker | None = None
     secrets: SecretLookup = secret_from_environment
-    clock: Callable[[], datetime] = lambda: datetime.now(UTC)
+    clock: Clock = lambda: datetime.now(UTC)
 
     def __post_init__(self):
         self.broker = self.broker or KafkaBroker(self.spark)
@@ -82,7 +79,7 @@ class Ingestor:
         flows = []
         for flow in parse_spec(spec):
             try:
-                flows.append(self._file_flow(flow) if isinstance(flow.source, FileSource) else self._topic_flow(flow))
+                flows.append(self._flow(flow))
             except (PySparkException, ValueError, NotImplementedError) as error:
                 raise SpecError(f"flow {flow.sink.name}: {error}") from error
         return flows
@@ -119,68 +116,14 @@ class Ingestor:
     def _schema_folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.meta}/schemas/{self.schema}.{name}")
 
-    def _table(self, spec: FlowSpec) -> Table:
-        return self.namespace.table(spec.sink.name, partition_by=spec.sink.partition_column)
-
-    def _file_flow(self, spec: FlowSpec) -> Flow:
-        source, sink = spec.source, spec.sink
-        file_format, table = FILE_FORMATS[source.format], self._table(spec)
-        tracker = SchemaTracker(source, self._schema_folder(sink.name))
-        rescue = source.evolution == Evolution.RESCUE
-
-        def declare_table() -> None:
-            fields = [*StructType.fromDDL(LINEAGE_SCHEMA), *tracker.schema]
-            fields += StructType.fromDDL(RESCUE_SCHEMA) if rescue else []
-            blank = self.spark.range(0).select(*(F.lit(None).cast(it.dataType).alias(it.name) for it in fields))
-            table.declare(stamped(blank, datetime.now(UTC), sink.partition).schema)
-
-        def open_stream() -> DataFrame:
-            # A table partitioned by an inferred column has to wait for the first files.
-            if not (sink.partition and sink.partition.column) or sink.partition.column in tracker.schema.names:
-                declare_table()
-            return file_format.stream(self.spark, f"{escape_glob(self.landing)}/{source.path}", source.options)
-
-        def store(batch: DataFrame, token: str) -> None:
-            files = file_format(batch, source.options)
-            if tracker.admit(files) or not table.exists():
-                declare_table()
-            if (rows := files.rows(tracker.schema, rescue)) is not None:
-                table.append_once(stamped(rows, self.clock(), sink.partition), token)
-
-        return Flow(Progress(self.meta, self.schema, sink.name), open_stream, store, sink.schedule.arguments)
-
-    def _topic_flow(self, spec: FlowSpec) -> Flow | DirectFlow:
-        source, sink = spec.source, spec.sink
-        progress, table = Progress(self.meta, self.schema, sink.name), self._table(spec)
-        no_messages = small_frame(self.spark, [], ENVELOPE_SCHEMA)
-        fields = decode(unwrap(no_messages, source), source).columns[len(no_messages.columns) :]
-
-        def decoded(options: dict[str, str]) -> DataFrame:
-            return decode(unwrap(self.broker.subscribe(options, Folder(self.spark, progress.folder)), source), source)
-
-        def bronze_rows(rows: DataFrame, moment: datetime) -> DataFrame:
-            return stamped(rows, moment, sink.partition, position=len(rows.columns) - len(fields))
-
-        def open_stream() -> DataFrame:
-            rows = decoded(source.broker_options(self.secrets))
-            table.declare(bronze_rows(rows, datetime.now(UTC)).schema)
-            return rows
-
-        def store(batch: DataFrame, token: str) -> None:
-            table.append_once(bronze_rows(batch, self.clock()), token)
-
-        def open_relay() -> DataStreamWriter:
-            options = source.broker_options(self.secrets)
-            writer = self.broker.relay(relayed_messages(decoded(options), sink.topic, fields), options)
-            return writer.outputMode("update" if sink.schedule.type == "realTime" else "append")
-
-        if not sink.topic:
-            return Flow(progress, open_stream, store, sink.schedule.arguments)
-        if not hasattr(self.broker, "relay"):
-            raise SpecError("relaying needs a live broker; stored messages can only be read in batches")
-        if not supports_trigger(sink.schedule.type):
-            raise SpecError(f"PySpark {self.spark.version} has no {sink.schedule.type} trigger")
-        return DirectFlow(progress, open_relay, sink.schedule.arguments)
+    def _flow(self, spec: FlowSpec) -> Flow | DirectFlow:
+        name = spec.sink.name
+        table = self.namespace.table(name, partition_by=spec.sink.partition_column)
+        if isinstance(spec.source, FileSource):
+            loader = FileLoader(spec, table, self.landing, self._schema_folder(name), self.clock)
+        else:
+            loader = TopicLoader(spec, table, self.broker, self.secrets, self.clock)
+        return loader.flow(Progress.of(table, self.meta))
 
 
 def ingest_spec_file(

@@ -1,6 +1,6 @@
 """The ingestion time of bronze rows, and the partition that follows from it."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from furrowlake.ingest.spec import Partition
 
 INGESTED_AT = "_ingested_at"
 
+Clock = Callable[[], datetime]
+
 
 def _distinct_names(names: Iterable[str], reserved: Iterable[str]) -> list[str]:
     """Number the names that are reserved or differ from an earlier one only in case, which tables cannot tell apart."""

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.functions.columns import constant_of
 from furrowlake.functions.times import HOUR, shifted
-from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.joins import lookup
 from furrowlake.session import side_by_side
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
+from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.sieve import KeySieve
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
 from furrowlake.sources.exports import APP_EVENTS

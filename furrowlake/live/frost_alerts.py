@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.functions.columns import constant_of
-from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.ordered import Series, max_before
 from furrowlake.silver.sensors import VALID_READINGS_SQL, reading_stream
 from furrowlake.sources.exports import SENSOR_READINGS

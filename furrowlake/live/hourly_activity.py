@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.functions.times import HOUR, floor_instant
-from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
 from furrowlake.sources.exports import APP_EVENTS
 from furrowlake.storage.lakehouse import Lakehouse

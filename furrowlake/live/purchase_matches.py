@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.functions.times import floor_instant, shifted
-from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
 from furrowlake.silver.orders import VALID_CHANGES_SQL, change_stream
 from furrowlake.sources.exports import APP_EVENTS, ORDER_CHANGES

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.functions.columns import constant_of
 from furrowlake.functions.times import floor_instant, shifted
-from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.ordered import Series, max_before
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
 from furrowlake.sources.exports import APP_EVENTS

@@ -1,8 +1,9 @@
 """Columns and schemas from a text column that holds one JSON object per row."""
 
 import re
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -28,6 +29,7 @@ MAX_COLUMNS = 10_000
 
 _TEXTS = "_member_texts"
 _VALUES = "_member_values"
+_LOST = "_lost_members"
 
 
 def _parsed(rows: DataFrame, document: str, reader: JsonReader) -> DataFrame:
@@ -46,29 +48,35 @@ def spread_members(
     texts, values = F.col(_TEXTS), F.col(_VALUES)
     typed = {it.name: reader.typed_member(texts[it.name], values[it.name], it.dataType) for it in schema}
     columns = [*map(column, rows.columns), *(value.alias(name) for name, value in typed.items())]
+    parsed = _parsed(rows, document, reader)
     if not rescue:
-        return _parsed(rows, document, reader).select(*columns)
+        return parsed.select(*columns)
+    marked = parsed.withColumn(_LOST, _lost_names(schema, typed))
+    return marked.select(*columns, *_rescue_columns(column(document), reader))
 
-    undeclared = F.array_except(F.map_keys(texts), F.array(*map(F.lit, schema.names)))
-    mistyped = [
+
+def _lost_names(schema: StructType, typed: Mapping[str, Column]) -> Column:
+    """The sorted names of the members that are undeclared, or whose value does not fit its ``typed`` column."""
+    texts = F.col(_TEXTS)
+    undeclared = F.filter(F.map_keys(texts), lambda name: ~name.isin(schema.names))
+    mistyped = (
         F.when(texts[field.name].isNotNull() & typed[field.name].isNull(), field.name)
         for field in schema
         if field.dataType != StringType()
-    ]
-    lost = F.col("_lost_members")
-    # Parsed here rather than taken from above, so that an all-text schema pays for variants only in rows that drift.
-    lost_members = F.map_filter(reader.member_values(column(document)), lambda name, _: F.array_contains(lost, name))
-    rescued = F.when(F.size(lost) > 0, F.coalesce(F.to_json(lost_members), column(document)))
-    return (
-        _parsed(rows, document, reader)
-        .withColumn("_lost_members", F.sort_array(F.concat(undeclared, F.array_compact(F.array(*mistyped)))))
-        .select(
-            *columns,
-            texts.isNull().alias("_malformed"),
-            F.when(F.size(lost) > 0, F.array_join(lost, ",")).alias("_rescued_fields"),
-            F.when(texts.isNull(), column(document)).otherwise(rescued).alias("_rescued_data"),
-        )
     )
+    return F.sort_array(F.array_distinct(F.concat(undeclared, F.array_compact(F.array(*mistyped)))))
+
+
+def _rescue_columns(document: Column, reader: JsonReader) -> list[Column]:
+    malformed, has_lost = F.isnull(_TEXTS), F.size(_LOST) > 0
+    # Parsed again here, so that an all-text schema pays for variants only in the rows that drift.
+    lost_members = F.map_filter(reader.member_values(document), lambda name, _: F.array_contains(_LOST, name))
+    rescued = F.when(malformed, document).when(has_lost, F.coalesce(F.to_json(lost_members), document))
+    return [
+        malformed.alias("_malformed"),
+        F.when(has_lost, F.array_join(_LOST, ",")).alias("_rescued_fields"),
+        rescued.alias("_rescued_data"),
+    ]
 
 
 def list_members(rows: DataFrame, document: str, reader: JsonReader = STRICT_JSON) -> DataFrame:

@@ -28,6 +28,6 @@ class KeySieve:
         """The rows whose key is marked."""
         return rows.join(self._bitmap, self._is_marked, "left_semi")
 
-    def split(self, rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
-        """The caught rows that meet ``condition``, and exactly all other rows."""
-        return self.caught(rows.where(condition)), rows.join(self._bitmap, self._is_marked & condition, "left_anti")
+    def missed(self, rows: DataFrame, condition: Column | None = None) -> DataFrame:
+        """Exactly the rows that ``caught`` leaves out, or else that ``caught(rows.where(condition))`` does."""
+        return rows.join(self._bitmap, self._is_marked & (True if condition is None else condition), "left_anti")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.audits.row_counts import REFINED_KINDS, count_rows
+from furrowlake.bronze.backfill import BRONZE_SINKS, TWO_RUNS, Runs, delivery_flow
 from furrowlake.gold.fields import CONDITIONS_BY_DAY_SQL, conditions_by_day
 from furrowlake.gold.sales import SALES_BY_DAY_SQL, sales_by_day
 from furrowlake.gold.stock import STOCK_WITH_DETAILS_SQL, stock_with_details
-from furrowlake.ingest.backfill import BRONZE_SINKS, TWO_RUNS, Runs, delivery_flow
 from furrowlake.operators.changes import open_versions
 from furrowlake.plans.shop import SHOP_FLOWS, SHOP_TABLES_SQL, stored_customer_view
 from furrowlake.session import side_by_side

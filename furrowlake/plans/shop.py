@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.audits.row_counts import count_rows
+from furrowlake.bronze.backfill import attach_exports
 from furrowlake.gold.customers import CUSTOMER_VIEW_SQL, customer_view
-from furrowlake.ingest.backfill import attach_exports
 from furrowlake.ingest.ingestor import Ingestor
 from furrowlake.ingest.spec import Spec, packaged_spec
 from furrowlake.operators.changes import open_versions
@@ -41,8 +41,8 @@ def refine_shop(lake: Lakehouse) -> None:
 def run_shop_job(lake: Lakehouse, landing: str, spec: Spec | None = None) -> dict[str, int]:
     """Ingest, refine and audit, each only if the stage before it succeeded. Returns the audited row counts.
 
-    ``spec`` must fill ``events_raw`` and ``orders_raw``; the default is ``specs/shop.json``. Every stage resumes
-    from its saved progress, so a run without new files changes nothing.
+    ``spec`` must fill ``events_raw`` and ``orders_raw``; the default is the packaged spec ``shop``. Every stage
+    resumes from its saved progress, so a run without new files changes nothing.
     """
     Ingestor.into(lake, landing).run(spec or packaged_spec("shop"))
     refine_shop(lake)

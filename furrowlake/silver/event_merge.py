@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowlake.bronze.backfill import attach_exports
 from furrowlake.functions.columns import nulls_last
-from furrowlake.ingest.backfill import attach_exports
 from furrowlake.ingest.ingestor import Ingestor
 from furrowlake.ingest.spec import packaged_flow
 from furrowlake.silver.events import EVENT_FIELDS, clean_events

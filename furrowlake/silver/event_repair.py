@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowlake.bronze.backfill import attach_exports
 from furrowlake.functions.columns import with_costly_column
 from furrowlake.functions.times import instant_sql, parse_instant
-from furrowlake.ingest.backfill import attach_exports
 from furrowlake.operators.joins import lookup
 from furrowlake.operators.quality import passes_all, rejected
 from furrowlake.session import cut_lineage

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furrowlake.bronze.backfill import backfill
 from furrowlake.functions.casts import conform
 from furrowlake.functions.times import instant_sql
-from furrowlake.ingest.backfill import backfill
 from furrowlake.operators.quality import accepted, rejected
 from furrowlake.sources.exports import APP_EVENTS
 from furrowlake.storage.lakehouse import Lakehouse

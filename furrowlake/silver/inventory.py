@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowlake.bronze.backfill import backfill
 from furrowlake.functions.casts import conform
 from furrowlake.functions.times import instant_sql
-from furrowlake.ingest.backfill import backfill
 from furrowlake.sources.exports import INVENTORY_SNAPSHOTS
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind

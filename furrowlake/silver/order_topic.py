@@ -1,9 +1,9 @@
 """Order changes that arrive as messages instead of files."""
 
+from furrowlake.bronze.topics import JSON_PAYLOADS_SQL
 from furrowlake.functions.times import instant_sql
 from furrowlake.ingest.ingestor import Ingestor
 from furrowlake.ingest.spec import packaged_flow
-from furrowlake.ingest.topics import JSON_PAYLOADS_SQL
 from furrowlake.silver.orders import ORDER_HISTORY_SQL, order_history_flow, quarantined_changes_flow
 from furrowlake.sources.brokers import Broker
 from furrowlake.storage.lakehouse import Lakehouse

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.functions.casts import conform
-from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.changes import DELETED, ChangeLog
 from furrowlake.operators.quality import accepted, rejected
 from furrowlake.sources.exports import ORDER_CHANGES

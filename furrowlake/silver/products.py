@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.functions.casts import conform
-from furrowlake.ingest.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.changes import START_AT, ChangeLog
 from furrowlake.sources.exports import PRODUCT_EXPORTS
 from furrowlake.storage.lakehouse import Lakehouse

@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +32,20 @@ Options = Mapping[str, str]
 
 
 class Broker(Protocol):
-    """Where topic flows read from. One that also has ``relay`` can run them without micro-batches."""
+    """Where topic flows read from."""
 
     def subscribe(self, options: Options, progress: Folder) -> DataFrame:
         """Stream the subscribed topics. ``progress`` is the checkpoint folder of the flow that reads them."""
 
 
+@runtime_checkable
+class RelayingBroker(Broker, Protocol):
+    """A broker whose source and sink need no micro-batches, as the continuous and real-time triggers require."""
+
+    def relay(self, messages: DataFrame, options: Options) -> DataStreamWriter:
+        """A writer that sends ``messages`` over the connection described in ``options``."""
+
+
 class Outbox(Protocol):
     """Where published messages go."""
 
@@ -59,7 +67,6 @@ class KafkaBroker:
         messages.write.format("kafka").options(**self._options).save()
 
     def relay(self, messages: DataFrame, options: Options) -> DataStreamWriter:
-        """A writer that needs no micro-batches, for the continuous and real-time triggers."""
         connection = {name: value for name, value in options.items() if name.startswith("kafka.")}
         return messages.writeStream.format("kafka").options(**self._options).options(**connection)
 

@@ -1 +1 @@
-"""Checkpointed flows, incrementally maintained tables, and the live tables built from them."""
+"""Checkpointed flows, and tables that are maintained incrementally by them."""

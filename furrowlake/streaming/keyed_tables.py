@@ -115,8 +115,8 @@ class KeyedTable:
             new_facts = self.log.read_commit(commit)
             touched = KeySieve(self.touched_keys(new_facts), self._keys)
             scope = self.scope(new_facts, touched.caught(facts), touched.caught(stored))
-            old, untouched = touched.split(stored, scope.unsettled)
-            self._replace(old, self._rows(scope.facts).where(scope.unsettled), untouched, token)
+            old, new = touched.caught(stored).where(scope.unsettled), self._rows(scope.facts).where(scope.unsettled)
+            self._replace(old, new, touched.missed(stored, scope.unsettled), token)
 
     def touched_keys(self, new_facts: DataFrame) -> DataFrame:
         """The keys whose rows a batch can change. A table whose rows also depend on a clock adds to them."""

@@ -5,8 +5,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from furrowlake.bronze.backfill import load_deliveries
 from furrowlake.cli import main
-from furrowlake.ingest.backfill import load_deliveries
 from furrowlake.sources.exports import PRODUCT_EXPORTS
 from tests.support import assert_rows, at, sample_data
 

@@ -13,7 +13,7 @@ from furrowlake.analytics.browsing import VIEWS_SQL, product_navigation_rank
 from furrowlake.analytics.estimates import approx_active_customers, approx_order_value_quantiles
 from furrowlake.analytics.identities import customer_identity_clusters
 from furrowlake.audits.profiles import approx_column_profile, approx_hot_keys
-from furrowlake.ingest.topics import JSON_TOPIC_SQL, bronze_avro_topics_ingest, ingest_framed_avro_topic, table_preview
+from furrowlake.bronze.topics import JSON_TOPIC_SQL, bronze_avro_topics_ingest, ingest_framed_avro_topic, table_preview
 from furrowlake.silver.event_merge import events_multi_source_merge
 from furrowlake.silver.event_publishing import publish_avro, publish_json
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, EVENT_FIELDS

@@ -14,9 +14,19 @@ from furrowlake.analytics import (
     telemetry,
 )
 from furrowlake.audits import change_log, lateness, orphans, rule_metrics, schema_drift, topic_offsets
+from furrowlake.bronze import channel_partitions, topics
 from furrowlake.gold import customers, fields, sales, stock
-from furrowlake.ingest import channel_partitions, topics
 from furrowlake.ingest.spec import packaged_flow
+from furrowlake.live import (
+    abandoned_carts,
+    customer_figures,
+    event_dedup,
+    frost_alerts,
+    hourly_activity,
+    purchase_matches,
+    status_totals,
+    visits,
+)
 from furrowlake.models import forecast_bias
 from furrowlake.operators.ordered import HOT_KEY_ROWS_SETTING
 from furrowlake.plans import farm, shop
@@ -32,15 +42,6 @@ from furrowlake.silver import (
     weather,
 )
 from furrowlake.sources.brokers import exported_topics
-from furrowlake.streaming import (
-    abandoned_carts,
-    event_dedup,
-    frost_alerts,
-    hourly_activity,
-    purchase_matches,
-    status_totals,
-    visits,
-)
 from furrowlake.streaming.keyed_tables import content
 from tests.support import assert_matches_sql, configured, running_ahead
 
@@ -59,7 +60,7 @@ SQL_OF_JOB = {
     event_publishing.topic_round_trip: event_publishing.PUBLISHED_TOTALS_SQL,
     event_repair.quarantine_replay: event_repair.REPAIRED_EVENTS_SQL,
     customers.customer_360: customers.CUSTOMER_VIEW_SQL,
-    customers.customer_360_incremental: customers.CUSTOMER_VIEW_SQL,
+    customer_figures.customer_360_incremental: customers.CUSTOMER_VIEW_SQL,
     customers.customer_360_changes: customers.CUSTOMER_CHANGES_SQL,
     fields.field_conditions: fields.CONDITIONS_BY_DAY_SQL,
     sales.daily_sales_summary: sales.SALES_BY_DAY_SQL,

@@ -6,19 +6,19 @@ from decimal import Decimal
 from pyspark.sql.types import StructType
 
 from furrowlake import run_flows
-from furrowlake.gold.customers import live_customers_flow
-from furrowlake.ingest.backfill import BRONZE_SINKS
+from furrowlake.bronze.backfill import BRONZE_SINKS
+from furrowlake.live.abandoned_carts import abandoned_carts_flow
+from furrowlake.live.customer_figures import live_customers_flow
+from furrowlake.live.event_dedup import distinct_events_flow
+from furrowlake.live.frost_alerts import frost_alerts_flow
+from furrowlake.live.purchase_matches import purchase_matches_flow
+from furrowlake.live.status_totals import status_totals_flow
+from furrowlake.live.visits import visits_flow
 from furrowlake.session import small_frame
 from furrowlake.silver.event_repair import replay_quarantine
 from furrowlake.silver.orders import current_orders_flow
 from furrowlake.sources.exports import APP_EVENTS, ORDER_CHANGES, SENSOR_READINGS
-from furrowlake.streaming.abandoned_carts import abandoned_carts_flow
-from furrowlake.streaming.event_dedup import distinct_events_flow
-from furrowlake.streaming.frost_alerts import frost_alerts_flow
 from furrowlake.streaming.keyed_tables import content
-from furrowlake.streaming.purchase_matches import purchase_matches_flow
-from furrowlake.streaming.status_totals import status_totals_flow
-from furrowlake.streaming.visits import visits_flow
 from tests.support import assert_rows, at
 
 
