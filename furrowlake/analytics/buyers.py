@@ -46,12 +46,12 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly retention over all exported orders, including those cancelled or deleted later."""
+    """Show what share of each week's first-time buyers orders again later. Deleted orders count too."""
     return retention_by_cohort(placements(exported_changes(spark, data_dir)))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and spend scores over the current exported orders."""
+    """Score each buyer from 1 to 5 on recency, frequency and spend, against all other buyers."""
     return rfm_scores(ORDER_LOG.current(exported_changes(spark, data_dir)))
 
 

@@ -57,7 +57,7 @@ def funnel_by_channel(events: DataFrame, steps: Sequence[str] = FUNNEL_STEPS) ->
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the purchase funnel of the exported events."""
+    """Count, per channel, the sessions that go in order from start through view, cart and checkout to purchase."""
     return funnel_by_channel(exported_events(spark, data_dir))
 
 

@@ -31,5 +31,5 @@ def identity_clusters(events: DataFrame) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the ids of the exported events."""
+    """Link customer and guest ids that share sessions, directly or through any chain, into clusters."""
     return identity_clusters(exported_events(spark, data_dir))

@@ -40,7 +40,7 @@ def transition_stats(versions: DataFrame) -> DataFrame:
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the status transitions in the exported change log."""
+    """Measure how often orders move from one status to another, and how long they wait before each move."""
     return transition_stats(order_versions(exported_changes(spark, data_dir)))
 
 

@@ -74,12 +74,12 @@ def empty_shelf_episodes(snapshots: DataFrame) -> DataFrame:
 
 
 def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value the exported stock counts against the product history."""
+    """Value each warehouse's exported stock counts at the prices in force when they were taken."""
     return valuation(exported_snapshots(spark, data_dir), PRODUCT_LOG.history(exported_listings(spark, data_dir)))
 
 
 def stock_days_of_cover(spark: SparkSession, data_dir: str, last_day: date = LAST_SALES_DAY) -> DataFrame:
-    """Set current stock against the purchases of the last four weeks."""
+    """Estimate how many days each product's stock lasts at its rate of purchases in the last four weeks."""
     return days_of_cover(exported_snapshots(spark, data_dir), exported_events(spark, data_dir), last_day)
 
 

@@ -91,12 +91,12 @@ def order_coverage(raw: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account in silver for every exported order change."""
+    """Account for every order change as quarantined, duplicate, delete, closed version or open version."""
     return reconcile(ORDER_CHANGES.read(spark, data_dir))
 
 
 def change_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the breaks among the valid exported order changes."""
+    """Find conflicting changes, missing or double inserts and reversed clocks in the order change log."""
     return log_breaks(exported_changes(spark, data_dir))
 
 

@@ -34,7 +34,7 @@ def count_orphans(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
 
 
 def orphan_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the four links between the curated datasets on which the gold views and analyses rely."""
+    """Count the product, customer and field ids that have no match in the dataset they point to."""
     events, products = exported_events(spark, data_dir), exported_listings(spark, data_dir)
     app_orders = ORDER_LOG.current(exported_changes(spark, data_dir)).where("sales_channel = 'app'")
     links = {

@@ -55,7 +55,7 @@ def hot_values(rows: DataFrame, names: Sequence[str], share: float = 0.01) -> Da
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the seven fields of the raw events."""
+    """Count nulls and blanks, and estimate distinct values, for each field of the raw events."""
     return column_profile(APP_EVENTS.read(spark, data_dir), EVENT_FIELDS)
 
 

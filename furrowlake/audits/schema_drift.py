@@ -24,7 +24,7 @@ def member_sightings(lines: DataFrame) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the members of the archived event, sensor and weather files, leaving out stray files."""
+    """Show when each member, and each of its JSON kinds, appeared in the event, sensor and weather files."""
     dataset = F.regexp_extract("file_path", _DATASET_OF_PATH, 1)
     return member_sightings(LANDING_LINES.read(spark, data_dir).withColumn("dataset", dataset).where("dataset <> ''"))
 

@@ -36,7 +36,7 @@ def partition_health(messages: DataFrame) -> DataFrame:
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every partition of the message archive."""
+    """Find missing offsets, null payloads and resent messages in each partition of the message archive."""
     return partition_health(exported_topics(spark, data_dir).read()).withColumnRenamed("partition", "msg_partition")
 
 

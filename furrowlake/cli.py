@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from furrowlake.audits.row_counts import count_rows
 from furrowlake.ingest.ingestor import ingest_spec_file
 from furrowlake.ingest.spec import SpecError, load_spec
+from furrowlake.jobs import find_jobs, summary
 from furrowlake.plans.farm import run_farm_job, table_sizes
+from furrowlake.plans.live import update_live_tables
 from furrowlake.plans.shop import run_shop_job
 from furrowlake.session import build_session, small_frame
 from furrowlake.sources.brokers import exported_topics
+from furrowlake.storage.folders import escape_glob
 from furrowlake.storage.lakehouse import GRAINS, Lakehouse
 from furrowlake.streaming.flows import FlowsFailed
 
-_SHOWN_ROWS = 10_000
+_REPORT_ROWS = 10_000
+_PREVIEW_ROWS = 20
 
 
 def _ingest(spark: SparkSession, flags: argparse.Namespace) -> DataFrame:
@@ -46,6 +50,8 @@ def _shop(spark: SparkSession, flags: argparse.Namespace) -> DataFrame:
 def _farm(spark: SparkSession, flags: argparse.Namespace) -> DataFrame:
     lake = _lakehouse(spark, flags)
     run_farm_job(lake, flags.exports)
+    if flags.live:
+        update_live_tables(lake)
     return table_sizes(lake)
 
 
@@ -53,6 +59,14 @@ def _audit(spark: SparkSession, flags: argparse.Namespace) -> DataFrame:
     return count_rows(spark, flags.catalog, flags.schemas)
 
 
+def _run(spark: SparkSession, flags: argparse.Namespace) -> DataFrame:
+    result = flags.function(spark, flags.exports)
+    if flags.output:
+        result.write.parquet(flags.output)
+        result = spark.read.parquet(escape_glob(flags.output))
+    return result.limit(_PREVIEW_ROWS)
+
+
 def _parser() -> argparse.ArgumentParser:
     catalog = argparse.ArgumentParser(add_help=False)
     catalog.add_argument("--catalog", default="spark_catalog", help="catalog that holds the tables")
@@ -71,20 +85,29 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--meta", required=True, help="folder for each flow's progress and inferred schema")
     ingest.add_argument("--location", help="store the tables as external ones under this folder")
     ingest.add_argument("--exports", help="read topics from the message archive in this folder, not from a broker")
-    ingest.set_defaults(job=_ingest)
+    ingest.set_defaults(action=_ingest)
 
     shop = commands.add_parser("shop", parents=[lakehouse], help="take landed events and orders through to gold")
     shop.add_argument("--landing", required=True, help="folder in which the files arrive")
     shop.add_argument("--config", help="JSON spec file that fills events_raw and orders_raw")
-    shop.set_defaults(job=_shop)
+    shop.set_defaults(action=_shop)
 
     farm = commands.add_parser("farm", parents=[lakehouse], help="take all six exports through to gold")
     farm.add_argument("--exports", required=True, help="folder of the exports")
-    farm.set_defaults(job=_farm)
+    farm.add_argument("--live", action="store_true", help="also update the live tables")
+    farm.set_defaults(action=_farm)
 
     audit = commands.add_parser("audit", parents=[catalog], help="count the rows of silver and gold tables")
     audit.add_argument("--schemas", required=True, help="SQL LIKE pattern for the schemas to search")
-    audit.set_defaults(job=_audit)
+    audit.set_defaults(action=_audit)
+
+    run = commands.add_parser("run", help="run one ready-made job on the exports and show its first rows")
+    names = run.add_subparsers(metavar="JOB", required=True)
+    for name, function in find_jobs().items():
+        job = names.add_parser(name, help=summary(function), description=summary(function))
+        job.add_argument("--exports", required=True, help="folder of the exports")
+        job.add_argument("--output", help="new folder in which to store the whole result as Parquet")
+        job.set_defaults(action=_run, function=function)
     return parser
 
 
@@ -94,7 +117,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("furrowlake").setLevel(logging.INFO)
     try:
-        flags.job(build_session(), flags).show(_SHOWN_ROWS, truncate=False)
+        flags.action(build_session(), flags).show(_REPORT_ROWS, truncate=False)
     except SpecError as error:
         print(f"The spec was refused: {error}", file=sys.stderr)
         return 2

@@ -42,7 +42,7 @@ def exported_customer_view(spark: SparkSession, data_dir: str, deliveries: str =
 
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the customer view from the exports, store it as a gold table and return it from there."""
+    """Store each customer's current orders, spend and app activity as a gold table, and return it from there."""
     return Lakehouse.scratch(spark).refresh_view("customer_360", exported_customer_view(spark, data_dir))
 
 

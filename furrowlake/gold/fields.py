@@ -32,7 +32,7 @@ def conditions_by_day(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def field_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the field view from the exports, store it as a gold table and return it from there."""
+    """Store measured conditions beside forecast weather, per field and day, as a gold table."""
     conditions = conditions_by_day(exported_readings(spark, data_dir), exported_forecasts(spark, data_dir))
     return Lakehouse.scratch(spark).refresh_view("field_conditions", conditions)
 

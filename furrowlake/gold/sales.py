@@ -20,7 +20,7 @@ def sales_by_day(orders: DataFrame) -> DataFrame:
 
 
 def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the daily sales view from the exports, store it as a gold table and return it from there."""
+    """Store the orders, customers and revenue of each day as a gold table."""
     orders = ORDER_LOG.current(exported_changes(spark, data_dir))
     return Lakehouse.scratch(spark).refresh_view("daily_sales_summary", sales_by_day(orders))
 

@@ -16,7 +16,7 @@ def stock_with_details(snapshots: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def current_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the stock view from the exports, store it as a gold table and return it from there."""
+    """Store the latest stock per warehouse and product, with current details and value, as a gold table."""
     products = PRODUCT_LOG.current(exported_listings(spark, data_dir))
     stock = stock_with_details(exported_snapshots(spark, data_dir), products)
     return Lakehouse.scratch(spark).refresh_view("current_stock", stock)

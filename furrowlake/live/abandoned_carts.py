@@ -7,7 +7,6 @@ from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.functions.columns import constant_of
 from furrowlake.functions.times import HOUR, shifted
 from furrowlake.operators.joins import lookup
-from furrowlake.session import side_by_side
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
 from furrowlake.sources.exports import APP_EVENTS
 from furrowlake.storage.lakehouse import Lakehouse
@@ -60,29 +59,27 @@ class AbandonedCarts(KeyedTable):
 
     def _cart_facts(self, events: DataFrame) -> DataFrame:
         concerns_cart = F.col("event_type").isin("add_to_cart", "purchase") & F.col("session_id").isNotNull()
-        return events.where(concerns_cart | (F.col("event_ts") == self._now))
+        # The earlier clock is logged too, because a replay finds the log already moved on by its own batch.
+        return events.where(concerns_cart | (F.col("event_ts") == self._now)).withColumn("clock_before", self._before)
 
     def merge(self, batch: DataFrame, token: str) -> None:
-        self._before, latest = side_by_side(self.table.spark, _latest_time, [self.log.read(), batch])
-        self._now = F.greatest(self._before, latest)
+        self._before = constant_of(self.log.read(), F.max("event_ts"))
+        self._now = F.greatest(self._before, constant_of(batch, F.max("event_ts")))
         super().merge(batch, token)
 
     def touched_keys(self, new_facts: DataFrame) -> DataFrame:
-        falling_due = self.log.read().where(F.col("event_ts") >= shifted(self._before, -TIME_TO_BUY))
+        before = constant_of(new_facts, F.min("clock_before"))
+        falling_due = self.log.read().where(F.col("event_ts") >= shifted(before, -TIME_TO_BUY))
         return super().touched_keys(new_facts.unionByName(falling_due))
 
 
-def _latest_time(events: DataFrame) -> Column:
-    return constant_of(events, F.max("event_ts"))
-
-
 def abandoned_carts_flow(lake: Lakehouse) -> Flow:
     """Maintains ``abandoned_carts`` from new clean events."""
     return AbandonedCarts(lake).flow(event_stream(lake).drop("event_id", "channel"))
 
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
-    """Stream events run by run into the list. A late purchase withdraws its session."""
+    """Stream events run by run into a list of abandoned carts. A late purchase withdraws its session."""
     lake = backfill(spark, data_dir, [APP_EVENTS], abandoned_carts_flow, runs=runs)
     return content(lake.gold.table("abandoned_carts"))
 

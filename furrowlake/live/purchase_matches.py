@@ -62,7 +62,7 @@ def purchase_matches_flow(lake: Lakehouse) -> Flow:
 
 
 def stream_purchase_order_match(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
-    """Match both streams run by run. Either side may come late; a late order withdraws the unmatched row."""
+    """Match app purchases with new orders run by run. A late order withdraws its purchase's unmatched row."""
     lake = backfill(spark, data_dir, [APP_EVENTS, ORDER_CHANGES], purchase_matches_flow, runs=runs)
     return content(lake.gold.table("purchase_matches")).drop(CELL)
 

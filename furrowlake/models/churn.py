@@ -53,7 +53,7 @@ def score_customers(events: DataFrame, cutoff: date) -> DataFrame:
 
 
 def customer_churn_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF_DAY) -> DataFrame:
-    """Predict churn for the customers of the exported events, beside what really happened."""
+    """Predict which customers will be inactive for four weeks after the cutoff, beside what really happened."""
     return score_customers(exported_events(spark, data_dir), cutoff)
 
 

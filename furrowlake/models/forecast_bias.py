@@ -50,7 +50,7 @@ def bias_models(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def forecast_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a correction for each field of the exported readings and forecasts."""
+    """Fit one line per field that corrects forecast temperatures to what its probes measure."""
     return bias_models(exported_readings(spark, data_dir), exported_forecasts(spark, data_dir))
 
 

@@ -54,7 +54,7 @@ def score_sessions(events: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINED_UNTIL) -> DataFrame:
-    """Score the later exported sessions with a model of the earlier ones, beside their real outcome."""
+    """Predict, as each later session starts, whether it will end in a purchase, beside its real outcome."""
     return score_sessions(exported_events(spark, data_dir), cutoff)
 
 

@@ -109,5 +109,5 @@ def probe_health(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def sensor_fault_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assess every probe of the exported readings."""
+    """Flag stuck and drifting probes that the fixed range rules let through."""
     return probe_health(exported_readings(spark, data_dir), exported_forecasts(spark, data_dir))

@@ -54,7 +54,7 @@ def merged_events_flow(lake: Lakehouse) -> Flow:
 
 
 def events_multi_source_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take events from all three origins into bronze, and merge them into one table keyed by event id."""
+    """Merge events that arrive by file, JSON topic and Avro topics into one table with one row per event id."""
     lake = Lakehouse.scratch(spark)
     attach_exports(lake, data_dir, [APP_EVENTS])
     topic_flows = [packaged_flow("topics", ORIGINS[origin]) for origin in ("json", "avro")]

@@ -33,6 +33,10 @@ class Folder:
     def make(self) -> None:
         self._files.mkdirs(self._at(""))
 
+    def touch(self, name: str) -> None:
+        """Create an empty file unless the name exists."""
+        self._files.createNewFile(self._at(name))
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, sorted."""
         found = self._files.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []

@@ -88,10 +88,9 @@ class Namespace:
 
 @dataclass(frozen=True)
 class Commit:
-    """The files that one batch added to a table, and whether an earlier attempt had already written them."""
+    """The files that one batch added to a table, relative to its folder."""
 
     files: Sequence[str]
-    replayed: bool
 
     @property
     def partitions(self) -> list[str | None]:
@@ -177,7 +176,7 @@ class Table:
         waiting = [name for name in staged["files"] if not (replayed and self.folder.exists(name))]
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
             list(pool.map(lambda name: self.folder.move(f"{staged['folder']}/{name}", name), waiting))
-        commit = Commit(staged["files"], replayed)
+        commit = Commit(staged["files"])
         self._register(commit)
         return commit
 

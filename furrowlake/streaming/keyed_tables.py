@@ -17,11 +17,15 @@ from furrowlake.operators.changes import WEIGHT, compare_rows
 from furrowlake.operators.sieve import KeySieve
 from furrowlake.session import cut_lineage, small_frame
 from furrowlake.storage.lakehouse import Lakehouse
-from furrowlake.storage.tables import Table, TableKind
+from furrowlake.storage.tables import Commit, Table, TableKind
 from furrowlake.streaming.flows import Flow, Progress
 
 PERIOD = "_period"
 
+# Empty files in the table's folder, from which a replayed batch learns how far the earlier attempt got.
+_REWRITING = "_commits/{}.rewriting"
+_MERGED = "_commits/{}.merged"
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -102,21 +106,18 @@ class KeyedTable:
 
     def merge(self, batch: DataFrame, token: str) -> None:
         """Merge one batch. Merging it again under the same token changes nothing."""
+        if self.table.folder.exists(_MERGED.format(token)):
+            return
         commit = self.log.append_once(self._facts(batch), token)
-        facts, stored = self.log.read(), self.table.read()
-        if commit.replayed:
-            # All keys are compared after a crash, which also restores a partition whose overwrite was cut short.
-            self._replace(stored, self._rows(facts), stored.limit(0), token)
-        elif not self.table.has_files():
-            self._fill(self._rows(facts), token)
+        if self.table.folder.exists(_REWRITING.format(token)):
+            # A crash may have left any mix of old, new and missing partitions, so all keys are compared.
+            stored = self.table.read()
+            self._replace(stored, self._rows(self.log.read()), stored.limit(0), token)
+        elif self.table.has_files():
+            self._update(commit, token)
         else:
-            if self._keyed_by_time:
-                facts, stored = (rows.where(F.col(PERIOD).isin(commit.partitions)) for rows in (facts, stored))
-            new_facts = self.log.read_commit(commit)
-            touched = KeySieve(self.touched_keys(new_facts), self._keys)
-            scope = self.scope(new_facts, touched.caught(facts), touched.caught(stored))
-            old, new = touched.caught(stored).where(scope.unsettled), self._rows(scope.facts).where(scope.unsettled)
-            self._replace(old, new, touched.missed(stored, scope.unsettled), token)
+            self._fill(self._rows(self.log.read()), token)
+        self.table.folder.touch(_MERGED.format(token))
 
     def touched_keys(self, new_facts: DataFrame) -> DataFrame:
         """The keys whose rows a batch can change. A table whose rows also depend on a clock adds to them."""
@@ -140,7 +141,16 @@ class KeyedTable:
         if self.feed:
             commit = self.feed.append_once(rows.withColumn(WEIGHT, F.lit(1)), token)
             rows = self.feed.read_commit(commit).withColumn(PERIOD, self._period)
-        self.table.overwrite(_gathered(rows))
+        self._rewrite(_gathered(rows), token)
+
+    def _update(self, commit: Commit, token: str) -> None:
+        new_facts, facts, stored = self.log.read_commit(commit), self.log.read(), self.table.read()
+        if self._keyed_by_time:
+            facts, stored = (rows.where(F.col(PERIOD).isin(commit.partitions)) for rows in (facts, stored))
+        touched = KeySieve(self.touched_keys(new_facts), self._keys)
+        scope = self.scope(new_facts, touched.caught(facts), touched.caught(stored))
+        old, new = touched.caught(stored).where(scope.unsettled), self._rows(scope.facts).where(scope.unsettled)
+        self._replace(old, new, touched.missed(stored, scope.unsettled), token)
 
     def _replace(self, old: DataFrame, new: DataFrame, untouched: DataFrame, token: str) -> None:
         """Put ``new`` in the place of the stored rows ``old``. All other stored rows are in ``untouched``."""
@@ -158,6 +168,10 @@ class KeyedTable:
         if emptied:
             emptied -= set(periods_in(untouched.where(F.col(PERIOD).isin(emptied))))
         rewritten = untouched.unionByName(_gathered(compared.where(remains).drop(WEIGHT)))
-        self.table.overwrite(rewritten.where(F.col(PERIOD).isin(list(edited_periods))))
+        self._rewrite(rewritten.where(F.col(PERIOD).isin(list(edited_periods))), token)
         for period in emptied:
             self.table.empty_partition(period)
+
+    def _rewrite(self, periods: DataFrame, token: str) -> None:
+        self.table.folder.touch(_REWRITING.format(token))
+        self.table.overwrite(periods)

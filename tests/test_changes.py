@@ -127,7 +127,7 @@ def test_only_periods_that_change_are_rewritten(lake):
     assert "1970-02-01" in rewritten
 
 
-@pytest.mark.parametrize("crash", ["before the overwrite", "in the middle", "after the overwrite"])
+@pytest.mark.parametrize("crash", ["after logging", "before the overwrite", "in the middle", "after the overwrite"])
 def test_a_replay_repairs_a_crashed_merge(lake, monkeypatch, crash):
     merged, overwrite = Merged(lake), Table.overwrite
     first, second = [("a", 0, False, 0), ("bystander", 0, False, 0)], [("a", 1, False, 1)]
@@ -141,7 +141,8 @@ def test_a_replay_repairs_a_crashed_merge(lake, monkeypatch, crash):
         raise ConnectionError
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(Table, "overwrite", crashing)
+        patched.setattr(Table, "read_commit" if crash == "after logging" else "overwrite", crashing)
         merged.merge(second, "second")
-    merged.merge(second, "second")
-    merged.assert_holds(first + second)
+    for _ in range(2):
+        merged.merge(second, "second")
+        merged.assert_holds(first + second)

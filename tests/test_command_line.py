@@ -1,5 +1,6 @@
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,8 +8,10 @@ import pytest
 
 from furrowlake.bronze.backfill import load_deliveries
 from furrowlake.cli import main
+from furrowlake.gold.customers import CUSTOMER_VIEW_SQL
+from furrowlake.jobs import find_jobs
 from furrowlake.sources.exports import PRODUCT_EXPORTS
-from tests.support import assert_rows, at, sample_data
+from tests.support import assert_matches_sql, assert_rows, at, sample_data
 
 
 @pytest.fixture
@@ -65,12 +68,23 @@ def test_silver_does_not_start_after_ingestion_failed(lake, landing):
 
 
 def test_the_farm_job_can_be_repeated(lake, capsys):
-    reports = set()
+    flags, reports = ["--root", lake.root, "--prefix", lake.prefix, "--exports", sample_data("sf0.001")], set()
     for _ in range(2):
-        assert main(["farm", "--root", lake.root, "--prefix", lake.prefix, "--exports", sample_data("sf0.001")]) == 0
+        assert main(["farm", *flags, "--live"]) == 0
         reports.add(capsys.readouterr().out)
     (report,) = reports
-    assert [report.count(f"|{layer}") for layer in ("bronze", "silver", "gold")] == [6, 9, 4]
+    assert [report.count(f"|{layer}") for layer in ("bronze", "silver", "gold")] == [6, 9 + 2, 4 + 7]
+
+
+def test_a_job_is_run_by_name_and_stored_whole(spark, tmp_path):
+    data_dir, output = sample_data("sf0.001"), str(tmp_path / "result")
+    assert main(["run", "customer_360", "--exports", data_dir, "--output", output]) == 0
+    assert_matches_sql(spark.read.parquet(output), CUSTOMER_VIEW_SQL, data_dir)
+
+
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in find_jobs() if f"`{name}`" not in guide] == []
 
 
 def test_loading_deliveries_twice_adds_nothing(spark, lake):

@@ -2,10 +2,12 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql.types import StructType
 
-from furrowlake import run_flows
+from furrowlake import FlowsFailed, run_flows
 from furrowlake.bronze.backfill import BRONZE_SINKS
 from furrowlake.live.abandoned_carts import abandoned_carts_flow
 from furrowlake.live.customer_figures import live_customers_flow
@@ -18,6 +20,7 @@ from furrowlake.session import small_frame
 from furrowlake.silver.event_repair import replay_quarantine
 from furrowlake.silver.orders import current_orders_flow
 from furrowlake.sources.exports import APP_EVENTS, ORDER_CHANGES, SENSOR_READINGS
+from furrowlake.storage.tables import Table
 from furrowlake.streaming.keyed_tables import content
 from tests.support import assert_rows, at
 
@@ -77,6 +80,16 @@ def test_a_cart_is_abandoned_by_the_clock_and_withdrawn_by_a_late_purchase(lake)
     assert_rows(drained(lake, abandoned_carts_flow), [])
 
 
+def test_carts_fall_due_in_a_run_that_crashed_after_logging(lake, monkeypatch):
+    deliver(lake, APP_EVENTS, event(-90, "add_to_cart", session_id="S0"), event(0, "add_to_cart"))
+    drained(lake, abandoned_carts_flow)
+    deliver(lake, APP_EVENTS, event(500, session_id="S2"))
+    with monkeypatch.context() as patched, pytest.raises(FlowsFailed):
+        patched.setattr(Table, "read_commit", Mock(side_effect=ConnectionError))
+        drained(lake, abandoned_carts_flow)
+    assert_rows(drained(lake, abandoned_carts_flow).select("session_id"), [("S0",), ("S1",)])
+
+
 def test_a_late_order_withdraws_the_unmatched_purchase(lake):
     deliver(lake, APP_EVENTS, event(0, "purchase"))
     deliver(lake, ORDER_CHANGES, change(11, "I", order_id="too late"), change(-1, "I", order_id="too early"))
@@ -107,6 +120,15 @@ def test_an_order_that_moves_or_is_deleted_leaves_its_customer_and_status(lake):
         assert_rows(drained(lake, status_totals_flow).select("order_status", "order_count"), totals)
 
 
+def test_deleting_the_latest_order_sets_the_customer_back(lake):
+    deliver(lake, APP_EVENTS, event(0))
+    for changes in ([change(1, "I"), change(2, "I", order_id="O2")], [change(3, "D", order_id="O2")]):
+        deliver(lake, ORDER_CHANGES, *changes)
+        run_flows([current_orders_flow(lake)])
+        customers = drained(lake, live_customers_flow)
+    assert_rows(customers, [("C1", 1, 10, 10, minute(1), 1, minute(0))])
+
+
 def test_replaying_the_quarantine_again_adds_nothing(lake):
     # The unreadable times are made up for the test.
     repairable = [event(1, customer_id=None)] * 2 + [event(2, event_ts="01/02/2026 03:04:05")]

@@ -18,7 +18,8 @@ from tests.support import assert_rows, configured, rows_of
 def test_a_replayed_append_adds_nothing(spark, lake):
     rows = spark.range(3)
     table = lake.silver.table("numbers").declare(rows.schema)
-    assert [table.append_once(rows, token).replayed for token in ("a", "a", "b")] == [False, True, False]
+    first, replay, other = (table.append_once(rows, token) for token in ("a", "a", "b"))
+    assert first == replay != other
     assert table.read().count() == 6
 
 
