@@ -10,7 +10,7 @@ from furrowlake.sources.exports import APP_EVENTS
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow, Progress
-from furrowlake.streaming.keyed_tables import PERIOD, content, period_of, periods_in
+from furrowlake.streaming.keyed_tables import PERIOD, content, gathered, period_of, periods_in
 
 
 def distinct_events_flow(lake: Lakehouse) -> Flow:
@@ -29,7 +29,7 @@ def distinct_events_flow(lake: Lakehouse) -> Flow:
             suspects = KeySieve(batch, ["event_id", "event_ts"]).caught(stored)
             sightings = sightings.unionByName(suspects.withColumn("is_new", F.lit(False)))
         unseen = sightings.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
-        table.append_once(unseen.hint("rebalance", PERIOD), token)
+        table.append_once(gathered(unseen, "event_ts"), token)
 
     return Flow(Progress.of(table, lake.meta), lambda: events, store)
 

@@ -73,19 +73,15 @@ def open_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col(END_AT).isNull())
 
 
-def _summed_weights(edits: DataFrame) -> DataFrame:
-    content = [column(name) for name in edits.columns if name != WEIGHT]
-    return edits.groupBy(*content).agg(F.sum(WEIGHT).cast("int").alias(WEIGHT))
+def replacement(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Edits that remove every row of ``old`` (``WEIGHT`` -1) and add every row of ``new`` (+1)."""
+    return old.withColumn(WEIGHT, F.lit(-1)).unionByName(new.withColumn(WEIGHT, F.lit(1)))
 
 
 def net_edits(edits: DataFrame) -> DataFrame:
     """Sum ``WEIGHT`` over equal rows, and drop the rows whose additions and removals cancel."""
-    return _summed_weights(edits).where(F.col(WEIGHT) != 0)
-
-
-def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each row of two sets with a ``WEIGHT``: -1 if only ``old`` has it, +1 if only ``new`` does, and 0 if both do."""
-    return _summed_weights(old.withColumn(WEIGHT, F.lit(-1)).unionByName(new.withColumn(WEIGHT, F.lit(1))))
+    content = [column(name) for name in edits.columns if name != WEIGHT]
+    return edits.groupBy(*content).agg(F.sum(WEIGHT).cast("int").alias(WEIGHT)).where(F.col(WEIGHT) != 0)
 
 
 def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

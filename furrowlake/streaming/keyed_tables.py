@@ -12,8 +12,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrowlake.functions.times import utc_period
-from furrowlake.operators.changes import WEIGHT, compare_rows
+from furrowlake.functions.columns import column
+from furrowlake.functions.times import utc_date, utc_period
+from furrowlake.operators.changes import WEIGHT, net_edits, replacement
 from furrowlake.operators.sieve import KeySieve
 from furrowlake.session import cut_lineage, small_frame
 from furrowlake.storage.lakehouse import Lakehouse
@@ -49,9 +50,21 @@ def edit_feed(table: Table) -> Table:
     return table.namespace.table(f"{table.name}_edits", TableKind.STATE)
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    """Bring each period together, so that it gets few files. A large one is split over as many tasks as it needs."""
-    return rows.hint("rebalance", PERIOD)
+def gathered(rows: DataFrame, time: str | Column) -> DataFrame:
+    """Bring each day's rows together, so that a period gets few files. A large day is split over several tasks."""
+    return rows.withColumn("_day", utc_date(time)).hint("rebalance", "_day").drop("_day")
+
+
+def _edited_periods(edits: DataFrame) -> dict[str, bool]:
+    """The periods in which the removed and the added rows are not the same, and whether any were added there.
+
+    The 64-bit hashes of a row that is removed and added again cancel, so only one number per period is shuffled.
+    """
+    values = [column(name) for name in edits.columns if name != WEIGHT]
+    # Spark's hash skips nulls, and would not notice a value that moves to the next column.
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+    by_period = edits.groupBy(PERIOD).agg(F.max(WEIGHT) > 0, F.bit_xor(row_hash).alias("difference"))
+    return dict(by_period.where("difference <> 0").drop("difference").collect())
 
 
 @dataclass(frozen=True)
@@ -84,6 +97,7 @@ class KeyedTable:
     ):
         self._meta = lake.meta
         self._keys = keys
+        self._time = time
         self._period = period_of(time, lake.grain)
         self._summarise = summarise
         self._derive = derive
@@ -132,19 +146,24 @@ class KeyedTable:
 
     def _facts(self, batch: DataFrame) -> DataFrame:
         facts = self._summarise(batch)
-        return _gathered(facts.withColumn(PERIOD, self._period)) if self._keyed_by_time else facts
+        return gathered(facts.withColumn(PERIOD, self._period), self._time) if self._keyed_by_time else facts
 
     def _rows(self, facts: DataFrame) -> DataFrame:
         return self._derive(facts).withColumn(PERIOD, self._period)
 
+    def _published(self, edits: DataFrame, token: str) -> DataFrame:
+        """Append to the feed. This comes before a rewrite, after which a replay could not tell what the edits were."""
+        return self.feed.read_commit(self.feed.append_once(edits, token)).withColumn(PERIOD, self._period)
+
     def _fill(self, rows: DataFrame, token: str) -> None:
         if self.feed:
-            commit = self.feed.append_once(rows.withColumn(WEIGHT, F.lit(1)), token)
-            rows = self.feed.read_commit(commit).withColumn(PERIOD, self._period)
-        self._rewrite(_gathered(rows), token)
+            rows = self._published(rows.withColumn(WEIGHT, F.lit(1)), token)
+        self._rewrite(gathered(rows, self._time), token)
 
     def _update(self, commit: Commit, token: str) -> None:
-        new_facts, facts, stored = self.log.read_commit(commit), self.log.read(), self.table.read()
+        new_facts, facts = self.log.read_commit(commit), self.log.read()
+        # Without some partition filter, Spark plans as if a partitioned table were infinitely large.
+        stored = self.table.read().where(F.isnotnull(PERIOD))
         if self._keyed_by_time:
             facts, stored = (rows.where(F.col(PERIOD).isin(commit.partitions)) for rows in (facts, stored))
         touched = KeySieve(self.touched_keys(new_facts), self._keys)
@@ -154,21 +173,16 @@ class KeyedTable:
 
     def _replace(self, old: DataFrame, new: DataFrame, untouched: DataFrame, token: str) -> None:
         """Put ``new`` in the place of the stored rows ``old``. All other stored rows are in ``untouched``."""
-        compared = cut_lineage(compare_rows(old, new))
-        is_edit, remains = F.col(WEIGHT) != 0, F.col(WEIGHT) >= 0
-        by_period = compared.groupBy(PERIOD).agg(F.bool_or(remains), F.bool_or(is_edit).alias("edited"))
-        edited_periods = dict(by_period.where("edited").drop("edited").collect())
-        if not edited_periods:
+        new = cut_lineage(new)
+        edits = replacement(old, new)
+        periods = _edited_periods(self._published(net_edits(edits), token) if self.feed else edits)
+        if not periods:
             return
-        # The feed comes first: once the table has changed, a replay could no longer tell what the edits were.
-        if self.feed:
-            self.feed.append_once(compared.where(is_edit), token)
-
-        emptied = {period for period, has_new_rows in edited_periods.items() if not has_new_rows}
+        # An overwrite skips the periods for which it has no rows, so those are emptied one by one.
+        emptied = {period for period, gains_rows in periods.items() if not gains_rows}
         if emptied:
-            emptied -= set(periods_in(untouched.where(F.col(PERIOD).isin(emptied))))
-        rewritten = untouched.unionByName(_gathered(compared.where(remains).drop(WEIGHT)))
-        self._rewrite(rewritten.where(F.col(PERIOD).isin(list(edited_periods))), token)
+            emptied -= set(periods_in(untouched.unionByName(new).where(F.col(PERIOD).isin(emptied))))
+        self._rewrite(untouched.unionByName(gathered(new, self._time)).where(F.col(PERIOD).isin(*periods)), token)
         for period in emptied:
             self.table.empty_partition(period)
 
