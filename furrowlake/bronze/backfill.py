@@ -1,6 +1,6 @@
 """Brings archived exports into bronze, so that the later layers are built from them as they are from live data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from hashlib import sha256
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrowlake.ingest.spec import Partition, Sink
 from furrowlake.ingest.stamps import stamped
-from furrowlake.session import side_by_side
+from furrowlake.session import estimated_bytes, side_by_side
 from furrowlake.sources import exports
 from furrowlake.sources.exports import Export
 from furrowlake.storage.lakehouse import Lakehouse
@@ -36,6 +36,11 @@ THREE_RUNS = ("drop_no < 6", "drop_no BETWEEN 6 AND 10", "drop_no > 10")
 FlowOf = Callable[[Lakehouse], Flow]
 
 
+def lakehouse_for(spark: SparkSession, data_dir: str, datasets: Iterable[Export]) -> Lakehouse:
+    """A scratch lakehouse whose grain suits the largest of these exports."""
+    return Lakehouse.scratch(spark, max(estimated_bytes(dataset.read(spark, data_dir)) for dataset in datasets))
+
+
 def attach_exports(lake: Lakehouse, data_dir: str, datasets: Sequence[Export]) -> None:
     """Let whole exports serve as read-only bronze tables, without copying them."""
     for dataset in datasets:
@@ -85,7 +90,7 @@ def backfill(
     by side. Flows are built anew for each run, so all they carry over is what they saved. A single run reads the
     exports in place.
     """
-    lake = Lakehouse.scratch(spark)
+    lake = lakehouse_for(spark, data_dir, datasets)
     for deliveries in runs:
         if runs == ONE_RUN:
             attach_exports(lake, data_dir, datasets)

@@ -73,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     lakehouse = argparse.ArgumentParser(add_help=False, parents=[catalog])
     lakehouse.add_argument("--root", required=True, help="folder of the tables and their saved progress")
     lakehouse.add_argument("--prefix", required=True, help="what the names of the three schemas start with")
-    lakehouse.add_argument("--grain", choices=GRAINS, default="month", help="period that partitions history tables")
+    lakehouse.add_argument("--grain", choices=GRAINS, default="day", help="period that partitions history tables")
 
     parser = argparse.ArgumentParser(prog="furrowlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

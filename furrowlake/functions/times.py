@@ -56,7 +56,7 @@ def utc_date(instant: str | Column) -> Column:
 
 
 def utc_period(instant: str | Column, grain: str) -> Column:
-    """The first day of the instant's UTC ``day``, ``week`` (from Monday), ``month`` or ``year``."""
+    """The first day of the instant's UTC ``day``, ``week`` (from Monday) or ``month``."""
     return utc_date(instant) if grain == "day" else F.trunc(utc_date(instant), grain)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.audits.row_counts import REFINED_KINDS, count_rows
-from furrowlake.bronze.backfill import BRONZE_SINKS, TWO_RUNS, Runs, delivery_flow
+from furrowlake.bronze.backfill import BRONZE_SINKS, TWO_RUNS, Runs, delivery_flow, lakehouse_for
 from furrowlake.gold.fields import CONDITIONS_BY_DAY_SQL, conditions_by_day
 from furrowlake.gold.sales import SALES_BY_DAY_SQL, sales_by_day
 from furrowlake.gold.stock import STOCK_WITH_DETAILS_SQL, stock_with_details
@@ -62,7 +62,7 @@ def table_sizes(lake: Lakehouse) -> DataFrame:
 
 def six_source_refresh(spark: SparkSession, data_dir: str, runs: Runs = TWO_RUNS) -> DataFrame:
     """Take all six exports through the three layers run by run, and report the size of each table."""
-    lake = Lakehouse.scratch(spark)
+    lake = lakehouse_for(spark, data_dir, BRONZE_SINKS)
     for deliveries in runs:
         run_farm_job(lake, data_dir, deliveries)
     return table_sizes(lake)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.audits.row_counts import count_rows
-from furrowlake.bronze.backfill import attach_exports
+from furrowlake.bronze.backfill import attach_exports, lakehouse_for
 from furrowlake.gold.customers import CUSTOMER_VIEW_SQL, customer_view
 from furrowlake.ingest.ingestor import Ingestor
 from furrowlake.ingest.spec import Spec, packaged_spec
@@ -53,7 +53,7 @@ def run_shop_job(lake: Lakehouse, landing: str, spec: Spec | None = None) -> dic
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the shop's tables from the exports, then discover the refined ones in the catalog and count them."""
-    lake = Lakehouse.scratch(spark)
+    lake = lakehouse_for(spark, data_dir, [ORDER_CHANGES])
     attach_exports(lake, data_dir, [APP_EVENTS, ORDER_CHANGES])
     refine_shop(lake)
     counts = count_rows(spark, lake.bronze.catalog, lake.schema_pattern)

@@ -1,4 +1,4 @@
-"""Spark sessions, and the shared folder in which jobs keep their intermediate results."""
+"""Spark sessions and what jobs need from them: a shared folder, reuse of results and concurrent actions."""
 
 import sys
 import tempfile

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowlake.bronze.backfill import attach_exports
+from furrowlake.bronze.backfill import attach_exports, lakehouse_for
 from furrowlake.functions.columns import nulls_last
 from furrowlake.ingest.ingestor import Ingestor
 from furrowlake.ingest.spec import packaged_flow
@@ -55,7 +55,7 @@ def merged_events_flow(lake: Lakehouse) -> Flow:
 
 def events_multi_source_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge events that arrive by file, JSON topic and Avro topics into one table with one row per event id."""
-    lake = Lakehouse.scratch(spark)
+    lake = lakehouse_for(spark, data_dir, [APP_EVENTS])
     attach_exports(lake, data_dir, [APP_EVENTS])
     topic_flows = [packaged_flow("topics", ORIGINS[origin]) for origin in ("json", "avro")]
     Ingestor.into(lake, broker=exported_topics(spark, data_dir)).run(topic_flows)

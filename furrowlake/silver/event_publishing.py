@@ -27,9 +27,11 @@ def send_as_json(events: DataFrame, outbox: Outbox) -> None:
 
 def send_as_avro(events: DataFrame, outbox: Outbox, rejects: Table) -> None:
     """Send the events that the record can hold, and append the others to ``rejects`` with the reason."""
-    outbox.send(avro_messages(accepted(events, AVRO_RULES), AVRO_TOPIC, "session_id", EVENT_FIELDS))
+    messages = avro_messages(accepted(events, AVRO_RULES), AVRO_TOPIC, "session_id", EVENT_FIELDS)
     unsendable = rejected(events, AVRO_RULES, reasons="failed_rules")
+    # Rejects are stored first: if that fails, the job can be repeated without sending anything twice.
     rejects.declare(unsendable.schema).append(unsendable)
+    outbox.send(messages)
 
 
 def _outgoing_table(lake: Lakehouse) -> TableBroker:

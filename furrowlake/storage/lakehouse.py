@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from furrowlake.session import scratch_folder
 from furrowlake.storage.tables import Namespace, TableKind
 
-GRAINS = ("day", "week", "month", "year")
+# Each grain, with the size of a source from which it is worth its partitions: about 1 GB each over half a year.
+GRAINS = {"day": 200 << 30, "week": 30 << 30, "month": 0}
 
 
 @dataclass
@@ -18,23 +19,24 @@ class Lakehouse:
 
     Bronze tables are external, so that storage policies can move old partitions to a cold tier; the others are
     managed. ``grain`` is the period by which incrementally maintained tables are partitioned, and so the least that
-    an update rewrites. Choose it when the lakehouse is first built: ``day`` suits large volumes.
+    an update rewrites. Choose it when the lakehouse is first built; ``GRAINS`` says which suits what size.
     """
 
     spark: SparkSession
     root: str
     prefix: str
     catalog: str | None = None
-    grain: str = "month"
+    grain: str = "day"
 
     def __post_init__(self):
         if self.grain not in GRAINS:
             raise ValueError(f"grain must be one of {', '.join(GRAINS)}, not {self.grain!r}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lakehouse":
-        """A new, empty lakehouse in the cluster's shared folder, for a one-off run."""
-        return cls(spark, scratch_folder(spark), f"run{uuid.uuid4().hex[:12]}_")
+    def scratch(cls, spark: SparkSession, source_bytes: int = 0) -> "Lakehouse":
+        """A new, empty lakehouse in the cluster's shared folder, for a one-off run over a source of that size."""
+        grain = next(grain for grain, least_bytes in GRAINS.items() if source_bytes >= least_bytes)
+        return cls(spark, scratch_folder(spark), f"run{uuid.uuid4().hex[:12]}_", grain=grain)
 
     @property
     def meta(self) -> str:

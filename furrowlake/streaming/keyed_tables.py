@@ -31,8 +31,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 def period_of(time: str | Column, grain: str) -> Column:
-    """The partition value for an instant: the first day of its period, as text."""
-    return utc_period(time, grain).cast("string")
+    """The partition value for an instant: the first day of its period as text, or ``undated`` for null."""
+    return F.coalesce(utc_period(time, grain).cast("string"), F.lit("undated"))
 
 
 def periods_in(rows: DataFrame) -> list[str]:
@@ -79,9 +79,9 @@ class KeyedTable:
     """A table whose rows for a key are ``derive`` of all facts logged for that key.
 
     ``summarise`` reduces a batch to its facts. ``derive`` must treat keys independently and return no row twice.
-    The table is partitioned by the period of the non-null instant ``time``, so that the settled past stays in
-    place. If ``time`` is one of the keys, the log is partitioned too and a batch reads only the periods it touches.
-    With ``publish_edits`` later flows can stream the table's ``edit_feed``.
+    The table is partitioned by the period of the instant ``time``, so that the settled past stays in place. If
+    ``time`` is one of the keys, the log is partitioned too and a batch reads only the periods it touches. With
+    ``publish_edits`` later flows can stream the table's ``edit_feed``.
     """
 
     def __init__(

@@ -70,7 +70,7 @@ def test_silver_does_not_start_after_ingestion_failed(lake, landing):
 def test_the_farm_job_can_be_repeated(lake, capsys):
     flags, reports = ["--root", lake.root, "--prefix", lake.prefix, "--exports", sample_data("sf0.001")], set()
     for _ in range(2):
-        assert main(["farm", *flags, "--live"]) == 0
+        assert main(["farm", *flags, "--grain", "month", "--live"]) == 0
         reports.add(capsys.readouterr().out)
     (report,) = reports
     assert [report.count(f"|{layer}") for layer in ("bronze", "silver", "gold")] == [6, 9 + 2, 4 + 7]

@@ -1,5 +1,6 @@
 """What late rows do to the live tables, run by run."""
 
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 from unittest.mock import Mock
@@ -25,6 +26,11 @@ from furrowlake.streaming.keyed_tables import content
 from tests.support import assert_rows, at
 
 
+@pytest.fixture
+def lake(lake):
+    return replace(lake, grain="day")
+
+
 def minute(number):
     """Minutes from shortly before the turn of a year, so that the cases straddle two periods."""
     return at("2025-12-31 23:55") + timedelta(minutes=number)

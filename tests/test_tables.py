@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrowlake import run_flows
+from furrowlake import Lakehouse, run_flows
 from furrowlake.audits.row_counts import count_rows
 from furrowlake.session import shared_folder, small_frame
 from furrowlake.storage.folders import Folder
@@ -96,6 +96,10 @@ def test_the_audit_finds_refined_tables_only(spark, lake):
     assert_rows(count_rows(spark, "spark_catalog", "nothing' OR '%"), [])
 
 
+def test_a_scratch_lakehouse_is_partitioned_more_finely_for_a_larger_source(spark):
+    assert [Lakehouse.scratch(spark, 10**power).grain for power in (6, 11, 14)] == ["month", "week", "day"]
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark, lake):
     assert lake.root.startswith(Folder(spark, spark.conf.get("spark.checkpoint.dir")).path)
 
