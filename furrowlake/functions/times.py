@@ -55,6 +55,11 @@ def utc_date(instant: str | Column) -> Column:
     return F.date_from_unix_date((F.unix_micros(floor_instant(instant, DAY)) / micros(DAY)).cast("int"))
 
 
+def utc_midnight(day: str | Column) -> Column:
+    """The instant at which a UTC day starts."""
+    return shifted(F.timestamp_micros(F.lit(0)), DAY, F.unix_date(day))
+
+
 def utc_period(instant: str | Column, grain: str) -> Column:
     """The first day of the instant's UTC ``day``, ``week`` (from Monday) or ``month``."""
     return utc_date(instant) if grain == "day" else F.trunc(utc_date(instant), grain)

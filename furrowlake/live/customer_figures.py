@@ -10,12 +10,12 @@ from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.changes import WEIGHT
 from furrowlake.operators.sieve import KeySieve
 from furrowlake.silver.events import event_stream
-from furrowlake.silver.orders import current_orders_flow
+from furrowlake.silver.orders import current_orders_flow, order_edit_stream
 from furrowlake.sources.exports import APP_EVENTS, ORDER_CHANGES
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow
-from furrowlake.streaming.keyed_tables import KeyedTable, Scope, content, edit_feed
+from furrowlake.streaming.keyed_tables import KeyedTable, Scope, content
 
 
 def adjustments(order_edits: DataFrame, events: DataFrame) -> DataFrame:
@@ -85,8 +85,7 @@ class LiveCustomers(KeyedTable):
 
 def live_customers_flow(lake: Lakehouse) -> Flow:
     """Maintains ``customer_360_live``. Run it after ``current_orders_flow``."""
-    order_edits = edit_feed(lake.silver.table("orders_current")).stream()
-    return LiveCustomers(lake).flow(adjustments(order_edits, event_stream(lake)))
+    return LiveCustomers(lake).flow(adjustments(order_edit_stream(lake), event_stream(lake)))
 
 
 def customer_360_incremental(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.changes import WEIGHT
-from furrowlake.silver.orders import CURRENT_ORDERS_SQL, current_orders_flow
+from furrowlake.silver.orders import CURRENT_ORDERS_SQL, current_orders_flow, order_edit_stream
 from furrowlake.sources.exports import ORDER_CHANGES
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow, Progress
-from furrowlake.streaming.keyed_tables import edit_feed
 
 
 def _summed(amounts: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def status_totals_flow(lake: Lakehouse) -> Flow:
     A removed row counts negatively, which takes an order out of its former group. Each batch books its adjustments
     once in a small ledger, and the totals are that ledger's sums, so a replayed batch changes nothing.
     """
-    adjustments = edit_feed(lake.silver.table("orders_current")).stream().select(
+    adjustments = order_edit_stream(lake).select(
         "sales_channel",
         "order_status",
         F.col(WEIGHT).alias("order_count"),

@@ -1,8 +1,10 @@
-"""All live tables of a lakehouse, brought up to date from its bronze events, orders and readings."""
+"""All live tables of a lakehouse, brought up to date from its bronze tables."""
 
 from furrowlake.live.abandoned_carts import abandoned_carts_flow
 from furrowlake.live.customer_figures import live_customers_flow
+from furrowlake.live.daily_sales import live_sales_flow
 from furrowlake.live.event_dedup import distinct_events_flow
+from furrowlake.live.field_days import live_conditions_flow
 from furrowlake.live.frost_alerts import frost_alerts_flow
 from furrowlake.live.hourly_activity import hourly_activity_flow
 from furrowlake.live.purchase_matches import purchase_matches_flow
@@ -20,8 +22,9 @@ FLOWS_FROM_BRONZE = (
     purchase_matches_flow,
     abandoned_carts_flow,
     frost_alerts_flow,
+    live_conditions_flow,
 )
-FLOWS_FROM_ORDER_EDITS = (live_customers_flow, status_totals_flow)
+FLOWS_FROM_ORDER_EDITS = (live_customers_flow, live_sales_flow, status_totals_flow)
 
 
 def update_live_tables(lake: Lakehouse) -> None:

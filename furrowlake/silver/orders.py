@@ -12,7 +12,7 @@ from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.change_tables import CurrentTable, HistoryTable
 from furrowlake.streaming.flows import Flow, append_flow
-from furrowlake.streaming.keyed_tables import content
+from furrowlake.streaming.keyed_tables import content, edit_feed
 
 # The fields of an order change with their silver types.
 CHANGE_SCHEMA = (
@@ -84,6 +84,11 @@ def current_orders_flow(lake: Lakehouse) -> Flow:
     return CurrentTable(lake, table, ORDER_LOG, time="op_ts").flow(change_stream(lake))
 
 
+def order_edit_stream(lake: Lakehouse) -> DataFrame:
+    """The rows that ``current_orders_flow`` adds and removes, as it does so."""
+    return edit_feed(lake.silver.table("orders_current")).stream()
+
+
 def orders_curated(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
     """Merge the change log, run by run, into a history with one row per version of each order."""
     lake = backfill(spark, data_dir, [ORDER_CHANGES], order_history_flow, runs=runs)

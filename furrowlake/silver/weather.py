@@ -34,10 +34,15 @@ def final_forecasts(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def forecast_stream(lake: Lakehouse) -> DataFrame:
+    """Typed forecasts as they are appended to bronze."""
+    return typed_forecasts(lake.bronze.table("weather_raw").stream())
+
+
 def curated_forecasts_flow(lake: Lakehouse) -> Flow:
     """Appends new forecasts, typed, to ``weather_curated``, with each field's forecasts stored together."""
     table = lake.silver.table("weather_curated", TableKind.STREAMING, cluster_by=("field_id", "forecast_ts"))
-    return append_flow(typed_forecasts(lake.bronze.table("weather_raw").stream()), table, lake.meta)
+    return append_flow(forecast_stream(lake), table, lake.meta)
 
 
 def weather_curated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def test_the_farm_job_can_be_repeated(lake, capsys):
         assert main(["farm", *flags, "--grain", "month", "--live"]) == 0
         reports.add(capsys.readouterr().out)
     (report,) = reports
-    assert [report.count(f"|{layer}") for layer in ("bronze", "silver", "gold")] == [6, 9 + 2, 4 + 7]
+    assert [report.count(f"|{layer}") for layer in ("bronze", "silver", "gold")] == [6, 9 + 2, 4 + 9]
 
 
 def test_a_job_is_run_by_name_and_stored_whole(spark, tmp_path):

@@ -20,7 +20,9 @@ from furrowlake.ingest.spec import packaged_flow
 from furrowlake.live import (
     abandoned_carts,
     customer_figures,
+    daily_sales,
     event_dedup,
+    field_days,
     frost_alerts,
     hourly_activity,
     purchase_matches,
@@ -64,6 +66,8 @@ SQL_OF_JOB = {
     customers.customer_360_changes: customers.CUSTOMER_CHANGES_SQL,
     fields.field_conditions: fields.CONDITIONS_BY_DAY_SQL,
     sales.daily_sales_summary: sales.SALES_BY_DAY_SQL,
+    daily_sales.daily_sales_incremental: sales.SALES_BY_DAY_SQL,
+    field_days.field_conditions_incremental: fields.CONDITIONS_BY_DAY_SQL,
     stock.current_stock: stock.STOCK_WITH_DETAILS_SQL,
     shop.row_count_audit: shop.SHOP_ROW_COUNTS_SQL,
     farm.six_source_refresh: farm.TABLE_SIZES_SQL,
