@@ -30,6 +30,7 @@ def frequent_pairs(memberships: DataFrame, support: int, small_basket: int = SMA
     aside = top_per_group(in_large, ["item"], largest_first, support - 1).select("basket", "item")
 
     found = _count_in_blocks(members.join(aside, ["basket", "item"], "left_anti"))
+    # No list is longer than support - 1.
     lists = aside.groupBy("item").agg(F.collect_list("basket"))
     for side in "ab":
         found = lookup(found, lists.toDF(f"item_{side}", f"aside_{side}"), [f"item_{side}"])

@@ -182,6 +182,7 @@ class SelfDescribingBatch(FileBatch):
 
         heads = self.batch.withColumn("_head", inspect("_file_path")).select("_file_path", "_file_size", "_head.*")
         paths, sizes, damaged = defaultdict(list), defaultdict(int), []
+        # One short row per file of this batch, whose names the stream's checkpoint lists anyway.
         for uri, size, layout, damage in heads.collect():
             if damage:
                 damaged.append(damage)

@@ -43,6 +43,7 @@ class RunningFlow:
     name: str
     query: StreamingQuery | None = None
     error: Exception | None = None
+    stored_batches: int = 0
 
     def wait(self) -> FlowOutcome:
         """Block until the flow ends."""
@@ -59,9 +60,11 @@ class RunningFlow:
         """Block until a flow with an interval trigger has stored everything that has arrived."""
         if self.query is None:
             raise self.error
-        # The first call can be satisfied by a listing that began just before the latest data arrived.
-        self.query.processAllAvailable()
+        stored_before = self.stored_batches
         self.query.processAllAvailable()
+        # Without a batch in between, the listing that found nothing may have begun before the latest data arrived.
+        if self.stored_batches == stored_before:
+            self.query.processAllAvailable()
 
     def stop(self) -> FlowOutcome:
         """End the flow. A batch that this interrupts is replayed at the next start."""
@@ -132,6 +135,7 @@ class Flow:
                 # Spark would hand back only its text.
                 running.error = error
                 raise
+            running.stored_batches += 1
 
         def writer() -> DataStreamWriter:
             return self.source().writeStream.foreachBatch(store_batch)
