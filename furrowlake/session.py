@@ -2,6 +2,7 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -36,6 +37,10 @@ RECOMMENDED_SETTINGS = {
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_LISTING_TASKS = 16
 
+# For each session and setting that is overridden now: its original value, then that of each open block.
+_overrides: dict[tuple[str, str], dict[object, object]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results are the same in a session built elsewhere."""
@@ -49,6 +54,33 @@ def batch_file_listings(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block. Blocks of several threads may overlap in any order."""
+    session, block = spark._jsparkSession.sessionUUID(), object()
+
+    def apply_latest(name: str) -> None:
+        *_, value = _overrides[session, name].values()
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+    with _overrides_lock:
+        for name, value in settings.items():
+            _overrides.setdefault((session, name), {"original": spark.conf.get(name, None)})[block] = value
+            apply_latest(name)
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            for name in settings:
+                del _overrides[session, name][block]
+                apply_latest(name)
+                if len(_overrides[session, name]) == 1:
+                    del _overrides[session, name]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
