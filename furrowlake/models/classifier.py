@@ -1,5 +1,6 @@
 """The probability model that the propensity and churn jobs share."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
@@ -9,16 +10,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Categories are hashed, so the model's size is fixed and a value never seen in training is no error.
 _CATEGORY_SLOTS = 256
 
 
 def score_probability(
-    training: DataFrame, rows: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str]
+    training: DataFrame,
+    rows: DataFrame,
+    label: str,
+    numbers: Sequence[str],
+    categories: Sequence[str],
+    max_iterations: int = 500,
 ) -> DataFrame:
     """Fit a logistic regression for the boolean ``label`` on ``training``, and add its ``score`` to ``rows``.
 
     Unless training holds both outcomes there is nothing to learn, and every row gets the smoothed base rate.
+    Fitting ends when it has converged, or with a warning after ``max_iterations``.
     """
     examples, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, examples):
@@ -28,7 +37,11 @@ def score_probability(
             inputCols=categories, categoricalCols=categories, outputCol="_hashed", numFeatures=_CATEGORY_SLOTS
         ),
         VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="_label", regParam=0.003, maxIter=30, tol=1e-4),
+        LogisticRegression(
+            featuresCol="_features", labelCol="_label", regParam=0.003, maxIter=max_iterations, tol=1e-4
+        ),
     ]
     model = Pipeline(stages=stages).fit(training.withColumn("_label", F.col(label).cast("double")))
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        log.warning("The model of %s had not converged after %d iterations.", label, max_iterations)
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))

@@ -1,8 +1,8 @@
 """Products to recommend, from how customers move between products.
 
-A product scores by its affinity to the products a customer knows; without any, it scores lower, by popularity.
-Affinities are sparse and popularity is one list for everybody, so each customer's best unseen products are found
-exactly without scoring every customer against every product.
+A product scores by its strongest link to a product that the customer knows; without any, it scores lower, by
+popularity. Every link counts. Still, a customer who has met n products can get their k best only from the first n + k
+of each product's links and of the popularity list, so those are found exactly without scoring all products for all.
 """
 
 from datetime import UTC, datetime
@@ -19,14 +19,13 @@ from furrowlake.silver.events import CLEAN_EVENTS_SQL, exported_events
 TRAINED_UNTIL = datetime(2026, 3, 9, tzinfo=UTC)
 INTERACTIONS = ("view_product", "add_to_cart", "purchase")
 
-# The share of a product's moves that is put down to chance. Affinity is what a link has beyond that.
-CHANCE_SHARE = 0.025
-
+# Added to each product's moves, so that one move out of two counts for less than fifty out of a hundred.
+_DOUBT_MOVES = 20
 _RANKS_PER_BLOCK = 1000
 
 
 def product_affinities(interactions: DataFrame) -> DataFrame:
-    """The positive ``affinity`` of each product to the ``related`` ones that customers move to or come from."""
+    """Each product's ``affinity`` to the ``related`` ones that customers move to or come from, with its ``rank``."""
     steps = interactions.select("customer_id", "event_ts", "product_id").distinct()
     moves = cut_lineage(
         Series(steps, ["customer_id"], ["event_ts", "product_id"])
@@ -37,27 +36,26 @@ def product_affinities(interactions: DataFrame) -> DataFrame:
         .count()
     )
     totals = moves.groupBy("product_id").agg(F.sum("count").alias("total"))
-    affinity = (F.col("count") / F.col("total") - CHANCE_SHARE).alias("affinity")
-    return lookup(moves, totals, ["product_id"]).select("product_id", "related", affinity).where("affinity > 0")
+    ranked = _ranked(moves.withColumn("order", -F.col("count")), "product_id", ["order", "related"])
+    affinity = (F.col("count") / (F.col("total") + _DOUBT_MOVES)).alias("affinity")
+    return lookup(ranked, totals, ["product_id"]).select("product_id", "rank", "related", affinity)
+
+
+def _ranked(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    return Series(rows, [key], order).scan(rows, rank=sum_before(F.lit(1))).withColumn("rank", F.col("rank") + 1)
 
 
 def popularity_ranks(seen: DataFrame) -> DataFrame:
     """Number the products from 1, the one with the most customers first."""
-    # A fraction from the id's hash orders products with equal counts, so that a long tie can be sliced too.
-    order = (F.hash("product_id") / 2**33 - F.count("*")).alias("order")
-    products = seen.groupBy("product_id").agg(order).withColumn("listed", F.col("order") < 0)
-    ranked = Series(products, ["listed"], ["order", "product_id"]).scan(products, ahead=sum_before(F.lit(1)))
-    return ranked.select("product_id", (F.col("ahead") + 1).alias("rank"))
+    products = seen.groupBy("product_id").agg((-F.count("*")).alias("order")).withColumn("listed", F.col("order") < 0)
+    return _ranked(products, "listed", ["order", "product_id"]).select("product_id", "rank")
 
 
-def popular_candidates(seen: DataFrame, count: int) -> DataFrame:
-    """For a customer who has met n products, the n + ``count`` most popular: the best unseen ones are among them."""
-    reach = seen.groupBy("customer_id").agg((F.count("*") + count).alias("last"))
-    # Ranks are listed in blocks, so that a customer who has met most of the catalogue is spread over many tasks.
-    blocks = reach.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_PER_BLOCK))))
+def _ranks_until_last(rows: DataFrame) -> DataFrame:
+    """Each row once for every ``rank`` from 1 to its ``last``. Ranks are listed in blocks, which spread over tasks."""
+    blocks = rows.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_PER_BLOCK))))
     block = F.sequence("first", F.least(F.col("first") + _RANKS_PER_BLOCK - 1, "last"))
-    ranks = blocks.repartition("customer_id", "first").select("customer_id", F.explode(block).alias("rank"))
-    return lookup(ranks, popularity_ranks(seen), ["rank"], "inner")
+    return blocks.repartition(*blocks.columns).withColumn("rank", F.explode(block)).drop("first", "last")
 
 
 def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame:
@@ -66,12 +64,17 @@ def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame
         F.col("event_type").isin(*INTERACTIONS) & F.col("product_id").isNotNull() & (F.col("event_ts") < cutoff)
     )
     seen = cut_lineage(interactions.groupBy("customer_id", "product_id").agg(F.log1p(F.count("*")).alias("interest")))
-    related = lookup(seen, product_affinities(interactions), ["product_id"], "inner").select(
+    reach = seen.groupBy("customer_id").agg((F.count("*") + count).alias("last"))
+    links = cut_lineage(product_affinities(interactions))
+    linked = lookup(lookup(seen, reach, ["customer_id"]), links.groupBy("product_id").count(), ["product_id"], "inner")
+    wanted = _ranks_until_last(linked.withColumn("last", F.least("last", "count")).drop("count"))
+    related = lookup(wanted, links, ["product_id", "rank"]).select(
         "customer_id", F.col("related").alias("product_id"), (F.col("interest") * F.col("affinity")).alias("affinity")
     )
-    score = F.coalesce(1 + F.sum("affinity"), 1 / F.min("rank"))
+    popular = lookup(_ranks_until_last(reach), popularity_ranks(seen), ["rank"], "inner")
+    score = F.coalesce(1 + F.max("affinity"), 1 / F.min("rank"))
     candidates = (
-        related.unionByName(popular_candidates(seen, count), allowMissingColumns=True)
+        related.unionByName(popular, allowMissingColumns=True)
         .unionByName(seen, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
         .agg(F.round(score, 12).alias("score"), F.count("interest").alias("met"))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.functions.times import utc_date
@@ -11,36 +11,45 @@ from furrowlake.silver.orders import PLACEMENTS_SQL, exported_changes, placement
 
 FIRST_FORECAST_DAY = date(2026, 4, 6)
 HORIZON_DAYS = 14
-TREND_WEEKS = 12
-MIN_TREND_WEEKS = 4
+HALF_LIFE_WEEKS = 4.0
 
+# Added to the spread of the weeks, so that a short history gets a cautious slope. A long one hardly notices it.
+_SLOPE_CAUTION = 5.0
 
-def _fit_channels(history: DataFrame, first_day: date) -> DataFrame:
-    """Per channel: a least-squares line through its last weekly totals, and each weekday's share of a week.
 
-    Weeks count back from ``first_day``, so the last is -1. A week without orders counts as zero.
+def _fit_channels(history: DataFrame, first_day: date, half_life: float) -> DataFrame:
+    """Per channel: a least-squares line through all its weekly totals, and each weekday's share of a week.
+
+    Weeks count back from ``first_day``, so the last is -1, and their weight halves every ``half_life`` of them. A week
+    without orders counts as zero.
     """
-    week, weeks, orders = F.floor(F.datediff("sales_day", F.lit(first_day)) / 7), F.col("weeks"), F.col("orders")
-    recent = F.when(week >= -weeks, orders).otherwise(0)
-    middle_week = -(weeks + 1) / 2
-    slope = F.sum(recent * (week - middle_week)) / (weeks * (weeks * weeks - 1) / 12)
+    week, orders = F.floor(F.datediff("sales_day", F.lit(first_day)) / 7), F.col("orders")
+
+    def weighted(week: Column, power: int) -> Column:
+        return F.pow(2, week / half_life) * F.pow(week, power)
+
+    def over_all_weeks(power: int) -> Column:
+        weeks = F.sequence(F.min(week), F.lit(-1))
+        return F.aggregate(weeks, F.lit(0.0), lambda total, it: total + weighted(it, power))
+
+    weights, total = over_all_weeks(0), F.sum(weighted(week, 0) * orders)
+    middle_week = over_all_weeks(1) / weights
+    spread = over_all_weeks(2) - weights * middle_week**2
     shares = (
         (F.sum(F.when(F.weekday("sales_day") == weekday, orders).otherwise(0)) + 1) / (F.sum(orders) + 7)
         for weekday in range(7)
     )
-    return (
-        history.withColumn("weeks", F.least(-F.min(week).over(Window.partitionBy("sales_channel")), F.lit(TREND_WEEKS)))
-        .groupBy("sales_channel", "weeks")
-        .agg(
-            middle_week.alias("middle_week"),
-            (F.sum(recent) / weeks).alias("level"),
-            F.when(weeks >= MIN_TREND_WEEKS, slope).otherwise(0.0).alias("slope"),
-            F.array(*shares).alias("weekday_shares"),
-        )
+    return history.groupBy("sales_channel").agg(
+        middle_week.alias("middle_week"),
+        (total / weights).alias("level"),
+        ((F.sum(weighted(week, 1) * orders) - middle_week * total) / (spread + _SLOPE_CAUTION)).alias("slope"),
+        F.array(*shares).alias("weekday_shares"),
     )
 
 
-def forecast_orders(orders: DataFrame, first_day: date, horizon: int = HORIZON_DAYS) -> DataFrame:
+def forecast_orders(
+    orders: DataFrame, first_day: date, horizon: int = HORIZON_DAYS, half_life: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """Forecast each channel's placements from ``first_day`` on, using only earlier ones, beside the actual numbers."""
     placed = orders.dropna(subset=["sales_channel"]).groupBy("sales_channel", utc_date("placed_at").alias("sales_day"))
     daily = cut_lineage(placed.agg(F.count("*").alias("orders")))
@@ -48,7 +57,7 @@ def forecast_orders(orders: DataFrame, first_day: date, horizon: int = HORIZON_D
     weekly = F.col("level") + F.col("slope") * (F.floor(ahead / 7) - F.col("middle_week"))
     forecast = F.greatest(weekly, F.lit(0.0)) * F.col("weekday_shares")[F.weekday("sales_day")]
     return (
-        _fit_channels(daily.where(F.col("sales_day") < first_day), first_day)
+        _fit_channels(daily.where(F.col("sales_day") < first_day), first_day, half_life)
         .withColumn("days_ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
         .withColumn("sales_day", F.date_add(F.lit(first_day), ahead))
         .join(daily, ["sales_channel", "sales_day"], "left")

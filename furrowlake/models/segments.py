@@ -1,5 +1,7 @@
 """Customers clustered by orders, spend and activity."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -9,14 +11,19 @@ from pyspark.sql import functions as F
 from furrowlake.gold.customers import exported_customer_view
 from furrowlake.session import cut_lineage, side_by_side
 
+log = logging.getLogger(__name__)
+
 FIGURES = ("total_orders", "total_spent_eur", "total_events")
 
 # K-means can settle in a poor local optimum, so the tightest of several starts is kept.
 _STARTS = 4
 
 
-def segment_customers(customers: DataFrame, segments: int = 5) -> DataFrame:
-    """Give each identified customer a ``segment``, by k-means on the standardised logarithms of their figures."""
+def segment_customers(customers: DataFrame, segments: int = 5, max_iterations: int = 500) -> DataFrame:
+    """Give each identified customer a ``segment``, by k-means on the standardised logarithms of their figures.
+
+    Fitting ends when it has converged, or with a warning after ``max_iterations``.
+    """
     known = cut_lineage(customers.dropna(subset=["customer_id"]).select("customer_id", *FIGURES))
     logs = known.withColumn("logs", array_to_vector(F.array(*map(F.log1p, FIGURES))))
     (varied,) = known.agg(F.min(F.struct(*FIGURES)) < F.max(F.struct(*FIGURES))).first()
@@ -25,10 +32,14 @@ def segment_customers(customers: DataFrame, segments: int = 5) -> DataFrame:
     points = StandardScaler(inputCol="logs", outputCol="point", withMean=True).fit(logs).transform(logs)
 
     def fit(seed: int) -> KMeansModel:
-        method = KMeans(k=segments, featuresCol="point", predictionCol="segment", seed=seed, maxIter=50, tol=5e-3)
+        method = KMeans(
+            k=segments, featuresCol="point", predictionCol="segment", seed=seed, maxIter=max_iterations, tol=5e-3
+        )
         return method.fit(points)
 
     best = min(side_by_side(customers.sparkSession, fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_iterations:
+        log.warning("The segments had not settled after %d iterations.", max_iterations)
     return best.transform(points).select(*known.columns, "segment")
 
 

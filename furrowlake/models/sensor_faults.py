@@ -17,9 +17,9 @@ from furrowlake.silver.weather import exported_forecasts, final_forecasts
 # Soil acidity ignores the weather. A trend in the other measures means nothing without a forecast to explain it.
 WEATHER_DRIVEN = ("temperature", "humidity")
 
-MIN_HOURS_PER_DAY = 12
+FORECAST_STEP_HOURS = 6
 FLAT_SHARE_OF_USUAL_SPREAD = 0.05
-MIN_TREND_HOURS = 20
+STUCK_AFTER_FLAT_HOURS = 12
 DRIFT_SCORE_LIMIT = 6
 
 _SIGNAL = ["sensor_id", "measure"]
@@ -27,39 +27,48 @@ _SIGNAL = ["sensor_id", "measure"]
 _MEDIAN_TO_SD = 1.4826
 # Keeps a signal without any noise from scoring infinitely.
 _LEAST_NOISE = 1e-6
+# A signal's noise is estimated as if it had this many further hours with the fleet's usual noise.
+_BORROWED_HOURS = 24
 
 
 def hourly_signals(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """One ``value`` per probe, measure and hour, with the ``forecast`` temperature if there is one for that hour."""
+    """One ``value`` per probe, measure and hour, with the ``forecast`` temperature if any lies within a step.
 
-    def nearest_hour(time: str) -> Column:
+    An hour between two forecasts gets the point on the straight line between them.
+    """
+
+    def nearest_hour(time: str | Column) -> Column:
         return floor_instant(shifted(time, HOUR / 2), HOUR).alias("hour")
 
     measured = readings.groupBy("sensor_id", "field_id", nearest_hour("event_ts")).agg(
         *(F.avg(name).alias(name) for name in MEASURES)
     )
+    away = F.col("away")
+    step = F.struct(F.abs(away).alias("gap"), "temperature")
+    before, after = F.min(F.when(away >= 0, step)), F.min(F.when(away < 0, step))
+    between = before.temperature + (after.temperature - before.temperature) * before.gap / (before.gap + after.gap)
     expected = (
         final_forecasts(forecasts)
-        .groupBy("field_id", nearest_hour("forecast_ts"))
-        .agg(F.avg("temperature").alias("forecast"))
+        .dropna(subset=["temperature"])
+        .withColumn("away", F.explode(F.lit(list(range(1 - FORECAST_STEP_HOURS, FORECAST_STEP_HOURS)))))
+        .groupBy("field_id", nearest_hour(shifted("forecast_ts", HOUR, away)))
+        .agg(F.coalesce(between, before.temperature, after.temperature).alias("forecast"))
     )
     hours = cut_lineage(lookup(measured, expected, ["field_id", "hour"]))
     return hours.unpivot(["sensor_id", "hour", "forecast"], list(MEASURES), "measure", "value")
 
 
 def flat_days(signals: DataFrame) -> DataFrame:
-    """Per signal: the days on which it hardly moved, compared with the fleet's usual daily spread."""
-    days = (
-        signals.groupBy(*_SIGNAL, utc_date("hour").alias("day"))
-        .agg(F.count("*").alias("hours"), F.stddev("value").alias("spread"))
-        .where(F.col("hours") >= MIN_HOURS_PER_DAY)
+    """Per signal: its hours in the days on which it hardly moved, compared with the fleet's usual daily spread."""
+    days = signals.groupBy(*_SIGNAL, utc_date("hour").alias("day")).agg(
+        F.count("*").alias("hours"), F.stddev("value").alias("spread")
     )
     usual = days.groupBy("measure").agg(F.percentile_approx("spread", 0.5).alias("usual_spread"))
     return (
         lookup(days, usual, ["measure"])
         .where(F.col("spread") < FLAT_SHARE_OF_USUAL_SPREAD * F.col("usual_spread"))
         .groupBy(*_SIGNAL)
-        .agg(F.count("*").alias("flat_days"), F.min("day").alias("first_flat_day"))
+        .agg(F.sum("hours").alias("flat_hours"), F.min("day").alias("first_flat_day"))
     )
 
 
@@ -85,26 +94,35 @@ def unexplained_trends(signals: DataFrame) -> DataFrame:
     moments = cut_lineage(_moments(signals))
     responses = moments.groupBy("measure").agg(F.zeroifnull(F.percentile_approx("response", 0.5)).alias("usual"))
     response, day_variance = F.col("usual"), F.col("day_variance")
-    drift = F.when(F.col("points") >= MIN_TREND_HOURS, F.col("trend") - response * F.col("weather_trend"))
+    drift = F.col("trend") - response * F.col("weather_trend")
     by_weather = 2 * response * F.col("covariance") - response**2 * F.col("weather_variance")
     noise = F.greatest(F.col("value_variance") - by_weather - drift**2 * day_variance, F.lit(_LEAST_NOISE))
     # A short record or a few spikes show a trend by chance, so each trend is set against its own standard error.
-    clarity = drift * F.sqrt(F.col("points") * day_variance / noise)
-    drifts = lookup(moments, responses, ["measure"]).withColumns({"drift_per_day": drift, "clarity": clarity})
+    fitted = lookup(moments, responses, ["measure"]).withColumns({"drift_per_day": drift, "noise": noise})
+    usual_noise = F.percentile_approx("noise", 0.5).alias("usual_noise")
+    fleet = fitted.dropna(subset=["drift_per_day"]).groupBy("measure").agg(usual_noise)
+    points = F.col("points")
+    pooled_noise = (points * F.col("noise") + _BORROWED_HOURS * F.col("usual_noise")) / (points + _BORROWED_HOURS)
+    clarity = F.col("drift_per_day") * F.sqrt(points * day_variance / pooled_noise)
+    drifts = lookup(fitted, fleet, ["measure"]).withColumn("clarity", clarity)
     spread = F.greatest(F.percentile_approx(F.abs("clarity"), 0.5) * _MEDIAN_TO_SD, F.lit(1.0))
     scored = lookup(drifts, drifts.groupBy("measure").agg(spread.alias("spread")), ["measure"])
     return scored.select(*_SIGNAL, "hours", "drift_per_day", (F.col("clarity") / F.col("spread")).alias("drift_score"))
 
 
 def probe_health(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """One row per probe and measure, with its evidence and a ``verdict``: ``stuck``, ``drifting`` or ``normal``."""
+    """One row per probe and measure, with its evidence and a ``verdict``: ``stuck``, ``drifting`` or ``normal``.
+
+    It is ``undetermined`` if drift could not be tested, because the weather is known for fewer than two of its hours.
+    """
     signals = hourly_signals(readings, forecasts)
     verdict = (
-        F.when(F.col("flat_days") > 0, "stuck")
+        F.when(F.col("flat_hours") >= STUCK_AFTER_FLAT_HOURS, "stuck")
+        .when(F.isnull("drift_score"), "undetermined")
         .when(F.abs("drift_score") > DRIFT_SCORE_LIMIT, "drifting")
         .otherwise("normal")
     )
-    evidence = lookup(unexplained_trends(signals), flat_days(signals), _SIGNAL).fillna(0, ["flat_days"])
+    evidence = lookup(unexplained_trends(signals), flat_days(signals), _SIGNAL).fillna(0, ["flat_hours"])
     return evidence.withColumn("verdict", verdict)
 
 

@@ -105,7 +105,7 @@ def test_sales_forecast(spark, large_data):
 
 def test_planted_probe_faults_are_found(spark):
     chance, readings, forecasts = random.Random(3), [], []
-    for probe in ["stuck", "drifting", "spiky", *(f"sound {number}" for number in range(20))]:
+    for probe in ["stuck", "drifting", "spiky", "unforecast", *(f"sound {number}" for number in range(20))]:
         for hour in range(240):
             time = at("2026-01-01") + timedelta(hours=hour)
             # The weather warms up for everybody, which must not count as drift.
@@ -114,10 +114,24 @@ def test_planted_probe_faults_are_found(spark):
             humidity = 55.0 if probe == "stuck" and hour > 100 else 70 - weather + chance.gauss(0, 2)
             acidity = 13.0 if probe == "spiky" and hour > 237 else chance.gauss(7, 0.1)
             readings.append((hour, probe, probe, None, time, temperature, humidity, acidity))
-            forecasts.append((probe, time, time, weather, None))
+            forecasts.append((None if probe == "unforecast" else probe, time, time, weather, None))
     health = probe_health(small_frame(spark, readings, READING_SCHEMA), small_frame(spark, forecasts, FORECAST_SCHEMA))
     faults = health.where("verdict <> 'normal'").select("sensor_id", "measure", "verdict")
-    assert_rows(faults, [("stuck", "humidity", "stuck"), ("drifting", "temperature", "drifting")])
+    untested = [("unforecast", measure, "undetermined") for measure in ("temperature", "humidity")]
+    assert_rows(faults, [("stuck", "humidity", "stuck"), ("drifting", "temperature", "drifting"), *untested])
+
+
+def test_verdicts_agree_with_the_workshop_s_later_tests(spark, large_data):
+    findings = """
+    SELECT sensor_id, measure,
+           bool_or(greatest(abs(shown_low - reference_low), abs(shown_high - reference_high)) > allowed_error)
+    FROM probe_calibrations WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL
+    """
+    failed = {(probe, measure): is_faulty for probe, measure, is_faulty in rows_of(run_sql(findings, large_data))}
+    flagged = sensor_fault_detection(spark, large_data).where("verdict IN ('stuck', 'drifting')")
+    suspects = set(rows_of(flagged.select("sensor_id", "measure"))) & failed.keys()
+    confirmed = sum(failed[signal] for signal in suspects)
+    assert confirmed >= 0.9 * max(len(suspects), sum(failed.values())) > 0
 
 
 def test_most_exported_probes_are_sound(spark, large_data):
