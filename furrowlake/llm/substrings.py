@@ -81,8 +81,8 @@ def _unsqueeze(squeezed: bytes) -> np.ndarray:
 def _deal_windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Deal the windows of each chunk of documents into buckets by their hashes.
 
-    Only a chunk's first window with a hash goes to that hash's bucket. Its repeats meet a copy of it in a bucket that
-    varies with the chunk, so a passage that a third of the corpus shares crowds no bucket.
+    Of a chunk's windows with one hash, only those of the least document go to that hash's bucket. The others meet a
+    copy of the first in a bucket that varies with the chunk, so a passage in a third of the corpus crowds none.
     """
     for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
         hashes, counts = shingle_hashes(*split_words(chunk["text"]), width)
@@ -91,7 +91,7 @@ def _deal_windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -
         text, word = places(counts)
         doc_ids = chunk["doc_id"].to_numpy()[text]
         first = _firsts(hashes, doc_ids)
-        leading, repeats = np.flatnonzero(first == np.arange(len(first))), np.flatnonzero(doc_ids > doc_ids[first])
+        leading, repeats = np.flatnonzero(doc_ids == doc_ids[first]), np.flatnonzero(doc_ids > doc_ids[first])
         sent = np.concatenate([leading, np.union1d(repeats, first[repeats])])
         draws = hashes[sent]
         draws[len(leading) :] += hashes.sum() ^ doc_ids.view(np.uint64).sum() << np.uint64(24)
