@@ -11,9 +11,6 @@ from collections.abc import Iterable, Iterator, Sequence
 
 Bin = tuple[int, ...]
 
-# How often, on its first way down, the search finishes its partial packing by best fit.
-_COMPLETIONS = 8
-
 
 def best_fit_decreasing(sizes: Iterable[int], capacity: int) -> list[Bin]:
     """Put each item, largest first, into the fullest bin that has room for it."""
@@ -31,7 +28,7 @@ def best_fit_decreasing(sizes: Iterable[int], capacity: int) -> list[Bin]:
 
 
 def least_bins(sizes: Sequence[int], capacity: int) -> int:
-    """A lower bound (Martello and Toth, 1990): the room beside large items that no item can use is sure to be wasted."""
+    """A lower bound (Martello and Toth, 1990): room beside large items that no item can use is sure to be wasted."""
     large = [size for size in sizes if 2 * size > capacity]
     arrivals = [(size, False) for size in sizes if 2 * size <= capacity] + [(capacity - size, True) for size in large]
     unplaced = 0
@@ -41,21 +38,27 @@ def least_bins(sizes: Sequence[int], capacity: int) -> int:
 
 
 class _Stock:
-    """The items that are in no bin yet, and how many more steps the search may take."""
+    """The items that are in no bin yet, and how many more steps the search may take.
+
+    ``present`` has a bit for each size in stock, and ``gaps`` one for the room that it would leave in an empty bin.
+    """
 
     def __init__(self, sizes: Iterable[int], capacity: int, steps: int):
-        self.capacity, self.steps, self.counts, self.present = capacity, steps, [0] * (capacity + 1), 0
+        self.capacity, self.steps, self.counts = capacity, steps, [0] * (capacity + 1)
+        self.present = self.gaps = 0
         self.put(*sizes)
 
     def put(self, *sizes: int) -> None:
         for size in sizes:
             self.counts[size] += 1
             self.present |= 1 << size
+            self.gaps |= 1 << self.capacity - size
 
     def take(self, size: int) -> None:
         self.counts[size] -= 1
         if not self.counts[size]:
             self.present ^= 1 << size
+            self.gaps ^= 1 << self.capacity - size
 
     def sizes(self) -> list[int]:
         return [size for size, count in enumerate(self.counts) for _ in range(count)]
@@ -72,23 +75,26 @@ class _Stock:
         self.put(largest)
 
     def _summing_to(self, total: int, largest: int) -> Iterator[Bin]:
-        """Sets of items with exactly that total, those of few items first: small items are best kept for tight spots."""
+        """Sets of items with exactly that total, those of few items first, which keeps small ones for tight spots."""
         smallest = (self.present & -self.present).bit_length() - 1
         if total == 0:
             yield ()
         elif self.present:
             for items in range(-(-total // largest), total // smallest + 1):
+                self.steps -= 1
                 yield from self._sets(items, total, largest)
 
     def _sets(self, items: int, total: int, largest: int) -> Iterator[Bin]:
-        """Sets of so many items, in falling order from at most ``largest``, the most even ones first."""
+        """Sets of so many items, each in falling order from at most ``largest``, those with larger items first."""
         smallest = (self.present & -self.present).bit_length() - 1
         least, most = -(-total // items), min(largest, total - (items - 1) * smallest)
         choices = self.present & ((2 << most) - (1 << least)) if 0 < least <= most else 0
+        if items == 2:
+            choices &= self.gaps >> self.capacity - total
         while choices and self.steps > 0:
             self.steps -= 1
-            size = (choices & -choices).bit_length() - 1
-            choices &= choices - 1
+            size = choices.bit_length() - 1
+            choices ^= 1 << size
             self.take(size)
             for rest in self._sets(items - 1, total - size, size) if items > 1 else [()]:
                 yield (size, *rest)
@@ -111,7 +117,8 @@ def complete_bins(sizes: Sequence[int], capacity: int, max_steps: int) -> list[B
     unless the search is stopped after trying ``max_steps`` items."""
     best, bound, volume = best_fit_decreasing(sizes, capacity), least_bins(sizes, capacity), sum(sizes)
     stock, packed, waste = _Stock(sizes, capacity, max_steps), [], 0
-    next_completion = interval = len(best) // _COMPLETIONS + 1
+    # On the first way down, best fit finishes the partial packing whenever the bins still to fill have halved.
+    next_completion = len(best) // 2
 
     def spare() -> int:
         """How much more room a packing may waste and still need a bin fewer than the best."""
@@ -128,7 +135,7 @@ def complete_bins(sizes: Sequence[int], capacity: int, max_steps: int) -> list[B
         packed.append(content)
         waste += capacity - sum(content)
         if spare() >= 0 and (not stock.present or len(packed) == next_completion):
-            next_completion += interval
+            next_completion += (len(best) - next_completion + 1) // 2
             best = min(best, packed + best_fit_decreasing(stock.sizes(), capacity), key=len)
         if spare() >= 0 and stock.present:
             branches.append(stock.bins(spare()))
