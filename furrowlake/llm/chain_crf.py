@@ -103,7 +103,7 @@ def score_gradients(lines: Lines, inputs: np.ndarray, weights: np.ndarray) -> np
 
 
 def fit_chain_crf(lines: Lines, labels: np.ndarray, penalty: float = 1.0, max_steps: int = 200) -> ChainCrf:
-    """Minimise the log loss of the documents' scores plus ``penalty / 2`` times the squared weights, by Fisher scoring."""
+    """Minimise, by Fisher scoring, the log loss of the scores plus ``penalty / 2`` times the squared weights."""
     # The floor keeps a feature that hardly varies in training from being blown up in other documents.
     scale = np.maximum(lines.features.std(axis=0), 0.05)
     model = replace(ChainCrf.neutral(len(scale)), centre=lines.features.mean(axis=0), scale=scale)

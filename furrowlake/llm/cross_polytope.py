@@ -23,7 +23,7 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 def _best(scores: np.ndarray, labels: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` greatest scores of each row in falling order, and their labels."""
-    order = scores.argmax(axis=1)[:, None] if count == 1 else np.argsort(-scores, axis=1)[:, :count]
+    order = scores.argmax(axis=1)[:, None] if count == 1 else np.argsort(-scores, axis=1, kind="stable")[:, :count]
     return np.take_along_axis(scores, order, 1), np.take_along_axis(labels, order, 1)
 
 

@@ -111,7 +111,8 @@ class OnePermutationMinHash:
             return F.shiftleft(number, self.bits).bitwiseOR(value.bitwiseAND((1 << self.bits) - 1))
 
         starts = F.sequence(F.lit(1), F.lit(self.bins), F.lit(per_number))
-        return F.transform(starts, lambda at: F.aggregate(F.slice(values, at, per_number), F.lit(0).cast("long"), shift_in))
+        zero = F.lit(0).cast("long")
+        return F.transform(starts, lambda start: F.aggregate(F.slice(values, start, per_number), zero, shift_in))
 
 
 def fingerprint_documents(docs: DataFrame, scheme: OnePermutationMinHash = OnePermutationMinHash()) -> DataFrame:

@@ -52,7 +52,7 @@ def unboxed(rows: DataFrame, *added: str) -> DataFrame:
 def running_sum(
     rows: DataFrame, name: str, amount: Column, *, key: str, draw: str, ties: Sequence[str], slice_bits: int
 ) -> DataFrame:
-    """Add the sum of ``amount`` over the earlier rows of a key, in the order of the 64-bit hash ``draw``, then ``ties``.
+    """Add the sum of ``amount`` over a key's earlier rows, in the order of the 64-bit hash ``draw``, then ``ties``.
 
     The top ``slice_bits`` of the hash cut every key into slices of even size. A row sums what precedes it in its
     slice, and learns the rest from a table with one row per slice. ``rows`` is read twice. Null is a key.

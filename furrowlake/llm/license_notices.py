@@ -29,7 +29,10 @@ def _gnu(name: str, title: str, version: str) -> License:
 
 
 def _creative_commons(terms: str, title: str, usage: str) -> License:
-    notices = (f"Licensed under CC {terms} 4.0.", f"Licensed under a Creative Commons {title} 4.0 International License.")
+    notices = (
+        f"Licensed under CC {terms} 4.0.",
+        f"Licensed under a Creative Commons {title} 4.0 International License.",
+    )
     return License(f"CC-{terms}-4.0", usage, notices)
 
 
@@ -67,7 +70,8 @@ COMMON_LICENSES = (
         "permissive",
         (
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
-            " hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+            " hereby granted, provided that the above copyright notice and this permission notice appear in all"
+            " copies.",
         ),
     ),
     License(

@@ -22,7 +22,8 @@ from furrowlake.llm.window_minhash import WindowBands, needed_shingles
 # Small enough for the minima of a chunk to stay in the processor's cache.
 _CHUNK_BYTES = 128 << 10
 
-_FOLDED = np.array([code if code > 127 else ord(chr(code).lower() if chr(code).isalnum() else " ") for code in range(256)], np.uint8)
+_FOLDED_ASCII = b"".join(bytes([code]).lower() if chr(code).isalnum() else b" " for code in range(128))
+_FOLDED = np.frombuffer(_FOLDED_ASCII + bytes(range(128, 256)), np.uint8)
 _MATCHES = "array<struct<start: long, stop: long, license: string, usage: string, containment: double>>"
 _MATCH = pa.struct(
     {"start": pa.int64(), "stop": pa.int64(), "license": pa.string(), "usage": pa.string(), "containment": pa.float64()}
@@ -66,9 +67,10 @@ class _Notice:
         return cls(license, width, hashes, frozenset(tuple(spelled[at : at + width]) for at in range(len(hashes))))
 
     def best_stretch(self, words: pa.Array, hashes: np.ndarray) -> tuple[int, int, int]:
-        """The most distinct shingles that a stretch of this notice's length holds, and the first such range of words."""
+        """The most distinct shingles that a stretch of this notice's length holds, and the first such stretch."""
         spelled = as_bytes(words)
-        likely = ((at, tuple(spelled[at : at + self.width])) for at in np.flatnonzero(np.isin(hashes, self.hashes)).tolist())
+        starts = np.flatnonzero(np.isin(hashes, self.hashes)).tolist()
+        likely = ((at, tuple(spelled[at : at + self.width])) for at in starts)
         hits = [(at, shingle) for at, shingle in likely if shingle in self.shingles]
         best, held, oldest = (0, 0, 0), Counter(), 0
         for at, shingle in hits:

@@ -72,7 +72,8 @@ def _position(queued: Column, all_rates: np.ndarray) -> Column:
         # The root of rate * t + slope * t² / 2 = rest, in the form that also holds for a level line.
         reached_rate = F.sqrt(F.greatest(rate[step] ** 2 + 2 * slope * rest, F.lit(0.0)))
         elapsed = 2 * rest / (rate[step] + reached_rate)
-        return total_demand[step] + elapsed * (total_rate[step] + (total_rate[step + 1] - total_rate[step]) * elapsed / 2)
+        mean_rate = total_rate[step] + (total_rate[step + 1] - total_rate[step]) * elapsed / 2
+        return total_demand[step] + elapsed * mean_rate
 
     moments_passed = F.size(F.filter(demand, lambda due: due < queued))
     return let(F.least(moments_passed, F.lit(len(all_rates) - 1)) - 1, within)
@@ -127,7 +128,9 @@ def schedule_documents(
 
     middles = F.transform(F.lit(np.arange(max_epochs)), middle)
     wanted = F.filter(middles, lambda queued: (queued <= F.col("target")) & (F.col("size") > 0))
-    queues = running_sum(sized, "ahead", F.col("size"), key="source", draw="draw", ties=["size", "tie"], slice_bits=slice_bits)
+    queues = running_sum(
+        sized, "ahead", F.col("size"), key="source", draw="draw", ties=["size", "tie"], slice_bits=slice_bits
+    )
     scheduled = (
         lookup(queues, F.broadcast(small_frame(docs.sparkSession, demands, _DEMANDS)), ["source"])
         .withColumn("positions", F.transform(wanted, lambda queued: _position(queued, rates.sum(axis=0))))

@@ -106,7 +106,8 @@ def _calibrate(index: DataFrame, sample: pa.Table, tables: CrossPolytopeTables,
     asked = _matrix(sample["vector"], tables.dimensions)
     query = pc.index_in(truth["query_id"], sample["id"]).to_numpy()
     floor = (truth["score"].to_numpy() / np.linalg.norm(asked, axis=1)[query]).min()
-    homes, is_wanted = pc.list_flatten(truth["buckets"]).to_numpy().reshape(len(truth), -1), truth["rank"].to_numpy() <= count
+    homes = pc.list_flatten(truth["buckets"]).to_numpy().reshape(len(truth), -1)
+    is_wanted = truth["rank"].to_numpy() <= count
 
     def found_share(probed: np.ndarray) -> float:
         hits = (np.isin(homes[is_wanted & (query == row)], probed[row]).any(axis=1) for row in range(len(asked)))
@@ -115,11 +116,13 @@ def _calibrate(index: DataFrame, sample: pa.Table, tables: CrossPolytopeTables,
     probes = 1
     while (reached := found_share(tables.probes(asked, probes))) < recall and probes < tables.buckets:
         probes = min(math.ceil(probes * 1.25), tables.buckets)
-    log.info("Probing %d of %d buckets per table finds %.3f of the sampled neighbours.", probes, tables.buckets, reached)
+    log.info("Probing %d of each table's %d buckets gives the sample a recall of %.3f", probes, tables.buckets, reached)
     return probes, floor
 
 
-def _search(index: DataFrame, probing: DataFrame, dimensions: int, count: int, floor: float, tile_rows: int) -> DataFrame:
+def _search(
+    index: DataFrame, probing: DataFrame, dimensions: int, count: int, floor: float, tile_rows: int
+) -> DataFrame:
     def rerank(tile: pa.Table) -> pa.Table:
         return _rerank(tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])), dimensions, count, floor)
 

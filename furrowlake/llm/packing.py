@@ -89,13 +89,13 @@ def pack_pieces(
     group_pieces: int = 32_768,
     search_steps: int = 100_000,
 ) -> DataFrame:
-    """Add the ``sequence_id`` of each piece, and its ``offset`` there, gapless from 0, so that few sequences are needed.
+    """Add each piece's ``sequence_id``, and its ``offset`` there, gapless from 0, so that few sequences are needed.
 
     A ``length`` that is null or not from 1 to ``max_tokens`` gives nulls. Repeated rows are placed separately. Other
     columns pass through, but the two added ones replace any of their names. No pieces give no rows.
 
     Each run of ``group_pieces`` is packed by bin completion, which stops after ``search_steps`` with the best packing
-    found. A sequence is numbered like its earliest piece, so ids have gaps and follow the input. ``order_by`` may name a
+    found. A sequence has its earliest piece's number, so ids have gaps and follow the input. ``order_by`` may name a
     column that orders the input's partitions, such as the name of the file that a row was read from.
     """
 

@@ -46,7 +46,7 @@ def train_quality_model(
     examples = stored(
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
-        .select("label", "text", F.xxhash64(draw, "text").alias("example"), F.size(F.split("text", "\n")).alias("lines"))
+        .withColumns({"example": F.xxhash64(draw, "text"), "lines": F.size(F.split("text", "\n"))})
         .where(F.col("lines").between(1, max_lines))
         .distinct()
     )
@@ -86,7 +86,7 @@ def score_quality(docs: DataFrame, model: ChainCrf, threshold: float = THRESHOLD
     Only the whole ``text`` counts, so equal texts score alike. A null or blank text scores 0. All rows and columns
     stay, but the added columns replace any of their names.
     """
-    judged = boxed(docs, verdict=_verdict(model)).select("row", "verdict.score", F.col("verdict.lines").alias("line_scores"))
+    judged = boxed(docs, verdict=_verdict(model)).selectExpr("row", "verdict.score", "verdict.lines AS line_scores")
     predicted = (F.col("score") >= threshold).cast("int")
     return unboxed(judged.withColumn("predicted", predicted), "score", "predicted", "line_scores")
 

@@ -21,7 +21,7 @@ _NOISE = re.compile(r"[\W_]+")
 def quote_levels(text: str) -> list[tuple[int, str]]:
     """Each line without its quote marks, and how deeply it is quoted. A line that introduces a quotation is left out.
 
-    Each ``>`` that starts a line is a level, except in a fenced block of code. So is each "Original Message" rule above.
+    Each ``>`` that starts a line is a level, except in fenced code. So is each "Original Message" rule above it.
     """
     lines, appended, in_code = [], 0, False
     for line in text.split("\n"):

@@ -53,7 +53,8 @@ def assign_shards(records: DataFrame, key: str, shards: int | Sequence[float], s
     binary and numeric columns. All input columns pass through, but the two added ones replace any of their names.
     No records give no rows. Slots are counted in ``2 ** slice_bits`` slices of each shard, side by side.
     """
-    content = [column(it.name) for it in records.schema if isinstance(it.dataType, BinaryType | NumericType | StringType)]
+    plain_fields = (it for it in records.schema if isinstance(it.dataType, BinaryType | NumericType | StringType))
+    content = [column(field.name) for field in plain_fields]
     placed = boxed(records, shard=shard_of(key, shards), draw=_key_hash(key), tie=F.xxhash64(_key_hash(key), *content))
     slotted = running_sum(placed, "slot", F.lit(1), key="shard", draw="draw", ties=["tie"], slice_bits=slice_bits)
     return unboxed(slotted, "shard", "slot")
@@ -61,4 +62,5 @@ def assign_shards(records: DataFrame, key: str, shards: int | Sequence[float], s
 
 def write_shards(records: DataFrame, key: str, shards: int | Sequence[float], path: str) -> None:
     """Write the records to the new folder ``path``, as Parquet files under ``shard=N``. A large shard gets several."""
-    records.withColumn("shard", shard_of(key, shards)).hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
+    placed = records.withColumn("shard", shard_of(key, shards))
+    placed.hint("rebalance", "shard").write.parquet(path, partitionBy="shard")

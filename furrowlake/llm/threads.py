@@ -44,10 +44,12 @@ def _nodes(messages: DataFrame) -> DataFrame:
 
 
 def _replies(nodes: DataFrame) -> DataFrame:
-    """The ``parent`` of each message that quotes a known one: the source of most of its shallowest traceable quotation."""
+    """The ``parent`` of each message that has one: the source of most of its shallowest traceable quotation."""
     passages = nodes.select("message_id", "forum", *_ORDER, F.inline("passages"))
     passages = passages.withColumn("passage", F.xxhash64("forum", "hash"))
-    written = passages.where("level = 0").select("passage", *_ORDER).toDF("passage", "written", "parent_digest", "parent")
+    written = passages.where("level = 0").selectExpr(
+        "passage", "sent AS written", "digest AS parent_digest", "node AS parent"
+    )
     quoted = passages.where("level > 0").select("passage", "level", "weight", *_ORDER)
     source = ["written", "parent_digest", "parent"]
     traced = as_of_join(quoted, written, ["passage"], at="sent", known_from=F.col("written") + 1, values=source)
@@ -90,7 +92,9 @@ def _walked(tour: DataFrame) -> DataFrame:
     tour = stored(tour)
     while not (walking := tour.where(F.isnotnull("back"))).isEmpty():
         further = walking.alias("own").join(tour.alias("far"), F.col("own.back") == F.col("far.step"))
-        further = further.selectExpr("own.step", "far.back", "own.entered + far.entered", "own.depth + far.depth", "far.thread_id")
+        further = further.selectExpr(
+            "own.step", "far.back", "own.entered + far.entered", "own.depth + far.depth", "far.thread_id"
+        )
         tour = stored(tour.where(F.isnull("back")).union(further))
     return tour
 

@@ -57,7 +57,8 @@ class Encoder:
         is_cut = (codes[:-1] == ord(" ")) & ~_MAY_START_SPACE[codes[1:]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         encoded = words.dictionary_encode()
         ids = self._encode_words(encoded.dictionary).take(encoded.indices)
         return ids.flatten().to_numpy(), np.diff(bounds(list_sizes(ids))[np.searchsorted(cuts, text_bounds)])

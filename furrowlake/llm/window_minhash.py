@@ -20,7 +20,7 @@ _FILTER_BITS = 17
 
 
 def window_shape(shingles: int) -> tuple[int, int]:
-    """The least ``level`` and ``blocks`` such that some window of so many blocks of ``2 ** level`` holds any stretch."""
+    """The least ``level`` and ``blocks`` for which any stretch lies in a window of so many blocks of ``2 ** level``."""
     level = max(shingles - 2, 1).bit_length() - 1
     return level, math.ceil((shingles - 1) / 2**level) + 1
 
@@ -45,16 +45,20 @@ class WindowBands:
     retrieves it with at least the given ``probability``.
     """
 
-    def __init__(self, templates: Sequence[np.ndarray], containment: float, probability: float, band_rows: int, seed: int):
+    def __init__(
+        self, templates: Sequence[np.ndarray], containment: float, probability: float, band_rows: int, seed: int
+    ):
         self._band_rows = band_rows
         self._bands: dict[tuple[int, int], int] = defaultdict(int)
         for template in templates:
             (level, blocks), distinct = window_shape(len(template)), len(np.unique(template))
             shared = needed_shingles(distinct, containment)
             similarity = shared / (blocks * 2**level + distinct - shared)
-            self._bands[level, blocks] = max(self._bands[level, blocks], bands_needed(similarity, band_rows, probability))
+            bands = bands_needed(similarity, band_rows, probability)
+            self._bands[level, blocks] = max(self._bands[level, blocks], bands)
         # Shingle hashes are random already, so multiplying by an odd number is enough to permute them.
-        self._factors = np.random.default_rng(seed).integers(2**32, size=max(self._bands.values()) * band_rows, dtype=np.uint32) | 1
+        functions = max(self._bands.values()) * band_rows
+        self._factors = np.random.default_rng(seed).integers(2**32, size=functions, dtype=np.uint32) | 1
         self._templates: dict[int, list[int]] = defaultdict(list)
         for number, template in enumerate(templates):
             minima = (_top_half(template)[:, None] * self._factors).min(axis=0, keepdims=True)
@@ -81,8 +85,10 @@ class WindowBands:
                 found.update((row, number) for row, key in hits for number in self._templates[key])
         return found
 
-    def _window_keys(self, hashes: np.ndarray, levels: list, first_band: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The text of each window and its keys in some bands, shape by shape. Minima are passed up from level to level."""
+    def _window_keys(
+        self, hashes: np.ndarray, levels: list, first_band: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Shape by shape, the text of each window and its keys in some bands. Each level passes its minima up."""
         wanted = {shape: bands - first_band for shape, bands in self._bands.items() if bands > first_band}
         minima = hashes[:, None] * self._factors[first_band * self._band_rows :][: _BANDS_AT_ONCE * self._band_rows]
         for level, (text, following, even) in enumerate(levels[: max(wanted)[0] + 1]):
