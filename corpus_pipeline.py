@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and returns the documents
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the input tables' folder, and returns the documents
 for the next. Results are written to the cluster's shared folder in between, so no stage is ever computed twice.
 """
 
@@ -17,7 +17,7 @@ from furrowlake.llm.substrings import remove_repeated_spans
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects, which include null and blank ones. The others stay as they are."""
+    """Drop the documents that the classifier rejects, null and blank ones included. The others stay as they are."""
     return drop_low_quality(docs, quality_model(docs, sf_dir))
 
 
@@ -50,7 +50,14 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     pieces = token_pieces(docs.select("doc_id", "text", F.input_file_name().alias("file")))
     return pack_pieces(pieces, order_by="file").select(
-        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset", "token_ids"
+        "doc_id",
+        "piece",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "sequence_id",
+        "offset",
+        "token_ids",
     )
 
 
