@@ -7,34 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.functions.columns import quoted
+from furrowlake.operators.changes import WEIGHT
 from furrowlake.session import small_frame
-from furrowlake.storage.tables import KIND_PROPERTY, TableKind
+from furrowlake.storage.edited_tables import EditedTable
+from furrowlake.storage.tables import KIND_PROPERTY, Namespace, Table, TableKind
 
 REFINED_KINDS = (TableKind.STREAMING, TableKind.MATERIALIZED)
 
 
 def find_tables(
     spark: SparkSession, catalog: str, schema_pattern: str, kinds: Collection[TableKind] = REFINED_KINDS
-) -> list[tuple[str, str]]:
-    """Schema and name of each table of these kinds whose schema matches a SQL ``LIKE`` pattern."""
+) -> list[Table]:
+    """The tables of these kinds whose schema matches a SQL ``LIKE`` pattern."""
     found = []
     schemas = spark.sql(f"SHOW SCHEMAS IN {quoted(catalog)}").toDF("name").where(F.col("name").like(schema_pattern))
-    for (schema,) in schemas.collect():
-        namespace = f"{quoted(catalog)}.{quoted(schema)}"
-        for table in spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").collect():
-            properties = dict(spark.sql(f"SHOW TBLPROPERTIES {namespace}.{quoted(table.tableName)}").collect())
-            if properties.get(KIND_PROPERTY) in kinds:
-                found.append((schema, table.tableName))
+    for namespace in (Namespace(spark, schema, catalog) for (schema,) in schemas.collect()):
+        listed = spark.sql(f"SHOW TABLES IN {namespace.identifier}").where("NOT isTemporary").collect()
+        for table in (namespace.table(row.tableName) for row in listed):
+            if dict(spark.sql(f"SHOW TBLPROPERTIES {table.identifier}").collect()).get(KIND_PROPERTY) in kinds:
+                found.append(table)
     return found
 
 
 def count_rows(
     spark: SparkSession, catalog: str, schema_pattern: str, kinds: Collection[TableKind] = REFINED_KINDS
 ) -> DataFrame:
-    """``table_name`` as ``schema.table``, and ``row_count``, for each table found. One query reads only footers."""
+    """``table_name`` as ``schema.table``, and ``row_count``, for each table found, from footers and weights alone."""
     counts = [small_frame(spark, [], "table_name string, row_count bigint")]
-    for schema, name in find_tables(spark, catalog, schema_pattern, kinds):
-        identifier = ".".join(map(quoted, (catalog, schema, name)))
-        spark.catalog.refreshTable(identifier)
-        counts.append(spark.table(identifier).select(F.lit(f"{schema}.{name}"), F.count("*")))
+    for table in find_tables(spark, catalog, schema_pattern, kinds):
+        edits = EditedTable(table).edits
+        rows, size = (edits.read(), F.zeroifnull(F.sum(WEIGHT))) if edits.exists() else (table.read(), F.count("*"))
+        counts.append(rows.select(F.lit(f"{table.namespace.name}.{table.name}"), size))
     return reduce(DataFrame.union, counts)

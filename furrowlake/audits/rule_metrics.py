@@ -1,47 +1,49 @@
-"""How many rows of each delivery passed and failed each quality rule."""
+"""How many rows of each delivery, or of each run, passed and failed each quality rule."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.bronze.backfill import backfill
 from furrowlake.functions.casts import conform
 from furrowlake.functions.times import instant_sql
-from furrowlake.operators.quality import rule_counts
+from furrowlake.operators.quality import Rules, rule_counts
 from furrowlake.silver.events import EVENT_RULES, EVENT_SCHEMA
 from furrowlake.silver.orders import CHANGE_RULES, CHANGE_SCHEMA, CHECKED_CHANGES_SQL
 from furrowlake.sources.exports import APP_EVENTS, ORDER_CHANGES
 from furrowlake.storage.lakehouse import Lakehouse
+from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow, Progress
 
-# Each dataset's bronze table, silver schema and rules.
-CHECKED_DATASETS = {
-    "events": ("events_raw", EVENT_SCHEMA, EVENT_RULES),
-    "orders": ("orders_raw", CHANGE_SCHEMA, CHANGE_RULES),
-}
+# Each dataset's bronze table and silver schema.
+CHECKED_DATASETS = {"events": ("events_raw", EVENT_SCHEMA), "orders": ("orders_raw", CHANGE_SCHEMA)}
 
 
-def rule_metrics_flow(lake: Lakehouse, dataset: str) -> Flow:
-    """Appends each batch's counts for one dataset, exactly once, to the table ``rule_metrics`` that all share."""
-    source, schema, rules = CHECKED_DATASETS[dataset]
-    typed = conform(lake.bronze.table(source).stream(), f"{schema}, drop_no int").withColumn("dataset", F.lit(dataset))
-    counted = partial(rule_counts, rules=rules, by=["dataset", "drop_no"])
-    metrics = lake.silver.table("rule_metrics").declare(counted(typed).schema)
-    progress = Progress(lake.meta, lake.silver.name, f"rule_metrics_{dataset}")
+def rule_metrics_flow(lake: Lakehouse, dataset: str, rules: Rules, by: str, value: Column) -> Flow:
+    """Appends each batch's counts per ``value``, exactly once, to ``rule_metrics_by_<by>``, which datasets share."""
+    source, schema = CHECKED_DATASETS[dataset]
+    labelled = lake.bronze.table(source).stream().withColumns({"dataset": F.lit(dataset), by: value})
+    typed = conform(labelled, f"{schema}, dataset string, {by} int")
+    counted = partial(rule_counts, rules=rules, by=["dataset", by])
+    metrics = lake.silver.table(f"rule_metrics_by_{by}", TableKind.STATE).declare(counted(typed).schema)
+    progress = Progress(lake.meta, lake.silver.name, f"{metrics.name}_{dataset}")
     return Flow(progress, lambda: typed, lambda batch, token: metrics.append_once(counted(batch), token))
 
 
-def rule_totals(lake: Lakehouse) -> DataFrame:
-    """The stored counts, added up over the batches in which a delivery arrived."""
-    by_rule = lake.silver.table("rule_metrics").read().groupBy("dataset", "rule_name", "drop_no")
+def rule_totals(lake: Lakehouse, by: str) -> DataFrame:
+    """The stored counts, added up over their batches."""
+    by_rule = lake.silver.table(f"rule_metrics_by_{by}").read().groupBy("dataset", "rule_name", by)
     return by_rule.agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
 
 
 def quality_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream events and order changes past their rules, and return the counts per rule and delivery."""
-    flows = [partial(rule_metrics_flow, dataset=dataset) for dataset in CHECKED_DATASETS]
-    return rule_totals(backfill(spark, data_dir, [APP_EVENTS, ORDER_CHANGES], flows))
+    flows = [
+        partial(rule_metrics_flow, dataset=dataset, rules=rules, by="drop_no", value=F.col("drop_no"))
+        for dataset, rules in (("events", EVENT_RULES), ("orders", CHANGE_RULES))
+    ]
+    return rule_totals(backfill(spark, data_dir, [APP_EVENTS, ORDER_CHANGES], flows), "drop_no")
 
 
 RULE_TOTALS_SQL = f"""

@@ -1,19 +1,18 @@
 """Brings archived exports into bronze, so that the later layers are built from them as they are from live data."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from furrowlake.ingest.spec import Partition, Sink
 from furrowlake.ingest.stamps import stamped
-from furrowlake.session import estimated_bytes, side_by_side
+from furrowlake.session import side_by_side
 from furrowlake.sources import exports
 from furrowlake.sources.exports import Export
 from furrowlake.storage.lakehouse import Lakehouse
-from furrowlake.storage.tables import Table
 from furrowlake.streaming.flows import Flow, Progress, run_flows
 
 _MONTHLY = Partition("year_month")
@@ -36,45 +35,43 @@ THREE_RUNS = ("drop_no < 6", "drop_no BETWEEN 6 AND 10", "drop_no > 10")
 FlowOf = Callable[[Lakehouse], Flow]
 
 
-def lakehouse_for(spark: SparkSession, data_dir: str, datasets: Iterable[Export]) -> Lakehouse:
-    """A scratch lakehouse whose grain suits the largest of these exports."""
-    return Lakehouse.scratch(spark, max(estimated_bytes(dataset.read(spark, data_dir)) for dataset in datasets))
-
-
 def attach_exports(lake: Lakehouse, data_dir: str, datasets: Sequence[Export]) -> None:
     """Let whole exports serve as read-only bronze tables, without copying them."""
     for dataset in datasets:
         lake.bronze.attach(BRONZE_SINKS[dataset].name, dataset.schema, dataset.glob(lake.spark, data_dir))
 
 
-def _bronze_table(lake: Lakehouse, sink: Sink, rows: DataFrame) -> Table:
+def export_flow(lake: Lakehouse, data_dir: str, dataset: Export) -> Flow:
+    """Streams into bronze the files that an export gains. Its progress belongs to the table, so each is read once."""
+    sink, rows = BRONZE_SINKS[dataset], dataset.stream(lake.spark, data_dir)
     table = lake.bronze.table(sink.name, partition_by=sink.partition_column)
-    return table.declare(stamped(rows, datetime.now(UTC), sink.partition).schema)
-
+    table.declare(stamped(rows, datetime.now(UTC), sink.partition).schema)
 
-def _store(table: Table, sink: Sink, rows: DataFrame, token: str) -> None:
-    table.append_once(stamped(rows, datetime.now(UTC), sink.partition), token)
+    def store(batch: DataFrame, token: str) -> None:
+        table.append_once(stamped(batch, datetime.now(UTC), sink.partition), token)
 
+    return Flow(Progress.of(table, lake.meta), lambda: rows, store)
 
-def _load_name(data_dir: str, deliveries: str) -> str:
-    return sha256(f"{data_dir} {deliveries}".encode()).hexdigest()[:16]
 
+def replay(spark: SparkSession, data_dir: str, datasets: Sequence[Export], runs: Runs) -> Iterator[Lakehouse]:
+    """Yield one new lakehouse again and again, each time with the deliveries of a further run in bronze.
 
-def load_deliveries(lake: Lakehouse, data_dir: str, datasets: Sequence[Export], deliveries: str = "true") -> None:
-    """Append the rows of the chosen deliveries to each dataset's bronze table. Repeating the call adds nothing."""
-
-    def load(dataset: Export) -> None:
-        sink, rows = BRONZE_SINKS[dataset], dataset.read(lake.spark, data_dir).where(deliveries)
-        _store(_bronze_table(lake, sink, rows), sink, rows, _load_name(data_dir, deliveries))
-
-    side_by_side(lake.spark, load, datasets)
+    A row belongs to the first run whose condition it meets, so none is stored twice. A single run of everything reads
+    the exports in place.
+    """
+    lake = Lakehouse.scratch(spark)
 
+    def load(number: int, dataset: Export) -> None:
+        first_run = F.array_position(F.array(*map(F.expr, runs)), True)
+        rows = dataset.read(spark, data_dir).where(runs[number - 1]).where(first_run == number)
+        export_flow(lake, data_dir, dataset).store(rows, f"run-{number}")
 
-def delivery_flow(lake: Lakehouse, data_dir: str, dataset: Export, deliveries: str = "true") -> Flow:
-    """Streams the chosen deliveries into bronze, for an export that keeps gaining files."""
-    sink, rows = BRONZE_SINKS[dataset], dataset.stream(lake.spark, data_dir).where(deliveries)
-    progress = Progress(lake.meta, lake.bronze.name, f"{sink.name}_{_load_name(data_dir, deliveries)}")
-    return Flow(progress, lambda: rows, partial(_store, _bronze_table(lake, sink, rows), sink))
+    for number in range(1, len(runs) + 1):
+        if runs == ONE_RUN:
+            attach_exports(lake, data_dir, datasets)
+        else:
+            side_by_side(spark, partial(load, number), datasets)
+        yield lake
 
 
 def backfill(
@@ -87,15 +84,9 @@ def backfill(
     """Build a new lakehouse from exports.
 
     Each run loads its deliveries and then drains the stages in turn; a stage is one flow, or several that run side
-    by side. Flows are built anew for each run, so all they carry over is what they saved. A single run reads the
-    exports in place.
+    by side. Flows are built anew for each run, so all they carry over is what they saved.
     """
-    lake = lakehouse_for(spark, data_dir, datasets)
-    for deliveries in runs:
-        if runs == ONE_RUN:
-            attach_exports(lake, data_dir, datasets)
-        else:
-            load_deliveries(lake, data_dir, datasets, deliveries)
+    for lake in replay(spark, data_dir, datasets, runs):
         for stage in stages:
             run_flows(flow_of(lake) for flow_of in ([stage] if callable(stage) else stage))
     return lake

@@ -14,13 +14,13 @@ from furrowlake.jobs import find_jobs, summary
 from furrowlake.plans.farm import run_farm_job, table_sizes
 from furrowlake.plans.live import update_live_tables
 from furrowlake.plans.shop import run_shop_job
-from furrowlake.session import build_session, small_frame
+from furrowlake.plans.upkeep import compact_events, fold_edits
+from furrowlake.session import build_session, cached, small_frame
 from furrowlake.sources.brokers import exported_topics
 from furrowlake.storage.folders import escape_glob
-from furrowlake.storage.lakehouse import GRAINS, Lakehouse
+from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.streaming.flows import FlowsFailed
 
-_REPORT_ROWS = 10_000
 _PREVIEW_ROWS = 20
 
 
@@ -38,12 +38,19 @@ def _ingest(spark: SparkSession, flags: argparse.Namespace) -> DataFrame:
 
 
 def _lakehouse(spark: SparkSession, flags: argparse.Namespace) -> Lakehouse:
-    return Lakehouse(spark, flags.root, flags.prefix, flags.catalog, flags.grain)
+    return Lakehouse(spark, flags.root, flags.prefix, flags.catalog)
+
+
+def _tidy(lake: Lakehouse, flags: argparse.Namespace) -> None:
+    if flags.compact:
+        compact_events(lake)
+        fold_edits(lake)
 
 
 def _shop(spark: SparkSession, flags: argparse.Namespace) -> DataFrame:
-    spec = load_spec(spark, flags.config) if flags.config else None
-    counts = run_shop_job(_lakehouse(spark, flags), flags.landing, spec)
+    lake, spec = _lakehouse(spark, flags), load_spec(spark, flags.config) if flags.config else None
+    counts = run_shop_job(lake, flags.landing, spec)
+    _tidy(lake, flags)
     return small_frame(spark, counts.items(), "table_name string, row_count bigint")
 
 
@@ -52,6 +59,7 @@ def _farm(spark: SparkSession, flags: argparse.Namespace) -> DataFrame:
     run_farm_job(lake, flags.exports)
     if flags.live:
         update_live_tables(lake)
+    _tidy(lake, flags)
     return table_sizes(lake)
 
 
@@ -73,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     lakehouse = argparse.ArgumentParser(add_help=False, parents=[catalog])
     lakehouse.add_argument("--root", required=True, help="folder of the tables and their saved progress")
     lakehouse.add_argument("--prefix", required=True, help="what the names of the three schemas start with")
-    lakehouse.add_argument("--grain", choices=GRAINS, default="day", help="period that partitions history tables")
+    lakehouse.add_argument("--compact", action="store_true", help="afterwards, compact the events and fold all edits")
 
     parser = argparse.ArgumentParser(prog="furrowlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -117,7 +125,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("furrowlake").setLevel(logging.INFO)
     try:
-        flags.action(build_session(), flags).show(_REPORT_ROWS, truncate=False)
+        with cached(flags.action(build_session(), flags)) as report:
+            report.show(report.count(), truncate=False)
     except SpecError as error:
         print(f"The spec was refused: {error}", file=sys.stderr)
         return 2

@@ -1,17 +1,15 @@
 """Avro payloads as columns: through spark-avro where it is loaded, and without it everywhere else."""
 
-import io
 import json
-from contextlib import suppress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from furrowlake.functions.avro_records import DECODING_ERRORS, compile_schema, read_string_records
+from furrowlake.functions.avro_records import compile_schema, read_blocks
 from furrowlake.functions.columns import column
 
 # A magic byte and a four-byte schema id, which schema registries put before the record.
@@ -37,24 +35,13 @@ def decode_record(spark: SparkSession, payload: Column, schema: str) -> Column:
     if has_spark_avro(spark):
         return from_avro(payload, schema, {"mode": "PERMISSIVE"})
     parsed = json.loads(schema)
-    record_type, read = compile_schema(parsed)
+    record_type, _ = compile_schema(parsed)
     if not isinstance(record_type, StructType):
         raise ValueError("The Avro schema of a message must be a record.")
-    arrow_type = to_arrow_type(record_type)
-    only_strings = all(field["type"] == "string" for field in parsed["fields"])
-
-    def decode(data: bytes | None) -> object:
-        try:
-            return read(io.BytesIO(data))
-        except DECODING_ERRORS:
-            return None
 
     @F.arrow_udf(record_type)
     def decode_batch(payloads: pa.Array) -> pa.Array:
-        if only_strings:
-            with suppress(pa.ArrowInvalid):
-                return read_string_records(payloads, arrow_type.names)
-        return pa.array([decode(data) for data in payloads.to_pylist()], arrow_type)
+        return read_blocks(parsed, np.ones(len(payloads), int), payloads)
 
     return decode_batch(payload)
 

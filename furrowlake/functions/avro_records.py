@@ -1,13 +1,16 @@
 """Reading Avro's binary encoding inside tasks, for clusters that lack the spark-avro package."""
 
+import io
 import struct
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from decimal import Decimal
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from furrowlake.session import ship_with_tasks
 
@@ -126,36 +129,67 @@ def compile_schema(schema: str | list | dict) -> tuple[T.DataType, Reader]:
     raise NotImplementedError(f"The Avro type {schema!r} needs the spark-avro package.")
 
 
-def _read_lengths(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The string length stated at each start, negative if there is no valid one, and where that string begins."""
-    numbers, unfinished = np.zeros_like(starts), np.ones(len(starts), bool)
-    for shift in range(0, 63, 7):
-        reading = unfinished & (starts < ends)
-        if not reading.any():
+def _string_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the string stated at each start begins and stops. If there is no valid one, it stops past its end."""
+    byte = data.take(starts, mode="clip").astype(np.int64)
+    numbers, starts, longer = byte & 0x7F, starts + 1, np.flatnonzero(byte >= 0x80)
+    for shift in range(7, 63, 7):
+        if not len(longer):
             break
-        byte = data[starts[reading]].astype(np.int64)
-        numbers[reading] |= (byte & 0x7F) << shift
-        unfinished[reading] = byte >= 0x80
-        starts = starts + reading
-    return np.where(unfinished | (numbers % 2 == 1), -1, numbers >> 1), starts
+        byte = data.take(starts[longer], mode="clip").astype(np.int64)
+        numbers[longer] |= (byte & 0x7F) << shift
+        starts[longer] += 1
+        longer = longer[byte >= 0x80]
+    numbers[longer] = 1
+    return starts, np.where(numbers & 1, ends + 1, np.minimum(starts + (numbers >> 1), ends + 1))
+
+
+def _is_utf8(values: pa.Array) -> np.ndarray:
+    """Arrow only says whether a whole array is valid, so the few bad values are found by halving it."""
+    with suppress(pa.ArrowInvalid):
+        values.cast(pa.large_string())
+        return np.ones(len(values), bool)
+    half = len(values) // 2
+    return np.concatenate([_is_utf8(values[:half]), _is_utf8(values[half:])]) if half else np.zeros(1, bool)
+
+
+def _read_string_blocks(names: Sequence[str], counts: np.ndarray, blocks: pa.Array) -> pa.StructArray:
+    """Decode records that hold only strings. All blocks advance together, and columns are cut out of their bytes."""
+    _, offsets, buffer = pa.concat_arrays([blocks, pa.array([b"\0"], blocks.type)]).buffers()
+    bounds, data = np.frombuffer(offsets, np.int64, len(blocks) + 1), np.frombuffer(buffer, np.uint8)
+    fullest_first = np.argsort(-counts, kind="stable")
+    stops, ends, rows = bounds[fullest_first], bounds[fullest_first + 1], (np.cumsum(counts) - counts)[fullest_first]
+    spans, broken = np.empty((len(names), counts.sum(), 2), np.int64), np.empty(counts.sum(), bool)
+    for record, running in enumerate(np.searchsorted(-counts[fullest_first], -np.arange(counts.max(initial=0)))):
+        stops, ends, row = stops[:running], ends[:running], rows[:running] + record
+        for field in spans:
+            starts, stops = _string_spans(data, stops, ends)
+            field[row, 0], field[row, 1] = np.minimum(starts, ends), np.minimum(stops, ends)
+        broken[row] = stops > ends
+    columns = []
+    for field in spans:
+        # Cut at every start and stop, so that the values alternate with the bytes between them.
+        cuts = pa.py_buffer(np.append(field, bounds[-1]))
+        columns.append(pa.Array.from_buffers(blocks.type, field.size, [None, cuts, buffer])[::2])
+        broken |= ~_is_utf8(columns[-1])
+    sound = pa.array(np.arange(len(broken)), mask=broken)
+    texts = [column.take(sound).cast(pa.string()) for column in columns]
+    return pa.StructArray.from_arrays(texts, names, mask=pa.array(broken))
 
 
-def read_string_records(payloads: pa.Array, names: Sequence[str]) -> pa.StructArray:
-    """Decode a batch of records that hold only strings, field by field instead of row by row.
+def read_blocks(schema: dict, counts: Sequence[int], blocks: pa.Array | Sequence[bytes]) -> pa.StructArray:
+    """Decode so many records from the start of each block. A record that cannot be decoded is null.
 
-    A record that is cut off becomes null. Raises ``pyarrow.ArrowInvalid`` if the batch holds invalid UTF-8.
+    Records of strings alone are decoded column by column, without a Python object for any of them.
     """
-    payloads = pa.concat_arrays([payloads.fill_null(b"").cast(pa.large_binary())])
-    _, offsets, buffer = payloads.buffers()
-    bounds, data = np.frombuffer(offsets, np.int64, len(payloads) + 1), np.frombuffer(buffer, np.uint8)
-    stops, ends = bounds[:-1], bounds[1:]
-    broken, fields = np.zeros(len(payloads), bool), []
-    for _ in names:
-        lengths, starts = _read_lengths(data, stops, ends)
-        broken |= (lengths < 0) | (lengths > ends - starts)
-        stops = starts + np.where(broken, 0, lengths)
-        # Cut at every start and stop, so that the values alternate with the bytes between them.
-        cuts = pa.py_buffer(np.append(np.column_stack([starts, stops]), bounds[-1]))
-        pieces = pa.Array.from_buffers(pa.large_binary(), 2 * len(payloads), [None, cuts, buffer])
-        fields.append(pieces[::2].cast(pa.string()))
-    return pa.StructArray.from_arrays(fields, names, mask=pa.array(broken))
+    blocks = pa.array(blocks, pa.large_binary()).fill_null(b"")
+    if all(field["type"] == "string" for field in schema["fields"]):
+        return _read_string_blocks([field["name"] for field in schema["fields"]], np.array(counts, np.int64), blocks)
+    (record_type, read), records = compile_schema(schema), []
+    for count, block in zip(counts, map(io.BytesIO, blocks.to_pylist()), strict=True):
+        wanted = len(records) + count
+        with suppress(*DECODING_ERRORS):
+            while len(records) < wanted:
+                records.append(read(block))
+        records += [None] * (wanted - len(records))
+    return pa.array(records, to_arrow_type(record_type))

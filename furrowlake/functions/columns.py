@@ -29,6 +29,15 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def count_at_most(ordered: Column, length: int, value: Column) -> Column:
+    """How many elements of a sorted array of up to ``length`` are at most ``value``, by binary search. 0 for null."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([1 << power for power in range(length.bit_length(), -1, -1)]), F.lit(0), advance)
+
+
 def constant_of(rows: DataFrame, aggregate: Column) -> Column:
     """Compute one aggregate of ``rows`` now, and return it as a literal with which filters can skip files."""
     result = rows.agg(aggregate.alias("value"))

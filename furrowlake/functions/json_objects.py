@@ -1,7 +1,9 @@
 """Strict reading of JSON objects, member by member, inside the JVM.
 
-Spark's JSON reader accepts single quotes and trailing junk, spreads a top-level array over several rows and forgets
-the members it was not asked for. Bronze tables need one row per line and an account of every member.
+Spark's JSON reader accepts single quotes and trailing junk, spreads a top-level array over several rows, forgets the
+members it was not asked for, and passes fractions through a double. Bronze tables need one row per line and an exact
+account of every member. So before a document is parsed, each string ``"abc"`` in it is tagged as ``":abc"`` and each
+number ``1.10`` as ``"1.10:"``. The parser then sees only strings, which keep their spelling and tell their kind.
 """
 
 from collections.abc import Mapping
@@ -11,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from furrowlake.functions.casts import read_text
+from furrowlake.functions.casts import finite, read_text
 
 # The options of Spark's JSON reader that relax the syntax. All are off unless a flow turns them on.
 _LENIENCIES = (
@@ -23,76 +25,142 @@ _LENIENCIES = (
     "allowUnquotedControlChars",
     "allowUnquotedFieldNames",
 )
+_STRICT = {**dict.fromkeys(_LENIENCIES, "false"), "timeZone": "UTC"}
 
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
-@dataclass(frozen=True)
-class JsonReader:
-    """Reads objects under a flow's reader ``options``, whose names are in lower case."""
 
-    options: Mapping[str, str] = field(default_factory=dict)
+def _tagged(json: Column) -> Column:
+    """A number before a colon stays as it is, because as a string it would pass for a name."""
+    return F.regexp_replace(json, rf'"({_STRING_CONTENT})"|({_NUMBER})(?!\s*:)', '"$2:$1"')
 
-    def _parse(self, text: Column, data_type: str | T.DataType, **options: str) -> Column:
-        syntax = {name: self.options.get(name.lower(), "false") for name in _LENIENCIES}
-        return F.from_json(text, data_type, {**syntax, "timeZone": "UTC", **options})
 
-    def member_texts(self, document: Column) -> Column:
-        """Map each member to its text: a string's value, or another value's JSON. Null unless given one object.
+def _untagged(json: Column) -> Column:
+    return F.regexp_replace(json, rf'("):({_STRING_CONTENT}")|"([^":]++):"', "$1$2$3")
 
-        The parser stops after the first complete value and ignores the rest. So the document is put in an array
-        before a marker, which is the second element only if the document was one value and nothing more.
-        """
-        parsed = self._parse(
-            F.concat(F.lit('{"values":['), document, F.lit('\n,{"end_of_document":""}]}')),
-            "values array<map<string,string>>, unparsed string",
-            columnNameOfCorruptRecord="unparsed",
+
+def _in_quotes(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def _strict_members(document: Column) -> Column:
+    """The parser ignores whatever follows a complete value. So the document is put in an array before an untagged
+    marker, which is the second element only if the document was one value and nothing more."""
+    parsed = F.from_json(
+        F.concat(F.lit('{"values":['), _tagged(document), F.lit('\n,{"end":""}]}')),
+        "values array<map<string,string>>, unparsed string",
+        {**_STRICT, "columnNameOfCorruptRecord": "unparsed"},
+    )
+
+    def only_value(it: Column) -> Column:
+        return F.when(it["unparsed"].isNull() & F.get(it["values"], 1)["end"].isNotNull(), it["values"][0])
+
+    # Passing the result through a lambda names it, so that it is parsed once and not once per field.
+    return F.transform(F.array(parsed), only_value)[0]
+
+
+@dataclass(frozen=True)
+class Member:
+    """The value of one member. A missing member is like a null one."""
+
+    tagged: Column
+
+    @property
+    def is_null(self) -> Column:
+        return self.tagged.isNull()
+
+    @property
+    def is_string(self) -> Column:
+        return self.tagged.startswith(":")
+
+    @property
+    def number(self) -> Column:
+        """A number as it was written; null for any other kind."""
+        return F.when(self.tagged.endswith(":") & ~self.is_string, F.substring_index(self.tagged, ":", 1))
+
+    @property
+    def text(self) -> Column:
+        """A string's value, or any other value's JSON."""
+        other_kind = F.coalesce(self.number, _untagged(self.tagged))
+        return F.when(self.is_string, F.substr(self.tagged, F.lit(2))).otherwise(other_kind)
+
+    @property
+    def json(self) -> Column:
+        return F.when(self.is_null, "null").when(self.is_string, _in_quotes(self.text)).otherwise(self.text)
+
+    @property
+    def kind(self) -> Column:
+        """``null``, ``boolean``, ``string``, ``integer``, ``number``, ``object`` or ``array``."""
+        return (
+            F.when(self.is_null, "null")
+            .when(self.is_string, "string")
+            .when(self.tagged.startswith("{"), "object")
+            .when(self.tagged.startswith("["), "array")
+            .when(self.tagged.isin("true", "false"), "boolean")
+            .when(self.tagged.rlike("[.eE]"), "number")
+            .otherwise("integer")
         )
 
-        def only_value(it: Column) -> Column:
-            marker = F.get(it["values"], 1)["end_of_document"]
-            return F.when(it["unparsed"].isNull() & marker.isNotNull(), it["values"][0])
 
-        # Passing the result through a lambda names it, so that it is parsed once and not once per field.
-        return F.transform(F.array(parsed), only_value)[0]
+@dataclass(frozen=True)
+class Members:
+    """The members of an object, given the column that ``JsonReader.parse`` made of it."""
+
+    parsed: Column
 
-    def member_values(self, document: Column) -> Column:
-        """Map each member to a variant, which tells ``"5"`` from ``5``. Null if a nested object repeats a name."""
-        return self._parse(document, "map<string,variant>")
+    def __getitem__(self, name: str | Column) -> Member:
+        return Member(self.parsed[F.concat(F.lit(":"), F.lit(name))])
 
-    def typed_member(self, text: Column, value: Column, data_type: T.DataType) -> Column:
+    @property
+    def names(self) -> Column:
+        return F.array_distinct(F.transform(F.map_keys(self.parsed), lambda name: F.substr(name, F.lit(2))))
+
+    def as_json(self, names: Column) -> Column:
+        """An object of just the members with these names."""
+        members = F.transform(names, lambda name: F.concat(_in_quotes(name), F.lit(":"), self[name].json))
+        return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+
+
+@dataclass(frozen=True)
+class JsonReader:
+    """Reads objects under a flow's reader ``options``, whose names are in lower case."""
+
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def _leniencies(self) -> dict[str, str]:
+        return {name: "true" for name in _LENIENCIES if self.options.get(name.lower(), "").lower() == "true"}
+
+    def parse(self, document: Column) -> Column:
+        """A column for ``Members``; null unless given one object. What needs a leniency is first respelled by Spark."""
+        if not self._leniencies:
+            return _strict_members(document)
+        listed = F.from_json(F.concat(F.lit("["), document, F.lit("\n]")), "array<string>", _STRICT | self._leniencies)
+        respelled = F.when(~document.rlike(r"""^\s*["']"""), F.array_join(listed, ",", "null"))
+        return F.coalesce(_strict_members(document), _strict_members(respelled))
+
+    def typed(self, member: Member, data_type: T.DataType) -> Column:
         """One member as ``data_type``, or null if it is of another JSON kind or out of range. Strings take any."""
-        unquoted = F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), text)
         match data_type:
             case T.VariantType():
-                return value
+                return F.try_parse_json(F.when(~member.is_null, member.json))
             case T.BooleanType():
-                return F.when(text.isin("true", "false"), unquoted == "true")
-            case T.DecimalType():
-                # The variant keeps every digit as written, while the text has been through a double.
-                as_written = F.coalesce(value.try_cast(data_type), text.try_cast(data_type))
-                return F.when(unquoted.try_cast("double").isNotNull(), as_written)
-            case T.IntegralType() | T.FractionalType():
-                return unquoted.try_cast(data_type)
+                return F.when(member.kind == "boolean", member.tagged == "true")
+            case T.IntegralType() | T.DecimalType():
+                return member.number.try_cast(data_type)
+            case T.FractionalType() if "allowNonNumericNumbers" in self._leniencies:
+                is_special = member.text.isin("NaN", "Infinity", "-Infinity")
+                return F.when(is_special, member.text).otherwise(member.number).try_cast(data_type)
+            case T.FractionalType():
+                return finite(member.number.try_cast(data_type))
             case T.StructType() | T.MapType():
-                return self._parse(F.when(text.startswith("{"), unquoted), data_type)
+                return F.from_json(F.when(member.kind == "object", member.text), data_type, _STRICT)
             case T.ArrayType():
-                return self._parse(F.when(text.startswith("["), unquoted), data_type)
+                return F.from_json(F.when(member.kind == "array", member.text), data_type, _STRICT)
             case T.BinaryType():
-                return F.try_to_binary(text, F.lit("base64"))
-        return read_text(text, data_type, self.options)
+                return F.try_to_binary(member.text, F.lit("base64"))
+        return read_text(member.text, data_type, self.options)
 
 
 STRICT_JSON = JsonReader()
-
-
-def json_kind(text: Column, value: Column) -> Column:
-    """``null``, ``boolean``, ``string``, ``integer``, ``number``, ``object`` or ``array`` for one member."""
-    return (
-        F.when(text.isNull(), "null")
-        .when(F.schema_of_variant(value) == "STRING", "string")
-        .when(text.startswith("{"), "object")
-        .when(text.startswith("["), "array")
-        .when(text.isin("true", "false"), "boolean")
-        .when(text.rlike(r"^-?[0-9]+\z"), "integer")
-        .when(text.try_cast("double").isNotNull(), "number")
-        .otherwise("string")
-    )

@@ -66,5 +66,6 @@ def utc_period(instant: str | Column, grain: str) -> Column:
 
 
 def instant_sql(text: str) -> str:
-    """``parse_instant`` for the DuckDB statements with which jobs are tested. DuckDB must run in UTC."""
-    return f"CASE WHEN regexp_full_match({text}, '{_DATE_AND_TIME}{_ZONE}?') THEN try_cast({text} AS TIMESTAMPTZ) END"
+    """What DuckDB, running in UTC, makes of a time. It shares no pattern with ``parse_instant``, which it checks."""
+    has_shape = rf"regexp_full_match({text}, '\d{{4}}(-\d\d){{2}}[T ]\d\d(:\d\d){{2}}(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?')"
+    return f"CASE WHEN {has_shape} AND substr({text}, 12, 2) < '24' THEN try_cast({text} AS TIMESTAMPTZ) END"

@@ -10,7 +10,7 @@ from furrowlake.ingest.schemas import SchemaTracker
 from furrowlake.ingest.spec import Evolution, FlowSpec
 from furrowlake.ingest.stamps import Clock, stamped
 from furrowlake.operators.json_rows import RESCUE_SCHEMA
-from furrowlake.sources.files import FILE_FORMATS, LINEAGE_SCHEMA
+from furrowlake.sources.files import BATCH_LIMITS, FILE_FORMATS
 from furrowlake.storage.folders import Folder, escape_glob
 from furrowlake.storage.tables import Table
 from furrowlake.streaming.flows import Flow, Progress
@@ -20,33 +20,41 @@ class FileLoader:
     """Stores new files with their lineage, and keeps the table's columns in step with the flow's schema."""
 
     def __init__(self, spec: FlowSpec, table: Table, landing: str, schemas: Folder, clock: Clock):
-        self._source, self._sink = spec.source, spec.sink
+        self._options, self._sink, self._trigger = spec.source.options, spec.sink, spec.sink.schedule.arguments
+        if spec.sink.schedule.type == "once":
+            # Spark's own trigger of that name would also lift the bound on the file names that a batch collects.
+            self._options = {name: value for name, value in self._options.items() if name not in BATCH_LIMITS}
+            self._trigger = {"availableNow": True}
         self._table = table
         self._pattern = f"{escape_glob(landing)}/{spec.source.path}"
         self._format = FILE_FORMATS[spec.source.format]
         self._rescues = spec.source.evolution == Evolution.RESCUE
-        self._tracker = SchemaTracker(spec.source, schemas)
+        self._partition_column = spec.sink.partition.column if spec.sink.partition else None
+        self._tracker = SchemaTracker(spec.source, schemas, self._partition_column)
         self._clock = clock
+        self._damaged: list[str] = []
 
     def flow(self, progress: Progress) -> Flow:
-        return Flow(progress, self._open, self._store, self._sink.schedule.arguments)
+        return Flow(progress, self._open, self._store, self._trigger, self._damaged)
 
     def _open(self) -> DataFrame:
-        data_column = self._sink.partition.column if self._sink.partition else None
         # A table partitioned by an inferred column has to wait for the first files.
-        if data_column is None or data_column in self._tracker.schema.names:
+        if self._partition_column in (None, *self._tracker.schema.names):
             self._declare_table()
-        return self._format.stream(self._table.spark, self._pattern, self._source.options)
+        return self._format.select(self._table.spark.readStream, self._pattern, self._options)
 
     def _store(self, batch: DataFrame, token: str) -> None:
-        files = self._format(batch, self._source.options)
-        if self._tracker.admit(files) or not self._table.exists():
+        files = self._format(batch, self._options)
+        if self._tracker.admit(files, lambda: files.backlog(self._pattern)) or not self._table.exists():
             self._declare_table()
-        if (rows := files.rows(self._tracker.schema, self._rescues)) is not None:
+        if (rows := files.rows(self._tracker.written, self._rescues)) is not None:
             self._table.append_once(stamped(rows, self._clock(), self._sink.partition), token)
+        self._damaged += files.damaged
 
     def _declare_table(self) -> None:
         rescue_fields = StructType.fromDDL(RESCUE_SCHEMA) if self._rescues else []
-        fields = [*StructType.fromDDL(LINEAGE_SCHEMA), *self._tracker.schema, *rescue_fields]
-        blank = self._table.spark.range(0).select(*(F.lit(None).cast(it.dataType).alias(it.name) for it in fields))
+        lineage = StructType.fromDDL(", ".join(map(" ".join, self._format.lineage.items())))
+        fields = [*lineage, *self._tracker.listed, *rescue_fields]
+        nulls = (F.lit(None).cast(it.dataType).alias(it.name, metadata=it.metadata) for it in fields)
+        blank = self._table.spark.range(0).select(*nulls)
         self._table.declare(stamped(blank, datetime.now(UTC), self._sink.partition).schema)

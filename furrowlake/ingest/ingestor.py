@@ -15,7 +15,7 @@ from furrowlake.ingest.schemas import remembered_schema, type_kind
 from furrowlake.ingest.spec import FileSource, FlowSpec, SecretLookup, Spec, SpecError, load_spec, parse_spec
 from furrowlake.ingest.stamps import Clock
 from furrowlake.ingest.topic_flows import TopicLoader
-from furrowlake.session import side_by_side, small_frame
+from furrowlake.session import batched_file_listings, side_by_side, small_frame
 from furrowlake.sources.brokers import Broker, KafkaBroker
 from furrowlake.sources.files import landed_name
 from furrowlake.storage.folders import Folder
@@ -68,7 +68,8 @@ class Ingestor:
 
     def run(self, spec: Spec) -> list[FlowOutcome]:
         """Check the whole spec, run its flows side by side and wait for all. Raises ``FlowsFailed`` if any failed."""
-        return run_flows(self.flows(spec))
+        with batched_file_listings(self.spark):
+            return run_flows(self.flows(spec))
 
     def start(self, spec: Spec) -> list[RunningFlow]:
         """Check the whole spec and start its flows, without waiting."""
@@ -94,15 +95,16 @@ class Ingestor:
         return rows.withColumn("source_file", landed_name(Folder(self.spark, self.landing).path))
 
     def report(self, outcomes: Sequence[FlowOutcome]) -> DataFrame:
-        """One row per flow with its status, the rows that its table holds now, and its error if it failed."""
+        """One row per flow with its status, the rows that its table holds now, its error and the files it skipped."""
 
         def describe(outcome: FlowOutcome) -> tuple:
             table = self.namespace.table(outcome.flow)
             row_count = table.read().count() if table.exists() else 0
-            return outcome.flow, outcome.status, row_count, repr(outcome.error) if outcome.error else None
+            error_text = repr(outcome.error) if outcome.error else None
+            return outcome.flow, outcome.status, row_count, error_text, outcome.damaged_files
 
-        rows = side_by_side(self.spark, describe, outcomes)
-        return small_frame(self.spark, rows, "flow string, status string, row_count bigint, error_text string")
+        columns = "flow string, status string, row_count bigint, error_text string, damaged_files array<string>"
+        return small_frame(self.spark, side_by_side(self.spark, describe, outcomes), columns)
 
     def remembered_columns(self, names: Sequence[str]) -> DataFrame:
         """The stored schemas of these flows: one row per column, with its ``kind`` and its full ``data_type``."""

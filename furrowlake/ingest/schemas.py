@@ -1,6 +1,7 @@
 """The schema of a file flow: declared or inferred, remembered between runs, and evolved as its mode allows."""
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -8,8 +9,10 @@ from pyspark.sql import types as T
 
 from furrowlake.functions.casts import widens_to
 from furrowlake.ingest.spec import Evolution, FileSource
+from furrowlake.operators.json_rows import TooManyColumns
 from furrowlake.sources.files import BINARY_SCHEMA, FileBatch
 from furrowlake.storage.folders import Folder
+from furrowlake.storage.tables import UNDECIDED
 
 
 class SchemaDrift(RuntimeError):
@@ -76,9 +79,20 @@ def _settled(data_type: T.DataType) -> T.DataType:
     return data_type
 
 
+def _kept_open(data_type: T.DataType) -> T.DataType:
+    """Like ``_settled``, but a nested field that was only ever null is left out, to be added with its first value."""
+    match data_type:
+        case T.StructType():
+            valued = [field for field in data_type if field.dataType != T.NullType()] or data_type
+            return T.StructType([T.StructField(field.name, _kept_open(field.dataType)) for field in valued])
+        case T.ArrayType():
+            return T.ArrayType(_kept_open(data_type.elementType))
+    return _settled(data_type)
+
+
 def type_kind(data_type: T.DataType) -> str:
     """A type's name without its nested types. An object whose members are not yet known counts as a struct."""
-    return "struct" if isinstance(data_type, T.MapType) else data_type.simpleString().partition("<")[0]
+    return "struct" if isinstance(data_type, T.MapType) else _settled(data_type).simpleString().partition("<")[0]
 
 
 def remembered_schema(folder: Folder) -> T.StructType | None:
@@ -91,10 +105,12 @@ class SchemaTracker:
     """Holds the current ``schema`` of one flow. Each change is stored as a further numbered file in ``folder``.
 
     Declared and hinted columns keep their type, and values that do not fit become null or are rescued. An inferred
-    column takes the type of the first batch in which it occurs.
+    column takes the type that fits all files landed when it first has a value. Until then it has no type,
+    unless it is the ``partition_column``, which must be written from the start.
     """
 
-    def __init__(self, source: FileSource, folder: Folder):
+    def __init__(self, source: FileSource, folder: Folder, partition_column: str | None = None):
+        self._partition_column = partition_column
         self._mode = source.evolution
         self._folder = folder
         declared = BINARY_SCHEMA if source.format == "binaryFile" else source.schema
@@ -106,23 +122,58 @@ class SchemaTracker:
         self._established = bool(declared or remembered)
         self.schema = T.StructType(list({it.name: it for it in [*(remembered or []), *self._pinned]}.values()))
 
-    def admit(self, files: FileBatch) -> bool:
-        """Adapt the schema to a batch, and say whether it changed. Raises ``SchemaDrift`` if the mode forbids it."""
-        if self._established and self._mode in (Evolution.RESCUE, Evolution.IGNORE):
+    @property
+    def written(self) -> T.StructType:
+        """The columns that have a type, and so go into the table's files."""
+        return T.StructType([field for field in self.schema if field.dataType != T.NullType()])
+
+    @property
+    def listed(self) -> T.StructType:
+        """The columns as the table lists them. One without a type is text for now."""
+        written = set(self.written.names)
+        return T.StructType(
+            [
+                field if field.name in written else T.StructField(field.name, T.StringType(), metadata=UNDECIDED)
+                for field in self.schema
+            ]
+        )
+
+    def admit(self, files: FileBatch, backlog: Callable[[], FileBatch]) -> bool:
+        """Adapt the schema to a batch, and say whether it changed. Raises ``SchemaDrift`` if the mode forbids it.
+
+        A batch that may hold just some of the waiting files changes nothing before the whole ``backlog`` was consulted,
+        so that the schema does not depend on how many files a batch may have.
+        """
+        if self._established and not self._grows:
+            if self._mode == Evolution.FAIL:
+                self._refuse_new_columns(files)
             return False
-        found = files.schemas()
-        if self._established and self._mode == Evolution.FAIL:
-            if new := {it.name: it for schema in found for it in schema if it.name not in self.schema.names}:
-                raise NewColumns(_settled(T.StructType([new[name] for name in sorted(new)])))
-            return False
-
-        # A file format with real types can still widen a declared column, or conflict with it.
-        fixed = self._pinned.names if files.textual else self._hinted
-        open_columns = (T.StructType([field for field in schema if field.name not in fixed]) for schema in found)
-        merge = _Merge(textual=files.textual, widen=self._mode == Evolution.WIDEN, strict=self._grows)
-        evolved = _settled(merge(self.schema, reduce(replace(merge, widen=True), open_columns, T.StructType())))
-        if evolved == self.schema and (self._established or not any(found)):
+        evolved = self._evolved(files)
+        if files.may_be_partial and (evolved != self.schema or not self._established):
+            files = backlog()
+            evolved = self._evolved(files)
+        if evolved == self.schema and (self._established or not any(files.schemas())):
             return False
         self._folder.create_text(f"{len(self._folder.glob('*.json')):06d}.json", evolved.json())
         self.schema, self._established = evolved, True
         return True
+
+    def _refuse_new_columns(self, files: FileBatch) -> None:
+        try:
+            found = files.schemas(ignored=self.schema.names)
+        except TooManyColumns as error:
+            found = [error.first]
+        if new := {field.name: field for schema in found for field in schema}:
+            raise NewColumns(_settled(T.StructType([new[name] for name in sorted(new)])))
+
+    def _evolved(self, files: FileBatch) -> T.StructType:
+        # A file format with real types can still widen a declared column, or conflict with it.
+        found = files.schemas(ignored=self._pinned.names if files.textual else self._hinted)
+        merge = _Merge(textual=files.textual, widen=self._mode == Evolution.WIDEN, strict=self._grows)
+        merged = merge(self.schema, reduce(replace(merge, widen=True), found, T.StructType()))
+        if not self._grows:
+            return _settled(merged)
+        undecided = {it.name for it in merged if it.dataType == T.NullType()} - {self._partition_column}
+        return T.StructType(
+            [it if it.name in undecided else T.StructField(it.name, _kept_open(it.dataType)) for it in merged]
+        )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from furrowlake.functions.columns import quoted
 from furrowlake.functions.times import utc_date
 from furrowlake.ingest.spec import Partition
+from furrowlake.storage.tables import BATCH
 
 INGESTED_AT = "_ingested_at"
 
@@ -35,6 +36,6 @@ def stamped(rows: DataFrame, moment: datetime, partition: Partition | None = Non
         derived = {partition.name: F.year(utc_date(stamp))}
     elif partition and partition.type == "year_month":
         derived = {partition.name: F.date_format(utc_date(stamp), "yyyy-MM")}
-    names = _distinct_names(rows.columns, reserved=[INGESTED_AT, *derived])
+    names = _distinct_names(rows.columns, reserved=[INGESTED_AT, BATCH, *derived])
     before, after = map(quoted, names[:position]), map(quoted, names[position:])
     return rows.toDF(*names).select(*before, stamp.alias(INGESTED_AT), *after).withColumns(derived)

@@ -12,7 +12,7 @@ from furrowlake.sources.exports import APP_EVENTS
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow
-from furrowlake.streaming.keyed_tables import KeyedTable, content
+from furrowlake.streaming.keyed_tables import KeyedTable
 
 TIME_TO_BUY = HOUR
 
@@ -51,7 +51,6 @@ class AbandonedCarts(KeyedTable):
             lake,
             lake.gold.table("abandoned_carts", TableKind.STREAMING),
             keys=["session_id"],
-            time="last_cart_ts",
             summarise=self._cart_facts,
             derive=lambda facts: abandoned_carts(facts, self._now),
         )
@@ -70,7 +69,7 @@ class AbandonedCarts(KeyedTable):
     def touched_keys(self, new_facts: DataFrame) -> DataFrame:
         before = constant_of(new_facts, F.min("clock_before"))
         falling_due = self.log.read().where(F.col("event_ts") >= shifted(before, -TIME_TO_BUY))
-        return super().touched_keys(new_facts.unionByName(falling_due))
+        return new_facts.unionByName(falling_due)
 
 
 def abandoned_carts_flow(lake: Lakehouse) -> Flow:
@@ -81,7 +80,7 @@ def abandoned_carts_flow(lake: Lakehouse) -> Flow:
 def stream_abandoned_carts(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
     """Stream events run by run into a list of abandoned carts. A late purchase withdraws its session."""
     lake = backfill(spark, data_dir, [APP_EVENTS], abandoned_carts_flow, runs=runs)
-    return content(lake.gold.table("abandoned_carts"))
+    return lake.gold.table("abandoned_carts").read()
 
 
 ABANDONED_CARTS_SQL = f"""

@@ -1,4 +1,4 @@
-"""``customer_360``, refreshed incrementally from new events and the edits of ``orders_current``.
+"""``customer_360``, refreshed incrementally from new events and the edits of ``orders_curated``.
 
 An edit retracts an order's former row as well as adding its new one, so a customer who loses an order is touched too.
 """
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.changes import WEIGHT
 from furrowlake.operators.sieve import KeySieve
-from furrowlake.silver.events import event_stream
-from furrowlake.silver.orders import current_orders_flow, order_edit_stream
+from furrowlake.silver.events import curated_events_flow, curated_events_table
+from furrowlake.silver.orders import order_edit_stream, order_history_flow
 from furrowlake.sources.exports import APP_EVENTS, ORDER_CHANGES
+from furrowlake.storage.folders import Folder
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow
-from furrowlake.streaming.keyed_tables import KeyedTable, Scope, content
+from furrowlake.streaming.keyed_tables import KeyedTable
 
 
 def adjustments(order_edits: DataFrame, events: DataFrame) -> DataFrame:
@@ -59,36 +60,32 @@ def figures_of(amounts: DataFrame) -> DataFrame:
 
 
 class LiveCustomers(KeyedTable):
-    """The stored view, partitioned by last activity so that dormant customers are left alone.
+    """The stored view.
 
     A batch is added to the stored figures. Only a maximum cannot be taken back, so the log is consulted just for the
     customers who lose an order without gaining a later one.
     """
 
     def __init__(self, lake: Lakehouse):
-        super().__init__(
-            lake,
-            lake.gold.table("customer_360_live", TableKind.MATERIALIZED),
-            keys=["customer_id"],
-            time=F.greatest("last_order_ts", "last_event_ts"),
-            summarise=_netted,
-            derive=figures_of,
-        )
+        table = lake.gold.table("customer_360", TableKind.MATERIALIZED)
+        super().__init__(lake, table, keys=["customer_id"], summarise=_netted, derive=figures_of)
 
-    def scope(self, new_facts: DataFrame, facts: DataFrame, stored: DataFrame) -> Scope:
+    def resumed(self, new_facts: DataFrame, facts: DataFrame, stale: DataFrame) -> DataFrame:
         latest_move = F.max_by("total_orders", "last_order_ts").alias("latest_move")
         moves = new_facts.where("total_orders <> 0").groupBy("customer_id").agg(latest_move)
         set_back = KeySieve(moves.where("latest_move < 0"), ["customer_id"])
-        adjusted = stored.select(new_facts.columns).union(new_facts)
-        return Scope(F.lit(True), set_back.caught(facts).union(set_back.missed(adjusted)))
+        return set_back.caught(facts).union(set_back.missed(stale.select(new_facts.columns).union(new_facts)))
 
 
 def live_customers_flow(lake: Lakehouse) -> Flow:
-    """Maintains ``customer_360_live``. Run it after ``current_orders_flow``."""
-    return LiveCustomers(lake).flow(adjustments(order_edit_stream(lake), event_stream(lake)))
+    """Maintains ``customer_360``. Run it after the flows of ``orders_curated`` and ``events_curated``."""
+    customers = LiveCustomers(lake)
+    events = curated_events_table(lake).stream(follower=Folder(lake.spark, customers.progress.folder))
+    return customers.flow(adjustments(order_edit_stream(lake), events))
 
 
 def customer_360_incremental(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
     """Build the customer view run by run, recomputing only the customers that each run touches."""
-    lake = backfill(spark, data_dir, [APP_EVENTS, ORDER_CHANGES], current_orders_flow, live_customers_flow, runs=runs)
-    return content(lake.gold.table("customer_360_live"))
+    silver_flows = [curated_events_flow, order_history_flow]
+    lake = backfill(spark, data_dir, [APP_EVENTS, ORDER_CHANGES], silver_flows, live_customers_flow, runs=runs)
+    return lake.gold.table("customer_360").read()

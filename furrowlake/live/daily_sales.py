@@ -1,23 +1,23 @@
-"""``daily_sales_summary``, refreshed incrementally from the edits of ``orders_current``."""
+"""``daily_sales_summary``, refreshed incrementally from the edits of ``orders_curated``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
-from furrowlake.functions.times import DAY, floor_instant, utc_date
+from furrowlake.functions.times import utc_date
 from furrowlake.operators.changes import WEIGHT
-from furrowlake.silver.orders import current_orders_flow, order_edit_stream
+from furrowlake.silver.orders import order_edit_stream, order_history_flow
 from furrowlake.sources.exports import ORDER_CHANGES
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow
-from furrowlake.streaming.keyed_tables import KeyedTable, content
+from furrowlake.streaming.keyed_tables import KeyedTable
 
 
 def sales_adjustments(order_edits: DataFrame) -> DataFrame:
     """What each edit adds to its day. An order that changes is retracted from the day of its former change."""
     return order_edits.select(
-        floor_instant("op_ts", DAY).alias("day_start"),
+        utc_date("op_ts").alias("sales_day"),
         "customer_id",
         F.col(WEIGHT).alias("orders"),
         (F.col(WEIGHT) * F.col("item_count").cast("bigint")).alias("items"),
@@ -28,7 +28,7 @@ def sales_adjustments(order_edits: DataFrame) -> DataFrame:
 def _per_customer(adjustments: DataFrame) -> DataFrame:
     """Sums per day and customer: the least from which distinct customers can be counted after retractions."""
     sums = (F.sum(name).alias(name) for name in ("orders", "items", "revenue"))
-    return adjustments.groupBy("day_start", "customer_id").agg(*sums)
+    return adjustments.groupBy("sales_day", "customer_id").agg(*sums)
 
 
 def sales_of(adjustments: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def sales_of(adjustments: DataFrame) -> DataFrame:
     return (
         _per_customer(adjustments)
         .where("orders > 0")
-        .groupBy("day_start", utc_date("day_start").alias("sales_day"))
+        .groupBy("sales_day")
         .agg(
             orders.alias("total_orders"),
             F.count("customer_id").alias("customers"),
@@ -49,12 +49,12 @@ def sales_of(adjustments: DataFrame) -> DataFrame:
 
 
 def live_sales_flow(lake: Lakehouse) -> Flow:
-    """Maintains ``daily_sales_live``, reading only the days that a batch edits. Run after ``current_orders_flow``."""
+    """Maintains ``daily_sales_summary``, reading only the days that a batch edits. Run it after the history's flow."""
     sales = KeyedTable(
         lake,
-        lake.gold.table("daily_sales_live", TableKind.MATERIALIZED),
-        keys=["day_start"],
-        time="day_start",
+        lake.gold.table("daily_sales_summary", TableKind.MATERIALIZED),
+        keys=["sales_day"],
+        time="sales_day",
         summarise=_per_customer,
         derive=sales_of,
     )
@@ -63,5 +63,5 @@ def live_sales_flow(lake: Lakehouse) -> Flow:
 
 def daily_sales_incremental(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
     """Build the daily sales view run by run, recomputing only the days that orders join or leave."""
-    lake = backfill(spark, data_dir, [ORDER_CHANGES], current_orders_flow, live_sales_flow, runs=runs)
-    return content(lake.gold.table("daily_sales_live")).drop("day_start")
+    lake = backfill(spark, data_dir, [ORDER_CHANGES], order_history_flow, live_sales_flow, runs=runs)
+    return lake.gold.table("daily_sales_summary").read()

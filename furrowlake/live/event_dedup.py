@@ -4,32 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
+from furrowlake.operators.layout import by_day, on_days_of
 from furrowlake.operators.sieve import KeySieve
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
 from furrowlake.sources.exports import APP_EVENTS
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow, Progress
-from furrowlake.streaming.keyed_tables import PERIOD, content, gathered, period_of, periods_in
 
 
 def distinct_events_flow(lake: Lakehouse) -> Flow:
     """Appends each event to ``events_distinct`` when it first arrives. Copies are equal in all seven fields.
 
     A copy may come at any later time, so nothing can be forgotten. The table itself is therefore the state. Only
-    the periods in which a batch's events happened are read, and only events of a matching id and time are shuffled.
+    the days on which a batch's events happened are read, and only events of a matching id and time are shuffled.
     """
-    events = event_stream(lake).withColumn(PERIOD, period_of("event_ts", lake.grain))
-    table = lake.silver.table("events_distinct", TableKind.STREAMING, partition_by=PERIOD).declare(events.schema)
+    events = event_stream(lake)
+    table = lake.silver.table("events_distinct", TableKind.STREAMING).declare(events.schema)
 
     def store(batch: DataFrame, token: str) -> None:
         sightings = batch.withColumn("is_new", F.lit(True))
-        if table.has_files():
-            stored = table.read().where(F.col(PERIOD).isin(periods_in(batch)))
+        if table.batches():
+            stored = table.read().where(on_days_of(batch, "event_ts"))
             suspects = KeySieve(batch, ["event_id", "event_ts"]).caught(stored)
             sightings = sightings.unionByName(suspects.withColumn("is_new", F.lit(False)))
         unseen = sightings.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
-        table.append_once(gathered(unseen, "event_ts"), token)
+        table.append_once(by_day(unseen, "event_ts"), token)
 
     return Flow(Progress.of(table, lake.meta), lambda: events, store)
 
@@ -37,7 +37,7 @@ def distinct_events_flow(lake: Lakehouse) -> Flow:
 def stream_event_dedup(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
     """Stream events run by run, storing each distinct one once however late its copies come."""
     lake = backfill(spark, data_dir, [APP_EVENTS], distinct_events_flow, runs=runs)
-    return content(lake.silver.table("events_distinct"))
+    return lake.silver.table("events_distinct").read()
 
 
 DISTINCT_EVENTS_SQL = f"SELECT DISTINCT * FROM ({CLEAN_EVENTS_SQL})"

@@ -3,43 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
-from furrowlake.functions.times import DAY, floor_instant, utc_midnight
+from furrowlake.functions.times import utc_date
 from furrowlake.gold.fields import conditions_by_day
-from furrowlake.silver.sensors import reading_stream
-from furrowlake.silver.weather import forecast_stream
+from furrowlake.silver.sensors import curated_readings_flow
+from furrowlake.silver.weather import curated_forecasts_flow
 from furrowlake.sources.exports import SENSOR_READINGS, WEATHER_FORECASTS
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow
-from furrowlake.streaming.keyed_tables import KeyedTable, content
+from furrowlake.streaming.keyed_tables import KeyedTable
 
 
 def readings_and_forecasts(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Both in one frame with the ``day_start`` of the day that they describe. Only readings have an ``event_ts``."""
+    """Both in one frame with the ``field_day`` that they describe. Only readings have an ``event_ts``."""
     measures = readings.select("field_id", "event_ts", "temperature", "humidity", "ph")
-    measured = measures.withColumn("day_start", floor_instant("event_ts", DAY))
-    expected = forecasts.withColumn("day_start", floor_instant("forecast_ts", DAY))
-    return measured.unionByName(expected, allowMissingColumns=True).dropna(subset=["field_id", "day_start"])
+    measured = measures.withColumn("field_day", utc_date("event_ts"))
+    expected = forecasts.withColumn("field_day", utc_date("forecast_ts"))
+    return measured.unionByName(expected, allowMissingColumns=True).dropna(subset=["field_id", "field_day"])
 
 
 def _conditions(both: DataFrame) -> DataFrame:
-    days = conditions_by_day(both.where("event_ts IS NOT NULL"), both.where("event_ts IS NULL"))
-    return days.withColumn("day_start", utc_midnight("field_day"))
+    return conditions_by_day(both.where("event_ts IS NOT NULL"), both.where("event_ts IS NULL"))
 
 
 def live_conditions_flow(lake: Lakehouse) -> Flow:
-    """Maintains ``field_conditions_live``. A newer forecast replaces the older one in the figures of its day."""
+    """Maintains ``field_conditions``. A newer forecast replaces the older one in the figures of its day."""
     conditions = KeyedTable(
         lake,
-        lake.gold.table("field_conditions_live", TableKind.MATERIALIZED),
-        keys=["field_id", "day_start"],
-        time="day_start",
+        lake.gold.table("field_conditions", TableKind.MATERIALIZED),
+        keys=["field_id", "field_day"],
+        time="field_day",
         derive=_conditions,
     )
-    return conditions.flow(readings_and_forecasts(reading_stream(lake), forecast_stream(lake)))
+    readings, forecasts = (lake.silver.table(name).stream() for name in ("sensor_curated", "weather_curated"))
+    return conditions.flow(readings_and_forecasts(readings, forecasts))
 
 
 def field_conditions_incremental(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
     """Build the field view run by run, recomputing only the fields and days that get a new reading or forecast."""
-    lake = backfill(spark, data_dir, [SENSOR_READINGS, WEATHER_FORECASTS], live_conditions_flow, runs=runs)
-    return content(lake.gold.table("field_conditions_live")).drop("day_start")
+    datasets, silver_flows = [SENSOR_READINGS, WEATHER_FORECASTS], [curated_readings_flow, curated_forecasts_flow]
+    lake = backfill(spark, data_dir, datasets, silver_flows, live_conditions_flow, runs=runs)
+    return lake.gold.table("field_conditions").read()

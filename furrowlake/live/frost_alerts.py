@@ -1,17 +1,18 @@
 """Frost alerts per probe. They open and close at different temperatures, so they do not flap around freezing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
-from furrowlake.functions.columns import constant_of
+from furrowlake.operators.joins import lookup
 from furrowlake.operators.ordered import Series, max_before
+from furrowlake.operators.sieve import SINCE
 from furrowlake.silver.sensors import VALID_READINGS_SQL, reading_stream
 from furrowlake.sources.exports import SENSOR_READINGS
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow
-from furrowlake.streaming.keyed_tables import KeyedTable, Scope, content
+from furrowlake.streaming.keyed_tables import KeyedTable
 
 OPENS_AT_CELSIUS = 0
 CLOSES_AT_CELSIUS = 2
@@ -43,17 +44,18 @@ def frost_alerts(readings: DataFrame) -> DataFrame:
 
 
 class FrostAlerts(KeyedTable):
-    """The stored alerts. Those that closed before a batch's earliest reading are settled, and their points unread."""
+    """The stored alerts. Those that closed before their probe's earliest new reading are settled."""
 
     def __init__(self, lake: Lakehouse):
         table = lake.gold.table("frost_alerts", TableKind.STREAMING)
-        super().__init__(lake, table, keys=["sensor_id"], time="opened_at", derive=frost_alerts)
+        super().__init__(lake, table, keys=["sensor_id"], position="event_ts", derive=frost_alerts)
 
-    def scope(self, new_facts: DataFrame, facts: DataFrame, stored: DataFrame) -> Scope:
-        earliest = constant_of(new_facts, F.min("event_ts"))
-        unsettled = F.isnull("closed_at") | (F.col("closed_at") >= earliest)
-        since = F.least(earliest, constant_of(stored.where(unsettled), F.min("opened_at")))
-        return Scope(unsettled, facts.where(F.col("event_ts") >= since))
+    def unsettled(self) -> Column:
+        return F.isnull("closed_at") | (F.col("closed_at") >= F.col(SINCE))
+
+    def resumed(self, new_facts: DataFrame, facts: DataFrame, stale: DataFrame) -> DataFrame:
+        reopened = stale.groupBy("sensor_id").agg(F.min("opened_at").alias("opened_at"))
+        return lookup(facts, reopened, ["sensor_id"]).where(F.col("event_ts") >= F.least(SINCE, "opened_at"))
 
 
 def frost_alerts_flow(lake: Lakehouse) -> Flow:
@@ -64,7 +66,7 @@ def frost_alerts_flow(lake: Lakehouse) -> Flow:
 def stream_field_alerts(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
     """Stream readings run by run into frost alerts. A late reading revises the alerts around it."""
     lake = backfill(spark, data_dir, [SENSOR_READINGS], frost_alerts_flow, runs=runs)
-    return content(lake.gold.table("frost_alerts"))
+    return lake.gold.table("frost_alerts").read()
 
 
 FROST_ALERTS_SQL = f"""

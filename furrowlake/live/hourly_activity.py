@@ -10,7 +10,7 @@ from furrowlake.sources.exports import APP_EVENTS
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow
-from furrowlake.streaming.keyed_tables import KeyedTable, content
+from furrowlake.streaming.keyed_tables import KeyedTable
 
 _HOUR_AND_CHANNEL = ("hour_start", "channel")
 
@@ -47,7 +47,7 @@ def hourly_activity_flow(lake: Lakehouse) -> Flow:
 def stream_hourly_activity(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
     """Stream events run by run into hourly counts. A late event corrects its own hour, however old."""
     lake = backfill(spark, data_dir, [APP_EVENTS], hourly_activity_flow, runs=runs)
-    return content(lake.gold.table("hourly_activity"))
+    return lake.gold.table("hourly_activity").read()
 
 
 ACTIVITY_BY_HOUR_SQL = f"""

@@ -2,18 +2,20 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.functions.times import floor_instant, shifted
+from furrowlake.operators.joins import lookup
+from furrowlake.session import cut_lineage
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
 from furrowlake.silver.orders import VALID_CHANGES_SQL, change_stream
 from furrowlake.sources.exports import APP_EVENTS, ORDER_CHANGES
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow
-from furrowlake.streaming.keyed_tables import KeyedTable, content
+from furrowlake.streaming.keyed_tables import KeyedTable
 
 MAX_ORDER_DELAY = timedelta(minutes=10)
 CELL = "purchase_cell"
@@ -40,13 +42,28 @@ def purchases_and_orders(events: DataFrame, changes: DataFrame) -> DataFrame:
     return purchases.unionByName(orders, allowMissingColumns=True)
 
 
-def match_purchases(both: DataFrame) -> DataFrame:
-    """Each distinct purchase with every order that its customer placed soon after, or with nulls."""
-    purchases = both.select(*_CUSTOMER_AND_CELL, "purchase_ts").dropna().distinct().alias("purchase")
-    orders = both.select(*_CUSTOMER_AND_CELL, "order_id", "order_ts").dropna().distinct().alias("order")
-    same_cell = [F.col(f"purchase.{key}") == F.col(f"order.{key}") for key in _CUSTOMER_AND_CELL]
+def match_purchases(both: DataFrame, pairs_per_task: int = 1_000_000) -> DataFrame:
+    """Each distinct purchase with every order that its customer placed soon after, or with nulls.
+
+    Where a cell has more than ``pairs_per_task`` pairs to compare, its purchases are dealt over several tasks, each of
+    which gets all its orders.
+    """
+    distinct = cut_lineage(both.select(*_CUSTOMER_AND_CELL, "purchase_ts", "order_id", "order_ts").distinct())
+    tasks = F.ceil(F.count("purchase_ts") * F.count("order_ts") / pairs_per_task).alias("tasks")
+    crowded = distinct.groupBy(*_CUSTOMER_AND_CELL).agg(tasks).where("tasks > 1")
+    rows, keys = lookup(distinct, crowded, _CUSTOMER_AND_CELL).fillna(1, ["tasks"]), [*_CUSTOMER_AND_CELL, "salt"]
+
+    def side(salt: Column, *columns: str) -> DataFrame:
+        # Without a number, Spark would merge partitions by their input, which says nothing of their pairs.
+        chosen = rows.dropna(subset=columns).withColumn("salt", salt).select(*keys, *columns)
+        return chosen.repartition(both.sparkSession.sparkContext.defaultParallelism, *keys)
+
+    purchases = side(F.pmod(F.xxhash64("purchase_ts"), "tasks"), "purchase_ts").alias("purchase")
+    orders = side(F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)), "order_id", "order_ts").alias("order")
+    same_task = [F.col(f"purchase.{key}") == F.col(f"order.{key}") for key in keys]
     in_time = F.col("order_ts").between(F.col("purchase_ts"), shifted("purchase_ts", MAX_ORDER_DELAY))
-    return purchases.join(orders, [*same_cell, in_time], "left").select("purchase.*", "order_id", "order_ts")
+    pairs = purchases.join(orders, [*same_task, in_time], "left")
+    return pairs.select("purchase.*", "order_id", "order_ts").drop("salt")
 
 
 def purchase_matches_flow(lake: Lakehouse) -> Flow:
@@ -64,7 +81,7 @@ def purchase_matches_flow(lake: Lakehouse) -> Flow:
 def stream_purchase_order_match(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
     """Match app purchases with new orders run by run. A late order withdraws its purchase's unmatched row."""
     lake = backfill(spark, data_dir, [APP_EVENTS, ORDER_CHANGES], purchase_matches_flow, runs=runs)
-    return content(lake.gold.table("purchase_matches")).drop(CELL)
+    return lake.gold.table("purchase_matches").read().drop(CELL)
 
 
 PURCHASE_MATCHES_SQL = f"""

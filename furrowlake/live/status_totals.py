@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.operators.changes import WEIGHT
-from furrowlake.silver.orders import CURRENT_ORDERS_SQL, current_orders_flow, order_edit_stream
+from furrowlake.silver.orders import CURRENT_ORDERS_SQL, order_edit_stream, order_history_flow
 from furrowlake.sources.exports import ORDER_CHANGES
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
-from furrowlake.streaming.flows import Flow, Progress
+from furrowlake.streaming.flows import Flow
+from furrowlake.streaming.keyed_tables import KeyedTable
 
 
 def _summed(amounts: DataFrame) -> DataFrame:
@@ -19,10 +20,9 @@ def _summed(amounts: DataFrame) -> DataFrame:
 
 
 def status_totals_flow(lake: Lakehouse) -> Flow:
-    """Maintains ``status_totals`` from the edits of ``orders_current``, without reading any unchanged order.
+    """Maintains ``status_totals`` from the edits of ``orders_curated``, without reading any unchanged order.
 
-    A removed row counts negatively, which takes an order out of its former group. Each batch books its adjustments
-    once in a small ledger, and the totals are that ledger's sums, so a replayed batch changes nothing.
+    A removed row counts negatively, which takes an order out of its former group.
     """
     adjustments = order_edit_stream(lake).select(
         "sales_channel",
@@ -30,20 +30,19 @@ def status_totals_flow(lake: Lakehouse) -> Flow:
         F.col(WEIGHT).alias("order_count"),
         (F.col(WEIGHT) * F.col("order_total_eur")).alias("value_eur"),
     )
-    schema = _summed(adjustments).schema
-    ledger = lake.gold.table("status_totals_ledger", TableKind.STATE).declare(schema)
-    totals = lake.gold.table("status_totals", TableKind.STREAMING).declare(schema)
-
-    def store(batch: DataFrame, token: str) -> None:
-        ledger.append_once(_summed(batch), token)
-        totals.overwrite(_summed(ledger.read()).where("order_count > 0"))
-
-    return Flow(Progress.of(totals, lake.meta), lambda: adjustments, store)
+    totals = KeyedTable(
+        lake,
+        lake.gold.table("status_totals", TableKind.STREAMING),
+        keys=["sales_channel", "order_status"],
+        summarise=_summed,
+        derive=lambda amounts: _summed(amounts).where("order_count > 0"),
+    )
+    return totals.flow(adjustments)
 
 
 def stream_status_totals(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
     """Stream order changes run by run into totals of the orders that exist now."""
-    lake = backfill(spark, data_dir, [ORDER_CHANGES], current_orders_flow, status_totals_flow, runs=runs)
+    lake = backfill(spark, data_dir, [ORDER_CHANGES], order_history_flow, status_totals_flow, runs=runs)
     return lake.gold.table("status_totals").read()
 
 

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
-from furrowlake.functions.columns import constant_of
 from furrowlake.functions.times import floor_instant, shifted
 from furrowlake.operators.ordered import Series, max_before
+from furrowlake.operators.sieve import SINCE
 from furrowlake.silver.events import CLEAN_EVENTS_SQL, event_stream
 from furrowlake.sources.exports import APP_EVENTS
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow
-from furrowlake.streaming.keyed_tables import KeyedTable, Scope, content
+from furrowlake.streaming.keyed_tables import KeyedTable
 
 MAX_IDLE = timedelta(minutes=30)
 
@@ -55,21 +55,23 @@ def visits_of(spans: DataFrame) -> DataFrame:
 
 
 class Visits(KeyedTable):
-    """The stored visits. New spans are chained to the visits that they can reach, so the log only serves recovery."""
+    """The stored visits. New spans are chained to the visits that they can reach, so older spans are never read."""
 
     def __init__(self, lake: Lakehouse):
         super().__init__(
             lake,
             lake.gold.table("customer_visits", TableKind.STREAMING),
             keys=["customer_id"],
-            time="visit_start",
+            position="visit_start",
             summarise=activity_spans,
             derive=visits_of,
         )
 
-    def scope(self, new_facts: DataFrame, facts: DataFrame, stored: DataFrame) -> Scope:
-        in_reach = F.col("visit_end") >= shifted(constant_of(new_facts, F.min("visit_start")), -MAX_IDLE)
-        return Scope(in_reach, stored.where(in_reach).select(new_facts.columns).union(new_facts))
+    def unsettled(self) -> Column:
+        return F.col("visit_end") >= shifted(SINCE, -MAX_IDLE)
+
+    def resumed(self, new_facts: DataFrame, facts: DataFrame, stale: DataFrame) -> DataFrame:
+        return stale.select(new_facts.columns).union(new_facts)
 
 
 def visits_flow(lake: Lakehouse) -> Flow:
@@ -80,7 +82,7 @@ def visits_flow(lake: Lakehouse) -> Flow:
 def stream_customer_visits(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
     """Stream events run by run into visits. A late event can extend a stored visit or join two."""
     lake = backfill(spark, data_dir, [APP_EVENTS], visits_flow, runs=runs)
-    return content(lake.gold.table("customer_visits"))
+    return lake.gold.table("customer_visits").read()
 
 
 VISITS_SQL = f"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from furrowlake.functions.columns import column
 from furrowlake.functions.times import shifted
 from furrowlake.operators.ordered import Series, max_before, sum_before
+from furrowlake.session import cut_lineage
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -40,7 +41,7 @@ def as_of_join(
     """
     known = facts.select(*keys, column(known_from).alias(at), F.struct(*values).alias("_fact"))
     asked = rows.select(*keys, at, F.lit(True).alias("_asked"))
-    timeline = (
+    timeline = cut_lineage(
         known.unionByName(asked, allowMissingColumns=True)
         .dropna(subset=[*keys, at])
         .groupBy(*keys, at)
@@ -78,7 +79,7 @@ def trailing_sums(
 
     changes = [steps(column(point_time), 1)] + ([steps(shifted(point_time, span), -1)] if span else [])
     asked = rows.select(*keys, at, F.lit(True).alias("_asked"))
-    timeline = (
+    timeline = cut_lineage(
         points.select(*keys, F.inline(F.array(*changes)))
         .unionByName(asked, allowMissingColumns=True)
         .dropna(subset=[*keys, at])

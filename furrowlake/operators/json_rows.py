@@ -1,7 +1,7 @@
 """Columns and schemas from a text column that holds one JSON object per row."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,20 +21,26 @@ from pyspark.sql.types import (
 )
 
 from furrowlake.functions.columns import column
-from furrowlake.functions.json_objects import STRICT_JSON, JsonReader, json_kind
+from furrowlake.functions.json_objects import STRICT_JSON, JsonReader, Members
 
 RESCUE_SCHEMA = "_malformed boolean, _rescued_fields string, _rescued_data string"
 
 MAX_COLUMNS = 10_000
 
-_TEXTS = "_member_texts"
-_VALUES = "_member_values"
+_PARSED = "_parsed_members"
 _LOST = "_lost_members"
 
 
-def _parsed(rows: DataFrame, document: str, reader: JsonReader) -> DataFrame:
-    text = column(document)
-    return rows.withColumns({_TEXTS: reader.member_texts(text), _VALUES: reader.member_values(text)})
+class TooManyColumns(ValueError):
+    """Objects have more member names than a table should have columns. ``first`` is the schema of the first of them."""
+
+    def __init__(self, first: StructType):
+        super().__init__(f"There are over {len(first)} new member names. Raise maxColumns, or declare a schema.")
+        self.first = first
+
+
+def _parsed(rows: DataFrame, document: str, reader: JsonReader) -> tuple[DataFrame, Members]:
+    return rows.withColumn(_PARSED, reader.parse(column(document))), Members(F.col(_PARSED))
 
 
 def spread_members(
@@ -45,70 +51,69 @@ def spread_members(
     With ``rescue``, the columns of ``RESCUE_SCHEMA`` keep what would otherwise be lost: undeclared members, values
     that do not fit their column, and the whole text of a document that is not one JSON object.
     """
-    texts, values = F.col(_TEXTS), F.col(_VALUES)
-    typed = {it.name: reader.typed_member(texts[it.name], values[it.name], it.dataType) for it in schema}
+    parsed, members = _parsed(rows, document, reader)
+    typed = {field.name: reader.typed(members[field.name], field.dataType) for field in schema}
     columns = [*map(column, rows.columns), *(value.alias(name) for name, value in typed.items())]
-    parsed = _parsed(rows, document, reader)
     if not rescue:
         return parsed.select(*columns)
-    marked = parsed.withColumn(_LOST, _lost_names(schema, typed))
-    return marked.select(*columns, *_rescue_columns(column(document), reader))
+    malformed, has_lost = F.isnull(_PARSED), F.size(_LOST) > 0
+    return parsed.withColumn(_LOST, _lost_names(members, schema, typed)).select(
+        *columns,
+        malformed.alias("_malformed"),
+        F.when(has_lost, F.array_join(_LOST, ",")).alias("_rescued_fields"),
+        F.when(malformed, column(document)).when(has_lost, members.as_json(F.col(_LOST))).alias("_rescued_data"),
+    )
 
 
-def _lost_names(schema: StructType, typed: Mapping[str, Column]) -> Column:
+def _lost_names(members: Members, schema: StructType, typed: Mapping[str, Column]) -> Column:
     """The sorted names of the members that are undeclared, or whose value does not fit its ``typed`` column."""
-    texts = F.col(_TEXTS)
-    undeclared = F.filter(F.map_keys(texts), lambda name: ~name.isin(schema.names))
+    undeclared = F.filter(members.names, lambda name: ~name.isin(schema.names))
     mistyped = (
-        F.when(texts[field.name].isNotNull() & typed[field.name].isNull(), field.name)
+        F.when(~members[field.name].is_null & typed[field.name].isNull(), field.name)
         for field in schema
         if field.dataType != StringType()
     )
-    return F.sort_array(F.array_distinct(F.concat(undeclared, F.array_compact(F.array(*mistyped)))))
-
-
-def _rescue_columns(document: Column, reader: JsonReader) -> list[Column]:
-    malformed, has_lost = F.isnull(_TEXTS), F.size(_LOST) > 0
-    # Parsed again here, so that an all-text schema pays for variants only in the rows that drift.
-    lost_members = F.map_filter(reader.member_values(document), lambda name, _: F.array_contains(_LOST, name))
-    rescued = F.when(malformed, document).when(has_lost, F.coalesce(F.to_json(lost_members), document))
-    return [
-        malformed.alias("_malformed"),
-        F.when(has_lost, F.array_join(_LOST, ",")).alias("_rescued_fields"),
-        rescued.alias("_rescued_data"),
-    ]
+    return F.sort_array(F.concat(undeclared, F.array_compact(F.array(*mistyped))))
 
 
 def list_members(rows: DataFrame, document: str, reader: JsonReader = STRICT_JSON) -> DataFrame:
-    """One row per top-level member of each object, with ``member_name``, ``json_kind``, ``text`` and ``value``."""
+    """One row per top-level member of each object, with ``member_name``, ``json_kind`` and ``text``."""
     others = [column(name) for name in rows.columns if name != document]
-    name = F.col("member_name")
-    text, value = F.col(_TEXTS)[name], F.col(_VALUES)[name]
-    return (
-        _parsed(rows, document, reader)
-        .withColumn("member_name", F.explode(F.array_distinct(F.map_keys(_TEXTS))))
-        .select(*others, name, json_kind(text, value).alias("json_kind"), text.alias("text"), value.alias("value"))
-    )
-
-
-def infer_schema(rows: DataFrame, document: str, reader: JsonReader = STRICT_JSON) -> StructType:
-    """The schema that fits every object. Mixed kinds give a string, and a member that is always null has no type."""
+    parsed, members = _parsed(rows, document, reader)
+    member = members[F.col("member_name")]
+    listed = parsed.withColumn("member_name", F.explode(members.names))
+    return listed.select(*others, "member_name", member.kind.alias("json_kind"), member.text.alias("text"))
+
+
+def infer_schema(
+    rows: DataFrame,
+    document: str,
+    reader: JsonReader = STRICT_JSON,
+    ignored: Collection[str] = (),
+    max_columns: int = MAX_COLUMNS,
+) -> StructType:
+    """The schema that fits every member but the ``ignored`` ones. Mixed kinds give a string, and only nulls no type.
+
+    One row per name is collected, so more than ``max_columns`` of them raise ``TooManyColumns``.
+    """
     kind = F.col("json_kind")
     members = (
         list_members(rows.select(document), document, reader)
+        .where(~F.col("member_name").isin(list(ignored)))
         .groupBy("member_name")
         .agg(
             F.count("*").alias("lines"),
             F.collect_set(F.nullif(kind, F.lit("null"))).alias("kinds"),
             F.bool_and((kind != "integer") | F.col("text").try_cast("bigint").isNotNull()).alias("fits_64_bits"),
-            F.schema_of_variant_agg(F.when(kind.isin("object", "array"), F.col("value"))).alias("nested"),
+            F.schema_of_variant_agg(F.when(kind.isin("object", "array"), F.try_parse_json("text"))).alias("nested"),
         )
         .orderBy(F.lower("member_name"), F.desc("lines"), "member_name")
-        .take(MAX_COLUMNS + 1)
+        .take(max_columns + 1)
     )
-    if len(members) > MAX_COLUMNS:
-        raise ValueError(f"The objects have over {MAX_COLUMNS} member names. Declare a schema and rescue the rest.")
-    return StructType([StructField(member.member_name, _member_type(member)) for member in members])
+    fields = [StructField(member.member_name, _member_type(member)) for member in members]
+    if len(fields) > max_columns:
+        raise TooManyColumns(StructType(fields[:-1]))
+    return StructType(fields)
 
 
 def _member_type(member: Row) -> DataType:
@@ -121,6 +126,11 @@ def _member_type(member: Row) -> DataType:
             return DoubleType()
         case ["boolean"]:
             return BooleanType()
+        # Values that repeat a name have no shape as variants.
+        case ["object"] if member.nested == "VOID":
+            return _storable(StructType())
+        case ["array"] if member.nested == "VOID":
+            return ArrayType(StringType())
         case ["object"] | ["array"]:
             ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", member.nested)
             return _storable(DataType.fromDDL(ddl))

@@ -8,26 +8,23 @@ Samples decide only where the cuts go, so results are exact. Without hot keys th
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, TimestampType
+from pyspark.sql.types import ArrayType
 
-from furrowlake.functions.columns import column
-from furrowlake.session import cached, estimated_bytes
+from furrowlake.functions.columns import column, count_at_most
+from furrowlake.session import cached
 
 HOT_KEY_ROWS_SETTING = "spark.furrowlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 SLICE = "_slice"
 
-# These bound what is collected. A key that misses the list of the largest holds under 1/4096 of the rows.
-_MAX_HOT_KEYS = 4096
+# Slices grow once there would be more than this many, which bounds the samples that are collected.
 _MAX_SLICES = 32_768
 _SAMPLES_PER_HOT_KEY = 64
 _SAMPLES_PER_SLICE = 16
 
-# An input no larger than one hot key at this density fits one task anyway, and is not sampled.
-_STORED_BYTES_PER_ROW = 16
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -83,52 +80,48 @@ class Series:
     """The order of rows within their keys, and where hot keys are cut.
 
     Building one scans the key and order columns of ``rows`` once. It can then serve any frame with the same keys and
-    order, such as a subset of ``rows``. Keys may be null. The first order column must be a non-null number or
-    timestamp, and keys and order together must identify a row: aggregate copies first.
+    order, such as a subset of ``rows``. Keys may be null. Keys and order together must identify a row: aggregate
+    copies first.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        if not isinstance(rows.schema[order[0]].dataType, NumericType | TimestampType):
-            raise TypeError(f"Rows can be ordered by a number or a timestamp, but {order[0]} is neither.")
         self.keys = list(keys)
         self.order = list(order)
-        self._key_hash = F.xxhash64(*keys)
-        self._position = column(order[0]).cast("double")
-        self._is_hot = F.lit(False)
-        self.cuts: list[float] = []
+        key_hash = F.xxhash64(*keys)
+        place = F.struct(key_hash.alias("key"), F.struct(*order).alias("order"))
+        cuts = self._find_cuts(rows, place)
+        self._has_cuts, self._is_hot = bool(cuts), key_hash.isin(sorted({key for key, _ in cuts}))
+        self._slice = F.lit(0)
+        if cuts:
+            # Sorting again makes the slices follow the order even if JSON did not keep some value exactly.
+            listed, place_type = F.lit(f"[{','.join(text for _, text in cuts)}]"), rows.select(place).schema[0].dataType
+            ordered = F.sort_array(F.from_json(listed, ArrayType(place_type), _EXACT_TIMES))
+            self._slice = F.when(self._is_hot, count_at_most(ordered, len(cuts), place)).otherwise(0)
+
+    def _find_cuts(self, rows: DataFrame, place: Column) -> list[tuple[int, str]]:
+        """Evenly spaced rows of the hot keys: the hash of each one's key, and its whole ``place`` as JSON."""
         hot_key_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        if estimated_bytes(rows) > hot_key_rows * _STORED_BYTES_PER_ROW:
-            self._find_cuts(rows, hot_key_rows)
-
-    def _find_cuts(self, rows: DataFrame, hot_key_rows: int) -> None:
         # Sampling by a hash of keys and order lets Spark push the sample below the aggregate that removed copies.
         stride, draw = max(1, hot_key_rows // _SAMPLES_PER_HOT_KEY), F.col("draw")
-        drawn = rows.select(self._key_hash, self._position, F.xxhash64(*self.keys, *self.order))
-        with cached(drawn.toDF("key", "position", "draw").where(draw % stride == 0)) as sample:
-            sizes = sample.groupBy("key").count().where(F.col("count") * stride > hot_key_rows)
-            hot = dict(sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
-            if not hot:
-                return
-            stride *= 1 + sum(hot.values()) // (_MAX_SLICES * _SAMPLES_PER_SLICE)
-            thinned = sample.where(F.col("key").isin(list(hot)) & (draw % stride == 0))
-            positions = sorted(row.position for row in thinned.distinct().collect())
+        drawn = rows.select(place.alias("place"), F.xxhash64(*self.keys, *self.order).alias("draw"))
+        with cached(drawn.where(draw % stride == 0).select("place.key", "place", "draw")) as sample:
+            hot = sample.groupBy("key").count().where(F.col("count") * stride > hot_key_rows)
+            (samples,) = hot.agg(F.sum("count")).first()
+            if not samples:
+                return []
+            stride *= 1 + samples // (_MAX_SLICES * _SAMPLES_PER_SLICE)
+            thinned = sample.where(draw % stride == 0).join(hot, "key", "left_semi").distinct().orderBy("place")
+            places = thinned.select("key", F.to_json("place", _EXACT_TIMES)).collect()
         step = max(1, min(_SAMPLES_PER_SLICE, hot_key_rows))
-        self._is_hot = self._key_hash.isin(list(hot))
-        self.cuts = sorted(set(positions[step::step]))
+        return places[step::step]
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which rises with the order inside a hot key and is constant for other keys."""
-        if not self.cuts:
-            return rows.withColumn(SLICE, F.lit(0.0))
-        bottom, top = float("-inf"), float("inf")
-        placed = rows.withColumn("_position", F.when(self._is_hot, self._position).otherwise(bottom))
-        bucketizer = Bucketizer(splits=[bottom, *self.cuts, top], inputCol="_position", outputCol=SLICE)
-        # The metadata would label every slice, and be sent with every task.
-        return bucketizer.transform(placed).withMetadata(SLICE, {}).drop("_position")
+        return rows.withColumn(SLICE, self._slice)
 
     def scan(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one column per look, named by its keyword."""
-        if not self.cuts:
+        if not self._has_cuts:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns(
                 {name: look.combine(look.over(look.value, window), F.lit(None)) for name, look in looks.items()}

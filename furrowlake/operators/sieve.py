@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The bitmap has at most this many rows of two numbers, which bounds its broadcast at about 64 MB.
+# The bitmap has at most this many rows of two or three numbers, which bounds its broadcast at about 96 MB.
 BITMAP_WORDS = 1 << 21
 
+SINCE = "_since"
+
 
 class KeySieve:
     """Catches in any frame the keys that occur in ``rows``, and a few more.
@@ -15,19 +17,23 @@ class KeySieve:
     Keys are hashed into a bitmap, a Bloom filter of one hash. A key that shares a bit with a wanted one is caught
     too, with all its rows and in every frame alike, so that costs work but never changes a result. Ten million
     wanted keys catch 7% of the others. Null is a key, and the key columns must have the same types in all frames.
+
+    Given a ``position`` column, caught rows gain ``SINCE``: their key's least position in ``rows``, or an earlier one
+    if another wanted key shares its word of the bitmap.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], words: int = BITMAP_WORDS):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], words: int = BITMAP_WORDS, position: str | None = None):
         place = F.pmod(F.xxhash64(*keys), words * 64)
         word = F.shiftright(place, 6)
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
-        self._bitmap = F.broadcast(rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+        since = [F.min(position).alias(SINCE)] if position else []
+        self._bitmap = F.broadcast(rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"), *since))
         self._is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
 
     def caught(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is marked."""
-        return rows.join(self._bitmap, self._is_marked, "left_semi")
+        return rows.join(self._bitmap, self._is_marked).drop("_word", "_bits")
 
-    def missed(self, rows: DataFrame, condition: Column | None = None) -> DataFrame:
-        """Exactly the rows that ``caught`` leaves out, or else that ``caught(rows.where(condition))`` does."""
-        return rows.join(self._bitmap, self._is_marked & (True if condition is None else condition), "left_anti")
+    def missed(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that ``caught`` leaves out."""
+        return rows.join(self._bitmap, self._is_marked, "left_anti")

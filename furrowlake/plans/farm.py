@@ -1,56 +1,43 @@
 """The whole lakehouse: six bronze tables, nine silver tables and four gold views."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrowlake.audits.row_counts import REFINED_KINDS, count_rows
-from furrowlake.bronze.backfill import BRONZE_SINKS, TWO_RUNS, Runs, delivery_flow, lakehouse_for
-from furrowlake.gold.fields import CONDITIONS_BY_DAY_SQL, conditions_by_day
-from furrowlake.gold.sales import SALES_BY_DAY_SQL, sales_by_day
-from furrowlake.gold.stock import STOCK_WITH_DETAILS_SQL, stock_with_details
-from furrowlake.operators.changes import open_versions
-from furrowlake.plans.shop import SHOP_FLOWS, SHOP_TABLES_SQL, stored_customer_view
-from furrowlake.session import side_by_side
-from furrowlake.silver import inventory, products, sensors, weather
+from furrowlake.bronze.backfill import BRONZE_SINKS, export_flow
+from furrowlake.gold.fields import CONDITIONS_BY_DAY_SQL
+from furrowlake.gold.sales import SALES_BY_DAY_SQL
+from furrowlake.gold.stock import STOCK_WITH_DETAILS_SQL
+from furrowlake.live.daily_sales import live_sales_flow
+from furrowlake.live.field_days import live_conditions_flow
+from furrowlake.live.shelves import live_stock_flow
+from furrowlake.plans.runs import GoldView, refine
+from furrowlake.plans.shop import CUSTOMER_VIEW, SHOP_TABLES_SQL, shop_flows
+from furrowlake.silver import inventory, orders, products, sensors, weather
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import run_flows
 
-SILVER_FLOWS = (
-    *SHOP_FLOWS,
+FARM_FLOWS = (
+    products.product_history_flow,
     sensors.curated_readings_flow,
     sensors.quarantined_readings_flow,
     inventory.curated_snapshots_flow,
-    products.product_history_flow,
     weather.curated_forecasts_flow,
 )
 
-
-def gold_views(lake: Lakehouse) -> dict[str, DataFrame]:
-    """The definition of each gold view over the silver tables."""
-
-    def silver(name: str) -> DataFrame:
-        return lake.silver.table(name).read()
-
-    return {
-        "customer_360": stored_customer_view(lake),
-        "field_conditions": conditions_by_day(silver("sensor_curated"), silver("weather_curated")),
-        "daily_sales_summary": sales_by_day(open_versions(silver("orders_curated"))),
-        "current_stock": stock_with_details(silver("inventory_curated"), open_versions(silver("products_curated"))),
-    }
-
-
-def refine_all(lake: Lakehouse) -> None:
-    """Take new bronze rows into every silver table and, if all of them succeeded, refresh every gold view."""
-    run_flows(flow(lake) for flow in SILVER_FLOWS)
-    views = gold_views(lake)
-    side_by_side(lake.spark, lambda name: lake.refresh_view(name, views[name]), views)
+GOLD_VIEWS = (
+    CUSTOMER_VIEW,
+    GoldView("field_conditions", ["field_id", "field_day"], "readings", live_conditions_flow),
+    GoldView("daily_sales_summary", ["sales_day"], "revenue_eur", live_sales_flow),
+    GoldView("current_stock", inventory.SHELF, "stock_value_eur", live_stock_flow),
+)
 
 
-def run_farm_job(lake: Lakehouse, data_dir: str, deliveries: str = "true") -> None:
-    """Stream what is new in the chosen deliveries of all six exports into bronze, and then refine it."""
-    run_flows(delivery_flow(lake, data_dir, dataset, deliveries) for dataset in BRONZE_SINKS)
-    refine_all(lake)
+def run_farm_job(lake: Lakehouse, data_dir: str) -> None:
+    """Stream the new files of all six exports into bronze, then into silver, and update what that touches in gold."""
+    run_flows(export_flow(lake, data_dir, dataset) for dataset in BRONZE_SINKS)
+    refine(lake, [*shop_flows(lake), *(flow(lake) for flow in FARM_FLOWS)], GOLD_VIEWS, orders.CHANGE_RULES)
 
 
 def table_sizes(lake: Lakehouse) -> DataFrame:
@@ -60,14 +47,6 @@ def table_sizes(lake: Lakehouse) -> DataFrame:
     return counts.select(name[0].alias("layer"), name[1].alias("table_name"), "row_count")
 
 
-def six_source_refresh(spark: SparkSession, data_dir: str, runs: Runs = TWO_RUNS) -> DataFrame:
-    """Take all six exports through the three layers run by run, and report the size of each table."""
-    lake = lakehouse_for(spark, data_dir, BRONZE_SINKS)
-    for deliveries in runs:
-        run_farm_job(lake, data_dir, deliveries)
-    return table_sizes(lake)
-
-
 FARM_TABLES_SQL = {
     **{f"bronze.{sink.name}": f"SELECT * FROM {export.name}" for export, sink in BRONZE_SINKS.items()},
     **SHOP_TABLES_SQL,

@@ -1,10 +1,7 @@
-"""All live tables of a lakehouse, brought up to date from its bronze tables."""
+"""The live tables that a lakehouse can have beside its four gold views."""
 
 from furrowlake.live.abandoned_carts import abandoned_carts_flow
-from furrowlake.live.customer_figures import live_customers_flow
-from furrowlake.live.daily_sales import live_sales_flow
 from furrowlake.live.event_dedup import distinct_events_flow
-from furrowlake.live.field_days import live_conditions_flow
 from furrowlake.live.frost_alerts import frost_alerts_flow
 from furrowlake.live.hourly_activity import hourly_activity_flow
 from furrowlake.live.purchase_matches import purchase_matches_flow
@@ -14,7 +11,7 @@ from furrowlake.silver.orders import current_orders_flow
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.streaming.flows import run_flows
 
-FLOWS_FROM_BRONZE = (
+LIVE_FLOWS = (
     current_orders_flow,
     distinct_events_flow,
     hourly_activity_flow,
@@ -22,12 +19,10 @@ FLOWS_FROM_BRONZE = (
     purchase_matches_flow,
     abandoned_carts_flow,
     frost_alerts_flow,
-    live_conditions_flow,
+    status_totals_flow,
 )
-FLOWS_FROM_ORDER_EDITS = (live_customers_flow, live_sales_flow, status_totals_flow)
 
 
 def update_live_tables(lake: Lakehouse) -> None:
-    """Drain the flows that read bronze and then, if they succeeded, those that follow the current orders."""
-    for stage in (FLOWS_FROM_BRONZE, FLOWS_FROM_ORDER_EDITS):
-        run_flows(flow(lake) for flow in stage)
+    """Drain all their flows. Run it after the farm job, whose bronze tables and order history they follow."""
+    run_flows(flow(lake) for flow in LIVE_FLOWS)

@@ -1,65 +1,125 @@
 """The scheduled job of the shop: landed events and order changes, through all three layers, to an audit."""
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.audits.row_counts import count_rows
-from furrowlake.bronze.backfill import attach_exports, lakehouse_for
-from furrowlake.gold.customers import CUSTOMER_VIEW_SQL, customer_view
+from furrowlake.audits.rule_metrics import rule_totals
+from furrowlake.bronze.backfill import TWO_RUNS, attach_exports, replay
+from furrowlake.gold.customers import CUSTOMER_VIEW_SQL
 from furrowlake.ingest.ingestor import Ingestor
 from furrowlake.ingest.spec import Spec, packaged_spec
-from furrowlake.operators.changes import open_versions
+from furrowlake.live.customer_figures import live_customers_flow
+from furrowlake.operators.quality import Rules
+from furrowlake.plans.runs import GoldView, refine, refresh_log
+from furrowlake.session import small_frame
 from furrowlake.silver import events, orders
 from furrowlake.sources.exports import APP_EVENTS, ORDER_CHANGES
 from furrowlake.storage.lakehouse import Lakehouse
-from furrowlake.streaming.flows import run_flows
+from furrowlake.streaming.flows import Flow
 
 log = logging.getLogger(__name__)
 
-SHOP_FLOWS = (
-    events.curated_events_flow,
-    events.quarantined_events_flow,
-    orders.order_history_flow,
-    orders.quarantined_changes_flow,
-)
+CUSTOMER_VIEW = GoldView("customer_360", ["customer_id"], "total_spent_eur", live_customers_flow)
+
+# The source sends some deletes without a total. Under the usual rules they are quarantined and their orders stay open.
+RULES_SPARING_DELETES = {**orders.CHANGE_RULES, "valid_order_total": "order_total_eur >= 0 OR op_type = 'D'"}
+
 
+def shop_flows(lake: Lakehouse, order_rules: Rules = orders.CHANGE_RULES) -> list[Flow]:
+    """The flows of the shop's four silver tables."""
+    return [
+        orders.order_history_flow(lake, order_rules),
+        events.curated_events_flow(lake),
+        events.quarantined_events_flow(lake),
+        orders.quarantined_changes_flow(lake, order_rules),
+    ]
 
-def stored_customer_view(lake: Lakehouse) -> DataFrame:
-    """The definition of ``customer_360`` over the silver tables."""
-    history = lake.silver.table("orders_curated").read()
-    return customer_view(open_versions(history), lake.silver.table("events_curated").read())
 
+def refine_shop(lake: Lakehouse, order_rules: Rules = orders.CHANGE_RULES) -> None:
+    """Take new bronze rows into the four silver tables, then update the customers that they touch, and log the run."""
+    refine(lake, shop_flows(lake, order_rules), [CUSTOMER_VIEW], order_rules)
 
-def refine_shop(lake: Lakehouse) -> None:
-    """Take new bronze rows into the four silver tables, and then refresh the customer view."""
-    run_flows(flow(lake) for flow in SHOP_FLOWS)
-    lake.refresh_view("customer_360", stored_customer_view(lake))
 
+def reprocess_orders(lake: Lakehouse, order_rules: Rules) -> None:
+    """Bring silver and gold in line with changed order rules, which all later runs must be given too."""
+    orders.rebuild_orders(lake, order_rules)
+    refine(lake, [], [CUSTOMER_VIEW], order_rules)
 
-def run_shop_job(lake: Lakehouse, landing: str, spec: Spec | None = None) -> dict[str, int]:
+
+def run_shop_job(
+    lake: Lakehouse, landing: str, spec: Spec | None = None, order_rules: Rules = orders.CHANGE_RULES
+) -> dict[str, int]:
     """Ingest, refine and audit, each only if the stage before it succeeded. Returns the audited row counts.
 
     ``spec`` must fill ``events_raw`` and ``orders_raw``; the default is the packaged spec ``shop``. Every stage
-    resumes from its saved progress, so a run without new files changes nothing.
+    resumes from its saved progress, so a run without new files writes nothing but its row of the log.
     """
     Ingestor.into(lake, landing).run(spec or packaged_spec("shop"))
-    refine_shop(lake)
+    refine_shop(lake, order_rules)
     counts = dict(count_rows(lake.spark, lake.bronze.catalog, lake.schema_pattern).collect())
     log.info("Row counts: %s", counts)
     return counts
 
 
+def run_log(lake: Lakehouse) -> DataFrame:
+    """One row per run: the rows that it took in, how many broke each rule, and what that did to the customer view."""
+
+    def counted(rule: str, rows: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("rule_name") == rule, rows)))
+
+    checked, rules = F.col("passed") + F.col("failed"), [*events.EVENT_RULES, *orders.CHANGE_RULES]
+    return (
+        refresh_log(lake)
+        .read()
+        .where(F.col("view_name") == CUSTOMER_VIEW.name)
+        .join(rule_totals(lake, "run_no"), "run_no", "left")
+        .groupBy("run_no")
+        .agg(
+            counted("valid_events_record", checked).alias("new_events"),
+            counted("valid_order_id", checked).alias("new_changes"),
+            *(counted(rule, F.col("failed")).alias(rule.replace("valid_", "failed_")) for rule in rules),
+            F.max("row_count").alias("gold_rows"),
+            F.max(F.col("inserted") + F.col("updated") + F.col("deleted")).alias("changed_customers"),
+            F.max("recomputed").alias("recomputed_customers"),
+        )
+    )
+
+
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the shop's tables from the exports, then discover the refined ones in the catalog and count them."""
-    lake = lakehouse_for(spark, data_dir, [ORDER_CHANGES])
+    lake = Lakehouse.scratch(spark)
     attach_exports(lake, data_dir, [APP_EVENTS, ORDER_CHANGES])
     refine_shop(lake)
     counts = count_rows(spark, lake.bronze.catalog, lake.schema_pattern)
     return counts.withColumn("table_name", F.substr("table_name", F.lit(len(lake.prefix) + 1)))
 
 
+def rule_change_reprocess(spark: SparkSession, data_dir: str, new_rules: Rules = RULES_SPARING_DELETES) -> DataFrame:
+    """Run the shop's job, rebuild its orders under a changed rule, run it again, and report its tables each time."""
+    deliveries, reports = replay(spark, data_dir, [APP_EVENTS, ORDER_CHANGES], TWO_RUNS), []
+
+    def run(step: Callable[[Lakehouse, Rules], None], lake: Lakehouse, rules: Rules) -> None:
+        step(lake, rules)
+        tables = (lake.bronze.table("orders_raw"), *map(lake.silver.table, ("orders_quarantine", "orders_curated")))
+        sums = (F.zeroifnull(F.sum(name)) for name in ("total_orders", "total_spent_eur", "total_events"))
+        gold = lake.gold.table(CUSTOMER_VIEW.name).read().agg(F.count("*"), *sums).first()
+        reports.append((len(reports) + 1, *(table.read().count() for table in tables), *gold))
+
+    run(refine_shop, lake := next(deliveries), orders.CHANGE_RULES)
+    run(reprocess_orders, lake, new_rules)
+    run(refine_shop, next(deliveries), new_rules)
+    return small_frame(
+        spark,
+        reports,
+        "run_no int, bronze_changes bigint, quarantined_changes bigint, versions bigint, gold_rows bigint,"
+        " total_orders bigint, total_spent_eur decimal(32,2), total_events bigint",
+    )
+
+
 SHOP_TABLES_SQL = {
     "silver.events_curated": events.CLEAN_EVENTS_SQL,
     "silver.events_quarantine": events.QUARANTINED_EVENTS_SQL,

@@ -6,7 +6,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -48,12 +48,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def batch_file_listings(spark: SparkSession) -> None:
-    """List files with about one task per core, unless the session says otherwise. Spark would start one per file."""
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))
-
-
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block. Blocks of several threads may overlap in any order."""
@@ -81,6 +75,12 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                     del _overrides[session, name]
 
 
+def batched_file_listings(spark: SparkSession) -> AbstractContextManager:
+    """In a block, list files with about one task per core unless the session says otherwise, not with one per file."""
+    tasks = spark.conf.get(_LISTING_TASKS, None) or max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+    return configured(spark, {_LISTING_TASKS: tasks})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
@@ -112,11 +112,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows. It comes from file sizes, so no job runs."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few values, such as flow outcomes, that needs no Python worker and whose size Spark knows."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowlake.bronze.backfill import attach_exports, lakehouse_for
+from furrowlake.bronze.backfill import attach_exports
 from furrowlake.functions.columns import nulls_last
 from furrowlake.ingest.ingestor import Ingestor
 from furrowlake.ingest.spec import packaged_flow
@@ -15,7 +15,7 @@ from furrowlake.sources.exports import APP_EVENTS
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow, run_flows
-from furrowlake.streaming.keyed_tables import KeyedTable, content
+from furrowlake.streaming.keyed_tables import KeyedTable
 
 # Each origin's bronze table, the most trusted first.
 ORIGINS = {"file": "events_raw", "json": "sensors_json_raw", "avro": "sensors_avro_raw"}
@@ -42,22 +42,17 @@ def merged_events(seen: DataFrame) -> DataFrame:
 
 def merged_events_flow(lake: Lakehouse) -> Flow:
     """Maintains ``events_merged`` from the bronze tables of all origins. A better sighting replaces a stored one."""
-    merged = KeyedTable(
-        lake,
-        lake.silver.table("events_merged", TableKind.STREAMING),
-        keys=["event_id"],
-        time="event_ts",
-        derive=merged_events,
-    )
+    table = lake.silver.table("events_merged", TableKind.STREAMING)
+    merged = KeyedTable(lake, table, keys=["event_id"], derive=merged_events)
     streams = (sightings(lake.bronze.table(table).stream(), origin) for origin, table in ORIGINS.items())
     return merged.flow(reduce(DataFrame.unionByName, streams))
 
 
 def events_multi_source_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge events that arrive by file, JSON topic and Avro topics into one table with one row per event id."""
-    lake = lakehouse_for(spark, data_dir, [APP_EVENTS])
+    lake = Lakehouse.scratch(spark)
     attach_exports(lake, data_dir, [APP_EVENTS])
     topic_flows = [packaged_flow("topics", ORIGINS[origin]) for origin in ("json", "avro")]
     Ingestor.into(lake, broker=exported_topics(spark, data_dir)).run(topic_flows)
     run_flows([merged_events_flow(lake)])
-    return content(lake.silver.table("events_merged"))
+    return lake.silver.table("events_merged").read()

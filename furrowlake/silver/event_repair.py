@@ -2,9 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from furrowlake.bronze.backfill import attach_exports
 from furrowlake.functions.columns import with_costly_column
+from furrowlake.functions.json_objects import STRICT_JSON, Member, Members
 from furrowlake.functions.times import instant_sql, parse_instant
 from furrowlake.operators.joins import lookup
 from furrowlake.operators.quality import passes_all, rejected
@@ -85,20 +87,25 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_rescued_members(bronze: DataFrame) -> DataFrame:
     """Turn rescued members of well-formed bronze events into columns, and fill in a misnamed ``customerId``."""
+    rescued, campaign = Members(F.col("_rescued")), Members(F.col("_campaign"))
 
-    def member(path: str, data_type: str) -> Column:
-        value = F.try_variant_get("_rescued", f"$.{path}", "variant")
-        return F.when(F.lower(F.schema_of_variant(value)) == data_type, value.try_cast(data_type))
+    def string(member: Member) -> Column:
+        return F.when(member.is_string, member.text)
 
     promoted = {
-        "customer_recovered": F.isnull("customer_id") & member("customerId", "string").isNotNull(),
-        "customer_id": F.coalesce("customer_id", member("customerId", "string")),
-        "app_version": member("app_version", "string"),
-        "campaign_code": member("campaign.code", "string"),
-        "campaign_paid": member("campaign.paid", "boolean"),
+        "customer_recovered": F.isnull("customer_id") & string(rescued["customerId"]).isNotNull(),
+        "customer_id": F.coalesce("customer_id", string(rescued["customerId"])),
+        "app_version": string(rescued["app_version"]),
+        "campaign_code": string(campaign["code"]),
+        "campaign_paid": STRICT_JSON.typed(campaign["paid"], BooleanType()),
     }
-    objects = bronze.where("NOT _malformed").withColumn("_rescued", F.try_parse_json("_rescued_data"))
-    return objects.withColumns(promoted).drop("_rescued", "_malformed")
+    return (
+        bronze.where("NOT _malformed")
+        .withColumn("_rescued", STRICT_JSON.parse(F.col("_rescued_data")))
+        .withColumn("_campaign", STRICT_JSON.parse(rescued["campaign"].json))
+        .withColumns(promoted)
+        .drop("_rescued", "_campaign", "_malformed")
+    )
 
 
 def backfill_rescued_members(lake: Lakehouse) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrowlake.bronze.backfill import backfill
 from furrowlake.functions.casts import conform
-from furrowlake.functions.times import instant_sql
+from furrowlake.functions.times import instant_sql, utc_date
 from furrowlake.operators.quality import accepted, rejected
 from furrowlake.sources.exports import APP_EVENTS
 from furrowlake.storage.lakehouse import Lakehouse
@@ -40,8 +40,10 @@ def event_stream(lake: Lakehouse) -> DataFrame:
 
 
 def curated_events_table(lake: Lakehouse) -> Table:
-    """Clustered by time and then customer, so that a query for a few days skips the other files."""
-    return lake.silver.table("events_curated", TableKind.STREAMING, cluster_by=("event_ts", "customer_id"))
+    """Clustered by day and then customer, so that a filter on either skips most of a large batch."""
+    return lake.silver.table(
+        "events_curated", TableKind.STREAMING, cluster_by=(utc_date("event_ts"), "customer_id", "event_ts")
+    )
 
 
 def quarantined_events_table(lake: Lakehouse) -> Table:

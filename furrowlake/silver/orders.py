@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.functions.casts import conform
-from furrowlake.operators.changes import DELETED, ChangeLog
-from furrowlake.operators.quality import accepted, rejected
+from furrowlake.operators.changes import DELETED, ChangeLog, open_versions
+from furrowlake.operators.quality import Rules, accepted, rejected
 from furrowlake.sources.exports import ORDER_CHANGES
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.change_tables import CurrentTable, HistoryTable
-from furrowlake.streaming.flows import Flow, append_flow
-from furrowlake.streaming.keyed_tables import content, edit_feed
+from furrowlake.streaming.flows import Flow, append_flow, run_flows
 
 # The fields of an order change with their silver types.
 CHANGE_SCHEMA = (
@@ -37,9 +36,9 @@ def typed_changes(raw: DataFrame) -> DataFrame:
     return conform(raw, CHANGE_SCHEMA)
 
 
-def valid_changes(raw: DataFrame) -> DataFrame:
+def valid_changes(raw: DataFrame, rules: Rules = CHANGE_RULES) -> DataFrame:
     """The typed changes that pass all rules. Repeats stay."""
-    return accepted(typed_changes(raw), CHANGE_RULES)
+    return accepted(typed_changes(raw), rules)
 
 
 def exported_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,40 +58,55 @@ def placements(changes: DataFrame) -> DataFrame:
     return firsts.drop("sequence_num").withColumnRenamed("op_ts", "placed_at")
 
 
-def change_stream(lake: Lakehouse) -> DataFrame:
+def change_stream(lake: Lakehouse, rules: Rules = CHANGE_RULES) -> DataFrame:
     """Valid changes as they are appended to bronze, also named as the temporary view ``<prefix>orders_clean``."""
     view = f"{lake.prefix}orders_clean"
-    valid_changes(lake.bronze.table("orders_raw").stream()).createOrReplaceTempView(view)
+    valid_changes(lake.bronze.table("orders_raw").stream(), rules).createOrReplaceTempView(view)
     return lake.spark.table(view)
 
 
-def quarantined_changes_flow(lake: Lakehouse) -> Flow:
+def quarantined_changes_flow(lake: Lakehouse, rules: Rules = CHANGE_RULES) -> Flow:
     """Appends to ``orders_quarantine`` the new changes for which any rule is not true."""
-    failing = rejected(typed_changes(lake.bronze.table("orders_raw").stream()), CHANGE_RULES)
+    failing = rejected(typed_changes(lake.bronze.table("orders_raw").stream()), rules)
     return append_flow(failing, lake.silver.table("orders_quarantine", TableKind.STREAMING), lake.meta)
 
 
-def order_history_flow(lake: Lakehouse) -> Flow:
+def order_history(lake: Lakehouse) -> HistoryTable:
+    return HistoryTable(lake, lake.silver.table("orders_curated", TableKind.STREAMING), ORDER_LOG)
+
+
+def order_history_flow(lake: Lakehouse, rules: Rules = CHANGE_RULES) -> Flow:
     """Maintains ``orders_curated``, with one row per version of each order."""
-    table = lake.silver.table("orders_curated", TableKind.STREAMING)
-    return HistoryTable(lake, table, ORDER_LOG, time="op_ts").flow(change_stream(lake))
+    return order_history(lake).flow(change_stream(lake, rules))
 
 
 def current_orders_flow(lake: Lakehouse) -> Flow:
-    """Maintains ``orders_current``, and the feed of its edits that incremental gold tables follow."""
+    """Maintains ``orders_current``, for those who need no history."""
     table = lake.silver.table("orders_current", TableKind.STREAMING)
-    return CurrentTable(lake, table, ORDER_LOG, time="op_ts").flow(change_stream(lake))
+    return CurrentTable(lake, table, ORDER_LOG).flow(change_stream(lake))
 
 
 def order_edit_stream(lake: Lakehouse) -> DataFrame:
-    """The rows that ``current_orders_flow`` adds and removes, as it does so."""
-    return edit_feed(lake.silver.table("orders_current")).stream()
+    """The current orders that ``order_history_flow`` adds and retracts, as it does so."""
+    return open_versions(order_history(lake).edits.stream())
+
+
+def rebuild_orders(lake: Lakehouse, rules: Rules) -> None:
+    """Make history and quarantine what they would be had ``rules`` always held, from bronze alone.
+
+    Their flows first catch up, so that their saved progress stays right. Run it while nothing is ingesting orders, and
+    again if it fails.
+    """
+    run_flows([order_history_flow(lake, rules), quarantined_changes_flow(lake, rules)])
+    changes = typed_changes(lake.bronze.table("orders_raw").read())
+    order_history(lake).rebuild(accepted(changes, rules))
+    lake.silver.table("orders_quarantine").overwrite(rejected(changes, rules))
 
 
 def orders_curated(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
     """Merge the change log, run by run, into a history with one row per version of each order."""
     lake = backfill(spark, data_dir, [ORDER_CHANGES], order_history_flow, runs=runs)
-    return content(lake.silver.table("orders_curated"))
+    return lake.silver.table("orders_curated").read()
 
 
 def orders_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +117,7 @@ def orders_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_upsert(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
     """Merge the change log, run by run, into a table of the orders that exist now."""
     lake = backfill(spark, data_dir, [ORDER_CHANGES], [current_orders_flow, quarantined_changes_flow], runs=runs)
-    return content(lake.silver.table("orders_current"))
+    return lake.silver.table("orders_current").read()
 
 
 def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.functions.casts import conform
-from furrowlake.operators.changes import START_AT, ChangeLog
+from furrowlake.operators.changes import ChangeLog
 from furrowlake.sources.exports import PRODUCT_EXPORTS
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.change_tables import HistoryTable
 from furrowlake.streaming.flows import Flow
-from furrowlake.streaming.keyed_tables import content
 
 LISTING_SCHEMA = (
     "product_id string, product_name string, category string, supplier string, price_eur decimal(12,2),"
@@ -34,14 +33,14 @@ def exported_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_history_flow(lake: Lakehouse) -> Flow:
     """Maintains ``products_curated``. Unchanged rows are logged too: a late change can turn them into versions."""
-    history = HistoryTable(lake, lake.silver.table("products_curated", TableKind.STREAMING), PRODUCT_LOG, time=START_AT)
+    history = HistoryTable(lake, lake.silver.table("products_curated", TableKind.STREAMING), PRODUCT_LOG)
     return history.flow(product_listings(lake.bronze.table("products_raw").stream()))
 
 
 def products_curated(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
     """Merge catalogue exports, run by run, into a history of names, categories, suppliers and prices."""
     lake = backfill(spark, data_dir, [PRODUCT_EXPORTS], product_history_flow, runs=runs)
-    return content(lake.silver.table("products_curated"))
+    return lake.silver.table("products_curated").read()
 
 
 PRODUCT_HISTORY_SQL = """

@@ -28,6 +28,9 @@ ENVELOPE_SCHEMA = (
 # Kafka's codes for the two ends of a partition.
 EARLIEST, LATEST = -2, -1
 
+# Options of Spark's Kafka source that choose messages in ways which a replay does not offer.
+_NOT_REPLAYED = frozenset({"assign", "startingtimestamp", "startingoffsetsbytimestamp"})
+
 Options = Mapping[str, str]
 
 
@@ -79,11 +82,12 @@ class ArchiveBroker:
     stream: Callable[[], DataFrame]
 
     def subscribe(self, options: Options, progress: Folder) -> DataFrame:
+        if refused := sorted(_NOT_REPLAYED.intersection(options)):
+            raise ValueError(f"Stored messages cannot be read with {', '.join(refused)}. Use startingOffsets.")
         # As with Kafka, start offsets count only once: on a restart the saved ones win over the options.
-        if not progress.exists("start-offsets.json"):
-            progress.create_text("start-offsets.json", json.dumps(self._start_offsets(options)))
+        saved = progress.remember("start-offsets.json", lambda: json.dumps(self._start_offsets(options)))
         messages = _subscribed(self.stream(), options)
-        if starts := json.loads(progress.read_text("start-offsets.json")):
+        if starts := json.loads(saved):
             table = small_frame(messages.sparkSession, starts, "topic string, partition int, _start bigint")
             started = F.col("offset") >= F.coalesce("_start", "offset")
             messages = messages.join(table, ["topic", "partition"], "left").where(started).select(*messages.columns)

@@ -67,7 +67,7 @@ def avro_layout(uri: str) -> bytes:
         return json.dumps(json.loads(_avro_header(stream)["avro.schema"])).encode()
 
 
-def avro_blocks(uri: str, start: int, end: int) -> Iterator[tuple[int, BinaryIO]]:
+def avro_blocks(uri: str, start: int, end: int) -> Iterator[tuple[int, bytes]]:
     """The record count and plain bytes of each block whose leading sync marker begins in ``[start, end)``."""
     with _open(uri) as stream:
         decompress = _DECOMPRESSORS[_avro_header(stream).get("avro.codec", b"null")]
@@ -86,4 +86,6 @@ def avro_blocks(uri: str, start: int, end: int) -> Iterator[tuple[int, BinaryIO]
                 plain = decompress(block)
             except (OSError, zlib.error, lzma.LZMAError) as error:
                 raise ValueError(f"a block cannot be decompressed: {error}") from error
-            yield count, io.BytesIO(plain)
+            if not 0 <= count <= len(plain):
+                raise ValueError("a block cannot hold the records that it states")
+            yield count, plain

@@ -5,33 +5,32 @@ Each batch is then asked which schemas it holds, and is read with whatever schem
 """
 
 import json
-import logging
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
+from pyspark.accumulators import Accumulator, AddingAccumulatorParam
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from furrowlake.functions.avro import has_spark_avro
-from furrowlake.functions.avro_records import DECODING_ERRORS, compile_schema
+from furrowlake.functions.avro_records import DECODING_ERRORS, compile_schema, read_blocks
 from furrowlake.functions.casts import convert, read_text, same_type
 from furrowlake.functions.columns import column
 from furrowlake.functions.json_objects import JsonReader
-from furrowlake.operators.json_rows import infer_schema, spread_members
-from furrowlake.session import batch_file_listings
+from furrowlake.operators.json_rows import MAX_COLUMNS, infer_schema, spread_members
+from furrowlake.session import batched_file_listings, side_by_side
 from furrowlake.sources.file_heads import avro_blocks, avro_layout, header_line, parquet_layout
 from furrowlake.storage.folders import escape_glob
 from furrowlake.storage.tables import KEEP_OLD_FILES
 
-log = logging.getLogger(__name__)
-
 LINEAGE_TYPES = {
     "_file_path": "string",
     "_file_name": "string",
@@ -40,39 +39,44 @@ LINEAGE_TYPES = {
     "_file_block_length": "bigint",
     "_file_modification_time": "timestamp",
 }
-LINEAGE_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in LINEAGE_TYPES.items())
 BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Bounds the list of file names that one batch collects. A longer backlog takes several batches.
+# Bounds the list of file names that one batch collects. A longer backlog takes several, to the same result.
 FILES_PER_BATCH = 100_000
 AVRO_RANGE_BYTES = 8 << 20
 
+BATCH_LIMITS = frozenset({"maxfilespertrigger", "maxbytespertrigger"})
+
 _DOCUMENT = "_json_document"
 
 Options = Mapping[str, str]
+Reader = DataFrameReader | DataStreamReader
 
 
 class DamagedFiles(OSError):
-    """Landed files cannot be read. The reader option ``ignoreCorruptFiles`` turns this into a warning."""
+    """Landed files cannot be read. The reader option ``ignoreCorruptFiles`` lists them in the outcome instead."""
 
 
-def _lineage() -> list[Column]:
-    return [F.col("_metadata")[name.removeprefix("_")].alias(name) for name in LINEAGE_TYPES]
+def _lineage(names: Collection[str] = LINEAGE_TYPES) -> list[Column]:
+    return [F.col("_metadata")[name.removeprefix("_")].alias(name) for name in names]
 
 
-def _stream_reader(spark: SparkSession, options: Options) -> DataStreamReader:
-    batch_file_listings(spark)
-    return spark.readStream.options(**KEEP_OLD_FILES, recursiveFileLookup=True).options(**options)
+def _configured(reader: Reader, options: Options) -> Reader:
+    return reader.options(**KEEP_OLD_FILES, recursiveFileLookup=True).options(**options)
 
 
 def _is_on(options: Options, name: str) -> bool:
     return options.get(name, "").lower() == "true"
 
 
+def _without(schema: StructType, names: Collection[str]) -> StructType:
+    return StructType([field for field in schema if field.name not in names])
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lineage columns of every non-empty file under a folder. No file is opened."""
-    batch_file_listings(spark)
-    return spark.read.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True).select(*_lineage())
+    with batched_file_listings(spark):
+        return spark.read.load(escape_glob(folder), "binaryFile", recursiveFileLookup=True).select(*_lineage())
 
 
 def landed_name(landing: str) -> Column:
@@ -87,6 +91,7 @@ class FileBatch(ABC):
 
     # Whether values are written as text, so that a string column can hold any of them.
     textual = False
+    lineage = LINEAGE_TYPES
 
     def __init__(self, batch: DataFrame, options: Options):
         self.batch = batch
@@ -94,12 +99,26 @@ class FileBatch(ABC):
 
     @staticmethod
     @abstractmethod
-    def stream(spark: SparkSession, pattern: str, options: Options) -> DataFrame:
-        """The stream whose batches this class can read."""
+    def select(reader: Reader, pattern: str, options: Options) -> DataFrame:
+        """The matching files in the form that this class reads, as a stream or all at once."""
+
+    @property
+    def may_be_partial(self) -> bool:
+        """Whether a limit may have left waiting files to later batches."""
+        return not BATCH_LIMITS.isdisjoint(self.options)
+
+    @property
+    def damaged(self) -> list[str]:
+        """The files that were skipped, wholly or in part, each with the reason. Complete once the rows are stored."""
+        return []
+
+    def backlog(self, pattern: str) -> "FileBatch":
+        """All matching files, to be asked for their schemas."""
+        return type(self)(self.select(self.batch.sparkSession.read, pattern, self.options), self.options)
 
     @abstractmethod
-    def schemas(self) -> list[StructType]:
-        """The schemas found in the files, the most common first."""
+    def schemas(self, ignored: Collection[str] = ()) -> list[StructType]:
+        """The schemas found in the files, the most common first, without the ``ignored`` columns."""
 
     @abstractmethod
     def rows(self, schema: StructType, rescue: bool) -> DataFrame | None:
@@ -112,17 +131,18 @@ class JsonBatch(FileBatch):
     textual = True
 
     @staticmethod
-    def stream(spark: SparkSession, pattern: str, options: Options) -> DataFrame:
+    def select(reader: Reader, pattern: str, options: Options) -> DataFrame:
         whole_files, text = _is_on(options, "multiline"), F.col("value")
         if "encoding" in options:
             text = F.decode(text.cast("binary"), options["encoding"])
         if whole_files:
             text = F.explode(F.coalesce(F.from_json(text, "array<string>"), F.array(text)))
-        files = _stream_reader(spark, options).text(pattern, wholetext=whole_files)
+        files = _configured(reader, options).text(pattern, wholetext=whole_files)
         return files.select(*_lineage(), text.alias(_DOCUMENT)).where(F.col(_DOCUMENT).rlike(r"(?U)\S"))
 
-    def schemas(self) -> list[StructType]:
-        return [infer_schema(self.batch, _DOCUMENT, JsonReader(self.options))]
+    def schemas(self, ignored: Collection[str] = ()) -> list[StructType]:
+        max_columns = int(self.options.get("maxcolumns", MAX_COLUMNS))
+        return [infer_schema(self.batch, _DOCUMENT, JsonReader(self.options), ignored, max_columns)]
 
     def rows(self, schema: StructType, rescue: bool) -> DataFrame:
         return spread_members(self.batch, _DOCUMENT, schema, rescue, JsonReader(self.options)).drop(_DOCUMENT)
@@ -132,16 +152,33 @@ class BinaryBatch(FileBatch):
     """Opaque files, one row each, always in ``BINARY_SCHEMA``. Spark leaves out empty files."""
 
     @staticmethod
-    def stream(spark: SparkSession, pattern: str, options: Options) -> DataFrame:
-        return _stream_reader(spark, options).load(pattern, "binaryFile", BINARY_SCHEMA).select(*_lineage(), "*")
+    def select(reader: Reader, pattern: str, options: Options) -> DataFrame:
+        return _configured(reader, options).load(pattern, "binaryFile", BINARY_SCHEMA).select(*_lineage(), "*")
 
-    def schemas(self) -> list[StructType]:
-        return [StructType.fromDDL(BINARY_SCHEMA)]
+    def schemas(self, ignored: Collection[str] = ()) -> list[StructType]:
+        return [_without(StructType.fromDDL(BINARY_SCHEMA), ignored)]
 
     def rows(self, schema: StructType, rescue: bool) -> DataFrame:
         return self.batch
 
 
+@dataclass(frozen=True)
+class _Scan:
+    """Files of one layout. Their columns are numbered, because Spark confuses names that differ only in case."""
+
+    rows: DataFrame
+    schema: StructType
+
+    @classmethod
+    def of(cls, rows: DataFrame, lineage: Sequence[Column | str], values: Sequence[Column], names: Sequence[str]):
+        numbered = rows.select(*lineage, *(value.alias(f"_value_{place}") for place, value in enumerate(values)))
+        fields = zip(names, numbered.schema.fields[len(lineage) :], strict=True)
+        return cls(numbered, StructType([StructField(name, field.dataType) for name, field in fields]))
+
+    def __getitem__(self, name: str) -> Column:
+        return F.col(f"_value_{self.schema.names.index(name)}")
+
+
 class SelfDescribingBatch(FileBatch):
     """Files that each state their own columns.
 
@@ -149,25 +186,47 @@ class SelfDescribingBatch(FileBatch):
     tasks first look at the head of every file, and then each group of files with one layout gets its own scan.
     """
 
+    def __init__(self, batch: DataFrame, options: Options):
+        super().__init__(batch, options)
+        self._damage = batch.sparkSession.sparkContext.accumulator((), AddingAccumulatorParam(()))
+        self._one_file_per_layout = False
+
     @staticmethod
-    def stream(spark: SparkSession, pattern: str, options: Options) -> DataFrame:
+    def select(reader: Reader, pattern: str, options: Options) -> DataFrame:
         limit = {} if "maxbytespertrigger" in options else {"maxfilespertrigger": str(FILES_PER_BATCH)}
-        return BinaryBatch.stream(spark, pattern, {**limit, **options}).select("_file_path", "_file_size")
+        return BinaryBatch.select(reader, pattern, {**limit, **options}).select("_file_path", "_file_size")
+
+    @property
+    def may_be_partial(self) -> bool:
+        return super().may_be_partial or len(self._heads) >= FILES_PER_BATCH
+
+    @property
+    def damaged(self) -> list[str]:
+        return sorted({*self._damage.value, *(head.damage for head in self._heads if head.damage)})
+
+    def backlog(self, pattern: str) -> FileBatch:
+        backlog = super().backlog(pattern)
+        backlog._one_file_per_layout = not _is_on(self.options, "inferschema")
+        return backlog
 
     @abstractmethod
     def _layout_probe(self) -> Callable[[str], bytes]:
         """A function from a file's URI to a description of its columns, empty if it has none."""
 
     @abstractmethod
-    def _scan(self, paths: list[str], layout: bytes, total_bytes: int) -> DataFrame:
-        """Read files of one layout into the lineage columns and a struct ``_record``."""
+    def _scan(self, paths: list[str], layout: bytes, total_bytes: int) -> _Scan:
+        """Read files of one layout."""
 
     @property
     def _reader(self) -> DataFrameReader:
         return self.batch.sparkSession.read.options(**self.options)
 
+    def _named(self, files: DataFrame, names: Sequence[str] | None = None) -> _Scan:
+        return _Scan.of(files, _lineage(self.lineage), list(map(column, files.columns)), names or files.columns)
+
     @cached_property
-    def _scans(self) -> list[DataFrame]:
+    def _heads(self) -> list:
+        """One short row per file of the batch."""
         probe = self._layout_probe()
 
         def attempt(uri: str) -> dict:
@@ -180,24 +239,30 @@ class SelfDescribingBatch(FileBatch):
         def inspect(uris: pa.Array) -> pa.Array:
             return pa.array(map(attempt, uris.to_pylist()), pa.struct({"layout": pa.binary(), "damage": pa.string()}))
 
-        heads = self.batch.withColumn("_head", inspect("_file_path")).select("_file_path", "_file_size", "_head.*")
-        paths, sizes, damaged = defaultdict(list), defaultdict(int), []
-        # One short row per file of this batch, whose names the stream's checkpoint lists anyway.
-        for uri, size, layout, damage in heads.collect():
-            if damage:
-                damaged.append(damage)
-            elif layout:
-                paths[bytes(layout)].append(escape_glob(unquote(uri)))
-                sizes[bytes(layout)] += size
-        if damaged and not _is_on(self.options, "ignorecorruptfiles"):
-            raise DamagedFiles(f"Cannot read {', '.join(damaged)}")
-        for damage in damaged:
-            log.warning("Skipped the damaged file %s", damage)
-        layouts = sorted(paths, key=lambda layout: (-len(paths[layout]), layout))
-        return [self._scan(paths[layout], layout, sizes[layout]) for layout in layouts]
-
-    def schemas(self) -> list[StructType]:
-        return [scan.schema["_record"].dataType for scan in self._scans]
+        heads = self.batch.withColumn("_head", inspect("_file_path"))
+        heads = heads.select("_head.*", "_file_path", "_file_size", F.lit(1))
+        if self._one_file_per_layout:
+            heads = heads.groupBy("layout").agg(F.min("damage"), F.min("_file_path"), F.min("_file_size"), F.count("*"))
+        return heads.toDF("layout", "damage", "uri", "size", "files").collect()
+
+    @cached_property
+    def _scans(self) -> list[_Scan]:
+        if self.damaged and not _is_on(self.options, "ignorecorruptfiles"):
+            raise DamagedFiles(f"Cannot read {', '.join(self.damaged)}")
+        groups = defaultdict(list)
+        for head in self._heads:
+            if head.layout:
+                groups[bytes(head.layout)].append(head)
+
+        def scan(layout: bytes) -> _Scan:
+            paths = [escape_glob(unquote(head.uri)) for head in groups[layout]]
+            return self._scan(paths, layout, sum(head.size for head in groups[layout]))
+
+        layouts = sorted(groups, key=lambda layout: (-sum(head.files for head in groups[layout]), layout))
+        return side_by_side(self.batch.sparkSession, scan, layouts)
+
+    def schemas(self, ignored: Collection[str] = ()) -> list[StructType]:
+        return [_without(scan.schema, ignored) for scan in self._scans]
 
     def rows(self, schema: StructType, rescue: bool) -> DataFrame | None:
         aligned = [self._aligned(scan, schema, rescue) for scan in self._scans]
@@ -208,24 +273,24 @@ class SelfDescribingBatch(FileBatch):
             return F.lit(None).cast(wanted.dataType)
         return convert(value, found.dataType, wanted.dataType)
 
-    def _aligned(self, scan: DataFrame, schema: StructType, rescue: bool) -> DataFrame:
-        record, found = F.col("_record"), scan.schema["_record"].dataType
+    def _aligned(self, scan: _Scan, schema: StructType, rescue: bool) -> DataFrame:
+        found = scan.schema
         typed = {
-            field.name: self._typed(record[field.name], found[field.name], field, rescue)
+            field.name: self._typed(scan[field.name], found[field.name], field, rescue)
             if field.name in found.names
             else F.lit(None).cast(field.dataType)
             for field in schema
         }
-        columns = [*LINEAGE_TYPES, *(value.alias(name) for name, value in typed.items())]
+        columns = [*self.lineage, *(value.alias(name) for name, value in typed.items())]
         if not rescue:
-            return scan.select(*columns)
-        lost = {name: F.when(typed.get(name, F.lit(None)).isNull(), record[name]) for name in sorted(found.names)}
+            return scan.rows.select(*columns)
+        lost = {name: F.when(typed.get(name, F.lit(None)).isNull(), scan[name]) for name in sorted(found.names)}
         names = F.concat_ws(",", *(F.when(value.isNotNull(), name) for name, value in lost.items()))
         values = F.to_json(
             F.struct(*(value.alias(name) for name, value in lost.items())),
             {"ignoreNullFields": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
         )
-        return scan.select(
+        return scan.rows.select(
             *columns,
             F.lit(False).alias("_malformed"),
             F.when(names != "", names).alias("_rescued_fields"),
@@ -233,22 +298,23 @@ class SelfDescribingBatch(FileBatch):
         )
 
 
-def _records(files: DataFrame) -> DataFrame:
-    return files.select(*_lineage(), F.struct(*map(column, files.columns)).alias("_record"))
-
-
 class ParquetBatch(SelfDescribingBatch):
     """Columns are matched by name. When rescuing, a column of another type than declared is rescued, not cast."""
 
+    lineage = {**LINEAGE_TYPES, "_row_index": "bigint"}
+
     def _layout_probe(self) -> Callable[[str], bytes]:
         return parquet_layout
 
-    def _scan(self, paths: list[str], layout: bytes, total_bytes: int) -> DataFrame:
-        return _records(self._reader.parquet(*paths))
+    def _scan(self, paths: list[str], layout: bytes, total_bytes: int) -> _Scan:
+        return self._named(self._reader.parquet(*paths))
 
 
 class CsvBatch(SelfDescribingBatch):
-    """Cells are matched to columns by each file's own header, or by position if files have no header."""
+    """Cells are matched to columns by each file's own header, or by position if files have no header.
+
+    Of two header cells with exactly the same name, the first keeps it.
+    """
 
     textual = True
 
@@ -257,14 +323,23 @@ class CsvBatch(SelfDescribingBatch):
             return lambda uri: b"by position"
         return partial(header_line, comment=self.options.get("comment", "").encode())
 
-    def _scan(self, paths: list[str], layout: bytes, total_bytes: int) -> DataFrame:
+    def _scan(self, paths: list[str], layout: bytes, total_bytes: int) -> _Scan:
         schema = self._reader.csv(paths if _is_on(self.options, "inferschema") else paths[0]).schema
-        return _records(self._reader.schema(schema).csv(paths))
-
-    def _aligned(self, scan: DataFrame, schema: StructType, rescue: bool) -> DataFrame:
+        names = list(schema.names)
+        # Spark adds their positions to all names that are equal but for case. Only the header says what they were.
+        if _is_on(self.options, "header") and any(name.endswith(str(place)) for place, name in enumerate(names)):
+            cells = self._as_text(paths[:1], len(names), header=False).first()
+            names = [cell if cell and cells.index(cell) == place else names[place] for place, cell in enumerate(cells)]
+        return self._named(self._reader.schema(schema).csv(paths), names)
+
+    def _as_text(self, paths: list[str], cells: int, **options) -> DataFrame:
+        schema = StructType([StructField(f"_c{place}", StringType()) for place in range(cells)])
+        return self._reader.csv(paths, schema, **options)
+
+    def _aligned(self, scan: _Scan, schema: StructType, rescue: bool) -> DataFrame:
         if not _is_on(self.options, "header"):
-            as_text = StructType([StructField(name, StringType()) for name in schema.names])
-            scan = _records(self._reader.schema(as_text).csv([escape_glob(unquote(it)) for it in scan.inputFiles()]))
+            paths = [escape_glob(unquote(head.uri)) for head in self._heads]
+            scan = self._named(self._as_text(paths, len(schema)), schema.names)
         return super()._aligned(scan, schema, rescue)
 
     def _typed(self, value: Column, found: StructField, wanted: StructField, rescue: bool) -> Column:
@@ -279,10 +354,10 @@ class AvroBatch(SelfDescribingBatch):
     def _layout_probe(self) -> Callable[[str], bytes]:
         return avro_layout
 
-    def _scan(self, paths: list[str], layout: bytes, total_bytes: int) -> DataFrame:
+    def _scan(self, paths: list[str], layout: bytes, total_bytes: int) -> _Scan:
         spark = self.batch.sparkSession
         if has_spark_avro(spark):
-            return _records(self._reader.load(paths, "avro"))
+            return self._named(self._reader.load(paths, "avro"))
         range_bytes = int(self.options.get("rangebytes", AVRO_RANGE_BYTES))
         size, start = F.col("_file_size"), F.col("_file_block_start")
         ranges = (
@@ -292,30 +367,48 @@ class AvroBatch(SelfDescribingBatch):
             .withColumn("_file_block_length", F.least(size - start, F.lit(range_bytes)))
             .repartition(max(spark.sparkContext.defaultParallelism, total_bytes // range_bytes), "_file_path", start)
         )
-        return _decode_ranges(ranges, json.loads(layout), _is_on(self.options, "ignorecorruptfiles"))
+        damage = self._damage if _is_on(self.options, "ignorecorruptfiles") else None
+        records = _decode_ranges(ranges, json.loads(layout), damage)
+        names = records.schema["_record"].dataType.names
+        return _Scan.of(records, list(self.lineage), [F.col("_record")[name] for name in names], names)
 
 
-def _decode_ranges(ranges: DataFrame, avro_schema: dict, skip_damage: bool) -> DataFrame:
-    record_type, read = compile_schema(avro_schema)
-    arrow_type = to_arrow_type(record_type)
+def _decode_ranges(ranges: DataFrame, avro_schema: dict, damage: Accumulator | None) -> DataFrame:
+    """One row per record of each range. A damaged file is added to ``damage``, or is an error if that is None."""
 
-    def decode_range(lineage: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        (file,) = lineage.to_pylist()
-        uri, start = file["_file_path"], file["_file_block_start"]
-        try:
-            for count, block in avro_blocks(uri, start, start + file["_file_block_length"]):
-                records = pa.array([read(block) for _ in range(count)], arrow_type)
-                yield lineage.take(pa.repeat(0, count)).append_column("_record", records)
-        except DECODING_ERRORS as error:
-            if not skip_damage:
-                raise OSError(f"Cannot read {unquote(uri)} ({error})") from error
-            log.warning("Skipped part of the damaged file %s (%s)", unquote(uri), error)
+    def report(uri: str, reason: object) -> None:
+        if damage is None:
+            raise OSError(f"Cannot read {unquote(uri)} ({reason})")
+        damage.add((f"{unquote(uri)} ({reason})",))
+
+    def blocks_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, bytes]]:
+        for row, file in enumerate(batch.to_pylist()):
+            uri, start = file["_file_path"], file["_file_block_start"]
+            try:
+                yield from ((row, *block) for block in avro_blocks(uri, start, start + file["_file_block_length"]))
+            except DECODING_ERRORS as error:
+                report(uri, error)
+
+    def decoded(batch: pa.RecordBatch, blocks: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        rows, counts, contents = zip(*blocks, strict=True)
+        lineage, records = batch.take(np.repeat(rows, counts)), read_blocks(avro_schema, counts, contents)
+        for uri in lineage["_file_path"].filter(records.is_null()).unique().to_pylist():
+            report(uri, "a record cannot be decoded")
+        return lineage.append_column("_record", records).filter(records.is_valid())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks are decoded many at a time, also across small files."""
         for batch in batches:
-            for row in range(batch.num_rows):
-                yield from decode_range(batch.slice(row, 1))
-
+            waiting, size = [], 0
+            for block in blocks_of(batch):
+                waiting.append(block)
+                if (size := size + len(block[-1])) >= AVRO_RANGE_BYTES:
+                    yield decoded(batch, waiting)
+                    waiting, size = [], 0
+            if waiting:
+                yield decoded(batch, waiting)
+
+    record_type, _ = compile_schema(avro_schema)
     return ranges.mapInArrow(decode, StructType([*ranges.schema, StructField("_record", record_type)]))
 
 

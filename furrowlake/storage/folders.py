@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +60,12 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    def remember(self, name: str, compute: Callable[[], str]) -> str:
+        """The text that ``compute`` gave when this name was first asked for."""
+        if not self.exists(name):
+            self.create_text(name, compute())
+        return self.read_text(name)
+
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that nothing has yet."""
         target = self._at(new_name)

@@ -1,30 +1,36 @@
-"""Parquet tables in the session catalog, with the three kinds of write that the layers need."""
+"""Parquet tables in the session catalog that take each batch exactly once.
+
+Every batch is a partition of its own, ``_batch=<number>-<token>``, so that committing it takes one rename however many
+files it has. A batch without a token is a snapshot, which stands in for all batches before it. Only tables of the kind
+``MATERIALIZED`` have no batches: they are overwritten whole.
+"""
 
 import json
 import re
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrowlake.functions.casts import same_type, widens_to
+from furrowlake.functions.casts import widens_to
 from furrowlake.functions.columns import quoted
-from furrowlake.session import small_frame
-from furrowlake.storage.folders import Folder, escape_glob
+from furrowlake.storage.folders import Folder
 
 KIND_PROPERTY = "furrowlake.kind"
+BATCH = "_batch"
+
+# The metadata of a column that no file holds yet, and whose type may therefore still change.
+UNDECIDED = {"comment": "only nulls so far"}
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
-_PARALLEL_MOVES = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -74,7 +80,7 @@ class Namespace:
         kind: TableKind = TableKind.PLAIN,
         *,
         partition_by: str | None = None,
-        cluster_by: Sequence[str] = (),
+        cluster_by: Sequence[str | Column] = (),
     ) -> "Table":
         return Table(self, name, kind, partition_by, cluster_by)
 
@@ -86,17 +92,20 @@ class Namespace:
         )
 
 
-@dataclass(frozen=True)
-class Commit:
-    """The files that one batch added to a table, relative to its folder."""
+def batch_name(number: int, token: str | None = None) -> str:
+    """Names sort in the order of their batches, and a snapshot before any other batch of its number."""
+    return f"{number:010d}" if token is None else f"{number:010d}-{token}"
 
-    files: Sequence[str]
 
-    @property
-    def partitions(self) -> list[str | None]:
-        """The partition values that the files lie under."""
-        spelled = sorted({name.partition("/")[0].partition("=")[2] for name in self.files if "/" in name})
-        return [None if value == _NULL_PARTITION else unquote(value) for value in spelled]
+def _is_appended() -> Column:
+    return F.col(BATCH).contains("-")
+
+
+def _partition_clause(folder: str) -> str:
+    """How SQL names the partition that lies in a folder."""
+    pairs = (part.split("=") for part in folder.split("/"))
+    values = {unquote(name): None if value == _NULL_PARTITION else unquote(value) for name, value in pairs}
+    return f"PARTITION ({', '.join(f'{quoted(name)} = {_literal(value)}' for name, value in values.items())})"
 
 
 @dataclass
@@ -107,7 +116,7 @@ class Table:
     name: str
     kind: TableKind
     partition_by: str | None
-    cluster_by: Sequence[str]
+    cluster_by: Sequence[str | Column]
 
     @property
     def spark(self) -> SparkSession:
@@ -125,25 +134,36 @@ class Table:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)
 
-    def has_files(self) -> bool:
-        return bool(self.folder.glob("*=*" if self.partition_by else "part-*"))
+    def batches(self) -> list[str]:
+        """The names of the stored batches, oldest first."""
+        return sorted({folder.rpartition("=")[2] for folder in self._partition_folders()})
+
+    def last_snapshot(self) -> str:
+        """The name of the latest snapshot, or an empty one, which precedes every batch."""
+        return max((batch for batch in self.batches() if batch.isdigit()), default="")
 
     def read(self) -> DataFrame:
         """The rows stored now, whichever session wrote them."""
-        self.spark.catalog.refreshTable(self.identifier)
-        return self.spark.table(self.identifier)
+        rows = self._everything()
+        return rows.where(F.col(BATCH) >= self.last_snapshot()).drop(BATCH) if BATCH in rows.columns else rows
+
+    def read_batch(self, batch: str) -> DataFrame:
+        return self._everything().where(F.col(BATCH) == batch).drop(BATCH)
+
+    def appended_after(self, batch: str) -> DataFrame:
+        return self._everything().where((F.col(BATCH) > batch) & _is_appended()).drop(BATCH)
 
-    def read_commit(self, commit: Commit) -> DataFrame:
-        """Only the rows that one batch added."""
-        schema = self.spark.table(self.identifier).schema
-        if not commit.files:
-            return small_frame(self.spark, [], schema)
-        paths = [escape_glob(f"{self.folder.path}/{name}") for name in commit.files]
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+    def stream(self, follower: Folder | None = None) -> DataFrame:
+        """The rows as they are appended.
 
-    def stream(self) -> DataFrame:
-        """The rows as they are appended."""
-        return self.spark.readStream.options(**KEEP_OLD_FILES).table(self.identifier)
+        Snapshots repeat earlier rows and are left out. A flow that may first start after an ``overwrite`` passes its
+        progress folder as ``follower``, and then begins with the snapshot that was the latest at that time.
+        """
+        rows = self.spark.readStream.options(**KEEP_OLD_FILES).table(self.identifier)
+        if BATCH not in rows.columns:
+            return rows
+        start = follower.remember(f"start-of-{self.name}", self.last_snapshot) if follower else ""
+        return rows.where((F.col(BATCH) == start) | ((F.col(BATCH) > start) & _is_appended())).drop(BATCH)
 
     def declare(self, schema: StructType) -> "Table":
         """Create the table, or give it the columns and wider types of ``schema``. No stored file is rewritten."""
@@ -156,73 +176,97 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Append without regard to replays. Flows use ``append_once``."""
-        self._arranged(rows).write.insertInto(self.identifier)
+        self.append_once(rows, uuid.uuid4().hex)
 
-    def append_once(self, rows: DataFrame, token: str) -> Commit:
-        """Append the batch called ``token`` exactly once, however often it is replayed.
+    def append_once(self, rows: DataFrame, token: str) -> str:
+        """Append the batch of that ``token`` exactly once, however often it is replayed, and return its name.
 
-        The batch is written to a hidden folder, recorded in a receipt and then moved into the table. A replay that
-        finds the receipt only finishes the moves. A visible file is thus never replaced, and streams that read the
-        table see each row once. Spark's file sink promises the same, but cannot sort a batch, change schema between
-        batches or share its table with a second flow.
+        The batch is written to a hidden folder, recorded in a receipt and then moved into the table. A visible file is
+        thus never replaced, and streams that read the table see each row once. Spark's file sink promises the same, but
+        cannot sort a batch, change schema between batches or share its table with a second flow.
         """
-        receipt = f"_commits/{token}.json"
-        replayed = self.folder.exists(receipt)
-        if replayed:
-            staged = json.loads(self.folder.read_text(receipt))
-        else:
-            staged = self._stage(rows, f"_commits/{token}-{uuid.uuid4().hex[:8]}")
-            self.folder.create_text(receipt, json.dumps(staged))
-        waiting = [name for name in staged["files"] if not (replayed and self.folder.exists(name))]
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(lambda name: self.folder.move(f"{staged['folder']}/{name}", name), waiting))
-        commit = Commit(staged["files"])
-        self._register(commit)
-        return commit
+        return self.finish(token) or self._commit(rows, token, batch_name(self._next_number(), token))
+
+    def finish(self, token: str) -> str | None:
+        """Complete the commit of a batch that has been written, and return its name. None if there is no such batch."""
+        if not self.folder.exists(f"_commits/{token}.json"):
+            return None
+        return self._publish(**json.loads(self.folder.read_text(f"_commits/{token}.json")))
+
+    def add_snapshot(self, rows: DataFrame) -> str:
+        """Let ``rows`` stand in for all batches so far. Those stay, for the streams that have yet to read them."""
+        return self._commit(rows, uuid.uuid4().hex, batch_name(self._next_number()))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, or the whole content if the table has no partitions."""
-        self._arranged(rows).write.insertInto(self.identifier, overwrite=True)
+        """Make ``rows``, which may derive from this unpartitioned table, its content. Let its followers catch up first.
 
-    def empty_partition(self, value: str) -> None:
-        """Overwrite one partition with no rows, which ``overwrite`` cannot express."""
-        nothing = small_frame(self.spark, [], self.spark.table(self.identifier).drop(self.partition_by).schema)
-        self.spark.sql(f"INSERT OVERWRITE {self.identifier} {self._partition(value)} TABLE {{rows}}", rows=nothing)
+        Former batches leave the catalog, and their files are kept under ``_superseded``.
+        """
+        if self.kind == TableKind.MATERIALIZED:
+            self._arranged(rows).to(self._everything().schema).write.insertInto(self.identifier, overwrite=True)
+            return
+        snapshot = f"{BATCH}={self.add_snapshot(rows)}"
+        superseded = [folder for folder in self._partition_folders() if folder < snapshot]
+        for folder in filter(self.folder.exists, superseded):
+            self.folder.move(folder, f"_superseded/{folder}")
+        if superseded:
+            self.spark.sql(f"ALTER TABLE {self.identifier} DROP {', '.join(map(_partition_clause, superseded))}")
 
     def refresh(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the content of this unpartitioned table, and return them as stored."""
+        """Create or overwrite this unpartitioned table, and return ``rows`` as stored."""
         self.declare(rows.schema).overwrite(rows)
         return self.read()
 
+    def _everything(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.identifier)
+        return self.spark.table(self.identifier)
+
+    def _partition_folders(self) -> list[str]:
+        return [folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()]
+
+    def _next_number(self) -> int:
+        return max((int(batch.partition("-")[0]) + 1 for batch in self.batches()), default=0)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in the table's columns, with nulls for those that a flow no longer fills, and in its layout."""
-        schema, given = self.spark.table(self.identifier).schema, {name.lower() for name in rows.columns}
-        unfilled = [F.lit(None).cast(it.dataType).alias(it.name) for it in schema if it.name.lower() not in given]
-        rows = rows.select("*", *unfilled).select(*map(quoted, schema.names))
+        """The table's columns of ``rows``, in its layout. A column that a file lacks is read as null."""
+        given = {name.lower() for name in rows.columns}
+        rows = rows.select(*(quoted(name) for name in self._everything().columns if name.lower() in given))
         if not self.cluster_by:
             return rows
         # The input partition breaks ties, so that a mass of rows with equal keys still spreads over several ranges.
         ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*self.cluster_by, "_origin")
         return ranges.drop("_origin").sortWithinPartitions(*self.cluster_by)
 
-    def _stage(self, rows: DataFrame, name: str) -> dict:
-        staging = self.folder.child(name)
-        self._arranged(rows).write.parquet(staging.path, partitionBy=self.partition_by)
-        return {"folder": name, "files": staging.glob("*=*/part-*" if self.partition_by else "part-*")}
+    def _commit(self, rows: DataFrame, token: str, batch: str) -> str:
+        staging = f"_commits/{token}-{uuid.uuid4().hex[:8]}"
+        self._arranged(rows).write.parquet(f"{self.folder.path}/{staging}", partitionBy=self.partition_by)
+        values = self.folder.child(staging).glob("*=*") if self.partition_by else [""]
+        receipt = {"batch": batch, "moves": {f"{staging}/{it}": f"{it}/{BATCH}={batch}".lstrip("/") for it in values}}
+        self.folder.create_text(f"_commits/{token}.json", json.dumps(receipt))
+        return self._publish(**receipt)
+
+    def _publish(self, batch: str, moves: dict[str, str]) -> str:
+        """Move the folders that are still staged, and tell the catalog of them without listing any others."""
+        for staged in filter(self.folder.exists, moves):
+            self.folder.move(staged, moves[staged])
+        if partitions := " ".join(map(_partition_clause, moves.values())):
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {partitions}")
+        return batch
 
     def _create(self, schema: StructType) -> None:
-        location = self._external_location()
+        location, partitioning = self._external_location(), [self.partition_by] if self.partition_by else []
+        if self.kind != TableKind.MATERIALIZED:
+            schema, partitioning = StructType(list(schema)).add(BATCH, "string"), [*partitioning, BATCH]
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema.toDDL()}) USING parquet",
-            "OPTIONS (partitionOverwriteMode 'dynamic')",
-            f"PARTITIONED BY ({quoted(self.partition_by)})" if self.partition_by else "",
+            f"PARTITIONED BY ({', '.join(map(quoted, partitioning))})" if partitioning else "",
             f"LOCATION {_literal(location)}" if location else "",
             f"TBLPROPERTIES ('{KIND_PROPERTY}' = '{self.kind}')",
         ]
         self.spark.sql(" ".join(clauses))
         if location and not self.folder.exists():
             self.folder.make()
-        elif location and self.partition_by:
+        elif location and partitioning:
             self.spark.catalog.recoverPartitions(self.identifier)
 
     def _external_location(self) -> str | None:
@@ -232,29 +276,21 @@ class Table:
         managed = Folder(self.spark, self.spark.catalog.getDatabase(self.namespace.identifier).locationUri)
         return f"{managed.path}/{self.name.lower()}" if managed.exists(self.name.lower()) else None
 
-    def _partition(self, value: str | None) -> str:
-        return f"PARTITION ({quoted(self.partition_by)} = {_literal(value)})"
-
-    def _register(self, commit: Commit) -> None:
-        """Tell the catalog about new files, without listing the partitions that were there before."""
-        if partitions := " ".join(map(self._partition, commit.partitions)):
-            self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {partitions}")
-        self.spark.catalog.refreshTable(self.identifier)
-
     def _evolve(self, schema: StructType) -> None:
-        stored = self.spark.table(self.identifier).schema
+        stored = self._everything().schema
         widened = StructType([schema[field.name] if field.name in schema.names else field for field in stored])
+        written = StructType([field for field in stored if field.metadata != UNDECIDED])
         # A materialized view is about to be overwritten, so its old files need not stay readable.
-        if self.kind != TableKind.MATERIALIZED and not widens_to(stored, widened):
-            raise ValueError(f"{self.name} holds {stored.toDDL()}, which cannot be read as {widened.toDDL()}.")
-        if not same_type(widened, stored):
+        if self.kind != TableKind.MATERIALIZED and not widens_to(written, widened):
+            raise ValueError(f"{self.name} holds {written.toDDL()}, which cannot be read as {widened.toDDL()}.")
+        if widened != stored:
             self._retype(widened)
         if added := [field for field in schema if field.name not in stored.names]:
             self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({StructType(added).toDDL()})")
 
     def _retype(self, schema: StructType) -> None:
         """Widen column types in the catalog. SQL refuses this for Parquet, although the reader widens old files."""
-        data_columns = StructType([field for field in schema if field.name != self.partition_by])
+        data_columns = StructType([field for field in schema if field.name not in (self.partition_by, BATCH)])
         session = self.spark._jsparkSession
         identifier = session.sessionState().sqlParser().parseTableIdentifier(
             f"{quoted(self.namespace.name)}.{quoted(self.name)}"

@@ -1,7 +1,7 @@
 """Tables that follow a stream of changes: as the current state (type 1) or as a history (type 2).
 
-Their logs keep deletes, so a late older change revives nothing. Whatever precedes a batch's earliest change is already
-reflected in the stored rows. Older log files are therefore skipped, and a busy key's past is not derived again.
+Their logs keep deletes, so a late older change revives nothing. Whatever precedes a key's earliest change in a batch
+is already reflected in its stored rows, so a busy key's past is not derived again, whatever comes late for other keys.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,47 +9,40 @@ from pyspark.sql import functions as F
 
 from furrowlake.functions.columns import column, constant_of
 from furrowlake.operators.changes import DELETED, END_AT, START_AT, ChangeLog
+from furrowlake.operators.sieve import SINCE
 from furrowlake.storage.lakehouse import Lakehouse
 from furrowlake.storage.tables import Table
-from furrowlake.streaming.keyed_tables import KeyedTable, Scope
+from furrowlake.streaming.keyed_tables import KeyedTable, Transform
 
 
-def _resumed(changes: ChangeLog, state: DataFrame, logged: DataFrame, earliest: Column) -> DataFrame:
-    """The log from ``earliest`` on, with rows of the stored ``state`` standing in for everything before."""
-    carried = changes.entries(state.withColumn(DELETED, F.lit(False)))
-    position = column(changes.sequence_by)
-    return carried.where(position < earliest).unionByName(logged.where(position >= earliest))
-
-
-class CurrentTable(KeyedTable):
-    """The last values of each key that is not deleted. Later flows can stream its ``edit_feed``."""
-
-    def __init__(self, lake: Lakehouse, table: Table, changes: ChangeLog, time: str | Column):
+class _ChangeTable(KeyedTable):
+    def __init__(self, lake: Lakehouse, table: Table, changes: ChangeLog, summarise: Transform, derive: Transform):
         super().__init__(
-            lake,
-            table,
-            keys=changes.keys,
-            time=time,
-            summarise=changes.latest,
-            derive=changes.current,
-            publish_edits=True,
+            lake, table, keys=changes.keys, position=changes.sequence_by, summarise=summarise, derive=derive
         )
         self._changes = changes
 
-    def scope(self, new_facts: DataFrame, facts: DataFrame, stored: DataFrame) -> Scope:
-        earliest = constant_of(new_facts, F.min(self._changes.sequence_by))
-        return Scope(F.lit(True), _resumed(self._changes, stored, facts, earliest))
+    def resumed(self, new_facts: DataFrame, facts: DataFrame, stale: DataFrame) -> DataFrame:
+        """Each key's log from its earliest new change on, with its stored row standing in for everything before."""
+        position = column(self._changes.sequence_by)
+        carried = stale.withColumnRenamed(START_AT, self._changes.sequence_by).withColumn(DELETED, F.lit(False))
+        # The constant changes nothing, but lets Parquet skip the files of older batches.
+        recent = facts.where((position >= F.col(SINCE)) & (position >= constant_of(new_facts, F.min(position))))
+        return self._changes.entries(carried.where(position < F.col(SINCE))).union(self._changes.entries(recent))
+
 
+class CurrentTable(_ChangeTable):
+    """The last values of each key that is not deleted."""
 
-class HistoryTable(KeyedTable):
+    def __init__(self, lake: Lakehouse, table: Table, changes: ChangeLog):
+        super().__init__(lake, table, changes, changes.latest, changes.current)
+
+
+class HistoryTable(_ChangeTable):
     """One row per version of each key. A late change takes its place between the versions around it."""
 
-    def __init__(self, lake: Lakehouse, table: Table, changes: ChangeLog, time: str | Column):
-        super().__init__(lake, table, keys=changes.keys, time=time, summarise=changes.entries, derive=changes.history)
-        self._changes = changes
+    def __init__(self, lake: Lakehouse, table: Table, changes: ChangeLog):
+        super().__init__(lake, table, changes, changes.entries, changes.history)
 
-    def scope(self, new_facts: DataFrame, facts: DataFrame, stored: DataFrame) -> Scope:
-        earliest = constant_of(new_facts, F.min(self._changes.sequence_by))
-        unsettled = F.isnull(END_AT) | (F.col(END_AT) >= earliest)
-        versions = stored.where(unsettled).withColumnRenamed(START_AT, self._changes.sequence_by)
-        return Scope(unsettled, _resumed(self._changes, versions, facts, earliest))
+    def unsettled(self) -> Column:
+        return F.isnull(END_AT) | (F.col(END_AT) >= F.col(SINCE))

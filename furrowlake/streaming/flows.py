@@ -4,7 +4,7 @@ import inspect
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -18,10 +18,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FlowOutcome:
-    """How a flow ended: with the error that stopped it, or without one."""
+    """How a flow ended: with the error that stopped it, or without one, and the damaged files that it skipped."""
 
     flow: str
     error: Exception | None = None
+    damaged_files: tuple[str, ...] = ()
 
     @property
     def status(self) -> str:
@@ -44,6 +45,7 @@ class RunningFlow:
     query: StreamingQuery | None = None
     error: Exception | None = None
     stored_batches: int = 0
+    damaged_files: Sequence[str] = ()
 
     def wait(self) -> FlowOutcome:
         """Block until the flow ends."""
@@ -52,7 +54,9 @@ class RunningFlow:
                 self.query.awaitTermination()
             except StreamingQueryException as failure:
                 self.error = self.error or failure
-        outcome = FlowOutcome(self.name, self.error)
+        outcome = FlowOutcome(self.name, self.error, tuple(self.damaged_files))
+        for damage in outcome.damaged_files:
+            log.warning("Flow %s skipped all or part of the damaged file %s", self.name, damage)
         log.info("Flow %s %s", self.name, outcome.status)
         return outcome
 
@@ -112,13 +116,15 @@ class Flow:
     """A stream and what to do with each of its batches.
 
     ``store`` receives a batch and a token that is the same whenever that batch is replayed and differs otherwise,
-    also after a checkpoint was reset. By default the flow drains its backlog and stops.
+    also after a checkpoint was reset. By default the flow drains its backlog and stops. ``damaged_files`` is a list
+    to which ``store`` adds the files that it skips.
     """
 
     progress: Progress
     source: Callable[[], DataFrame]
     store: Callable[[DataFrame, str], object]
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
+    damaged_files: Sequence[str] = ()
 
     def start(self) -> RunningFlow:
         """Start from the saved progress. A failure to start is reported by the result, not raised."""
@@ -140,7 +146,8 @@ class Flow:
         def writer() -> DataStreamWriter:
             return self.source().writeStream.foreachBatch(store_batch)
 
-        started.set_result(DirectFlow(self.progress, writer, self.trigger).start())
+        running = DirectFlow(self.progress, writer, self.trigger).start()
+        started.set_result(replace(running, damaged_files=self.damaged_files))
         return started.result()
 
 

@@ -1,87 +1,39 @@
 """Tables that follow a stream exactly, however late its rows arrive.
 
 Watermarked state would drop late rows, and state without a watermark would keep the whole history in executors. So
-the state is a table: each batch appends its facts to a log, and the rows of the keys it touched are derived afresh
-from that log. Only the periods in which a row really changed are then rewritten. Rows of other keys are scanned and
-copied, but never shuffled.
+the state is a table: each batch appends its facts to a log, the rows that they can change are derived afresh, and the
+difference is appended as edits. Rows of other keys are scanned at most, and never shuffled or written.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrowlake.functions.columns import column
-from furrowlake.functions.times import utc_date, utc_period
 from furrowlake.operators.changes import WEIGHT, net_edits, replacement
-from furrowlake.operators.sieve import KeySieve
+from furrowlake.operators.layout import by_day, on_days_of
+from furrowlake.operators.sieve import SINCE, KeySieve
 from furrowlake.session import cut_lineage, small_frame
+from furrowlake.storage.edited_tables import EditedTable
 from furrowlake.storage.lakehouse import Lakehouse
-from furrowlake.storage.tables import Commit, Table, TableKind
+from furrowlake.storage.tables import Table, TableKind
 from furrowlake.streaming.flows import Flow, Progress
 
-PERIOD = "_period"
-
-# Empty files in the table's folder, from which a replayed batch learns how far the earlier attempt got.
-_REWRITING = "_commits/{}.rewriting"
-_MERGED = "_commits/{}.merged"
-
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def period_of(time: str | Column, grain: str) -> Column:
-    """The partition value for an instant: the first day of its period as text, or ``undated`` for null."""
-    return F.coalesce(utc_period(time, grain).cast("string"), F.lit("undated"))
-
-
-def periods_in(rows: DataFrame) -> list[str]:
-    """The periods in which ``rows`` fall. The calendar bounds their number."""
-    return [period for (period,) in rows.select(PERIOD).distinct().collect()]
-
-
-def content(table: Table) -> DataFrame:
-    """The rows of a table without the period by which it may be partitioned."""
-    return table.read().drop(PERIOD)
-
+def fact_log(table: Table) -> Table:
+    """Where a keyed table logs its facts."""
+    return table.namespace.table(f"{table.name}_log", TableKind.STATE)
 
-def edit_feed(table: Table) -> Table:
-    """The rows added to (``WEIGHT`` +1) and removed from (-1) a keyed table, as an append-only table."""
-    return table.namespace.table(f"{table.name}_edits", TableKind.STATE)
-
-
-def gathered(rows: DataFrame, time: str | Column) -> DataFrame:
-    """Bring each day's rows together, so that a period gets few files. A large day is split over several tasks."""
-    return rows.withColumn("_day", utc_date(time)).hint("rebalance", "_day").drop("_day")
-
-
-def _edited_periods(edits: DataFrame) -> dict[str, bool]:
-    """The periods in which the removed and the added rows are not the same, and whether any were added there.
-
-    The 64-bit hashes of a row that is removed and added again cancel, so only one number per period is shuffled.
-    """
-    values = [column(name) for name in edits.columns if name != WEIGHT]
-    # Spark's hash skips nulls, and would not notice a value that moves to the next column.
-    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
-    by_period = edits.groupBy(PERIOD).agg(F.max(WEIGHT) > 0, F.bit_xor(row_hash).alias("difference"))
-    return dict(by_period.where("difference <> 0").drop("difference").collect())
 
-
-@dataclass(frozen=True)
-class Scope:
-    """A condition for the rows that a batch can change, and ``facts`` that suffice to derive those rows."""
-
-    unsettled: Column
-    facts: DataFrame
-
-
-class KeyedTable:
+class KeyedTable(EditedTable):
     """A table whose rows for a key are ``derive`` of all facts logged for that key.
 
     ``summarise`` reduces a batch to its facts. ``derive`` must treat keys independently and return no row twice.
-    The table is partitioned by the period of the instant ``time``, so that the settled past stays in place. If
-    ``time`` is one of the keys, the log is partitioned too and a batch reads only the periods it touches. With
-    ``publish_edits`` later flows can stream the table's ``edit_feed``.
+    ``time`` may name a key that is a date or an instant; files are then clustered by day, and a batch reads only the
+    days that it touches. ``position`` may name a column of the facts, whose least value in a batch reaches
+    ``unsettled`` and ``resumed``, key by key, as ``SINCE``.
     """
 
     def __init__(
@@ -90,102 +42,62 @@ class KeyedTable:
         table: Table,
         *,
         keys: Sequence[str],
-        time: str | Column,
         derive: Transform,
         summarise: Transform = lambda batch: batch,
-        publish_edits: bool = False,
+        time: str | None = None,
+        position: str | None = None,
     ):
-        self._meta = lake.meta
-        self._keys = keys
-        self._time = time
-        self._period = period_of(time, lake.grain)
-        self._summarise = summarise
-        self._derive = derive
-        self._keyed_by_time = isinstance(time, str) and time in keys
-        self.table = replace(table, partition_by=PERIOD)
-        self.log = table.namespace.table(
-            f"{table.name}_log", TableKind.STATE, partition_by=PERIOD if self._keyed_by_time else None
-        )
-        self.feed = edit_feed(table) if publish_edits else None
+        super().__init__(table)
+        self.log = fact_log(table)
+        self.progress = Progress.of(table, lake.meta)
+        self._keys, self._time, self._position = keys, time, position
+        self._summarise, self._derive = summarise, derive
 
     def flow(self, source: DataFrame) -> Flow:
         """Create the tables if need be, and return the flow that merges the stream ``source`` into them."""
         if not self.table.exists():
-            self.log.declare(self._facts(small_frame(source.sparkSession, [], source.schema)).schema)
-            rows = self._rows(self.log.read().limit(0))
-            if self.feed:
-                self.feed.declare(rows.drop(PERIOD).withColumn(WEIGHT, F.lit(1)).schema)
-            self.table.declare(rows.schema)
-        return Flow(Progress.of(self.table, self._meta), lambda: source, self.merge)
+            facts = self._summarise(small_frame(source.sparkSession, [], source.schema))
+            self.log.declare(facts.schema)
+            self.declare(self._derive(facts).schema)
+        return Flow(self.progress, lambda: source, self.merge)
 
     def merge(self, batch: DataFrame, token: str) -> None:
-        """Merge one batch. Merging it again under the same token changes nothing."""
-        if self.table.folder.exists(_MERGED.format(token)):
+        """Merge one batch. Merging it again under the same token only completes what a crash left undone."""
+        if self.edits.finish(token):
             return
-        commit = self.log.append_once(self._facts(batch), token)
-        if self.table.folder.exists(_REWRITING.format(token)):
-            # A crash may have left any mix of old, new and missing partitions, so all keys are compared.
-            stored = self.table.read()
-            self._replace(stored, self._rows(self.log.read()), stored.limit(0), token)
-        elif self.table.has_files():
-            self._update(commit, token)
-        else:
-            self._fill(self._rows(self.log.read()), token)
-        self.table.folder.touch(_MERGED.format(token))
+        logged = self.log.append_once(self._clustered(self._summarise(batch)), token)
+        new_facts = self.log.read_batch(logged)
+        is_first = self.log.batches() == [logged]
+        edits = self._derive(new_facts).withColumn(WEIGHT, F.lit(1)) if is_first else self._edits_for(new_facts)
+        self.edits.append_once(self._clustered(edits), token)
+
+    def rebuild(self, everything: DataFrame) -> None:
+        """Make the table what it would be had its stream delivered ``everything``. Followers get the difference."""
+        self.log.overwrite(self._clustered(self._summarise(everything)))
+        self.edits.append(self._clustered(net_edits(replacement(self.table.read(), self._derive(self.log.read())))))
 
     def touched_keys(self, new_facts: DataFrame) -> DataFrame:
-        """The keys whose rows a batch can change. A table whose rows also depend on a clock adds to them."""
-        return new_facts.select(*self._keys)
-
-    def scope(self, new_facts: DataFrame, facts: DataFrame, stored: DataFrame) -> Scope:
-        """How much to derive again, given all ``facts`` and ``stored`` rows of the touched keys.
-
-        By default that is everything. A table that can tell which part of a key's past is settled narrows it.
-        """
-        return Scope(F.lit(True), facts)
-
-    def _facts(self, batch: DataFrame) -> DataFrame:
-        facts = self._summarise(batch)
-        return gathered(facts.withColumn(PERIOD, self._period), self._time) if self._keyed_by_time else facts
-
-    def _rows(self, facts: DataFrame) -> DataFrame:
-        return self._derive(facts).withColumn(PERIOD, self._period)
-
-    def _published(self, edits: DataFrame, token: str) -> DataFrame:
-        """Append to the feed. This comes before a rewrite, after which a replay could not tell what the edits were."""
-        return self.feed.read_commit(self.feed.append_once(edits, token)).withColumn(PERIOD, self._period)
-
-    def _fill(self, rows: DataFrame, token: str) -> None:
-        if self.feed:
-            rows = self._published(rows.withColumn(WEIGHT, F.lit(1)), token)
-        self._rewrite(gathered(rows, self._time), token)
-
-    def _update(self, commit: Commit, token: str) -> None:
-        new_facts, facts = self.log.read_commit(commit), self.log.read()
-        # Without some partition filter, Spark plans as if a partitioned table were infinitely large.
-        stored = self.table.read().where(F.isnotnull(PERIOD))
-        if self._keyed_by_time:
-            facts, stored = (rows.where(F.col(PERIOD).isin(commit.partitions)) for rows in (facts, stored))
-        touched = KeySieve(self.touched_keys(new_facts), self._keys)
-        scope = self.scope(new_facts, touched.caught(facts), touched.caught(stored))
-        old, new = touched.caught(stored).where(scope.unsettled), self._rows(scope.facts).where(scope.unsettled)
-        self._replace(old, new, touched.missed(stored, scope.unsettled), token)
-
-    def _replace(self, old: DataFrame, new: DataFrame, untouched: DataFrame, token: str) -> None:
-        """Put ``new`` in the place of the stored rows ``old``. All other stored rows are in ``untouched``."""
-        new = cut_lineage(new)
-        edits = replacement(old, new)
-        periods = _edited_periods(self._published(net_edits(edits), token) if self.feed else edits)
-        if not periods:
-            return
-        # An overwrite skips the periods for which it has no rows, so those are emptied one by one.
-        emptied = {period for period, gains_rows in periods.items() if not gains_rows}
-        if emptied:
-            emptied -= set(periods_in(untouched.unionByName(new).where(F.col(PERIOD).isin(emptied))))
-        self._rewrite(untouched.unionByName(gathered(new, self._time)).where(F.col(PERIOD).isin(*periods)), token)
-        for period in emptied:
-            self.table.empty_partition(period)
-
-    def _rewrite(self, periods: DataFrame, token: str) -> None:
-        self.table.folder.touch(_REWRITING.format(token))
-        self.table.overwrite(periods)
+        """Rows with the keys that a batch can change. A table whose rows also depend on a clock adds to them."""
+        return new_facts
+
+    def unsettled(self) -> Column:
+        """Which stored rows of a touched key a batch can change. By default, all."""
+        return F.lit(True)
+
+    def resumed(self, new_facts: DataFrame, facts: DataFrame, stale: DataFrame) -> DataFrame:
+        """Facts from which just the successors of the ``stale`` rows derive, given all ``facts`` of touched keys."""
+        return facts
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return by_day(rows, self._time) if self._time else rows
+
+    def _edits_for(self, new_facts: DataFrame) -> DataFrame:
+        on_touched_days = on_days_of(new_facts, self._time) if self._time else F.lit(True)
+        sieve = KeySieve(self.touched_keys(new_facts), self._keys, position=self._position)
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return sieve.caught(rows.where(on_touched_days))
+
+        stale = cut_lineage(self.pick(lambda edits: touched(edits).where(self.unsettled())))
+        fresh = self._derive(self.resumed(new_facts, touched(self.log.read()), stale))
+        return net_edits(replacement(stale.drop(SINCE), fresh))

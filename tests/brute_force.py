@@ -69,3 +69,17 @@ def avro_strings(payload: bytes | None, count: int) -> tuple:
     except (StopIteration, ValueError):
         return (None,) * count
     return tuple(fields)
+
+
+def view_figures(before: list[dict], after: list[dict], keys, control: str) -> tuple:
+    """The keys inserted, updated and deleted between two states of a view, and then its rows and control total."""
+    old, new = ({tuple(row[key] for key in keys): row for row in rows} for rows in (before, after))
+
+    def is_same(left, right):
+        are_floats = isinstance(left, float) and isinstance(right, float)
+        return abs(left - right) <= 1e-9 * max(abs(left), abs(right), 1) if are_floats else left == right
+
+    updated = sum(not all(map(is_same, old[key].values(), new[key].values())) for key in old.keys() & new.keys())
+    return len(new.keys() - old.keys()), updated, len(old.keys() - new.keys()), len(new), sum(
+        row[control] or 0 for row in after
+    )

@@ -1,9 +1,10 @@
 import pytest
 
 from furrowlake.operators.ordered import DEFAULT_HOT_KEY_ROWS, HOT_KEY_ROWS_SETTING
+from furrowlake.session import configured
 from furrowlake.storage.lakehouse import Lakehouse
 from tests.rough_exports import write_rough_copy
-from tests.support import configured, local_session, sample_data
+from tests.support import local_session, sample_data
 
 
 @pytest.fixture(scope="session")

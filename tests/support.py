@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from furrowlake.session import build_session
+from furrowlake.storage.lakehouse import Lakehouse
 
 
 def local_session(folder: Path) -> SparkSession:
@@ -39,27 +40,17 @@ def sample_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def data_files(lake: Lakehouse) -> set[tuple[str, int]]:
+    """The path and time of writing of every Parquet file in a lakehouse, but for those of its log of runs."""
+    paths = Path(lake.root.removeprefix("file:")).rglob("part-*.parquet")
+    return {(str(path), path.stat().st_mtime_ns) for path in paths if "refresh_log" not in path.parts}
+
+
 def at(text: str) -> datetime:
     """An instant from its UTC spelling."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, object]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def running_ahead(request: pytest.FixtureRequest, parameter: str, work: Callable) -> Iterator[dict]:
     """Start ``work`` for each value of ``parameter`` among the selected tests, because small jobs mostly wait."""
@@ -68,12 +59,13 @@ def running_ahead(request: pytest.FixtureRequest, parameter: str, work: Callable
         yield {call[parameter]: pool.submit(work, call[parameter]) for call in calls if parameter in call}
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run a statement in DuckDB, with each export in ``data_dir`` as a view."""
+def run_sql(sql: str, data_dir: str, **conditions: str) -> pa.Table:
+    """Run a statement in DuckDB, with each export in ``data_dir`` as a view, of the rows that meet its condition."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+            rows = connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path))
+            rows.filter(conditions.get(path.stem, "true")).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

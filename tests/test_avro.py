@@ -2,6 +2,7 @@
 
 import io
 import json
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
 
@@ -12,12 +13,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from furrowlake.functions.avro import decode_record, encode_string_record, unframe
-from furrowlake.functions.avro_records import DECODING_ERRORS, compile_schema, read_string_records
+from furrowlake.functions.avro_records import DECODING_ERRORS, compile_schema, read_blocks
 from furrowlake.session import small_frame
 from tests.avro_library import AvroLibrary, string_record
 from tests.support import at, rows_of
 
 PAIR = string_record("a", "b")
+BYTES = st.lists(st.sampled_from([0, 0, 0, 1, 2, 2, 4, 97, 128, 130]), max_size=12).map(bytes)
 TEXTS = ["", "a", "año 🌱", "x" * 63, "x" * 64, "x" * 8191, "x" * 8192, "x" * 1_100_000]
 
 
@@ -43,19 +45,20 @@ def test_an_undecodable_payload_gives_nulls_and_spares_its_neighbours(spark, dam
     assert decoded(spark, [b"\x02a\x00", damaged, b"\x00\x02b"], PAIR) == [("a", ""), (None, None), ("", "b")]
 
 
-@settings(deadline=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from([0, 1, 2, 4, 6, 97]), max_size=9).map(bytes)), st.integers(0, 2))
-def test_decoding_by_field_equals_decoding_by_row(payloads, skipped):
-    _, read = compile_schema(PAIR)
-
-    def by_row(payload):
-        try:
-            return read(io.BytesIO(payload))
-        except DECODING_ERRORS:
-            return None
-
-    by_field = read_string_records(pa.array(payloads, pa.binary())[skipped:], ["a", "b"])
-    assert by_field.to_pylist() == [by_row(payload) for payload in payloads[skipped:]]
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.tuples(st.integers(0, 3), st.none() | BYTES)), st.integers(0, 2))
+def test_decoding_by_field_equals_decoding_by_row(blocks, skipped):
+    (_, read), expected = compile_schema(json.loads(json.dumps(PAIR).replace('"string"', '"bytes"'))), []
+    for count, block in blocks[skipped:]:
+        stream, records = io.BytesIO(block), [None] * count
+        with suppress(*DECODING_ERRORS):
+            for place in range(count):
+                record = read(stream)
+                with suppress(UnicodeDecodeError):
+                    records[place] = {name: value.decode() for name, value in record.items()}
+        expected += records
+    counts, contents = [count for count, _ in blocks], pa.array([block for _, block in blocks], pa.binary())
+    assert read_blocks(PAIR, counts[skipped:], contents[skipped:]).to_pylist() == expected
 
 
 def test_every_supported_type(spark):

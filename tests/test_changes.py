@@ -7,17 +7,18 @@ from functools import partial
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from furrowlake import ChangeLog, CurrentTable, HistoryTable, Lakehouse
+from furrowlake import ChangeLog, CurrentTable, HistoryTable, Lakehouse, run_flows
+from furrowlake.bronze.backfill import THREE_RUNS, replay
 from furrowlake.operators.changes import changes_between, net_edits
 from furrowlake.operators.sieve import KeySieve
 from furrowlake.session import side_by_side, small_frame
-from furrowlake.storage.tables import Table
+from furrowlake.silver.orders import order_history, order_history_flow
+from furrowlake.sources.exports import ORDER_CHANGES
+from furrowlake.storage.folders import Folder
 from furrowlake.streaming import keyed_tables
-from furrowlake.streaming.keyed_tables import content
 from tests.brute_force import history_of
-from tests.support import assert_rows
+from tests.support import assert_rows, data_files, sample_data
 
 SCHEMA = "key string, position int, gone boolean, value int"
 LOG = ChangeLog(keys=["key"], sequence_by="position", values=["value"], deletes="gone")
@@ -28,13 +29,12 @@ ON_SPARK = settings(deadline=None, phases=[Phase.generate])
 
 
 class Merged:
-    """A history and a current table of the same log, in which every value has a period of its own."""
+    """A history and a current table of the same log."""
 
     def __init__(self, lake):
         self.spark = lake.spark
-        time = F.timestamp_seconds(F.col("value") * 40 * 86_400)
-        self.history = HistoryTable(lake, lake.silver.table("history"), LOG, time)
-        self.current = CurrentTable(lake, lake.silver.table("current"), LOG, time)
+        self.history = HistoryTable(lake, lake.silver.table("history"), LOG)
+        self.current = CurrentTable(lake, lake.silver.table("current"), LOG)
         for keyed in (self.history, self.current):
             keyed.flow(small_frame(self.spark, [], SCHEMA))
 
@@ -45,9 +45,9 @@ class Merged:
     def assert_holds(self, changes):
         versions = history_of(changes)
         open_versions = [version[:3] for version in versions if version[3] is None]
-        assert_rows(content(self.history.table), versions)
-        assert_rows(content(self.current.table), open_versions)
-        assert_rows(net_edits(self.current.feed.read()), [(*version, 1) for version in open_versions])
+        assert_rows(self.history.table.read(), versions)
+        assert_rows(self.current.table.read(), open_versions)
+        assert_rows(net_edits(self.current.edits.appended_after("")), [(*version, 1) for version in open_versions])
 
 
 def test_late_repeated_and_deleted_changes(spark, slicing):
@@ -109,7 +109,7 @@ def test_nearly_ordered_batches_resume_from_the_stored_rows(lake, monkeypatch):
     merged.assert_holds(arrived)
 
 
-def test_a_delete_is_remembered_and_can_empty_a_period(lake):
+def test_a_delete_is_remembered_and_can_empty_the_table(lake):
     merged, arrived = Merged(lake), []
     batches = [[("a", 2, True, 0)], [("a", 1, False, 1), ("b", 3, False, 2)], [], [("b", 3, True, 0)]]
     for number, batch in enumerate(batches):
@@ -118,31 +118,63 @@ def test_a_delete_is_remembered_and_can_empty_a_period(lake):
         merged.assert_holds(arrived)
 
 
-def test_only_periods_that_change_are_rewritten(lake):
-    merged = Merged(lake)
-    merged.merge([("a", 0, False, 0), ("a", 1, False, 1), ("b", 2, False, 2)], "first")
-    before = set(merged.history.table.read().inputFiles())
-    merged.merge([("a", 3, False, 3)], "second")
-    (rewritten,) = before - set(merged.history.table.read().inputFiles())
-    assert "1970-02-01" in rewritten
+def test_a_run_writes_a_few_rows_per_change_and_rewrites_nothing(spark):
+    data_dir, files = sample_data("sf0.01"), [set()]
+    for lake in replay(spark, data_dir, [ORDER_CHANGES], THREE_RUNS):
+        run_flows([order_history_flow(lake)])
+        files.append(data_files(lake))
+    edits, arrived = order_history(lake).edits, ORDER_CHANGES.read(spark, data_dir).where(THREE_RUNS[-1]).count()
+    assert files[-2] < files[-1]
+    assert 0 < edits.read_batch(edits.batches()[-1]).count() < 2 * arrived
 
 
-@pytest.mark.parametrize("crash", ["after logging", "before the overwrite", "in the middle", "after the overwrite"])
-def test_a_replay_repairs_a_crashed_merge(lake, monkeypatch, crash):
-    merged, overwrite = Merged(lake), Table.overwrite
+def test_a_late_change_leaves_the_past_of_other_keys_settled(lake, monkeypatch):
+    merged, revisited = Merged(lake), []
+    first = [(key, position, False, position) for key in ("busy", "late") for position in range(1, 50)]
+    second = [("busy", 50, False, 0), ("late", 0, False, 0)]
+    merged.merge(first, "first")
+
+    def recording(new_facts, facts, stale, resumed=merged.history.resumed):
+        revisited.append(resumed(new_facts, facts, stale))
+        return revisited[0]
+
+    monkeypatch.setattr(merged.history, "resumed", recording)
+    merged.merge(second, "second")
+    assert_rows(revisited[0].groupBy("key").count(), [("busy", 2), ("late", 50)])
+    merged.assert_holds(first + second)
+
+
+def test_folding_changes_no_row_and_merging_goes_on(lake):
+    merged, arrived = Merged(lake), []
+    for number in range(3):
+        batch = [("a", number, False, number), (f"new {number}", 0, False, 0)]
+        merged.merge(batch, f"batch-{number}")
+        merged.assert_holds(arrived := arrived + batch)
+        for keyed in (merged.history, merged.current):
+            keyed.fold()
+        merged.assert_holds(arrived)
+    assert merged.history.edits.read().count() == len(history_of(arrived))
+    Merged(replace(lake, prefix=f"again_{lake.prefix}")).assert_holds(arrived)
+
+
+@pytest.mark.parametrize("table", ["_log", "_edits"])
+@pytest.mark.parametrize("crash", ["before the receipt", "before the move", "after the move"])
+def test_a_replay_repairs_a_crashed_merge(lake, monkeypatch, table, crash):
+    merged, move = Merged(lake), Folder.move
     first, second = [("a", 0, False, 0), ("bystander", 0, False, 0)], [("a", 1, False, 1)]
     merged.merge(first, "first")
 
-    def crashing(table, rows):
-        if crash == "in the middle":
-            table.empty_partition("1970-01-01")
-        elif crash == "after the overwrite":
-            overwrite(table, rows)
-        raise ConnectionError
+    def crashing(folder, name, new_name):
+        is_due = folder.path.endswith(table) and new_name.endswith(".json") == (crash == "before the receipt")
+        if not is_due or crash == "after the move":
+            move(folder, name, new_name)
+        if is_due:
+            raise ConnectionError
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(Table, "read_commit" if crash == "after logging" else "overwrite", crashing)
+        patched.setattr(Folder, "move", crashing)
         merged.merge(second, "second")
+    merged.assert_holds(first)
     for _ in range(2):
         merged.merge(second, "second")
-        merged.assert_holds(first + second)
+    merged.assert_holds(first + second)

@@ -6,12 +6,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from furrowlake.bronze.backfill import load_deliveries
 from furrowlake.cli import main
 from furrowlake.gold.customers import CUSTOMER_VIEW_SQL
 from furrowlake.jobs import find_jobs
-from furrowlake.sources.exports import PRODUCT_EXPORTS
-from tests.support import assert_matches_sql, assert_rows, at, sample_data
+from furrowlake.plans.farm import FARM_TABLES_SQL
+from tests.support import assert_matches_sql, assert_rows, at, data_files, sample_data
 
 
 @pytest.fixture
@@ -67,13 +66,19 @@ def test_silver_does_not_start_after_ingestion_failed(lake, landing):
     assert not lake.silver.table("events_curated").exists()
 
 
-def test_the_farm_job_can_be_repeated(lake, capsys):
-    flags, reports = ["--root", lake.root, "--prefix", lake.prefix, "--exports", sample_data("sf0.001")], set()
-    for _ in range(2):
-        assert main(["farm", *flags, "--grain", "month", "--live"]) == 0
-        reports.add(capsys.readouterr().out)
-    (report,) = reports
-    assert [report.count(f"|{layer}") for layer in ("bronze", "silver", "gold")] == [6, 9 + 2, 4 + 9]
+def test_the_farm_job_can_be_repeated_however_its_folder_is_spelled(lake, capsys):
+    data_dir, flags = sample_data("sf0.001"), ["farm", "--root", lake.root, "--prefix", lake.prefix, "--live"]
+    assert main([*flags, "--exports", data_dir, "--compact"]) == 0
+    report, files = capsys.readouterr().out, data_files(lake)
+    assert main([*flags, "--exports", f"{data_dir}/../sf0.001/"]) == 0
+    assert capsys.readouterr().out == report
+    assert not [path for path, _ in data_files(lake) ^ files if "customer_360" not in path]
+    assert [report.count(f"|{layer}") for layer in ("bronze", "silver", "gold")] == [6, 9 + 2, 4 + 6]
+    for name, sql in FARM_TABLES_SQL.items():
+        layer, table = name.split(".")
+        assert_matches_sql(
+            getattr(lake, layer).table(table).read().drop("_ingested_at", "_ingested_year_month"), sql, data_dir
+        )
 
 
 def test_a_job_is_run_by_name_and_stored_whole(spark, tmp_path):
@@ -85,10 +90,3 @@ def test_a_job_is_run_by_name_and_stored_whole(spark, tmp_path):
 def test_the_guide_lists_every_job():
     guide = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in find_jobs() if f"`{name}`" not in guide] == []
-
-
-def test_loading_deliveries_twice_adds_nothing(spark, lake):
-    data_dir = sample_data("sf0.001")
-    for deliveries in ("drop_no < 3", "drop_no < 3", "drop_no >= 3"):
-        load_deliveries(lake, data_dir, [PRODUCT_EXPORTS], deliveries)
-    assert_rows(lake.bronze.table("products_raw").read().drop("_ingested_at"), PRODUCT_EXPORTS.read(spark, data_dir))

@@ -14,6 +14,8 @@ import pytest
 from furrowlake import FlowsFailed, Ingestor, SpecError
 from furrowlake.audits.landed_files import file_coverage
 from furrowlake.ingest.schemas import NewColumns, SchemaDrift
+from furrowlake.ingest.spec import packaged_flow
+from furrowlake.sources import files
 from furrowlake.sources.files import LINEAGE_TYPES, DamagedFiles
 from tests.avro_library import AvroLibrary, string_record
 from tests.support import assert_rows, at, rows_of
@@ -101,6 +103,13 @@ def test_csv_cells_follow_the_header_of_their_own_file(site):
     assert_rows(stored, [(1, 'a;"b"'), (2, None), (None, " padded "), (3, None), (4, "c"), (5, None)])
 
 
+def test_csv_names_that_differ_only_in_case_or_not_at_all_keep_their_cells(site):
+    site.lines("a.csv", "Quantity,quantity,id2", "1,2,3")
+    site.lines("b.csv", "id2,quantity,,quantity", "4,5,6,7")
+    stored = site.run("csv", schema="quantity int, id2 int", options={"header": True})
+    assert_rows(stored.select("quantity", "id2"), [(2, 3), (5, 4)])
+
+
 def test_csv_without_a_header_is_read_by_position(site):
     site.lines("a.csv", "1", "2,2026-01-01T10:00:00")
     stored = site.run("csv", schema="id int, seen timestamp").select("id", "seen")
@@ -140,6 +149,24 @@ def test_an_avro_container_that_is_cut_off_is_named(spark, site):
     assert "torn.avro" in str(site.failure("avro"))
 
 
+def test_a_flow_that_skips_damage_names_the_files_in_its_outcome(spark, site):
+    path = site.folder / "site1" / "app_events_1.avro"
+    path.parent.mkdir()
+    AvroLibrary(spark, string_record("id")).write_container(path, [[{"id": "a"}], [{"id": "b"}]])
+    path.write_bytes(path.read_bytes()[:-5])
+    path.with_name("app_events_2.avro").write_bytes(b"no container")
+    (outcome,) = site.ingestor().run(packaged_flow("uploads", "event_uploads_raw"))
+    assert [
+        damage.partition("site1/")[2].split()[0] for damage in outcome.damaged_files
+    ] == [path.name, "app_events_2.avro"]
+    assert_rows(site.ingestor().read(outcome.flow).select("id"), [("a",)])
+
+
+def test_parquet_rows_know_their_place_in_their_file(site):
+    pq.write_table(pa.table({"id": range(50)}), site.folder / "a.parquet", row_group_size=7)
+    assert_rows(site.run("parquet").select("_row_index", "id"), [(it, it) for it in range(50)])
+
+
 def test_binary_files_are_stored_whole(site):
     (site.folder / "scan.pgm").write_bytes(b"\x00\xff")
     (site.folder / "empty.pgm").write_bytes(b"")
@@ -156,6 +183,43 @@ def test_new_columns_are_added_and_older_rows_read_null(site):
     assert_rows(stored, [(1, None, "x", None), (2, "n", None, True), (None, None, None, None)])
 
 
+@pytest.mark.parametrize("files_per_run", [1, 3])
+def test_a_member_that_is_null_at_first_gets_the_type_of_its_first_value(site, files_per_run):
+    for number, value in enumerate([None, None, 1.5], 1):
+        site.lines(f"{number}.json", json.dumps({"wind": value, "gust": {"at": number, "speed": value}, "never": None}))
+        if number % files_per_run == 0:
+            stored = site.run("json")
+    stored = stored.select("wind", "gust.speed", "never")
+    assert stored.dtypes == [("wind", "double"), ("speed", "double"), ("never", "string")]
+    assert_rows(stored, [(None, None, None), (None, None, None), (1.5, 1.5, None)])
+    site.lines("4.json", '{"wind": "calm"}')
+    assert "wind is double" in str(site.failure("json"))
+
+
+@pytest.mark.parametrize("mode", ["none", "rescue", "failOnNewColumns", "addNewColumns"])
+@pytest.mark.parametrize("file_format", ["json", "parquet"])
+def test_the_table_does_not_depend_on_the_files_per_batch(site, monkeypatch, mode, file_format):
+    monkeypatch.setattr(files, "FILES_PER_BATCH", 1)
+    site.lines("1.json", '{"a": 1}')
+    site.parquet("1.parquet", a=pa.array([1], pa.float32()))
+    os.utime(site.folder / f"1.{file_format}", (1, 1))
+    site.lines("2.json", '{"a": 0.1, "b": true}')
+    site.parquet("2.parquet", a=[0.1], b=[True])
+    options = {"maxFilesPerTrigger": 1} if file_format == "json" else {}
+    stored = site.run(file_format, path=f"*.{file_format}", schemaEvolutionMode=mode, options=options)
+    # Rescuing keeps a Parquet value of a narrower type instead of casting it.
+    a = "coalesce(a, get_json_object(_rescued_data, '$.a'))" if mode == "rescue" else "a"
+    assert_rows(stored.selectExpr(a, "b"), [(1.0, None), (0.1, True)])
+    assert len(site.lake.bronze.table("raw").batches()) == 2
+
+
+def test_too_many_member_names_are_refused_and_a_strict_flow_still_names_some(site):
+    site.lines("a.json", '{"a": 1, "b": 2, "c": 3, "d": 4}')
+    assert "maxColumns" in str(site.failure("json", options={"maxColumns": 2}))
+    error = site.failure("json", schema="a int", schemaEvolutionMode="failOnNewColumns", options={"maxColumns": 2})
+    assert error.columns.names == ["b", "c"]
+
+
 def test_an_inferred_schema_is_remembered_without_the_old_files(site):
     site.lines("a.json", '{"weight": 0.5, "old": true}')
     site.run("json")

@@ -31,7 +31,8 @@ from furrowlake.live import (
 )
 from furrowlake.models import forecast_bias
 from furrowlake.operators.ordered import HOT_KEY_ROWS_SETTING
-from furrowlake.plans import farm, shop
+from furrowlake.plans import shop
+from furrowlake.session import configured
 from furrowlake.silver import (
     event_publishing,
     event_repair,
@@ -44,8 +45,7 @@ from furrowlake.silver import (
     weather,
 )
 from furrowlake.sources.brokers import exported_topics
-from furrowlake.streaming.keyed_tables import content
-from tests.support import assert_matches_sql, configured, running_ahead
+from tests.support import assert_matches_sql, running_ahead
 
 SQL_OF_JOB = {
     events.events_curated: events.CLEAN_EVENTS_SQL,
@@ -70,7 +70,6 @@ SQL_OF_JOB = {
     field_days.field_conditions_incremental: fields.CONDITIONS_BY_DAY_SQL,
     stock.current_stock: stock.STOCK_WITH_DETAILS_SQL,
     shop.row_count_audit: shop.SHOP_ROW_COUNTS_SQL,
-    farm.six_source_refresh: farm.TABLE_SIZES_SQL,
     topics.ingest_topic_from_offsets: topics.REPLAYED_TOPIC_SQL,
     channel_partitions.partition_by_column: channel_partitions.CHANNEL_PARTITIONS_SQL,
     rule_metrics.quality_rule_metrics: rule_metrics.RULE_TOTALS_SQL,
@@ -132,4 +131,4 @@ def test_the_json_topic_matches_its_sql(spark, lake, rough_data):
 
 def test_the_change_topic_matches_its_sql(spark, lake, rough_data):
     order_topic.follow_change_topic(lake, exported_topics(spark, rough_data))
-    assert_matches_sql(content(lake.silver.table("orders_curated")), order_topic.TOPIC_ORDER_HISTORY_SQL, rough_data)
+    assert_matches_sql(lake.silver.table("orders_curated").read(), order_topic.TOPIC_ORDER_HISTORY_SQL, rough_data)

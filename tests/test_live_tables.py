@@ -1,11 +1,11 @@
 """What late rows do to the live tables, run by run."""
 
-from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrowlake import FlowsFailed, run_flows
@@ -14,25 +14,20 @@ from furrowlake.live.abandoned_carts import abandoned_carts_flow
 from furrowlake.live.customer_figures import live_customers_flow
 from furrowlake.live.event_dedup import distinct_events_flow
 from furrowlake.live.frost_alerts import frost_alerts_flow
-from furrowlake.live.purchase_matches import purchase_matches_flow
+from furrowlake.live.purchase_matches import CELL, match_purchases, purchase_matches_flow
 from furrowlake.live.status_totals import status_totals_flow
 from furrowlake.live.visits import visits_flow
 from furrowlake.session import small_frame
 from furrowlake.silver.event_repair import replay_quarantine
-from furrowlake.silver.orders import current_orders_flow
+from furrowlake.silver.events import curated_events_flow
+from furrowlake.silver.orders import order_history_flow
 from furrowlake.sources.exports import APP_EVENTS, ORDER_CHANGES, SENSOR_READINGS
 from furrowlake.storage.tables import Table
-from furrowlake.streaming.keyed_tables import content
 from tests.support import assert_rows, at
 
 
-@pytest.fixture
-def lake(lake):
-    return replace(lake, grain="day")
-
-
 def minute(number):
-    """Minutes from shortly before the turn of a year, so that the cases straddle two periods."""
+    """Minutes from shortly before the turn of a year, so that the cases straddle two days."""
     return at("2025-12-31 23:55") + timedelta(minutes=number)
 
 
@@ -60,7 +55,7 @@ def deliver(lake, dataset, *records):
 def drained(lake, flow_of, layer="gold"):
     flow = flow_of(lake)
     run_flows([flow])
-    return content(getattr(lake, layer).table(flow.progress.name))
+    return getattr(lake, layer).table(flow.progress.name).read()
 
 
 def test_a_copy_is_recognised_in_a_later_run_and_another_spelling(lake):
@@ -91,7 +86,7 @@ def test_carts_fall_due_in_a_run_that_crashed_after_logging(lake, monkeypatch):
     drained(lake, abandoned_carts_flow)
     deliver(lake, APP_EVENTS, event(500, session_id="S2"))
     with monkeypatch.context() as patched, pytest.raises(FlowsFailed):
-        patched.setattr(Table, "read_commit", Mock(side_effect=ConnectionError))
+        patched.setattr(Table, "read_batch", Mock(side_effect=ConnectionError))
         drained(lake, abandoned_carts_flow)
     assert_rows(drained(lake, abandoned_carts_flow).select("session_id"), [("S0",), ("S1",)])
 
@@ -104,6 +99,16 @@ def test_a_late_order_withdraws_the_unmatched_purchase(lake):
     assert_rows(drained(lake, purchase_matches_flow).select("purchase_ts", "order_id"), [(minute(0), "O1")])
 
 
+def test_the_pairs_of_a_crowded_cell_are_spread_over_tasks(spark):
+    times = [minute(0) + timedelta(seconds=second) for second in range(200)]
+    rows = [("C1", minute(0), *row) for time in times for row in ((time, None, None), (None, str(time), minute(5)))]
+    schema = f"customer_id string, {CELL} timestamp, purchase_ts timestamp, order_id string, order_ts timestamp"
+    pairs = match_purchases(small_frame(spark, rows, schema), pairs_per_task=500)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == pairs.distinct().count() == 200**2
+    assert max(per_task) < 3 * 200**2 / spark.sparkContext.defaultParallelism
+
+
 def test_a_late_warm_reading_splits_a_frost_alert(lake):
     deliver(lake, SENSOR_READINGS, reading(0, 1), reading(1, 0), reading(2, 1.9), reading(10, -3))
     assert_rows(drained(lake, frost_alerts_flow), [("P1", minute(1), None, 3, -3.0)])
@@ -121,7 +126,7 @@ def test_an_order_that_moves_or_is_deleted_leaves_its_customer_and_status(lake):
     ]
     for changes, customers, totals in runs:
         deliver(lake, ORDER_CHANGES, *changes)
-        run_flows([current_orders_flow(lake)])
+        run_flows([order_history_flow(lake), curated_events_flow(lake)])
         assert_rows(drained(lake, live_customers_flow).select("customer_id", "total_orders"), customers)
         assert_rows(drained(lake, status_totals_flow).select("order_status", "order_count"), totals)
 
@@ -130,7 +135,7 @@ def test_deleting_the_latest_order_sets_the_customer_back(lake):
     deliver(lake, APP_EVENTS, event(0))
     for changes in ([change(1, "I"), change(2, "I", order_id="O2")], [change(3, "D", order_id="O2")]):
         deliver(lake, ORDER_CHANGES, *changes)
-        run_flows([current_orders_flow(lake)])
+        run_flows([order_history_flow(lake), curated_events_flow(lake)])
         customers = drained(lake, live_customers_flow)
     assert_rows(customers, [("C1", 1, 10, 10, minute(1), 1, minute(0))])
 

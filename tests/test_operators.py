@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from furrowlake.operators.graph import connected_components, page_rank
 from furrowlake.operators.joins import as_of_join, lookup, trailing_sums
+from furrowlake.operators.layout import on_days_of
 from furrowlake.operators.ordered import (
     HOT_KEY_ROWS_SETTING,
     SLICE,
@@ -25,9 +26,9 @@ from furrowlake.operators.pairs import frequent_pairs
 from furrowlake.operators.quality import accepted, rejected, rule_counts
 from furrowlake.operators.ranks import exact_median, top_per_group
 from furrowlake.operators.sieve import KeySieve
-from furrowlake.session import small_frame
+from furrowlake.session import configured, small_frame
 from tests.brute_force import components_of, page_rank_of
-from tests.support import assert_rows, at, configured, rows_of
+from tests.support import assert_rows, at, rows_of
 
 KEYS = ["hot", "hot", "hot", "a", "b", "", None]
 RULES = {"has_id": "id IS NOT NULL", "in_range": "amount BETWEEN 0 AND 10"}
@@ -82,6 +83,23 @@ def test_a_hot_key_is_cut_into_small_slices(spark):
     assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] <= 1000
 
 
+@pytest.mark.parametrize(("keys", "hot_key_rows"), [(1, 1000), (5000, 8)], ids=["one key", "very many keys"])
+def test_rows_that_tie_in_time_are_sliced_too(spark, keys, hot_key_rows):
+    time = F.lit(at("2026-01-01 00:00:00.000001")).alias("time")
+    rows = spark.range(60_000).select((F.col("id") % keys).alias("key"), time, F.hex("id").alias("name"))
+    with configured(spark, {HOT_KEY_ROWS_SETTING: hot_key_rows}):
+        sliced = Series(rows, ["key"], ["time", "name"]).sliced(rows)
+    assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] <= hot_key_rows
+
+
+def test_a_condition_on_days_covers_them_all_and_skips_the_wide_gaps(spark):
+    days = spark.range(-50, 500).select("id", F.timestamp_seconds(F.col("id") * 86_400 + 86_399).alias("time"))
+    wanted = days.where("id = -3 OR id > 300 AND id % 2 = 0")
+    covered = {day for day, _ in rows_of(days.where(on_days_of(wanted, "time")))}
+    assert {-3, *range(302, 500, 2)} <= covered <= {-3, *range(302, 499)}
+    assert days.where(on_days_of(days.limit(0), "time")).isEmpty()
+
+
 def test_as_of_join(spark, slicing, chance):
     asked = [(chance.choice(KEYS), chance.choice([None, *map(minute, range(60))])) for _ in range(150)]
     facts = [(chance.choice(KEYS), minute(chance.randrange(60)), chance.randrange(9)) for _ in range(80)]

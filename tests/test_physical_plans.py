@@ -9,8 +9,9 @@ from furrowlake.gold.customers import exported_customer_view
 from furrowlake.operators.joins import lookup
 from furrowlake.operators.ranks import top_per_group
 from furrowlake.operators.sieve import KeySieve
+from furrowlake.session import configured
 from furrowlake.silver.events import exported_events
-from tests.support import configured, sample_data
+from tests.support import sample_data
 
 
 @pytest.fixture

@@ -1,18 +1,21 @@
 from dataclasses import replace
+from functools import partial
 from itertools import pairwise
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrowlake import Lakehouse, run_flows
+from furrowlake import run_flows
 from furrowlake.audits.row_counts import count_rows
-from furrowlake.session import shared_folder, small_frame
+from furrowlake.session import configured, shared_folder, small_frame
+from furrowlake.silver.events import curated_events_table
 from furrowlake.storage.folders import Folder
 from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import append_flow
-from tests.support import assert_rows, configured, rows_of
+from tests.support import assert_rows, data_files, rows_of
 
 
 def test_a_replayed_append_adds_nothing(spark, lake):
@@ -24,11 +27,11 @@ def test_a_replayed_append_adds_nothing(spark, lake):
 
 
 def test_a_replay_finishes_an_append_that_was_cut_short(spark, lake, monkeypatch):
-    rows, move = spark.range(8, numPartitions=4), Folder.move
-    table = lake.silver.table("numbers").declare(rows.schema)
+    rows, move = spark.range(8).withColumn("part", F.col("id") % 4), Folder.move
+    table = lake.silver.table("numbers", partition_by="part").declare(rows.schema)
 
     def failing(folder, name, new_name):
-        if new_name.startswith("part-00002"):
+        if new_name.startswith("part=2"):
             raise ConnectionError
         move(folder, name, new_name)
 
@@ -49,9 +52,9 @@ def test_awkward_partition_values_read_back_exactly(spark, lake):
     values = ["a/b", "a=b", "100%", "%2F", "it's", "back\\slash", " padded ", "IOS", "ios", "007", "a+b", "${x}", "[*]"]
     rows = small_frame(spark, enumerate([*values, "", None]), "id int, channel string")
     table = lake.bronze.table("events", partition_by="channel").declare(rows.schema)
-    commit = table.append_once(rows, "batch")
+    batch = table.append_once(rows, "batch")
     assert_rows(table.read(), enumerate([*values, None, None]))
-    assert_rows(table.read_commit(commit), enumerate([*values, None, None]))
+    assert_rows(table.read_batch(batch), enumerate([*values, None, None]))
     assert_rows(table.read().where(F.col("channel") == "a/b"), [(0, "a/b")])
 
 
@@ -69,11 +72,11 @@ def test_a_table_gains_columns_and_wider_types_without_a_rewrite(spark, lake):
     narrow = small_frame(spark, [(1, 0.5)], "amount int, weight float")
     table = lake.silver.table("stock").declare(narrow.schema)
     table.append(narrow)
-    files = set(table.read().inputFiles())
+    files = data_files(lake)
     table.declare(StructType.fromDDL("amount bigint, weight double, lot string"))
     assert table.read().dtypes == [("amount", "bigint"), ("weight", "double"), ("lot", "string")]
     assert rows_of(table.read()) == [(1, 0.5, None)]
-    assert set(table.read().inputFiles()) == files
+    assert data_files(lake) == files
 
 
 def test_a_refresh_replaces_a_view(spark, lake):
@@ -96,8 +99,34 @@ def test_the_audit_finds_refined_tables_only(spark, lake):
     assert_rows(count_rows(spark, "spark_catalog", "nothing' OR '%"), [])
 
 
-def test_a_scratch_lakehouse_is_partitioned_more_finely_for_a_larger_source(spark):
-    assert [Lakehouse.scratch(spark, 10**power).grain for power in (6, 11, 14)] == ["month", "week", "day"]
+def test_a_commit_takes_two_renames_however_many_files_it_has(spark, lake):
+    rows = spark.range(50, numPartitions=50)
+    table = lake.silver.table("numbers").declare(rows.schema)
+    with patch.object(table.folder, "move", wraps=table.folder.move) as move:
+        table.append_once(rows, "batch")
+    assert (move.call_count, len(data_files(lake))) == (2, 50)
+
+
+def test_a_busy_day_of_events_is_clustered_by_customer(spark, lake):
+    rows = spark.range(8000).select(
+        F.timestamp_seconds("id").alias("event_ts"), (F.col("id") % 400).alias("customer_id")
+    )
+    table = curated_events_table(lake).declare(rows.schema)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        table.append(rows)
+    spans = table.read().groupBy("_metadata.file_name").agg(F.max("customer_id") - F.min("customer_id"))
+    assert max(span for _, span in rows_of(spans)) < 100
+
+
+def test_settings_are_restored_although_their_blocks_overlap(spark):
+    first, second = (configured(spark, {"made.up.setting": value}) for value in ("first", "second"))
+    seen = []
+    for step in (
+        first.__enter__, second.__enter__, *(partial(it.__exit__, None, None, None) for it in (first, second))
+    ):
+        step()
+        seen.append(spark.conf.get("made.up.setting", None))
+    assert seen == ["first", "second", "second", None]
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark, lake):

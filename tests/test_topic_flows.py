@@ -103,6 +103,11 @@ def test_a_flow_starts_at_the_end_by_default(topics):
     assert_rows(topics.run(options={}).select("_offset"), [(1,)])
 
 
+def test_a_replay_refuses_a_start_that_it_cannot_honour(topics):
+    with pytest.raises(FlowsFailed, match="startingtimestamp"):
+        topics.run(options={"startingTimestamp": 0})
+
+
 def test_the_last_header_of_a_name_counts(topics):
     topics.send(b"{}", headers=[("type", b"first"), ("type", b"last"), ("Type", b"other")])
     stored = topics.run(options={**FROM_THE_START, "includeHeaders": True})

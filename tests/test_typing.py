@@ -4,14 +4,24 @@ import json
 from datetime import date
 from decimal import Decimal
 
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
 from furrowlake.functions.casts import conform, finite
 from furrowlake.functions.times import HOUR, floor_instant, format_instant, parse_instant, utc_date, utc_period
 from furrowlake.operators.json_rows import infer_schema, spread_members
 from furrowlake.session import small_frame
+from furrowlake.silver.event_repair import promote_rescued_members
 from tests.support import at, rows_of
 
+JSON_TEXT = st.text('":\\1.[]{},é\n$', max_size=5)
+JSON_VALUE = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | JSON_TEXT,
+    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(JSON_TEXT, inner, max_size=2),
+    max_leaves=4,
+)
+
 
 def column_of(spark, values, data_type="string"):
     return small_frame(spark, [(value,) for value in values], f"value {data_type}")
@@ -87,6 +97,9 @@ def test_text_that_is_not_one_object_is_rescued_whole(spark):
     documents = ['{"n": 1', '{"n": 1} tail', '{"n": 1}{"n": 2}', '{"n": 1}, {"n": 2}', "{'n': 1}", '[{"n": 1}]']
     documents += ["null", "7", '{"n": NaN}', '{"n": 1}]}', '{"n": 1}], "other": [{}', '{"n": 1, "m": {"k": 2}']
     documents += ['{"n": 1,', '{"n": [1', '{"n": "cut', '{"n": 1},', '""', "[]"]
+    documents += [
+        '{"n":1},{"end_of_document":""}', '{"n":1},{"end":""}', "{1: 2}", '{"n": 01}', '{"n": 1.}', '{"n": -}'
+    ]
     assert spread(spark, documents, "n int", rescue=True) == [(None, True, None, text) for text in documents]
 
 
@@ -98,7 +111,38 @@ def test_undeclared_and_mistyped_members_are_rescued(spark):
 
 
 def test_a_repeated_name_inside_a_member_leaves_the_others_intact(spark):
-    assert spread(spark, ['{"n": 1, "other": {"k": 1, "k": 2}}'], "n int") == [(1,)]
+    document = '{"n": 1, "x": "12.5", "other": {"k": 1, "k": 2}}'
+    rescued = '{"other":{"k":1,"k":2},"x":"12.5"}'
+    assert spread(spark, [document], "n int, x double", rescue=True) == [(1, None, False, "other,x", rescued)]
+
+
+def test_a_renamed_customer_is_recovered_beside_a_repeated_name(spark):
+    documents = column_of(spark, ['{"customerId": "C1", "campaign": {"code": "x", "paid": true, "k": 1, "k": 2}}'])
+    bronze = spread_members(documents, "value", StructType.fromDDL("customer_id string"), rescue=True)
+    assert rows_of(
+        promote_rescued_members(bronze).select("customer_id", "campaign_code", "campaign_paid")
+    ) == [("C1", "x", True)]
+
+
+def test_numbers_keep_their_spelling_as_text_and_when_rescued(spark):
+    values = ["1.10", "12345678.5", "12345678901234567890.5", "1e400", "-0", "2E+3", '[1.10,{"a":1e400,"b":"1.10:"}]']
+    documents = [f'{{"s": {value}, "other":{value}}}' for value in values]
+    assert spread(spark, documents, "s string", rescue=True) == [
+        (it, False, "other", f'{{"other":{it}}}') for it in values
+    ]
+    assert spread(spark, ['{"x": 1e400}'], "x double", rescue=True) == [(None, False, "x", '{"x":1e400}')]
+
+
+@settings(deadline=None, max_examples=5, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@given(objects=st.lists(st.dictionaries(JSON_TEXT, JSON_VALUE, min_size=1, max_size=3), min_size=30))
+def test_any_object_is_rescued_unchanged(spark, objects):
+    rescued = spread(spark, map(json.dumps, objects), "absent int", rescue=True)
+    assert [json.loads(row[-1]) for row in rescued] == objects
+
+
+def test_a_long_string_full_of_escapes_is_read_whole(spark):
+    text = '"1\\' * 100_000
+    assert spread(spark, [json.dumps({"s": text})], "s string") == [(text,)]
 
 
 def test_inferred_types_hold_every_value(spark):
