@@ -1,6 +1,6 @@
 """Texts, words and shingles as flat arrays, so that a task works on many documents at once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -19,11 +19,19 @@ CHUNK_BYTES = 2 << 20
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Ranges of rows with about ``chunk_bytes`` of text each. No text is divided."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
-    cuts = run_starts(bounds(sizes)[:-1] // chunk_bytes).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*cuts, len(texts)]))
+def release_memory() -> None:
+    """Return what Arrow and NumPy have freed to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in runs with about ``chunk_bytes`` of ``text`` each. No text is divided."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1
+        cuts = run_starts(bounds(sizes)[:-1] // chunk_bytes).tolist()
+        yield from (batch[start:stop] for start, stop in pairwise([*cuts, len(batch)]))
+    release_memory()
 
 
 def map_texts(
@@ -32,8 +40,9 @@ def map_texts(
     """The column that ``function`` makes of ``text``, chunk by chunk. It sees a null text as an empty one."""
 
     @F.arrow_udf(returns)
-    def by_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows].fill_null("")) for rows in chunks(texts, chunk_bytes)])
+    def by_chunks(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in chunks((pa.record_batch({"text": batch}) for batch in texts), chunk_bytes):
+            yield function(chunk["text"].fill_null(""))
 
     return by_chunks(column(text))
 

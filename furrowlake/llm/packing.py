@@ -34,7 +34,7 @@ _ROW_BITS = 33
 
 def _pieces(ids: np.ndarray, counts: np.ndarray, max_tokens: int, end_id: int) -> tuple[np.ndarray, list[pa.Array]]:
     """The text that each piece comes from, and the pieces' columns."""
-    ids, totals = np.insert(ids, bounds(counts)[1:], end_id).astype("<u4"), counts + 1
+    ids, totals = np.insert(ids, bounds(counts)[1:], end_id).astype("<i4", copy=False), counts + 1
     piece_counts = -(-totals // max_tokens)
     text, piece = places(piece_counts)
     stops = totals[text] - (piece_counts[text] - 1 - piece) * max_tokens
@@ -58,7 +58,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_tokens:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"], _CHUNK_BYTES)):
+        for chunk in chunks(batches, _CHUNK_BYTES):
             encoder = encoder or Encoder(definition.value)
             text, pieces = _pieces(*encoder.encode(chunk["text"]), max_tokens, end_id)
             yield pa.record_batch([chunk["row"].take(text), *pieces], ["row", *_PIECE.names])

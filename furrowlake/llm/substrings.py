@@ -24,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrowlake.functions.columns import with_costly_column
 from furrowlake.llm.arrays import as_bytes, chunks, places, run_starts, shingle_hashes, split_words
 from furrowlake.llm.frames import boxed, stored, tiled, unboxed
 from furrowlake.llm.suffix_automaton import BYTES_PER_WORD, SuffixAutomaton, merged
@@ -84,7 +85,7 @@ def _deal_windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -
     Of a chunk's windows with one hash, only those of the least document go to that hash's bucket. The others meet a
     copy of the first in a bucket that varies with the chunk, so a passage in a third of the corpus crowds none.
     """
-    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+    for chunk in chunks(batches):
         hashes, counts = shingle_hashes(*split_words(chunk["text"]), width)
         if not len(hashes):
             continue
@@ -143,7 +144,7 @@ def _routes(texts: DataFrame, min_words: int, sizes: Sizes) -> DataFrame:
 
 def _copy_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row, with its words, for each passage that is wanted of a document."""
-    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+    for chunk in chunks(batches):
         passages = []
         for doc, text in zip(chunk.drop_columns("text").to_pylist(), as_bytes(chunk["text"]), strict=True):
             words = text.split()
@@ -276,10 +277,8 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 13, sizes: Sizes = S
 
     affected = KeySieve(found, ["doc_id"])
     cut = F.arrow_udf(_cut, f"struct<text: binary, spans: {_SPANS}>")("row.text", "found")
-    shortened = (
-        lookup(affected.caught(rows), found, ["doc_id", "text_hash"])
-        .withColumn("cut", cut)
-        .select(F.col("row").withField("text", F.col("cut.text").cast("string")), "cut.spans")
+    shortened = with_costly_column(lookup(affected.caught(rows), found, ["doc_id", "text_hash"]), "cut", cut).select(
+        F.col("row").withField("text", F.col("cut.text").cast("string")), "cut.spans"
     )
     whole = affected.missed(rows).select("row", F.array().cast(_SPANS).alias("removed_spans"))
     n_removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)

@@ -5,6 +5,7 @@ distinct word is encoded once and the texts are put together from those ids, abo
 """
 
 import json
+import os
 from itertools import chain, pairwise
 
 import numpy as np
@@ -38,6 +39,8 @@ class Encoder:
     """A tokenizer, given as the content of its ``tokenizers`` JSON file. It adds no special tokens and cuts nothing."""
 
     def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -64,7 +67,7 @@ class Encoder:
         return ids.flatten().to_numpy(), np.diff(bounds(list_sizes(ids))[np.searchsorted(cuts, text_bounds)])
 
     def _ids(self, text: bytes) -> list[int]:
-        return self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode runs of words as one text each, and tell their ids apart by how many bytes they spell."""
