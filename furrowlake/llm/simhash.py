@@ -115,8 +115,9 @@ def _links(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFr
     # A crowded bucket is dealt into blocks, and each pair of its blocks makes a tile.
     blocks = F.ceil(F.col("count") / (tile_rows / 2))
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
+    # Spark's size estimates overlook what a generator multiplies, and could make it broadcast all entries.
     tiles = (
-        lookup(entries, shared, ["bucket"], "inner")
+        lookup(entries, shared.hint("merge"), ["bucket"], "inner")
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .where((own != F.col("other")) | (blocks == 1))
         .groupBy("bucket", F.least(own, "other"), F.greatest(own, "other"))
