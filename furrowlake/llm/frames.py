@@ -49,32 +49,36 @@ def unboxed(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
-def running_sum(
-    rows: DataFrame, name: str, amount: Column, *, key: str, draw: str, ties: Sequence[str], slice_bits: int
-) -> DataFrame:
-    """Add the sum of ``amount`` over a key's earlier rows, in the order of the 64-bit hash ``draw``, then ``ties``.
+class RunningSum:
+    """The sum of ``amount`` over a key's earlier rows, in the order of the 64-bit hash ``draw``. Null is a key.
 
-    The top ``slice_bits`` of the hash cut every key into slices of even size. A row sums what precedes it in its
-    slice, and learns the rest from a table with one row per slice. ``rows`` is read twice. Null is a key.
+    The top ``slice_bits`` of the hash cut every key into slices of even size. A first pass over ``rows`` stores the
+    total of each slice. In a second, a row sums what precedes it in its slice, and learns the rest from those totals.
     """
-    part = F.struct(F.col(key).alias("key"), F.shiftright(draw, 64 - slice_bits).alias("slice"))
-    sliced = rows.withColumn("part", part)
 
-    def earlier(value: Column, group: str, *order: str) -> Column:
-        window = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(value).over(window) - value
-
-    starts = (
-        sliced.groupBy("part")
-        .agg(F.sum(amount).alias("total"))
-        .select("part", earlier(F.col("total"), "part.key", "part.slice").alias("part_start"))
-    )
-    return (
-        sliced.withColumn(name, earlier(amount, "part", draw, *ties))
-        .join(starts, "part", "left")
-        .withColumn(name, F.col(name) + F.col("part_start"))
-        .drop("part", "part_start")
-    )
+    def __init__(self, rows: DataFrame, amount: Column, *, key: str, draw: str, slice_bits: int):
+        part = F.struct(F.col(key).alias("key"), F.shiftright(draw, 64 - slice_bits).alias("slice"))
+        self._rows, self._amount, self._draw = rows.withColumn("part", part), amount, draw
+        self._slices = stored(self._rows.groupBy("part").agg(F.sum(amount).alias("total")))
+
+    def totals(self) -> DataFrame:
+        """Each key with the sum over all its rows."""
+        return self._slices.groupBy("part.key").agg(F.sum("total"))
+
+    def added(self, name: str, ties: Sequence[str]) -> DataFrame:
+        """The rows with their sums in the column ``name``. ``ties`` order the rows of one draw."""
+
+        def earlier(value: Column, group: str, *order: str) -> Column:
+            window = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+            return F.sum(value).over(window) - value
+
+        starts = self._slices.select("part", earlier(F.col("total"), "part.key", "part.slice").alias("part_start"))
+        return (
+            self._rows.withColumn(name, earlier(self._amount, "part", self._draw, *ties))
+            .join(starts, "part", "left")
+            .withColumn(name, F.col(name) + F.col("part_start"))
+            .drop("part", "part_start")
+        )
 
 
 def tiled(rows: DataFrame, key: str, *, side: str, draw: Column, weight: Column, limit: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.llm.chain_crf import ChainCrf
-from furrowlake.llm.frames import words_of
+from furrowlake.llm.frames import stored, words_of
 from furrowlake.llm.licenses import scan_licenses
 from furrowlake.llm.mixing import schedule_documents, word_count
 from furrowlake.llm.neighbours import nearest_neighbours
@@ -104,7 +104,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to one and a half times the corpus, and list the documents in the order they are first due."""
     sized = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
-    scheduled = schedule_documents(sized, size=F.col("size"))
+    scheduled = schedule_documents(stored(sized), size=F.col("size"))
     columns = ["doc_id", "size", "source_size", "target", "taken", "source", "positions"]
     return scheduled.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id").select(columns)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrowlake.llm.arrays import map_texts, split_words
-from furrowlake.llm.frames import boxed, let, running_sum, stored, unboxed
+from furrowlake.llm.frames import RunningSum, boxed, let, unboxed
 from furrowlake.operators.joins import lookup
 from furrowlake.session import small_frame
 
@@ -104,16 +104,15 @@ def schedule_documents(
     Each source is counted through in ``2 ** slice_bits`` slices. One row per source is broadcast, so more than
     ``max_sources`` sources are an error.
     """
-    sized = stored(
-        boxed(
-            docs,
-            source=F.col("source").cast("string"),
-            size=F.zeroifnull(word_count("text") if size is None else size).cast("long"),
-            draw=F.xxhash64(F.lit(seed), "doc_id"),
-            tie=F.xxhash64(*(name for name in ("doc_id", "text") if name in docs.columns)),
-        )
+    sized = boxed(
+        docs,
+        source=F.col("source").cast("string"),
+        size=F.coalesce(word_count("text") if size is None else size, F.lit(0)).cast("long"),
+        draw=F.xxhash64(F.lit(seed), "doc_id"),
+        tie=F.xxhash64(*(name for name in ("doc_id", "text") if name in docs.columns)),
     )
-    totals = dict(sized.groupBy("source").agg(F.sum("size")).take(max_sources + 1))
+    queues = RunningSum(sized, F.col("size"), key="source", draw="draw", slice_bits=slice_bits)
+    totals = dict(queues.totals().take(max_sources + 1))
     if len(totals) > max_sources:
         raise ValueError(f"There are more than {max_sources} sources. Group them, or raise max_sources.")
     sources = sorted(totals, key=lambda source: (source is None, source))
@@ -127,12 +126,10 @@ def schedule_documents(
         return epoch * F.col("source_size") + F.col("ahead") + F.col("size") / 2
 
     middles = F.transform(F.lit(np.arange(max_epochs)), middle)
-    wanted = F.filter(middles, lambda queued: (queued <= F.col("target")) & (F.col("size") > 0))
-    queues = running_sum(
-        sized, "ahead", F.col("size"), key="source", draw="draw", ties=["size", "tie"], slice_bits=slice_bits
-    )
+    wanted = F.filter(middles, lambda it: (it <= F.col("target")) & (F.col("size") > 0))
+    queued = queues.added("ahead", ties=["size", "tie"])
     scheduled = (
-        lookup(queues, F.broadcast(small_frame(docs.sparkSession, demands, _DEMANDS)), ["source"])
+        lookup(queued, F.broadcast(small_frame(docs.sparkSession, demands, _DEMANDS)), ["source"])
         .withColumn("positions", F.transform(wanted, lambda queued: _position(queued, rates.sum(axis=0))))
         .withColumn("taken", F.col("size") * F.size("positions"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, NumericType, StringType
 
 from furrowlake.functions.columns import column
-from furrowlake.llm.frames import boxed, let, running_sum, unboxed
+from furrowlake.llm.frames import RunningSum, boxed, let, unboxed
 
 _FRACTION_BITS = 52
 
@@ -56,8 +56,8 @@ def assign_shards(records: DataFrame, key: str, shards: int | Sequence[float], s
     plain_fields = (it for it in records.schema if isinstance(it.dataType, BinaryType | NumericType | StringType))
     content = [column(field.name) for field in plain_fields]
     placed = boxed(records, shard=shard_of(key, shards), draw=_key_hash(key), tie=F.xxhash64(_key_hash(key), *content))
-    slotted = running_sum(placed, "slot", F.lit(1), key="shard", draw="draw", ties=["tie"], slice_bits=slice_bits)
-    return unboxed(slotted, "shard", "slot")
+    slots = RunningSum(placed, F.lit(1), key="shard", draw="draw", slice_bits=slice_bits)
+    return unboxed(slots.added("slot", ties=["tie"]), "shard", "slot")
 
 
 def write_shards(records: DataFrame, key: str, shards: int | Sequence[float], path: str) -> None:

@@ -3,7 +3,7 @@ from itertools import accumulate, product
 
 from pyspark.sql import functions as F
 
-from furrowlake.llm.frames import running_sum, stored, tiled
+from furrowlake.llm.frames import RunningSum, stored, tiled
 from furrowlake.session import shared_folder
 from tests.support import rows_of
 
@@ -19,9 +19,8 @@ def test_running_sums_cross_the_slices_of_a_key(spark):
     rows = spark.range(500).select(
         F.when(F.col("id") % 3 > 0, "hot").alias("kind"), F.xxhash64(F.col("id") % 200), "id"
     )
-    summed = running_sum(
-        rows.toDF("kind", "draw", "id"), "sum", F.col("id"), key="kind", draw="draw", ties=["id"], slice_bits=3
-    )
+    running = RunningSum(rows.toDF("kind", "draw", "id"), F.col("id"), key="kind", draw="draw", slice_bits=3)
+    summed = running.added("sum", ties=["id"])
     for kind in ("hot", None):
         _, ids, sums = zip(*sorted(row[1:] for row in rows_of(summed) if row[0] == kind), strict=True)
         assert list(sums) == list(accumulate(ids[:-1], initial=0))
