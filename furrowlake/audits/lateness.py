@@ -49,7 +49,7 @@ def lateness_by_delivery(datasets: Mapping[str, DataFrame], delivery_days: int =
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the late rows of each delivery and the days they touch, to choose the grain of history tables."""
+    """Count the late rows of each delivery and the days they touch, which a refresh then has to read."""
     times = {
         export.name: conform(export.read(spark, data_dir), f"drop_no int, {time} timestamp").toDF("drop_no", "time")
         for export, time in TIME_COLUMNS.items()
