@@ -10,22 +10,22 @@ say first where to look, and the automata, which compare the words themselves, s
 4. Cut. The maximal spans that matches of the least length cover are taken out of the texts.
 """
 
-import pickle
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from furrowlake.functions.columns import with_costly_column
-from furrowlake.llm.arrays import as_bytes, chunks, places, run_starts, shingle_hashes, split_words
+from furrowlake.llm.arrays import MIXER, as_bytes, chunks, places, run_starts, shingle_hashes, split_words
 from furrowlake.llm.frames import boxed, stored, tiled, unboxed
 from furrowlake.llm.suffix_automaton import BYTES_PER_WORD, SuffixAutomaton, merged
 from furrowlake.operators.joins import lookup
@@ -37,6 +37,7 @@ _MAX_BROADCAST_SHARDS = 4096
 
 _SPANS = "array<struct<start: long, stop: long>>"
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
+_WINDOWS = "bucket long, hashes binary, origins binary"
 _POINTERS = "doc_id long, word long, source_id long, source_word long"
 _PASSAGES = "shard long, is_reference boolean, doc_id long, text_hash long, start long, stop long, words binary"
 _MATCHES = "doc_id long, text_hash long, start long, stop long"
@@ -46,15 +47,17 @@ _MATCHES = "doc_id long, text_hash long, start long, stop long"
 class Sizes:
     """How the work is divided. None of these changes the result.
 
-    One task compares the window hashes of ``bucket_bytes`` of text, in about ten times that memory. A shard has about
-    ``shard_words``. At most ``broadcast_bytes`` of automata are broadcast, and a task streams about ``tile_words``
-    through any other one.
+    One task compares the window hashes of ``bucket_bytes`` of text, in about ten times that memory. A shuffle deals
+    hashes ``fan_out`` ways at most, so that they travel in bundles: by default 64 GB of text take one such shuffle, and
+    256 TB two. A shard has about ``shard_words``. At most ``broadcast_bytes`` of automata are broadcast, and a task
+    streams about ``tile_words`` through any other one.
     """
 
     bucket_bytes: int = 16 << 20
     shard_words: int = 16_384
     broadcast_bytes: int = 64 << 20
     tile_words: int = 262_144
+    fan_out: int = 4096
 
 
 def _firsts(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -79,40 +82,63 @@ def _unsqueeze(squeezed: bytes) -> np.ndarray:
     return planes.T.copy().view("<i8").reshape(2, -1).cumsum(axis=1)
 
 
-def _deal_windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Deal the windows of each chunk of documents into buckets by their hashes.
+def _bundles(hashes: np.ndarray, origins: np.ndarray, bucket: int, base: int, digit: int) -> pa.RecordBatch:
+    """Deal windows onwards: to the number ``bucket`` with one ``digit`` replaced by that of their hash.
 
-    Of a chunk's windows with one hash, only those of the least document go to that hash's bucket. The others meet a
-    copy of the first in a bucket that varies with the chunk, so a passage in a third of the corpus crowds none.
+    Of the windows with one hash, only those of the least document travel on under it. The others, and a copy of the
+    first, get a hash that is salted for this task, so a passage in a third of the corpus crowds no bucket.
     """
-    for chunk in chunks(batches):
-        hashes, counts = shingle_hashes(*split_words(chunk["text"]), width)
-        if not len(hashes):
-            continue
-        text, word = places(counts)
-        doc_ids = chunk["doc_id"].to_numpy()[text]
-        first = _firsts(hashes, doc_ids)
-        leading, repeats = np.flatnonzero(doc_ids == doc_ids[first]), np.flatnonzero(doc_ids > doc_ids[first])
-        sent = np.concatenate([leading, np.union1d(repeats, first[repeats])])
-        draws = hashes[sent]
-        draws[len(leading) :] += hashes.sum() ^ doc_ids.view(np.uint64).sum() << np.uint64(24)
-        bucket = ((draws >> np.uint64(24)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        starts = run_starts(bucket[order])
-        parts = np.split(sent[order], starts[1:])
-        yield pa.record_batch(
-            {
-                "bucket": bucket[order[starts]].astype(np.int64),
-                "hashes": [hashes[part].tobytes() for part in parts],
-                "origins": [_squeeze(np.stack([doc_ids[part], word[part]])) for part in parts],
-            }
-        )
+    doc_ids, first = origins[0], _firsts(hashes, origins[0])
+    leading, repeats = np.flatnonzero(doc_ids == doc_ids[first]), np.flatnonzero(doc_ids > doc_ids[first])
+    salted = np.union1d(repeats, first[repeats])
+    hashes = np.concatenate([hashes[leading], (hashes[salted] + doc_ids.view(np.uint64).sum()) * MIXER])
+    origins = origins[:, np.concatenate([leading, salted])]
+
+    digits = ((hashes >> 24) // base**digit % base).astype(np.min_scalar_type(base))
+    order = np.argsort(digits, kind="stable")
+    starts = run_starts(digits[order])
+    parts = np.split(order, starts[1:])
+    return pa.record_batch(
+        {
+            "bucket": bucket + (digits[order[starts]].astype(np.int64) - bucket // base**digit % base) * base**digit,
+            "hashes": [hashes[part].tobytes() for part in parts],
+            "origins": [_squeeze(origins[:, part]) for part in parts],
+        }
+    )
+
+
+def _unbundled(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    hashes = np.frombuffer(b"".join(bucket["hashes"].to_pylist()), np.uint64)
+    return hashes, np.hstack([_unsqueeze(origins) for origins in bucket["origins"].to_pylist()])
+
+
+def _bucketed_windows(texts: DataFrame, width: int, sizes: Sizes) -> GroupedData:
+    """The hash, document and place of every window, in buckets that each see a repeat together with an earlier one."""
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(text_bytes // sizes.bucket_bytes + 2, texts.sparkSession.sparkContext.defaultParallelism)
+    digits = math.ceil(math.log(buckets, sizes.fan_out))
+    base = math.ceil(buckets ** (1 / digits))
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            hashes, counts = shingle_hashes(*split_words(chunk["text"]), width)
+            text, word = places(counts)
+            origins = np.stack([chunk["doc_id"].to_numpy()[text], word])
+            if len(hashes):
+                yield _bundles(hashes, origins, xxhash.xxh3_64_intdigest(origins[0]) % base**digits, base, 0)
+
+    def deal_by(digit: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda bucket: pa.table(_bundles(*_unbundled(bucket), bucket["bucket"][0].as_py(), base, digit))
+
+    dealt = texts.select("doc_id", "text").mapInArrow(hash_windows, _WINDOWS)
+    for digit in range(1, digits):
+        dealt = dealt.groupBy("bucket").applyInArrow(deal_by(digit), _WINDOWS)
+    return dealt.groupBy("bucket")
 
 
 def _point_to_sources(bucket: pa.Table) -> pa.Table:
     """Point each window of a bucket to the one in the least document with its hash, unless that is its own document."""
-    hashes = np.frombuffer(b"".join(bucket["hashes"].to_pylist()), np.uint64)
-    doc_ids, words = np.hstack([_unsqueeze(origins) for origins in bucket["origins"].to_pylist()])
+    hashes, (doc_ids, words) = _unbundled(bucket)
     first = _firsts(hashes, doc_ids)
     later = doc_ids > doc_ids[first]
     source = first[later]
@@ -123,13 +149,8 @@ def _point_to_sources(bucket: pa.Table) -> pa.Table:
 
 def _routes(texts: DataFrame, min_words: int, sizes: Sizes) -> DataFrame:
     """Stretches of documents, each with the stretch of an earlier document in which some of its windows seem to be."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(text_bytes // sizes.bucket_bytes + 1, texts.sparkSession.sparkContext.defaultParallelism)
-    deal = partial(_deal_windows, width=min_words, buckets=buckets)
     return (
-        texts.select("doc_id", "text")
-        .mapInArrow(deal, "bucket long, hashes binary, origins binary")
-        .groupBy("bucket")
+        _bucketed_windows(texts, min_words, sizes)
         .applyInArrow(_point_to_sources, _POINTERS)
         .withColumns({f"{of}block": F.floor(F.col(f"{of}word") / _BLOCK_WORDS) for of in ("", "source_")})
         .groupBy("doc_id", "block", "source_id", "source_block")
@@ -191,10 +212,10 @@ def _stream(automaton: SuffixAutomaton, passages: pa.Table | pa.RecordBatch, min
 
 
 def _broadcast_busiest(passages: DataFrame, budget: int) -> Broadcast:
-    """The pickled automata, by shard, that the most words have to visit, as far as they are sure to fit the budget."""
+    """The automata, as bytes by shard, that the most words visit, as far as they are sure to fit the budget."""
 
     def build(shard: pa.Table) -> pa.Table:
-        return pa.table({"shard": shard["shard"][:1], "automaton": [pickle.dumps(vars(_automaton_of(shard)))]})
+        return pa.table({"shard": shard["shard"][:1], "automaton": [_automaton_of(shard).to_bytes()]})
 
     is_reference, words = F.col("is_reference"), F.col("stop") - F.col("start") + 1
     loads = passages.groupBy("shard").agg(
@@ -213,10 +234,9 @@ def _matches(passages: DataFrame, min_words: int, sizes: Sizes) -> DataFrame:
     automata = _broadcast_busiest(passages, sizes.broadcast_bytes)
 
     def stream_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = SuffixAutomaton([])
         for batch in batches:
             for shard in batch["shard"].unique().to_pylist():
-                vars(automaton).update(pickle.loads(automata.value[shard]))
+                automaton = SuffixAutomaton.from_bytes(automata.value[shard])
                 yield _stream(automaton, batch.filter(pc.equal(batch["shard"], shard)), min_words)
 
     def build_and_stream(tile: pa.Table) -> pa.Table:

@@ -1,8 +1,11 @@
 """A suffix automaton over words (Blumer et al., 1985) that knows which document first had each substring."""
 
+import pickle
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 
-# An automaton of n words has under 2n states and 3n moves. Pickled, they take less than this, besides the words.
+import zstandard
+
+# An automaton of n words has under 2n states and 3n moves. As bytes, they take less than this, besides the words.
 BYTES_PER_WORD = 80
 
 _BOUNDARY = None
@@ -27,6 +30,17 @@ class SuffixAutomaton:
                 if state >= 0:
                     link[last] = known if length[known] == length[state] + 1 else self._split(state, word, known)
 
+    def to_bytes(self) -> bytes:
+        """A compact form, for sending and for the automata that a task holds but is not using."""
+        return zstandard.compress(pickle.dumps((self._moves, self._link, self._length, self._owner)))
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "SuffixAutomaton":
+        automaton = cls([])
+        tables = pickle.loads(zstandard.decompress(data))
+        automaton._moves, automaton._link, automaton._length, automaton._owner = tables
+        return automaton
+
     def _split(self, state: int, word: Hashable, known: int) -> int:
         """Give the shorter runs that end in ``known`` a state of their own."""
         clone = len(self._moves)

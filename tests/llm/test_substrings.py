@@ -1,4 +1,3 @@
-import pickle
 import random
 
 import pytest
@@ -45,22 +44,22 @@ def test_matching_statistics_count_only_earlier_documents(passages, text, before
 def test_an_automaton_keeps_within_its_size_bound(vocabulary):
     chance = random.Random(vocabulary)
     words = [b"%060d" % chance.randrange(vocabulary) for _ in range(50_000)]
-    assert len(pickle.dumps(vars(SuffixAutomaton([(2**62, words)])))) < len(words) * (BYTES_PER_WORD + 60)
+    assert len(SuffixAutomaton([(2**62, words)]).to_bytes()) < len(words) * (BYTES_PER_WORD + 60)
 
 
 def test_the_job_matches_sql(spark):
     assert_matches_sql(repeated_span_removal(spark, sample_data("sf0.01")), KEPT_WORDS_SQL, sample_data("sf0.01"))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 100_000, 10**8], ids=["none broadcast", "some", "all"])
-def test_the_division_of_work_does_not_change_the_result(spark, broadcast_bytes):
+@pytest.mark.parametrize(("broadcast_bytes", "fan_out"), [(0, 2), (100_000, 5), (10**8, 4096)])
+def test_the_division_of_work_does_not_change_the_result(spark, broadcast_bytes, fan_out):
     chance = random.Random(4)
     footer = prose(chance, 12)
     texts = [
         " ".join(chance.choices("abcde", k=chance.randrange(60))) + f" {footer}" * (it % 3 == 0) for it in range(200)
     ]
     rows = list(zip(chance.sample(range(-(2**62), 2**62 - 1), len(texts)), texts, strict=True))
-    assert_like_brute_force(spark, rows, 5, Sizes(1000, 200, broadcast_bytes, 150))
+    assert_like_brute_force(spark, rows, 5, Sizes(1000, 200, broadcast_bytes, 150, fan_out))
 
 
 def test_odd_rows_and_very_long_texts(spark):
