@@ -7,6 +7,7 @@ depends on the data, so it is measured: a bounded sample of the queries is first
 
 import logging
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -92,7 +93,9 @@ def _with_buckets(vectors: DataFrame, tables: CrossPolytopeTables, probes: int)
     return stored(vectors.withColumn("buckets", buckets("vector")))
 
 
-def _calibrate(index: DataFrame, sample: pa.Table, tables: CrossPolytopeTables, count: int, recall: float):
+def _calibrate(
+    index: DataFrame, sample: pa.Table, tables: CrossPolytopeTables, count: int, recall: float
+) -> tuple[int, float]:
     """The probes per table that reach ``recall`` on the ``sample``, and a score that its neighbours all clear."""
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,9 +116,11 @@ def _calibrate(index: DataFrame, sample: pa.Table, tables: CrossPolytopeTables,
         hits = (np.isin(homes[is_wanted & (query == row)], probed[row]).any(axis=1) for row in range(len(asked)))
         return np.concatenate(list(hits)).mean()
 
-    probes = 1
-    while (reached := found_share(tables.probes(asked, probes))) < recall and probes < tables.buckets:
-        probes = min(math.ceil(probes * 1.25), tables.buckets)
+    most = 1
+    while found_share(probed := tables.probes(asked, most)) < recall and most < tables.buckets:
+        most *= 2
+    probes = bisect_left(range(most), recall, lo=1, key=lambda tried: found_share(probed[:, :, :tried]))
+    reached = found_share(probed[:, :, :probes])
     log.info("Probing %d of each table's %d buckets gives the sample a recall of %.3f", probes, tables.buckets, reached)
     return probes, floor
 
