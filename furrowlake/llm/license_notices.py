@@ -8,7 +8,7 @@ USAGES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_comm
 
 @dataclass(frozen=True)
 class License:
-    """A license by its SPDX name, its kind among ``USAGES``, and the notices that declare it."""
+    """A license by its SPDX name if it has one, its kind among ``USAGES``, and the notices that declare it."""
 
     name: str
     usage: str
@@ -28,12 +28,13 @@ def _gnu(name: str, title: str, version: str) -> License:
     return License(name, "copyleft", notices)
 
 
-def _creative_commons(terms: str, title: str, usage: str) -> License:
-    notices = (
-        f"Licensed under CC {terms} 4.0.",
-        f"Licensed under a Creative Commons {title} 4.0 International License.",
-    )
-    return License(f"CC-{terms}-4.0", usage, notices)
+def _creative_commons(terms: str, title: str, usage: str) -> list[License]:
+    def notices(version: str, reach: str) -> tuple[str, ...]:
+        in_full = f"Licensed under a Creative Commons {title} {version} {reach} License."
+        return f"Licensed under CC {terms} {version}.", in_full
+
+    versions = {"3.0": "Unported", "4.0": "International"}
+    return [License(f"CC-{terms}-{version}", usage, notices(version, reach)) for version, reach in versions.items()]
 
 
 # Each notice is the wording that the license's publisher gives or recommends, or the usual one-line form.
@@ -84,12 +85,12 @@ COMMON_LICENSES = (
     _gnu("LGPL-2.1", "Lesser General Public License", "2.1"),
     _gnu("LGPL-3.0", "Lesser General Public License", "3"),
     _gnu("AGPL-3.0", "Affero General Public License", "3"),
-    _creative_commons("BY", "Attribution", "permissive"),
-    _creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
-    _creative_commons("BY-ND", "Attribution-NoDerivatives", "no_derivatives"),
-    _creative_commons("BY-NC", "Attribution-NonCommercial", "non_commercial"),
-    _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "non_commercial"),
-    _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "non_commercial"),
+    *_creative_commons("BY", "Attribution", "permissive"),
+    *_creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
+    *_creative_commons("BY-ND", "Attribution-NoDerivatives", "no_derivatives"),
+    *_creative_commons("BY-NC", "Attribution-NonCommercial", "non_commercial"),
+    *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "non_commercial"),
+    *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "non_commercial"),
     License("CC0-1.0", "public_domain", ("This work is marked with CC0 1.0 Universal.",)),
     License("Unlicense", "public_domain", ("This is free and unencumbered software released into the public domain.",)),
     License("All-Rights-Reserved", "reserved", ("All rights reserved.",)),
