@@ -69,7 +69,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_tokens:
 
 
 def _numbered(pieces: DataFrame, order_by: str | None) -> DataFrame:
-    """Store the pieces, and give them a gapless ``number`` from 0. One row per run is collected and broadcast."""
+    """Store the pieces, and give them a gapless ``number`` from 0. One row per partition and label is collected."""
     label = F.lit(0) if order_by is None else column(order_by)
     marked = stored(boxed(pieces, length=F.col("length"), label=label, mark=F.monotonically_increasing_id()))
     marked = marked.withColumn("run", F.xxhash64("label", F.shiftright("mark", _ROW_BITS)))
@@ -77,7 +77,7 @@ def _numbered(pieces: DataFrame, order_by: str | None) -> DataFrame:
     runs = runs.orderBy("label", "first").drop("label").collect()
     starts = accumulate((run.last - run.first + 1 for run in runs), initial=0)
     shifts = [(run.run, start - run.first) for run, start in zip(runs, starts, strict=False)]
-    shifted = lookup(marked, F.broadcast(small_frame(pieces.sparkSession, shifts, "run long, shift long")), ["run"])
+    shifted = lookup(marked, small_frame(pieces.sparkSession, shifts, "run long, shift long"), ["run"])
     return shifted.select("row", "length", (F.col("mark") + F.col("shift")).alias("number"))
 
 
