@@ -15,7 +15,7 @@ _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|escribió|a écrit|schrieb\b.
 _APPENDED = re.compile(r"\s*-{2,} ?(?:original|forwarded) message ?-{2,}\s*$", re.IGNORECASE)
 
 _PASSAGE_END = re.compile(r"[.!?]\s+|[。！？]|\n\s*\n")
-_NOISE = re.compile(r"[\W_]+")
+_NOISE = re.compile(r"[^\w\0]+")
 
 
 def quote_levels(text: str) -> list[tuple[int, str]]:
@@ -41,8 +41,8 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
 
 def passages(text: str) -> Iterator[str]:
     """The sentences of a text as bare lower-case letters and digits, so that wrapping and typography do not matter."""
-    sentences = _PASSAGE_END.split(text)
-    return filter(None, (_NOISE.sub("", unicodedata.normalize("NFKC", sentence).casefold()) for sentence in sentences))
+    divided = _PASSAGE_END.sub("\0", text)
+    return filter(None, _NOISE.sub("", unicodedata.normalize("NFKC", divided).casefold().replace(" ", "")).split("\0"))
 
 
 def parse_message(text: str) -> tuple[str, list[tuple[int, int, int]]]:
