@@ -28,11 +28,13 @@ class KeySieve:
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
         since = [F.min(position).alias(SINCE)] if position else []
         self._bitmap = F.broadcast(rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"), *since))
+        # Spark would move a later semi or anti join ahead of an inner one, and so shuffle all rows after all.
+        self._join_type = "inner" if position else "left_semi"
         self._is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
 
     def caught(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is marked."""
-        return rows.join(self._bitmap, self._is_marked).drop("_word", "_bits")
+        return rows.join(self._bitmap, self._is_marked, self._join_type).drop("_word", "_bits")
 
     def missed(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that ``caught`` leaves out."""
