@@ -57,27 +57,30 @@ class RunningSum:
     """
 
     def __init__(self, rows: DataFrame, amount: Column, *, key: str, draw: str, slice_bits: int):
-        part = F.struct(F.col(key).alias("key"), F.shiftright(draw, 64 - slice_bits).alias("slice"))
-        self._rows, self._amount, self._draw = rows.withColumn("part", part), amount, draw
-        self._slices = stored(self._rows.groupBy("part").agg(F.sum(amount).alias("total")))
+        # Without nulls, the window and the join can partition by the same two columns, and so share one shuffle.
+        group = F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit(""))
+        self._rows = rows.withColumns({"group": group, "slice": F.shiftright(draw, 64 - slice_bits)})
+        self._key, self._amount, self._draw = key, amount, draw
+        self._slices = stored(self._rows.groupBy(key, "group", "slice").agg(F.sum(amount).alias("total")))
 
     def totals(self) -> DataFrame:
         """Each key with the sum over all its rows."""
-        return self._slices.groupBy("part.key").agg(F.sum("total"))
+        return self._slices.groupBy(self._key).agg(F.sum("total"))
 
     def added(self, name: str, ties: Sequence[str]) -> DataFrame:
         """The rows with their sums in the column ``name``. ``ties`` order the rows of one draw."""
 
-        def earlier(value: Column, group: str, *order: str) -> Column:
-            window = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        def earlier(value: Column, within: Sequence[str], *order: str) -> Column:
+            window = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
             return F.sum(value).over(window) - value
 
-        starts = self._slices.select("part", earlier(F.col("total"), "part.key", "part.slice").alias("part_start"))
+        part = ["group", "slice"]
+        starts = self._slices.select(*part, earlier(F.col("total"), ["group"], "slice").alias("slice_start"))
         return (
-            self._rows.withColumn(name, earlier(self._amount, "part", self._draw, *ties))
-            .join(starts, "part", "left")
-            .withColumn(name, F.col(name) + F.col("part_start"))
-            .drop("part", "part_start")
+            self._rows.withColumn(name, earlier(self._amount, part, self._draw, *ties))
+            .join(starts, part, "left")
+            .withColumn(name, F.col(name) + F.col("slice_start"))
+            .drop(*part, "slice_start")
         )
 
 
