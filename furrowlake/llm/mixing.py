@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrowlake.llm.arrays import map_texts, split_words
-from furrowlake.llm.frames import RunningSum, boxed, let, unboxed
+from furrowlake.llm.frames import RunningSum, boxed, let, stored, unboxed
 from furrowlake.operators.joins import lookup
+from furrowlake.operators.ordered import Series, sum_before
 from furrowlake.session import small_frame
 
 Schedule = Sequence[float]
@@ -24,7 +25,8 @@ Schedules = Mapping[str | None, Schedule] | Sequence[Schedule]
 # Average weights of 5, 2 and 1: the heaviest kind of source leads early and gives way to the lightest.
 FADING_STEADY_RISING = ((7.0, 5.0, 3.0), (2.0, 2.0, 2.0), (0.5, 0.5, 2.5))
 
-_DEMANDS = "source string, source_size long, target double, rate array<double>, demand array<double>"
+# Unlike doubles, decimals add up to the same sum in any order, so that reruns agree.
+_EXACT = "decimal(38,15)"
 
 
 def word_count(text: str | Column) -> Column:
@@ -32,46 +34,61 @@ def word_count(text: str | Column) -> Column:
     return map_texts(text, lambda texts: pa.array(split_words(texts)[1]), "long")
 
 
-def share_out(total: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
-    """Divide ``total`` by weight. What would exceed a cap goes to the others, again by weight, while any has room."""
-    shares, taking = np.zeros(len(caps)), weights > 0
-    while taking.any():
-        offers = (total - shares.sum()) * weights / weights[taking].sum()
-        full = taking & (offers > caps)
-        if not full.any():
-            return np.where(taking, offers, shares)
-        shares[full], taking = caps[full], taking & ~full
-    return shares
+def _exact_sum(values: Column) -> Column:
+    return F.zeroifnull(F.sum(values.cast(_EXACT))).cast("double")
 
 
-def _weight_table(sources: Sequence[str | None], schedules: Schedules) -> np.ndarray:
-    """One row of weights for each source."""
-    given = list(schedules.values() if isinstance(schedules, Mapping) else schedules)
-    moments = {len(schedule) for schedule in given}
-    if len(moments) != 1 or min(moments) < 2 or not np.all(np.isfinite(given) & (np.array(given) >= 0)):
-        raise ValueError("Schedules need the same number of weights, at least two, all finite and not negative.")
-    if isinstance(schedules, Mapping):
-        rows = [schedules.get(source, [0.0] * min(moments)) for source in sources]
-    else:
-        rows = [given[place % len(given)] for place in range(len(sources))]
-    return np.array(rows, float).reshape(len(sources), min(moments))
+def _integral(rates: Column) -> Column:
+    """The area under a line through ``rates`` up to each of them. They are one unit apart."""
+
+    def until(rate: Column, place: Column) -> Column:
+        return F.aggregate(F.slice(rates, 1, place), F.lit(0.0), lambda total, it: total + it) + (rate - rates[0]) / 2
 
+    return F.transform(rates, until)
 
-def _integral(rates: np.ndarray) -> np.ndarray:
-    """The area under each row's line up to each moment. Moments are one unit apart."""
-    return np.cumsum(rates, axis=-1) - (rates + rates[..., :1]) / 2
+
+def _with_weights(sources: DataFrame, schedules: Schedules) -> DataFrame:
+    """Add each source's ``weights``; null if it has no schedule."""
+    if isinstance(schedules, Mapping):
+        given = [(source, list(map(float, schedule))) for source, schedule in schedules.items()]
+        return lookup(
+            sources, small_frame(sources.sparkSession, given, "source string, weights array<double>"), ["source"]
+        )
+    listed = sources.withColumns({"listed": F.isnotnull("source_size"), "unnamed": F.isnull("source")})
+    placed = Series(listed, ["listed"], ["unnamed", "source"]).scan(listed, place=sum_before(F.lit(1)))
+    weights = F.lit(np.array(schedules, float).tolist())[(F.col("place") % len(schedules)).cast("int")]
+    return placed.select(*sources.columns, weights.alias("weights"))
 
 
-def _position(queued: Column, all_rates: np.ndarray) -> Column:
+def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
+    """Add each source's ``target``, and the ``rate`` at which it is demanded at each moment.
+
+    A source gets ``level`` times the area under its weights, or its cap if that is less. The level is raised by what
+    the capped sources leave over, until no further one reaches its cap.
+    """
+    area, cap = F.zeroifnull(F.array_max(_integral(F.col("weights")))), max_epochs * F.col("source_size")
+    level = 0.0
+    while True:
+        has_room = level * area < cap
+        left_over = budget * F.sum("source_size") - F.sum(F.when(has_room, 0).otherwise(cap))
+        (raised,) = sources.agg(F.try_divide(left_over, _exact_sum(F.when(has_room, area)))).first()
+        if raised is None or raised <= level:
+            break
+        level = raised
+    rate = F.transform("weights", lambda weight: weight * F.try_divide("target", area))
+    return sources.withColumn("target", F.least(level * area, cap)).withColumn("rate", rate).drop("weights")
+
+
+def _position(queued: Column, all_rates: list[float]) -> Column:
     """The words that all sources have demanded at the moment when a row's own ``demand`` reaches ``queued``."""
     rate, demand = F.col("rate"), F.col("demand")
-    total_rate, total_demand = F.lit(all_rates), F.lit(_integral(all_rates))
+    total_rate, total_demand = F.lit(all_rates), _integral(F.lit(all_rates))
 
     def within(step: Column) -> Column:
         rest, slope = queued - demand[step], rate[step + 1] - rate[step]
         # The root of rate * t + slope * t² / 2 = rest, in the form that also holds for a level line.
         reached_rate = F.sqrt(F.greatest(rate[step] ** 2 + 2 * slope * rest, F.lit(0.0)))
-        elapsed = 2 * rest / (rate[step] + reached_rate)
+        elapsed = F.zeroifnull(F.try_divide(2 * rest, rate[step] + reached_rate))
         mean_rate = total_rate[step] + (total_rate[step + 1] - total_rate[step]) * elapsed / 2
         return total_demand[step] + elapsed * mean_rate
 
@@ -88,7 +105,6 @@ def schedule_documents(
     max_epochs: int = 2,
     seed: int = 0,
     slice_bits: int = 12,
-    max_sources: int = 100_000,
 ) -> DataFrame:
     """Decide how often, and when, each document of ``docs`` (``doc_id``, ``source``, ``text``) is trained on.
 
@@ -100,10 +116,12 @@ def schedule_documents(
     Every row is returned, with ``size``, ``source_size``, its source's ``target``, the ``positions`` at which it is due
     and the size ``taken`` by those. These replace input columns of their names. A null size is 0, and a document of
     size 0 is never due. Null is a source, and repeated rows and null ids are documents like any other. Reruns agree.
-
-    Each source is counted through in ``2 ** slice_bits`` slices. One row per source is broadcast, so more than
-    ``max_sources`` sources are an error.
+    No documents give no rows. There may be any number of sources, and each is counted in ``2 ** slice_bits`` slices.
     """
+    given = list(schedules.values() if isinstance(schedules, Mapping) else schedules)
+    moments = {len(schedule) for schedule in given}
+    if len(moments) != 1 or min(moments) < 2 or not np.all(np.isfinite(given) & (np.array(given) >= 0)):
+        raise ValueError("Schedules need the same number of weights, at least two, all finite and not negative.")
     sized = boxed(
         docs,
         source=F.col("source").cast("string"),
@@ -112,15 +130,9 @@ def schedule_documents(
         tie=F.xxhash64(*(name for name in ("doc_id", "text") if name in docs.columns)),
     )
     queues = RunningSum(sized, F.col("size"), key="source", draw="draw", slice_bits=slice_bits)
-    totals = dict(queues.totals().take(max_sources + 1))
-    if len(totals) > max_sources:
-        raise ValueError(f"There are more than {max_sources} sources. Group them, or raise max_sources.")
-    sources = sorted(totals, key=lambda source: (source is None, source))
-    sizes, weights = np.array([totals[source] for source in sources], np.int64), _weight_table(sources, schedules)
-    areas = _integral(weights)[:, -1]
-    targets = share_out(budget * sizes.sum(), areas, max_epochs * sizes)
-    rates = weights * (targets / np.where(areas > 0, areas, 1))[:, None]
-    demands = zip(sources, sizes.tolist(), targets.tolist(), rates.tolist(), _integral(rates).tolist(), strict=True)
+    weighted = stored(_with_weights(queues.totals().toDF("source", "source_size"), schedules))
+    sources = _with_targets(weighted, budget, max_epochs).withColumn("demand", _integral(F.col("rate")))
+    all_rates = list(sources.agg(*(_exact_sum(F.col("rate")[moment]) for moment in range(min(moments)))).first())
 
     def middle(epoch: Column) -> Column:
         return epoch * F.col("source_size") + F.col("ahead") + F.col("size") / 2
@@ -129,8 +141,8 @@ def schedule_documents(
     wanted = F.filter(middles, lambda it: (it <= F.col("target")) & (F.col("size") > 0))
     queued = queues.added("ahead", ties=["size", "tie"])
     scheduled = (
-        lookup(queued, F.broadcast(small_frame(docs.sparkSession, demands, _DEMANDS)), ["source"])
-        .withColumn("positions", F.transform(wanted, lambda queued: _position(queued, rates.sum(axis=0))))
+        lookup(queued, sources, ["source"])
+        .withColumn("positions", F.transform(wanted, lambda queued: _position(queued, all_rates)))
         .withColumn("taken", F.col("size") * F.size("positions"))
     )
     return unboxed(scheduled, "size", "source_size", "target", "taken", "positions")

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrowlake.llm.jobs import read_table, source_mix
-from furrowlake.llm.mixing import schedule_documents, share_out, training_order
+from furrowlake.llm.mixing import schedule_documents, training_order
 from furrowlake.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, assert_extras_kept, with_extras, words_in
 from tests.support import assert_rows, rows_of, sample_data
@@ -66,9 +66,17 @@ def test_the_mix_follows_the_schedules_through_training(spark):
     assert list(epochs[sources == "early"]) == [0] * 2000 + [1] * 1000
 
 
-def test_what_no_source_has_room_for_is_left_out():
-    assert list(share_out(100, np.array([5, 1, 1, 0]), np.array([10, 20, 90, 50]))) == [10, 20, 70, 0]
-    assert list(share_out(100, np.array([5, 1]), np.array([10, 0]))) == [10, 0]
+@pytest.mark.parametrize(("budget", "targets"), [(0.5, [10, 20, 70, 0]), (9, [10, 20, 90, 0])])
+def test_what_no_source_has_room_for_is_left_out(spark, budget, targets):
+    docs = small_frame(spark, zip([10, 20, 90, 80], "abcd", strict=True), "doc_id long, source string")
+    schedules = [[weight] * 2 for weight in (5, 1, 1, 0)]
+    scheduled = schedule_documents(docs, schedules, size=F.col("doc_id"), budget=budget, max_epochs=1)
+    assert_rows(scheduled.select("source", "target"), zip("abcd", map(float, targets), strict=True))
+
+
+def test_a_source_for_every_other_document(spark, slicing):
+    docs = spark.range(600).selectExpr("id AS doc_id", "nullif(hex(id % 300), '7') AS source")
+    assert_meets_targets(schedule_documents(docs, size=F.col("doc_id") % 17))
 
 
 def test_extra_columns_and_no_rows(spark):
@@ -79,7 +87,7 @@ def test_extra_columns_and_no_rows(spark):
     assert_rows(training_order(schedule_documents(docs.limit(0))), [])
 
 
-@pytest.mark.parametrize("settings", [{"schedules": [[1]]}, {"schedules": [[1, -1]]}, {"max_sources": 1}])
-def test_impossible_settings_are_refused(spark, settings):
-    with pytest.raises(ValueError, match="Schedules|sources"):
-        schedule_documents(small_frame(spark, [(1, "a", "b"), (2, "c", "d")], SCHEMA), **settings)
+@pytest.mark.parametrize("schedules", [[], [[1]], [[1, -1]], {"a": [1, 1], "c": [1, 1, 1]}])
+def test_impossible_schedules_are_refused(spark, schedules):
+    with pytest.raises(ValueError, match="Schedules"):
+        schedule_documents(small_frame(spark, [(1, "a", "b"), (2, "c", "d")], SCHEMA), schedules)
