@@ -44,7 +44,7 @@ def map_texts(
         for chunk in chunks((pa.record_batch({"text": batch}) for batch in texts), chunk_bytes):
             yield function(chunk["text"].fill_null(""))
 
-    return by_chunks(column(text))
+    return by_chunks(column(text).cast("string"))
 
 
 def bounds(counts: np.ndarray) -> np.ndarray:

@@ -116,5 +116,8 @@ class OnePermutationMinHash:
 
 
 def fingerprint_documents(docs: DataFrame, scheme: OnePermutationMinHash = OnePermutationMinHash()) -> DataFrame:
-    """Add the ``fingerprint`` of each row's whole ``text``, replacing a column of that name. All rows stay."""
+    """Add the ``fingerprint`` of each row's whole ``text``, however long, replacing a column of that name.
+
+    A null text is an empty one. All other columns and all rows stay, repeated ones too, and no documents give no rows.
+    """
     return docs.withColumn("fingerprint", scheme.fingerprint("text"))

@@ -141,6 +141,7 @@ def scan_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> Dat
 
     A text without a notice, a null or empty one included, gets empty lists and the usage ``unknown``. Each text is
     judged alone, so equal texts agree. All rows and columns stay, but the added columns replace any of their names.
+    No documents give no rows.
     """
     matches = map_texts("text", (scanner or LicenseScanner()).matches, _MATCHES, _CHUNK_BYTES)
     usages = F.array_intersect(F.lit(list(reversed(USAGES))), "matches.usage")

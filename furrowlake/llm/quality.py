@@ -84,7 +84,7 @@ def score_quality(docs: DataFrame, model: ChainCrf, threshold: float = THRESHOLD
 
     A line's score is the probability that it is good, and the document's is their mean, weighted by the lines' lengths.
     Only the whole ``text`` counts, so equal texts score alike. A null or blank text scores 0. All rows and columns
-    stay, but the added columns replace any of their names.
+    stay, but the added columns replace any of their names. No documents give no rows.
     """
     judged = boxed(docs, verdict=_verdict(model)).selectExpr("row", "verdict.score", "verdict.lines AS line_scores")
     predicted = (F.col("score") >= threshold).cast("int")

@@ -109,6 +109,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     Repeated rows count once, and other columns are ignored. A null text is empty, and null is a forum. Messages sent
     at one time cannot answer each other, and a hash of their content orders them. One without a time stands alone.
+    Texts of any length are read whole, and no messages give no rows.
     """
     nodes = _nodes(messages)
     replies = stored(_replies(nodes))

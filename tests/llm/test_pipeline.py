@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from furrowlake.llm.frames import stored
@@ -78,6 +79,8 @@ def test_every_stage_takes_odd_rows_extra_columns_and_no_rows(spark, data_dir):
     rows = [*((it, text, None, None, None) for it, text in enumerate(ODD_TEXTS)), (None, long, "en", "a", 0)]
     rows += [(9, f"Once more: {long[:999]}", "en", "a", 0)] * 2 + [(8, long[:999], "en", "b", 0)]
     docs = with_extras(small_frame(spark, rows, "doc_id long, text string, lang string, source string, n_chars long"))
+    # The bytes that are not UTF-8 are made up for the test.
+    docs = docs.withColumn("text", F.expr("if(doc_id > 7, concat(text, ' ', CAST(x'61ffc2' AS string)), text)"))
     docs = docs.selectExpr("*", *(f"'mine' AS {name}" for name in ("size", "n_removed", "position", "score", "file")))
 
     def try_stage(stage):
