@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the input tables' folder, and returns the documents
 for the next. Results are written to the cluster's shared folder in between, so no stage is ever computed twice.
+
+Every stage reads texts of any length whole, and makes no rows of none. All but the last pass further columns through
+unchanged, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
