@@ -12,7 +12,11 @@ from furrowlake.storage.folders import escape_glob
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 
 def words_of(text: str | Column) -> Column:
@@ -32,7 +36,7 @@ def stored(rows: DataFrame) -> DataFrame:
     and has a known size, so that Spark broadcasts it in a join if, and only if, it is small.
     """
     spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
-    with configured(spark, _DROP_SHUFFLE_FILES):
+    with configured(spark, _WHILE_STORING):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 

@@ -47,10 +47,10 @@ _MATCHES = "doc_id long, text_hash long, start long, stop long"
 class Sizes:
     """How the work is divided. None of these changes the result.
 
-    One task compares the window hashes of ``bucket_bytes`` of text, in about ten times that memory. A shuffle deals
-    hashes ``fan_out`` ways at most, so that they travel in bundles: by default 64 GB of text take one such shuffle, and
-    256 TB two. A shard has about ``shard_words``. At most ``broadcast_bytes`` of automata are broadcast, and a task
-    streams about ``tile_words`` through any other one.
+    One task compares the window hashes of ``bucket_bytes`` of text, in five to twenty times that memory. A shuffle
+    deals hashes ``fan_out`` ways at most, so that they travel in bundles: by default 64 GB of text take one such
+    shuffle, and 256 TB two. A shard has about ``shard_words``. At most ``broadcast_bytes`` of automata are broadcast,
+    and a task streams about ``tile_words`` through any other one.
     """
 
     bucket_bytes: int = 16 << 20
@@ -107,9 +107,16 @@ def _bundles(hashes: np.ndarray, origins: np.ndarray, bucket: int, base: int, di
     )
 
 
-def _unbundled(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    hashes = np.frombuffer(b"".join(bucket["hashes"].to_pylist()), np.uint64)
-    return hashes, np.hstack([_unsqueeze(origins) for origins in bucket["origins"].to_pylist()])
+def _unbundled(bucket: pa.Table, only_repeated: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A bucket's hashes and origins. Most hashes occur once, and leaving those out first saves most of the memory."""
+    bundles = [np.frombuffer(hashes.as_buffer(), np.uint64) for hashes in bucket["hashes"]]
+    hashes = np.concatenate(bundles)
+    kept = np.ones(len(hashes), bool)
+    if only_repeated:
+        ordered = np.sort(hashes)
+        kept = np.asarray(pc.is_in(hashes, pa.array(ordered[1:][ordered[1:] == ordered[:-1]])))
+    by_bundle = zip(bucket["origins"].to_pylist(), np.split(kept, np.cumsum(list(map(len, bundles)))), strict=False)
+    return hashes[kept], np.hstack([_unsqueeze(origins)[:, wanted] for origins, wanted in by_bundle])
 
 
 def _bucketed_windows(texts: DataFrame, width: int, sizes: Sizes) -> GroupedData:
@@ -138,7 +145,7 @@ def _bucketed_windows(texts: DataFrame, width: int, sizes: Sizes) -> GroupedData
 
 def _point_to_sources(bucket: pa.Table) -> pa.Table:
     """Point each window of a bucket to the one in the least document with its hash, unless that is its own document."""
-    hashes, (doc_ids, words) = _unbundled(bucket)
+    hashes, (doc_ids, words) = _unbundled(bucket, only_repeated=True)
     first = _firsts(hashes, doc_ids)
     later = doc_ids > doc_ids[first]
     source = first[later]
@@ -281,6 +288,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 13, sizes: Sizes = S
     lose it. Every row is returned with all its columns, its ``text`` cut, ``removed_spans`` (ranges of word numbers)
     and ``n_removed``; those two replace columns of their names. What stays keeps its white space. Repeats within one
     document, or between rows with one id, stay. A row with a null id or text is left alone and affects no other.
+    Ids are integers, texts of any length are read whole, and no documents give no rows.
 
     A removal is always a true repeat. One could be missed only if two different windows shared a 64-bit hash.
     """

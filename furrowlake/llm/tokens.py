@@ -1,7 +1,7 @@
 """Token ids of many texts at once.
 
 Most words of a batch are repeats. A byte-level tokenizer never lets a token cross the space before a word, so each
-distinct word is encoded once and the texts are put together from those ids, about ten times faster than text by text.
+distinct word is encoded once and the texts are put together from those ids, several times faster than text by text.
 """
 
 import json
@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from furrowlake.llm.arrays import as_bytes, as_lists, bounds, list_sizes
+from furrowlake.llm.arrays import as_bytes, as_lists, bounds
 
 _WORDS_PER_CALL = 256
 
@@ -35,6 +35,18 @@ def _splits_before_spaces(definition: dict) -> bool:
     )
 
 
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut before each space that starts a word, and at which of those parts each text starts."""
+    joined, text_bounds = b"".join([*as_bytes(texts), b"  "]), bounds(pc.binary_length(texts).to_numpy())
+    codes = np.frombuffer(joined, np.uint8)
+    is_cut = codes[:-1] == ord(" ")
+    is_cut[is_cut] = ~_MAY_START_SPACE[codes[1:][is_cut]]
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
+    return words.dictionary_encode(), np.searchsorted(cuts, text_bounds)
+
+
 class Encoder:
     """A tokenizer, given as the content of its ``tokenizers`` JSON file. It adds no special tokens and cuts nothing."""
 
@@ -55,16 +67,9 @@ class Encoder:
         if not self._by_words:
             encoded = [self._ids(text) for text in as_bytes(texts)]
             return np.fromiter(chain.from_iterable(encoded), np.int32), np.array(list(map(len, encoded)))
-        joined = b"".join(as_bytes(texts))
-        codes, text_bounds = np.frombuffer(joined + b"  ", np.uint8), bounds(pc.binary_length(texts).to_numpy())
-        is_cut = (codes[:-1] == ord(" ")) & ~_MAY_START_SPACE[codes[1:]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        encoded = words.dictionary_encode()
-        ids = self._encode_words(encoded.dictionary).take(encoded.indices)
-        return ids.flatten().to_numpy(), np.diff(bounds(list_sizes(ids))[np.searchsorted(cuts, text_bounds)])
+        words, word_bounds = _words(texts)
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[word_bounds]).astype(np.int64)
 
     def _ids(self, text: bytes) -> list[int]:
         return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
