@@ -17,6 +17,9 @@ from furrowlake.llm.arrays import as_bytes, as_lists, bounds
 
 _WORDS_PER_CALL = 256
 
+# An encoder remembers the ids of the first so many distinct words, which include all the frequent ones.
+_REMEMBERED_WORDS = 500_000
+
 # The bytes with which white space can begin in UTF-8. A space before one of them may belong to a longer token.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -61,6 +64,7 @@ class Encoder:
         # A byte-level vocabulary spells each byte with one character.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and how many each text has."""
@@ -68,12 +72,22 @@ class Encoder:
             encoded = [self._ids(text) for text in as_bytes(texts)]
             return np.fromiter(chain.from_iterable(encoded), np.int32), np.array(list(map(len, encoded)))
         words, word_bounds = _words(texts)
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._look_up(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[word_bounds]).astype(np.int64)
 
     def _ids(self, text: bytes) -> list[int]:
         return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
 
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of each word. Only those that are not remembered are encoded."""
+        place = pc.index_in(distinct, self._known_words).fill_null(-1).to_numpy()
+        new = distinct.filter(place < 0)
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        place = np.where(place < 0, len(self._known_words) + np.cumsum(place < 0) - 1, place)
+        self._known_words = pa.concat_arrays([self._known_words, new])[:_REMEMBERED_WORDS]
+        self._known_ids = ids[:_REMEMBERED_WORDS]
+        return ids.take(place)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode runs of words as one text each, and tell their ids apart by how many bytes they spell."""
         edges = bounds(pc.binary_length(words).to_numpy())
