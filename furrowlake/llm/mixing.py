@@ -51,9 +51,8 @@ def _with_weights(sources: DataFrame, schedules: Schedules) -> DataFrame:
     """Add each source's ``weights``; null if it has no schedule."""
     if isinstance(schedules, Mapping):
         given = [(source, list(map(float, schedule))) for source, schedule in schedules.items()]
-        return lookup(
-            sources, small_frame(sources.sparkSession, given, "source string, weights array<double>"), ["source"]
-        )
+        table = small_frame(sources.sparkSession, given, "source string, weights array<double>")
+        return lookup(sources, table, ["source"])
     listed = sources.withColumns({"listed": F.isnotnull("source_size"), "unnamed": F.isnull("source")})
     placed = Series(listed, ["listed"], ["unnamed", "source"]).scan(listed, place=sum_before(F.lit(1)))
     weights = F.lit(np.array(schedules, float).tolist())[(F.col("place") % len(schedules)).cast("int")]
@@ -142,7 +141,7 @@ def schedule_documents(
     queued = queues.added("ahead", ties=["size", "tie"])
     scheduled = (
         lookup(queued, sources, ["source"])
-        .withColumn("positions", F.transform(wanted, lambda queued: _position(queued, all_rates)))
+        .withColumn("positions", F.transform(wanted, lambda it: _position(it, all_rates)))
         .withColumn("taken", F.col("size") * F.size("positions"))
     )
     return unboxed(scheduled, "size", "source_size", "target", "taken", "positions")

@@ -25,6 +25,7 @@ from furrowlake.operators.ranks import top_per_group
 log = logging.getLogger(__name__)
 
 _CANDIDATES = "query_id long, vec_id long, score double"
+_BUCKETS_AT_ONCE = 1 << 20
 
 # The score below which candidates are not shuffled lets through this many times the neighbours of each sampled query.
 _FLOOR_MARGIN = 3
@@ -86,9 +87,11 @@ def _ranked(candidates: DataFrame, count: int) -> DataFrame:
 
 def _with_buckets(vectors: DataFrame, tables: CrossPolytopeTables, probes: int) -> DataFrame:
     @F.arrow_udf("array<long>")
-    def buckets(vectors: pa.Array) -> pa.Array:
-        found = tables.probes(_matrix(vectors, tables.dimensions), probes)
-        return as_lists(found.ravel(), np.full(len(vectors), tables.tables * probes))
+    def buckets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        step = max(1, _BUCKETS_AT_ONCE // (tables.tables * probes))
+        for some in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+            found = tables.probes(_matrix(some, tables.dimensions), probes)
+            yield as_lists(found.ravel(), np.full(len(some), tables.tables * probes))
 
     return stored(vectors.withColumn("buckets", buckets("vector")))
 
