@@ -47,7 +47,7 @@ class FileLoader:
         files = self._format(batch, self._options)
         if self._tracker.admit(files, lambda: files.backlog(self._pattern)) or not self._table.exists():
             self._declare_table()
-        if (rows := files.rows(self._tracker.written, self._rescues)) is not None:
+        if (rows := files.rows(self._tracker.listed, self._rescues)) is not None:
             self._table.append_once(stamped(rows, self._clock(), self._sink.partition), token)
         self._damaged += files.damaged
 

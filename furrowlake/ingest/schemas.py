@@ -122,19 +122,13 @@ class SchemaTracker:
         self._established = bool(declared or remembered)
         self.schema = T.StructType(list({it.name: it for it in [*(remembered or []), *self._pinned]}.values()))
 
-    @property
-    def written(self) -> T.StructType:
-        """The columns that have a type, and so go into the table's files."""
-        return T.StructType([field for field in self.schema if field.dataType != T.NullType()])
-
     @property
     def listed(self) -> T.StructType:
-        """The columns as the table lists them. One without a type is text for now."""
-        written = set(self.written.names)
+        """The columns as the table lists them. One without a type is text for now, and is left out of its files."""
         return T.StructType(
             [
-                field if field.name in written else T.StructField(field.name, T.StringType(), metadata=UNDECIDED)
-                for field in self.schema
+                T.StructField(it.name, T.StringType(), metadata=UNDECIDED) if it.dataType == T.NullType() else it
+                for it in self.schema
             ]
         )
 

@@ -230,7 +230,8 @@ class Table:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its layout. A column that a file lacks is read as null."""
         given = {name.lower() for name in rows.columns}
-        rows = rows.select(*(quoted(name) for name in self._everything().columns if name.lower() in given))
+        decided = (field.name for field in self._everything().schema if field.metadata != UNDECIDED)
+        rows = rows.select(*(quoted(name) for name in decided if name.lower() in given))
         if not self.cluster_by:
             return rows
         # The input partition breaks ties, so that a mass of rows with equal keys still spreads over several ranges.

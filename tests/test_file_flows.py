@@ -236,6 +236,11 @@ def test_names_that_tables_cannot_tell_apart_are_numbered(site):
     assert_rows(stored, [(1, 2, 3, 4, 5, "a.json"), (6, None, None, None, None, "a.json")])
 
 
+def test_a_name_without_values_keeps_its_place_beside_its_twin(site):
+    site.lines("a.json", '{"id": null, "ID": 2}', '{"id": null}')
+    assert_rows(site.run("json").select("id", "ID_2"), [(None, 2), (None, None)])
+
+
 def test_hints_override_inferred_types(site):
     site.lines("a.json", '{"at": "2026-01-01T01:00:00+01:00", "rain": 1.005, "id": 1}', '{"at": "soon", "rain": "x"}')
     stored = site.run("json", schemaHints="at timestamp, rain decimal(6,2), snow double")
