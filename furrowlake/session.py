@@ -1,5 +1,7 @@
 """Spark sessions and what jobs need from them: a shared folder, reuse of results and concurrent actions."""
 
+import atexit
+import shutil
 import sys
 import tempfile
 import threading
@@ -82,13 +84,19 @@ def batched_file_listings(spark: SparkSession) -> AbstractContextManager:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
+    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    A local session without that setting gets a new temporary folder, which is removed when the process ends.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="furrowlake-"))
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            folder = tempfile.mkdtemp(prefix="furrowlake-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
