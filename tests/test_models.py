@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -96,6 +97,40 @@ def test_recommendations_are_unseen_and_beat_popularity(spark, large_data):
     assert hits > hits_by_popularity
 
 
+def test_recommendations_equal_scoring_every_link(spark, slicing):
+    chance, moves, seen = random.Random(2), defaultdict(Counter), defaultdict(set)
+    for _ in range(400):
+        seen[f"C{chance.randrange(100)}"].add(f"P{int(chance.expovariate(0.1))}")
+    for left, right in (pair for products in seen.values() for pair in pairwise(sorted(products))):
+        moves[left][right] += 1
+        moves[right][left] += 1
+    events = views(spark, *((customer, product) for customer in seen for product in seen[customer]))
+    for customer, place, _, score in rows_of(recommendations.recommend(events, at("2026-04-01"), count=2)):
+        strengths = [
+            max(moves[known][other] / (moves[known].total() + 20) for known in seen[customer])
+            for other in set().union(*seen.values()) - seen[customer]
+        ]
+        assert max(score, 1) == pytest.approx(1 + math.log(2) * sorted(strengths)[-place])
+
+
+def test_the_oldest_week_still_moves_the_forecast(spark):
+    def forecast(orders_of_oldest_week):
+        weeks = [*range(20)] * 5 + [20] * orders_of_oldest_week
+        orders = [("app", at("2026-03-30") + timedelta(days=day - 7 * week)) for week in weeks for day in range(7)]
+        days = forecast_orders(
+            small_frame(spark, orders, "sales_channel string, placed_at timestamp"), FIRST_FORECAST_DAY
+        )
+        return days.agg(F.sum("forecast_orders")).first()[0]
+
+    assert forecast(1) > forecast(5) == pytest.approx(70)
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, caplog):
+    customers = spark.range(200).selectExpr("id", "id % 7", "id % 31", "id").toDF("customer_id", *FIGURES)
+    segment_customers(customers, max_iterations=1)
+    assert "had not settled" in caplog.text
+
+
 def test_sales_forecast(spark, large_data):
     forecast = daily_sales_forecast(spark, large_data)
     assert_matches_sql(forecast.where("actual_orders > 0").drop("forecast_orders"), ACTUAL_ORDERS_SQL, large_data)

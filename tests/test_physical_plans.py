@@ -45,6 +45,12 @@ def test_a_sieve_shuffles_only_its_bitmap(spark, plan_of):
     assert "partial_bit_or" in shuffled
 
 
+def test_a_later_join_shuffles_only_what_a_sieve_caught(spark, plan_of):
+    caught = KeySieve(spark.range(10), ["id"]).caught(spark.range(10**12))
+    plan = plan_of(caught.join(spark.range(5), "id", "left_anti"))
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
+
+
 def test_the_top_of_a_group_is_cut_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
     assert re.search(r"Exchange .*\n.*WindowGroupLimit", plan_of(top_per_group(rows, ["key"], [F.desc("id")], 5)))
