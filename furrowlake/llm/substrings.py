@@ -34,10 +34,11 @@ from furrowlake.operators.sieve import KeySieve
 # A passage holds the windows of one block of this many words, so that a long document spreads over many shards.
 _BLOCK_WORDS = 1024
 _MAX_BROADCAST_SHARDS = 4096
+_MAX_BUCKET_TASKS = 100_000
 
 _SPANS = "array<struct<start: long, stop: long>>"
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
-_WINDOWS = "bucket long, hashes binary, origins binary"
+_WINDOWS = "bucket int, hashes binary, origins binary"
 _POINTERS = "doc_id long, word long, source_id long, source_word long"
 _PASSAGES = "shard long, is_reference boolean, doc_id long, text_hash long, start long, stop long, words binary"
 _MATCHES = "doc_id long, text_hash long, start long, stop long"
@@ -100,7 +101,7 @@ def _bundles(hashes: np.ndarray, origins: np.ndarray, bucket: int, base: int, di
     parts = np.split(order, starts[1:])
     return pa.record_batch(
         {
-            "bucket": bucket + (digits[order[starts]].astype(np.int64) - bucket // base**digit % base) * base**digit,
+            "bucket": bucket + (digits[order[starts]].astype(np.int32) - bucket // base**digit % base) * base**digit,
             "hashes": [hashes[part].tobytes() for part in parts],
             "origins": [_squeeze(origins[:, part]) for part in parts],
         }
@@ -137,10 +138,14 @@ def _bucketed_windows(texts: DataFrame, width: int, sizes: Sizes) -> GroupedData
     def deal_by(digit: int) -> Callable[[pa.Table], pa.Table]:
         return lambda bucket: pa.table(_bundles(*_unbundled(bucket), bucket["bucket"][0].as_py(), base, digit))
 
-    dealt = texts.select("doc_id", "text").mapInArrow(hash_windows, _WINDOWS)
+    def by_bucket(bundles: DataFrame) -> GroupedData:
+        """Buckets are of one size, and hashing their numbers would give some tasks several and others none."""
+        return bundles.repartitionById(min(base**digits, _MAX_BUCKET_TASKS), "bucket").groupBy("bucket")
+
+    dealt = by_bucket(texts.select("doc_id", "text").mapInArrow(hash_windows, _WINDOWS))
     for digit in range(1, digits):
-        dealt = dealt.groupBy("bucket").applyInArrow(deal_by(digit), _WINDOWS)
-    return dealt.groupBy("bucket")
+        dealt = by_bucket(dealt.applyInArrow(deal_by(digit), _WINDOWS))
+    return dealt
 
 
 def _point_to_sources(bucket: pa.Table) -> pa.Table:
