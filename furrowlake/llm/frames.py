@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from furrowlake.functions.columns import column
@@ -12,6 +12,7 @@ from furrowlake.storage.folders import escape_glob
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_MAX_GROUP_TASKS = 100_000
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch on its way to Python is held several times over, all outside the heap.
@@ -53,6 +54,11 @@ def unboxed(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
+def by_number(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by an integer below ``groups``, a task each. Hashing it would give some tasks several and others none."""
+    return rows.repartitionById(min(groups, _MAX_GROUP_TASKS), number).groupBy(number)
+
+
 class RunningSum:
     """The sum of ``amount`` over a key's earlier rows, in the order of the 64-bit hash ``draw``. Null is a key.
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from furrowlake.functions.columns import column
 from furrowlake.llm.arrays import bounds, chunks, places
 from furrowlake.llm.bin_completion import complete_bins
-from furrowlake.llm.frames import boxed, stored, unboxed
+from furrowlake.llm.frames import boxed, by_number, stored, unboxed
 from furrowlake.llm.tokens import Encoder
 from furrowlake.operators.joins import lookup
 from furrowlake.session import small_frame
@@ -68,17 +68,17 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_tokens:
     return unboxed(rows.mapInArrow(cut, StructType([rows.schema["row"], *_PIECE])), *_PIECE.names)
 
 
-def _numbered(pieces: DataFrame, order_by: str | None) -> DataFrame:
-    """Store the pieces, and give them a gapless ``number`` from 0. One row per partition and label is collected."""
+def _numbered(pieces: DataFrame, order_by: str | None) -> tuple[DataFrame, int]:
+    """The stored pieces with a ``number`` from 0, and their count. One row per partition and label is collected."""
     label = F.lit(0) if order_by is None else column(order_by)
     marked = stored(boxed(pieces, length=F.col("length"), label=label, mark=F.monotonically_increasing_id()))
     marked = marked.withColumn("run", F.xxhash64("label", F.shiftright("mark", _ROW_BITS)))
     runs = marked.groupBy("run", "label").agg(F.min("mark").alias("first"), F.max("mark").alias("last"))
     runs = runs.orderBy("label", "first").drop("label").collect()
-    starts = accumulate((run.last - run.first + 1 for run in runs), initial=0)
-    shifts = [(run.run, start - run.first) for run, start in zip(runs, starts, strict=False)]
+    *starts, count = accumulate((run.last - run.first + 1 for run in runs), initial=0)
+    shifts = [(run.run, start - run.first) for run, start in zip(runs, starts, strict=True)]
     shifted = lookup(marked, small_frame(pieces.sparkSession, shifts, "run long, shift long"), ["run"])
-    return shifted.select("row", "length", (F.col("mark") + F.col("shift")).alias("number"))
+    return shifted.select("row", "length", (F.col("mark") + F.col("shift")).alias("number")), count
 
 
 def pack_pieces(
@@ -111,12 +111,13 @@ def pack_pieces(
             offsets[members] = list(accumulate((lengths[member] for member in members[:-1]), initial=0))
         return pa.table({"row": group["row"], "sequence_id": sequence_ids, "offset": offsets})
 
-    numbered = _numbered(pieces, order_by)
+    numbered, count = _numbered(pieces, order_by)
     is_full, is_short = F.col("length") == max_tokens, F.col("length").between(1, max_tokens - 1).eqNullSafe(True)
     alone = numbered.where(~is_short).select(
         "row", F.when(is_full, F.col("number")).alias("sequence_id"), F.when(is_full, 0).cast("long").alias("offset")
     )
-    groups = numbered.where(is_short).groupBy(F.floor(F.col("number") / group_pieces))
+    short = numbered.where(is_short).withColumn("group", F.floor(F.col("number") / group_pieces).cast("int"))
+    groups = by_number(short, "group", count // group_pieces + 1)
     return unboxed(alone.union(groups.applyInArrow(pack, alone.schema)), "sequence_id", "offset")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from furrowlake.functions.columns import with_costly_column
 from furrowlake.llm.arrays import MIXER, as_bytes, chunks, places, run_starts, shingle_hashes, split_words
-from furrowlake.llm.frames import boxed, stored, tiled, unboxed
+from furrowlake.llm.frames import boxed, by_number, stored, tiled, unboxed
 from furrowlake.llm.suffix_automaton import BYTES_PER_WORD, SuffixAutomaton, merged
 from furrowlake.operators.joins import lookup
 from furrowlake.operators.sieve import KeySieve
@@ -34,7 +34,6 @@ from furrowlake.operators.sieve import KeySieve
 # A passage holds the windows of one block of this many words, so that a long document spreads over many shards.
 _BLOCK_WORDS = 1024
 _MAX_BROADCAST_SHARDS = 4096
-_MAX_BUCKET_TASKS = 100_000
 
 _SPANS = "array<struct<start: long, stop: long>>"
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
@@ -138,13 +137,9 @@ def _bucketed_windows(texts: DataFrame, width: int, sizes: Sizes) -> GroupedData
     def deal_by(digit: int) -> Callable[[pa.Table], pa.Table]:
         return lambda bucket: pa.table(_bundles(*_unbundled(bucket), bucket["bucket"][0].as_py(), base, digit))
 
-    def by_bucket(bundles: DataFrame) -> GroupedData:
-        """Buckets are of one size, and hashing their numbers would give some tasks several and others none."""
-        return bundles.repartitionById(min(base**digits, _MAX_BUCKET_TASKS), "bucket").groupBy("bucket")
-
-    dealt = by_bucket(texts.select("doc_id", "text").mapInArrow(hash_windows, _WINDOWS))
+    dealt = by_number(texts.select("doc_id", "text").mapInArrow(hash_windows, _WINDOWS), "bucket", base**digits)
     for digit in range(1, digits):
-        dealt = by_bucket(dealt.applyInArrow(deal_by(digit), _WINDOWS))
+        dealt = by_number(dealt.applyInArrow(deal_by(digit), _WINDOWS), "bucket", base**digits)
     return dealt
 
 
