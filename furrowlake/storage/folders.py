@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from furrowlake.session import scratch_folder
+
 
 def escape_glob(path: str) -> str:
     """Make Spark's readers take ``path`` literally."""
@@ -74,3 +76,14 @@ class Folder:
         self._files.mkdirs(target.getParent())
         if not self._files.rename(self._at(name), target):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}")
+
+
+class ScratchFolder(Folder):
+    """A folder with a new name of its own inside the shared folder. No other kind of folder can be removed."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_folder(spark))
+
+    def discard(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._files.delete(self._at(""), True)
