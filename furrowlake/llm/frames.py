@@ -1,14 +1,15 @@
 """DataFrame steps that several operators share. None of them gives a whole key to one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from furrowlake.functions.columns import column
 from furrowlake.operators.joins import lookup
-from furrowlake.session import configured, scratch_folder
-from furrowlake.storage.folders import escape_glob
+from furrowlake.session import configured
+from furrowlake.storage.folders import ScratchFolder, escape_glob
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -19,6 +20,9 @@ _WHILE_STORING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
 }
 
+# The tables that this thread has stored during the innermost relay, oldest first.
+_relay_tables: ContextVar[list[ScratchFolder]] = ContextVar("relay_tables")
+
 
 def words_of(text: str | Column) -> Column:
     """The words of a text, which ASCII white space separates. A null text has none."""
@@ -36,10 +40,30 @@ def stored(rows: DataFrame) -> DataFrame:
     Like a checkpoint, the result survives the loss of executors. It is also compressed, is read column by column,
     and has a known size, so that Spark broadcasts it in a join if, and only if, it is small.
     """
-    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
+    spark, folder = rows.sparkSession, ScratchFolder(rows.sparkSession)
     with configured(spark, _WHILE_STORING):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+        rows.write.parquet(folder.path, compression="zstd")
+    _relay_tables.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder.path))
+
+
+def relayed(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Take ``rows`` through ``steps``, each of which reads the stored result of the one before.
+
+    Once a result is written, the result before it and all that its step stored on the way are removed, so the shared
+    folder does not grow with the number of steps. A step must keep no DataFrame for later. ``rows`` is left alone.
+    """
+    tables: list[ScratchFolder] = []
+    outer = _relay_tables.set(tables)
+    try:
+        for step in steps:
+            rows = stored(step(rows))
+            while len(tables) > 1:
+                tables.pop(0).discard()
+    finally:
+        _relay_tables.reset(outer)
+    _relay_tables.get([]).extend(tables)
+    return rows
 
 
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:

@@ -1,13 +1,20 @@
 from collections import Counter, defaultdict
 from itertools import accumulate, product
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
-from furrowlake.llm.frames import RunningSum, stored, tiled
+from furrowlake.llm.frames import RunningSum, relayed, stored, tiled
 from furrowlake.session import shared_folder
 from tests.support import rows_of
 
 
+def is_on_disk(table) -> bool:
+    return all(Path(unquote(urlparse(name).path)).exists() for name in table.inputFiles())
+
+
 def test_stored_rows_lie_in_the_shared_folder_and_the_session_is_left_as_it_was(spark):
     shared, settings = shared_folder(spark).partition(":")[2], spark.conf.getAll
     assert all(shared in name for name in stored(spark.range(5)).inputFiles())
@@ -15,6 +22,32 @@ def test_stored_rows_lie_in_the_shared_folder_and_the_session_is_left_as_it_was(
     assert spark.conf.getAll == settings
 
 
+def test_a_relay_leaves_only_its_input_and_its_last_result(spark):
+    given, passing = stored(spark.range(3)), []
+
+    def doubled(rows):
+        passing.extend([rows, stored(rows)])
+        return passing[-1].selectExpr("2 * id AS id")
+
+    result = relayed(given, [doubled, lambda rows: relayed(rows, [doubled, doubled]), doubled])
+    assert sorted(rows_of(result)) == [(0,), (16,), (32,)]
+    assert [is_on_disk(table) for table in passing] == [True] + [False] * 7
+
+
+def test_a_failed_step_leaves_the_last_result_and_later_tables_alone(spark):
+    inputs = []
+
+    def failing(rows):
+        inputs.append(rows)
+        raise OSError
+
+    with pytest.raises(OSError):
+        relayed(spark.range(3), [lambda rows: rows, failing])
+    later = stored(spark.range(3))
+    relayed(later, [lambda rows: rows] * 2)
+    assert is_on_disk(inputs[0]) and is_on_disk(later)
+
+
 def test_running_sums_cross_the_slices_of_a_key(spark):
     rows = spark.range(500).select(
         F.when(F.col("id") % 3 > 0, "hot").alias("kind"), F.xxhash64(F.col("id") % 200), "id"
