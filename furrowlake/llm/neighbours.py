@@ -3,6 +3,9 @@
 Every vector is filed in one bucket per table, and the number of buckets grows with the corpus. A query is sent to the
 buckets likeliest to hold its neighbours, where it is scored against the original vectors. How many buckets that takes
 depends on the data, so it is measured: a bounded sample of the queries is first answered by brute force.
+
+The tables are searched a few at a time, so that only so many copies of the corpus lie in shuffle files at once. Equal
+vectors are filed through those few of them that can win a tie, so a large group of copies is never paired with itself.
 """
 
 import logging
@@ -10,6 +13,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +23,9 @@ from pyspark.sql import functions as F
 
 from furrowlake.llm.arrays import as_lists, list_sizes, places
 from furrowlake.llm.cross_polytope import CrossPolytopeTables
-from furrowlake.llm.frames import stored, tiled
+from furrowlake.llm.frames import relayed, stored, tiled
 from furrowlake.operators.ranks import top_per_group
+from furrowlake.session import small_frame
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +42,8 @@ class Tuning:
 
     Queries probe as many buckets in each of the ``tables`` as it takes to find the share ``recall`` of the true
     neighbours of ``sample_queries`` of them. A bucket holds ``bucket_rows`` vectors on average, and one task scores
-    about ``tile_rows`` queries against as many vectors at most.
+    about ``tile_rows`` queries against as many vectors at most. One shuffle serves ``tables_per_pass`` tables. These
+    last two do not change the result.
     """
 
     recall: float = 0.95
@@ -45,6 +51,7 @@ class Tuning:
     bucket_rows: int = 256
     sample_queries: int = 256
     tile_rows: int = 1024
+    tables_per_pass: int = 4
     seed: int = 0
 
 
@@ -58,6 +65,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _contenders(corpus: DataFrame, count: int) -> DataFrame:
+    """The rows that can be among anybody's ``count`` nearest: of equal vectors the first so many, and one to stand in
+    for the query itself. Every later copy would lose the tie to them."""
+    return top_per_group(corpus, ["vector"], [F.asc("id")], count + 1).drop("place")
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), dimensions))
     matrix[np.arange(dimensions) < list_sizes(vectors)[:, None]] = pc.list_flatten(vectors).to_numpy()
@@ -129,15 +142,24 @@ def _calibrate(
 
 
 def _search(
-    index: DataFrame, probing: DataFrame, dimensions: int, count: int, floor: float, tile_rows: int
+    index: DataFrame, probing: DataFrame, tables: CrossPolytopeTables, count: int, floor: float, tuning: Tuning
 ) -> DataFrame:
-    def rerank(tile: pa.Table) -> pa.Table:
-        return _rerank(tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])), dimensions, count, floor)
-
+    """Each query's ``count`` best vectors in the buckets that it probes. A pass improves on those of the one before."""
     both = index.withColumn("asks", F.lit(False)).unionByName(probing.withColumn("asks", F.lit(True)))
     filed = both.select("id", "vector", "asks", F.explode("buckets").alias("bucket"))
-    tiles = tiled(filed, "bucket", side="asks", draw=F.xxhash64("id"), weight=F.lit(1), limit=tile_rows)
-    return stored(_ranked(tiles.groupBy("bucket", "tile").applyInArrow(rerank, _CANDIDATES), count))
+    tiles = tiled(filed, "bucket", side="asks", draw=F.xxhash64("id"), weight=F.lit(1), limit=tuning.tile_rows)
+    pass_buckets = tuning.tables_per_pass * tables.buckets
+
+    def rerank(tile: pa.Table) -> pa.Table:
+        return _rerank(tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])), tables.dimensions, count, floor)
+
+    def search_from(first_bucket: int, best: DataFrame) -> DataFrame:
+        chosen = tiles.where(F.col("bucket").between(first_bucket, first_bucket + pass_buckets - 1))
+        candidates = chosen.groupBy("bucket", "tile").applyInArrow(rerank, _CANDIDATES)
+        return _ranked(candidates.union(best.select(candidates.columns)), count)
+
+    passes = (partial(search_from, first) for first in range(0, tables.tables * tables.buckets, pass_buckets))
+    return relayed(small_frame(index.sparkSession, [], _CANDIDATES), passes)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20, tuning: Tuning = Tuning()) -> DataFrame:
@@ -152,7 +174,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
     """
     if count < 1:
         raise ValueError("count must be at least 1")
-    corpus, waiting = stored(_usable(vectors)), stored(_usable(queries))
+    corpus, waiting = stored(_contenders(_usable(vectors), count)), stored(_usable(queries))
     size, dimensions = corpus.count(), corpus.union(waiting).agg(F.max(F.size("vector"))).first()[0] or 1
     bits = round(math.log2(max(size / tuning.bucket_rows, 2)))
     tables = CrossPolytopeTables(dimensions, tuning.tables, bits, tuning.seed)
@@ -162,7 +184,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
 
     answers = None
     while True:
-        found = _search(index, _with_buckets(waiting, tables, probes), dimensions, count, floor, tuning.tile_rows)
+        found = _search(index, _with_buckets(waiting, tables, probes), tables, count, floor, tuning)
         served = found.where(F.col("rank") == count).select("query_id")
         waiting = stored(waiting.join(served, F.col("id") == F.col("query_id"), "left_anti"))
         is_last = probes == tables.buckets or waiting.isEmpty()

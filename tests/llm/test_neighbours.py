@@ -39,9 +39,8 @@ def test_the_fast_transform_equals_the_hadamard_matrix():
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 3), (5, 4), (5, 9), (64, 8)])
 def test_probes_start_at_home_and_can_reach_every_bucket(dimensions, bits):
-    tables, vectors = CrossPolytopeTables(
-        dimensions, 2, bits, 0
-    ), np.random.default_rng(0).normal(size=(20, dimensions))
+    tables = CrossPolytopeTables(dimensions, 2, bits, 0)
+    vectors = np.random.default_rng(0).normal(size=(20, dimensions))
     everywhere = tables.probes(vectors, 2**bits)
     assert (np.sort(everywhere.reshape(20, -1)) == np.arange(2 * 2**bits)).all()
     assert (everywhere[:, :, :1] == tables.probes(vectors * 2.0**70, 1)).all()
@@ -68,6 +67,19 @@ def test_recall_holds_for_any_lengths_and_a_crowded_bucket(uneven):
     assert recall_of(found, uneven, 10) >= 0.95
 
 
+def test_the_division_into_passes_does_not_change_the_result(uneven):
+    queries = uneven.where("vec_id % 20 = 0")
+    at_once, in_passes = (nearest_neighbours(uneven, queries, 5, Tuning(tables=5, tables_per_pass=it)) for it in (5, 2))
+    assert_rows(in_passes, at_once)
+
+
+def test_every_copy_of_a_vector_finds_the_first_other_copies(spark):
+    copies = small_frame(spark, [(it, [3.0, 4.0]) for it in range(200)], SCHEMA)
+    firsts = {query: [it for it in range(4) if it != query][:3] for query in range(200)}
+    expected = [(query, rank, it, 25.0) for query, others in firsts.items() for rank, it in enumerate(others, 1)]
+    assert_rows(nearest_neighbours(copies, copies, 3), expected)
+
+
 def test_queries_that_the_sample_did_not_foresee_get_all_their_neighbours(uneven):
     tuning = Tuning(recall=0.01, tables=1, bucket_rows=4, sample_queries=1)
     assert recall_of(nearest_neighbours(uneven, uneven.where("vec_id % 20 = 0"), 10, tuning), uneven, 10) > 0
