@@ -5,6 +5,8 @@ uses multiplies nothing. The reply order comes from ranking each thread's Euler
 Vishkin, 1985), which takes the logarithm of the longest thread in joins and never gathers a thread in one task.
 """
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,8 @@ from pyspark.sql.types import IntegralType
 from furrowlake.llm.arrays import as_bytes, map_texts
 from furrowlake.llm.frames import stored
 from furrowlake.llm.quotes import parse_message
-from furrowlake.operators.joins import as_of_join
-from furrowlake.operators.ordered import Series, previous
+from furrowlake.operators.ordered import Series, max_before, previous
+from furrowlake.operators.sieve import KeySieve
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 
@@ -28,14 +30,17 @@ def _parse(texts: pa.Array) -> pa.Array:
     return pa.array(parsed, pa.struct({"text": pa.string(), "passages": pa.list_(_PASSAGE)}))
 
 
-def _nodes(messages: DataFrame) -> DataFrame:
-    """The distinct messages, parsed, each with a ``digest`` of its content and a unique ``node`` number."""
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each row parsed where it lies, with a ``digest`` of its content and a unique ``node`` number.
+
+    From here on a quotation is only hashes, so quoted text, which is the bulk of a mail archive, is never shuffled.
+    """
     is_counted = isinstance(messages.schema["sent"].dataType, IntegralType)
     sent = F.col("sent").cast("long") if is_counted else F.unix_micros(F.col("sent").cast("timestamp"))
-    distinct = messages.select("message_id", "forum", sent.alias("sent"), "role", "text").distinct()
-    described = distinct.withColumns(
+    rows = messages.select("message_id", "forum", sent.alias("sent"), "role", "text")
+    described = rows.withColumns(
         {
-            "digest": F.xxhash64(*distinct.columns),
+            "digest": F.xxhash64(*rows.columns),
             "node": F.monotonically_increasing_id(),
             "parsed": map_texts("text", _parse, _PARSED),
         }
@@ -43,25 +48,49 @@ def _nodes(messages: DataFrame) -> DataFrame:
     return stored(described.select("message_id", "forum", "role", *_ORDER, "parsed.*"))
 
 
-def _replies(nodes: DataFrame) -> DataFrame:
-    """The ``parent`` of each message that has one: the source of most of its shallowest traceable quotation."""
-    passages = nodes.select("message_id", "forum", *_ORDER, F.inline("passages"))
-    passages = passages.withColumn("passage", F.xxhash64("forum", "hash"))
-    written = passages.where("level = 0").selectExpr(
-        "passage", "sent AS written", "digest AS parent_digest", "node AS parent"
+def _traced(passages: DataFrame) -> DataFrame:
+    """The ``parent`` of each ``node`` that has one: the source of most of its shallowest traceable quotation.
+
+    Written and quoted passages meet in one ordered scan. At equal times, quotations come before what is written.
+    """
+    is_own = F.col("level") == 0
+    uses = passages.select(
+        "passage",
+        "sent",
+        "node",
+        (-F.col("level")).alias("height"),
+        F.when(is_own, F.col("digest")).alias("digest"),
+        F.when(~is_own, F.col("weight")).alias("weight"),
     )
-    quoted = passages.where("level > 0").select("passage", "level", "weight", *_ORDER)
-    source = ["written", "parent_digest", "parent"]
-    traced = as_of_join(quoted, written, ["passage"], at="sent", known_from=F.col("written") + 1, values=source)
+    latest_writer = max_before(F.when(F.col("height") == 0, F.struct(*_ORDER)))
     return (
-        traced.where(F.isnotnull("parent"))
-        .groupBy(*_ORDER, "level", *source)
+        Series(uses, ["passage"], ["sent", "height", "node"])
+        .scan(uses, source=latest_writer)
+        .where("height < 0 AND source IS NOT NULL")
+        .groupBy("node", "height", "source")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy(*_ORDER)
-        .agg(F.max(F.struct(-F.col("level"), "weight", *source))["parent"].alias("parent"))
+        .groupBy("node")
+        .agg(F.max(F.struct("height", "weight", "source"))["source"]["node"].alias("parent"))
     )
 
 
+def _replies(parsed: DataFrame) -> DataFrame:
+    """Trace every outermost quotation, and then the deeper ones of just those messages for which that failed."""
+    outermost = F.zeroifnull(F.array_min(F.array_remove("passages.level", 0)))
+    dated = parsed.where(F.isnotnull("sent")).withColumn("outermost", outermost)
+
+    def passages_of(nodes: DataFrame) -> DataFrame:
+        passages = nodes.select("forum", "outermost", *_ORDER, F.inline("passages"))
+        return passages.withColumn("passage", F.xxhash64("forum", "hash")).drop("forum", "hash")
+
+    direct = stored(_traced(passages_of(dated).where("level <= outermost")))
+    nested = dated.where(F.array_max("passages.level") > F.col("outermost"))
+    untraced = stored(nested.select("node").join(direct, "node", "left_anti"))
+    deeper = stored(passages_of(nested.join(untraced, "node", "left_semi")).where("level > outermost"))
+    sources = KeySieve(deeper, ["passage"]).caught(passages_of(dated).where("level = 0"))
+    return direct.union(_traced(deeper.unionByName(sources)))
+
+
 def _tour(nodes: DataFrame, replies: DataFrame) -> DataFrame:
     """Steps that enter and leave each message, and for each the step ``back`` from which a walk of its thread came."""
 
@@ -88,15 +117,22 @@ def _walked(tour: DataFrame) -> DataFrame:
     """Sum ``entered`` and ``depth`` from the start of each walk, whose ``thread_id`` all its steps receive.
 
     Each pass doubles how far a step has looked back. No two steps look at the same one, so the join has no hot key.
+    A step that has seen its start, and at which none looks any more, takes no part in later passes. One long thread
+    therefore does not make all the short ones go through its passes.
     """
-    tour = stored(tour)
+    further = F.expr(
+        "struct(own.step, far.back, own.entered + far.entered AS entered, own.depth + far.depth AS depth,"
+        " far.thread_id, false AS is_settled)"
+    )
+    arrived = F.struct(*(F.col(f"far.{name}") for name in tour.columns), F.isnull("own.step").alias("is_settled"))
+    outcomes = F.array(F.when(F.isnotnull("own.step"), further), F.when(F.isnull("far.back"), arrived))
+    tour, settled = stored(tour), []
     while not (walking := tour.where(F.isnotnull("back"))).isEmpty():
-        further = walking.alias("own").join(tour.alias("far"), F.col("own.back") == F.col("far.step"))
-        further = further.selectExpr(
-            "own.step", "far.back", "own.entered + far.entered", "own.depth + far.depth", "far.thread_id"
-        )
-        tour = stored(tour.where(F.isnull("back")).union(further))
-    return tour
+        looks = tour.alias("far").join(walking.alias("own"), F.col("own.back") == F.col("far.step"), "left")
+        passed = stored(looks.select(F.inline(outcomes)).where(F.isnotnull("step")))
+        settled.append(passed.where("is_settled").drop("is_settled"))
+        tour = passed.where("NOT is_settled").drop("is_settled")
+    return reduce(DataFrame.union, settled, tour)
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -111,19 +147,19 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     at one time cannot answer each other, and a hash of their content orders them. One without a time stands alone.
     Texts of any length are read whole, and no messages give no rows.
     """
-    nodes = _nodes(messages)
-    replies = stored(_replies(nodes))
-    places = (
+    parsed = _parsed(messages)
+    # Of repeated rows the greatest node stays, which is also the one that quotations are traced to.
+    nodes = stored(parsed.groupBy("message_id", "forum", "sent", "digest").agg(F.max("node").alias("node")))
+    replies = stored(_replies(parsed).join(nodes.select(*_ORDER), "node"))
+    names = nodes.select(F.col("node").alias("parent"), F.col("message_id").alias("parent_id"))
+    places = stored(
         _walked(_tour(nodes, replies))
         .where("step % 2 = 0")
         .selectExpr("step div 2 AS node", "thread_id", "entered - 1 AS turn", "depth - 1 AS depth")
-    )
-    names = nodes.select(F.col("node").alias("parent"), F.col("message_id").alias("parent_id"))
-    return (
-        nodes.join(places, "node")
         .join(replies.join(names, "parent").select("node", "parent_id"), "node", "left")
-        .select("forum", "thread_id", "turn", "depth", "message_id", "parent_id", "role", "text")
     )
+    columns = ["forum", "thread_id", "turn", "depth", "message_id", "parent_id", "role", "text"]
+    return parsed.join(places, "node").select(columns)
 
 
 def with_chat_format(turns: DataFrame, template: str = CHAT_TEMPLATE, default_role: str = "user") -> DataFrame:

@@ -42,9 +42,8 @@ def test_a_message_keeps_only_its_own_words(text, own):
 
 
 def test_a_passage_has_one_hash_however_it_is_wrapped_and_spelled():
-    written, quoted = parse_message("It’s a ﬁne day. Shall we go?")[1], parse_message(
-        "> IT'S a\n> fine  day.\n> Shall we go"
-    )[1]
+    _, written = parse_message("It’s a ﬁne day. Shall we go?")
+    _, quoted = parse_message("> IT'S a\n> fine  day.\n> Shall we go")
     assert len(written) == 2 and [(1, *passage) for _, *passage in written] == quoted
 
 
@@ -52,9 +51,10 @@ def test_threads_are_rebuilt_in_reply_order(spark, slicing):
     chance, bodies, texts, parents, replies = random.Random(14), [], [], [], defaultdict(list)
     for number in range(150):
         # A long chain, a message with very many replies, and random trees.
-        parent = number - 1 if 0 < number < 40 else chance.choice(
-            [None, 3, 3, chance.randrange(number)]
-        ) if number else None
+        if number < 40:
+            parent = number - 1 if number else None
+        else:
+            parent = chance.choice([None, 3, 3, chance.randrange(number)])
         body = f"{prose(chance, 18)} Thanks."
         quoted = "" if parent is None else textwrap.fill(bodies[parent], 30)
         if parent is not None and parents[parent] is not None:
@@ -110,6 +110,16 @@ def test_odd_messages(spark):
     )
 
 
+def test_repeated_replies_count_once_and_can_be_answered(spark):
+    rows = [
+        (1, "f", 1, "user", "Rain?"),
+        (2, "f", 2, "user", "> Rain?\nHail."),
+        (3, "f", 3, "user", ">> Hail.\n> This message was lost.\nFrost."),
+    ]
+    linked = link_quotations(small_frame(spark, rows * 3, SCHEMA).repartition(4))
+    assert_rows(linked.select("message_id", "parent_id", "turn"), [(1, None, 0), (2, 1, 1), (3, 2, 2)])
+
+
 def test_messages_with_times_become_a_transcript(spark):
     rows = [(2, "f", at("2026-01-02"), "assistant", "> Hello?\nHi."), (1, "f", at("2026-01-01"), None, "Hello?")]
     turns = with_chat_format(link_quotations(small_frame(spark, rows, SCHEMA.replace("sent long", "sent timestamp"))))
