@@ -1,16 +1,19 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the input tables' folder, and returns the documents
-for the next. Results are written to the cluster's shared folder in between, so no stage is ever computed twice.
+for the next. Results are written to the cluster's shared folder as Parquet and read again, so no stage is ever computed
+twice. Each is removed as soon as the next one is written.
 
 Every stage reads texts of any length whole, and makes no rows of none. All but the last pass further columns through
 unchanged, whatever their names.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrowlake.llm.frames import boxed, stored, unboxed
+from furrowlake.llm.frames import boxed, relayed, unboxed
 from furrowlake.llm.jobs import quality_model, read_table, token_pieces
 from furrowlake.llm.mixing import schedule_documents, training_order, word_count
 from furrowlake.llm.packing import pack_pieces
@@ -76,6 +79,4 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all stages, and return the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return relayed(docs, (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES))
