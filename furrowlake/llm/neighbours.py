@@ -20,8 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from furrowlake.llm.arrays import as_lists, list_sizes, places
+from furrowlake.llm.arrays import as_bytes, as_lists, list_sizes, places
 from furrowlake.llm.cross_polytope import CrossPolytopeTables
 from furrowlake.llm.frames import relayed, stored, tiled
 from furrowlake.operators.ranks import top_per_group
@@ -71,10 +72,25 @@ def _contenders(corpus: DataFrame, count: int) -> DataFrame:
     return top_per_group(corpus, ["vector"], [F.asc("id")], count + 1).drop("place")
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), dimensions))
-    matrix[np.arange(dimensions) < list_sizes(vectors)[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+def _packed(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """Each vector padded with zeros, as its exact bytes. Spark copies those at once, but an array number by number."""
+
+    @F.arrow_udf("binary")
+    def pack(lists: pa.Array) -> pa.Array:
+        numbers = pc.list_flatten(lists).to_numpy()
+        matrix = np.zeros((len(lists), dimensions), numbers.dtype)
+        matrix[np.arange(dimensions) < list_sizes(lists)[:, None]] = numbers
+        return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+    is_single = vectors.schema["vector"].dataType.elementType == FloatType()
+    return vectors.withColumn("vector", pack(F.col("vector").cast("array<float>" if is_single else "array<double>")))
+
+
+def _matrix(packed: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """Packed vectors of either precision as rows of doubles."""
+    joined = b"".join(as_bytes(packed))
+    number = np.float32 if len(joined) == 4 * dimensions * len(packed) else np.float64
+    return np.frombuffer(joined, number).reshape(-1, dimensions).astype(np.float64)
 
 
 def _rerank(queries: pa.Table, rows: pa.Table, dimensions: int, count: int, floor: float = -math.inf) -> pa.Table:
@@ -178,7 +194,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
     size, dimensions = corpus.count(), corpus.union(waiting).agg(F.max(F.size("vector"))).first()[0] or 1
     bits = round(math.log2(max(size / tuning.bucket_rows, 2)))
     tables = CrossPolytopeTables(dimensions, tuning.tables, bits, tuning.seed)
-    index = _with_buckets(corpus, tables, 1)
+    index, waiting = _with_buckets(_packed(corpus, dimensions), tables, 1), _packed(waiting, dimensions)
     sample = waiting.orderBy(F.xxhash64(F.lit(tuning.seed), "id")).limit(tuning.sample_queries).toArrow()
     probes, floor = _calibrate(index, sample, tables, count, tuning.recall)
 

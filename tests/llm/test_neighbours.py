@@ -95,6 +95,12 @@ def test_odd_vectors_ties_and_too_few_candidates(spark):
     assert_rows(found, [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -5.0)])
 
 
+def test_double_vectors_keep_their_precision_beside_single_queries(spark):
+    vectors = small_frame(spark, [(1, [1.0]), (2, [1 + 2.0**-40])], SCHEMA.replace("float", "double"))
+    found = nearest_neighbours(vectors, small_frame(spark, [(0, [1.0, 7.0])], SCHEMA))
+    assert sorted(rows_of(found)) == [(0, 1, 2, 1 + 2.0**-40), (0, 2, 1, 1.0)]
+
+
 @pytest.mark.parametrize(("vectors", "queries"), [(0, 0), (0, 1), (1, 0), (1, 1)])
 def test_nothing_to_find(spark, vectors, queries):
     one = small_frame(spark, [(0, [1.0])], SCHEMA)
