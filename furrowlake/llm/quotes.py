@@ -14,8 +14,10 @@ _FENCE = "```"
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|escribió|a écrit|schrieb\b.{0,200}) ?:\s*$")
 _APPENDED = re.compile(r"\s*-{2,} ?(?:original|forwarded) message ?-{2,}\s*$", re.IGNORECASE)
 
-_PASSAGE_END = re.compile(r"[.!?]\s+|[。！？]|\n\s*\n")
+# The end of a sentence or a blank line. Opening with one character class lets the search skip all other characters.
+_PASSAGE_END = re.compile(r"[.!?。！？\n](?:(?<=[.!?])\s+|(?<=[。！？])|(?<=\n)\s*\n)")
 _NOISE = re.compile(r"[^\w\0]+")
+_ASCII_NOISE = bytes(code for code in range(128) if _NOISE.match(chr(code)))
 
 
 def quote_levels(text: str) -> list[tuple[int, str]]:
@@ -39,10 +41,15 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
     return lines
 
 
+def _bare(text: str) -> str:
+    if text.isascii():
+        return text.encode().lower().translate(None, _ASCII_NOISE).decode()
+    return _NOISE.sub("", unicodedata.normalize("NFKC", text).casefold().replace(" ", ""))
+
+
 def passages(text: str) -> Iterator[str]:
     """The sentences of a text as bare lower-case letters and digits, so that wrapping and typography do not matter."""
-    divided = _PASSAGE_END.sub("\0", text)
-    return filter(None, _NOISE.sub("", unicodedata.normalize("NFKC", divided).casefold().replace(" ", "")).split("\0"))
+    return filter(None, _bare(_PASSAGE_END.sub("\0", text)).split("\0"))
 
 
 def parse_message(text: str) -> tuple[str, list[tuple[int, int, int]]]:

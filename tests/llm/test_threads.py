@@ -5,8 +5,10 @@ import textwrap
 from collections import defaultdict
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from furrowlake.llm.quotes import parse_message, quote_levels
+from furrowlake.llm.quotes import parse_message, passages, quote_levels
 from furrowlake.llm.threads import link_quotations, with_chat_format
 from furrowlake.session import small_frame
 from tests.llm.corpus import prose, with_extras
@@ -47,6 +49,15 @@ def test_a_passage_has_one_hash_however_it_is_wrapped_and_spelled():
     assert len(written) == 2 and [(1, *passage) for _, *passage in written] == quoted
 
 
+def test_passages_end_with_sentences_and_blank_lines():
+    assert list(passages("It is 3.5 m!  Or\nmore \n \nYes。No")) == ["itis35m", "ormore", "yes", "no"]
+
+
+@given(st.text(st.characters(max_codepoint=127)))
+def test_a_typographic_mark_does_not_change_the_passages_of_plain_text(text):
+    assert list(passages(f"“{text}")) == list(passages(text))
+
+
 def test_threads_are_rebuilt_in_reply_order(spark, slicing):
     chance, bodies, texts, parents, replies = random.Random(14), [], [], [], defaultdict(list)
     for number in range(150):
