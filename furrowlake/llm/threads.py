@@ -1,21 +1,25 @@
 """Conversations from mail and forum messages that say what they answer only by quoting it.
 
-Each quoted passage is joined, by its hash, to the one message that wrote it most recently, so a phrase that everybody
-uses multiplies nothing. The reply order comes from ranking each thread's Euler tour by pointer jumping (Tarjan and
-Vishkin, 1985), which takes the logarithm of the longest thread in joins and never gathers a thread in one task.
+A message answers the one that wrote most of its quotation. The latest writer of each passage is tried first. Other
+writers are sought only through the rarest passages, without which nobody can beat the best of those (a prefix filter),
+so the choice is exact although a footer that everybody uses is not paired with all who wrote it.
+
+The reply order comes from ranking each thread's Euler tour by pointer jumping (Tarjan and Vishkin, 1985), which takes
+the logarithm of the longest thread in joins and never gathers a thread in one task.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from furrowlake.llm.arrays import as_bytes, map_texts
-from furrowlake.llm.frames import stored
+from furrowlake.llm.frames import stored, tiled
 from furrowlake.llm.quotes import parse_message
-from furrowlake.operators.ordered import Series, max_before, previous
+from furrowlake.operators.ordered import Series, max_before, previous, sum_before
 from furrowlake.operators.sieve import KeySieve
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -24,6 +28,9 @@ _PARSED = "struct<text: string, passages: array<struct<level: int, hash: long, w
 _PASSAGE = pa.struct({"level": pa.int32(), "hash": pa.int64(), "weight": pa.int64()})
 _ORDER = ("sent", "digest", "node")
 
+# A passage with more quoters or writers than this is paired up in several tasks.
+_TILE_ROWS = 512
+
 
 def _parse(texts: pa.Array) -> pa.Array:
     parsed = [parse_message(text.decode(errors="replace")) for text in as_bytes(texts)]
@@ -48,9 +55,10 @@ def _parsed(messages: DataFrame) -> DataFrame:
     return stored(described.select("message_id", "forum", "role", *_ORDER, "parsed.*"))
 
 
-def _traced(passages: DataFrame) -> DataFrame:
-    """The ``parent`` of each ``node`` that has one: the source of most of its shallowest traceable quotation.
+def _quotations(passages: DataFrame) -> DataFrame:
+    """The shallowest traceable quotation of each ``node`` that has one, as the list ``quoted``, rarest passage first.
 
+    Only passages with earlier ``writers`` are listed, each with their number and the latest of them as ``source``.
     Written and quoted passages meet in one ordered scan. At equal times, quotations come before what is written.
     """
     is_own = F.col("level") == 0
@@ -62,18 +70,78 @@ def _traced(passages: DataFrame) -> DataFrame:
         F.when(is_own, F.col("digest")).alias("digest"),
         F.when(~is_own, F.col("weight")).alias("weight"),
     )
-    latest_writer = max_before(F.when(F.col("height") == 0, F.struct(*_ORDER)))
+    writer = F.when(F.col("height") == 0, F.struct(*_ORDER))
     return (
         Series(uses, ["passage"], ["sent", "height", "node"])
-        .scan(uses, source=latest_writer)
+        .scan(uses, source=max_before(writer), writers=sum_before((F.col("height") == 0).cast("long")))
         .where("height < 0 AND source IS NOT NULL")
-        .groupBy("node", "height", "source")
+        .repartition("node")
+        .groupBy("node", "sent", "height")
+        .agg(F.sort_array(F.collect_list(F.struct("writers", "passage", "weight", "source"))).alias("quoted"))
+        .groupBy("node", "sent")
+        .agg(F.max_by("quoted", "height").alias("quoted"))
+    )
+
+
+def _best_sources(candidates: DataFrame, quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """The ``best`` of each ``node``'s candidates: the ``source`` that wrote the most ``weight``, then the latest."""
+    return (
+        candidates.select("node", "source")
+        .distinct()
+        .join(quoted.select("node", "passage", "weight"), "node")
+        .join(written, ["passage", "source"], "left_semi")
+        .groupBy("node", "source")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("node")
-        .agg(F.max(F.struct("height", "weight", "source"))["source"]["node"].alias("parent"))
+        .agg(F.max(F.struct("weight", "source")).alias("best"))
     )
 
 
+def _contested(quoted: DataFrame, passages: DataFrame) -> DataFrame:
+    """The ``parent`` of each ``node``, from exact scores of all who could have written most of its ``quoted`` passages.
+
+    Whoever wrote a passage but no rarer one holds at most its ``reach``: its weight and that of all commoner ones.
+    """
+    own = KeySieve(quoted, ["passage"]).caught(passages.where("level = 0"))
+    written = stored(own.select("passage", F.struct(*_ORDER).alias("source")))
+    leaders = stored(_best_sources(quoted, quoted, written))
+    reach = F.sum("weight").over(Window.partitionBy("node").orderBy(F.desc("writers"), F.desc("passage")))
+    could_win = F.struct(F.col("reach").alias("weight"), "source") > F.col("best")
+    sought = stored(quoted.withColumn("reach", reach).join(leaders, "node").where(could_win & (F.col("writers") > 1)))
+    if not sought.isEmpty():
+        sides = sought.unionByName(written, allowMissingColumns=True).withColumn("is_quoted", F.isnotnull("node"))
+        draw = F.xxhash64("node", "source")
+        tiles = tiled(sides, "passage", side="is_quoted", draw=draw, weight=F.lit(1), limit=_TILE_ROWS)
+        writers = tiles.where("NOT is_quoted").select("passage", "tile", "source")
+        pairs = tiles.where("is_quoted").drop("source").join(writers, ["passage", "tile"])
+        rivals = _best_sources(pairs.where(could_win & (F.col("source.sent") < F.col("sent"))), quoted, written)
+        leaders = leaders.union(rivals).groupBy("node").agg(F.max("best").alias("best"))
+    return leaders.select("node", F.col("best.source.node").alias("parent"))
+
+
+def _traced(passages: DataFrame) -> DataFrame:
+    """The ``parent`` of each ``node`` that has one: the source of most of its shallowest traceable quotation.
+
+    The latest writer of the rarest passage needs no contest if it is the latest writer of all the passages, or of more
+    than anybody else can have written.
+    """
+    favourite = F.col("quoted")[0]["source"]["node"]
+
+    def weight_of(is_counted: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.filter("quoted", is_counted)["weight"], F.lit(0).cast("long"), lambda a, b: a + b)
+
+    def is_held(passage: Column) -> Column:
+        return passage["source"]["node"] == favourite
+
+    open_to_others = weight_of(lambda it: ~is_held(it) | (it["writers"] > 1))
+    is_clear = F.forall("quoted", is_held) | (weight_of(is_held) > open_to_others)
+    outcomes = F.when(is_clear, favourite).alias("parent"), F.when(~is_clear, F.col("quoted")).alias("quoted")
+    quotations = stored(_quotations(passages).select("node", "sent", *outcomes))
+    clear = quotations.where(F.isnotnull("parent")).select("node", "parent")
+    unclear = quotations.select("node", "sent", F.inline("quoted"))
+    return clear if unclear.isEmpty() else clear.union(_contested(unclear, passages))
+
+
 def _replies(parsed: DataFrame) -> DataFrame:
     """Trace every outermost quotation, and then the deeper ones of just those messages for which that failed."""
     outermost = F.zeroifnull(F.array_min(F.array_remove("passages.level", 0)))
@@ -138,10 +206,11 @@ def _walked(tour: DataFrame) -> DataFrame:
 def link_quotations(messages: DataFrame) -> DataFrame:
     """Arrange ``messages`` (``message_id``, ``forum``, ``sent``, ``role``, ``text``) into threads, one row per message.
 
-    A message answers the earlier message of its forum from which it quotes the most. If its outermost quotation cannot
-    be traced, deeper ones lead to its nearest known ancestor; if none can, it starts a thread. ``sent`` is a time or an
-    integer. ``turn`` counts from 0 in reply order: a message, then its replies by time, each with its own replies.
-    The result also has ``thread_id``, ``depth`` (from 0), ``parent_id``, and ``text`` without quotations.
+    A message answers the earlier message of its forum from which it quotes the most, and the latest of several such.
+    If its outermost quotation cannot be traced, deeper ones lead to its nearest known ancestor; if none can, it starts
+    a thread. ``sent`` is a time or an integer. ``turn`` counts from 0 in reply order: a message, then its replies by
+    time, each with its own replies. The result also has ``thread_id``, ``depth`` (from 0), ``parent_id``, and ``text``
+    without quotations.
 
     Repeated rows count once, and other columns are ignored. A null text is empty, and null is a forum. Messages sent
     at one time cannot answer each other, and a hash of their content orders them. One without a time stands alone.

@@ -94,6 +94,29 @@ def test_threads_are_rebuilt_in_reply_order(spark, slicing):
     ]
 
 
+def test_a_shared_footer_longer_than_the_body_does_not_join_interleaved_threads(spark, slicing):
+    footer = "You receive this message because you have joined the list of growers and packers."
+    order, invoice = f"Can you ship Monday? {footer}", f"Invoice attached. {footer}"
+    texts = [order, invoice, f"> {order}\nWe can. {footer}", f"> {invoice}\nPaid. {footer}"]
+    texts += [f"> We can. {footer}\nGood.", f">> {invoice}\n> This message was lost.\nFiled."]
+    linked = link_quotations(small_frame(spark, [(it, "f", it, "user", text) for it, text in enumerate(texts)], SCHEMA))
+    assert_rows(linked.select("message_id", "parent_id"), enumerate([None, None, 0, 1, 2, 1]))
+
+
+def test_the_parent_is_the_best_of_all_earlier_messages_when_every_passage_is_common(spark, monkeypatch):
+    monkeypatch.setattr("furrowlake.llm.threads._TILE_ROWS", 8, raising=False)
+    chance, phrases = random.Random(16), [letter * (2 + number % 4) for number, letter in enumerate("abcdefghijkl")]
+    written, quoted = ([chance.sample(phrases, chance.randrange(1, 6)) for _ in range(120)] for _ in range(2))
+
+    def parent_of(number):
+        scores = [(sum(map(len, set(quoted[number]) & set(written[it]))), it) for it in range(number)]
+        return max((score for score in scores if score[0]), default=(0, None))[1]
+
+    rows = [(it, "f", it, "user", f"> {'. '.join(quoted[it])}\n{'. '.join(written[it])}") for it in range(120)]
+    linked = link_quotations(small_frame(spark, rows + rows[::7], SCHEMA))
+    assert_rows(linked.select("message_id", "parent_id"), [(it, parent_of(it)) for it in range(120)])
+
+
 def test_odd_messages(spark):
     long = prose(random.Random(15), 30_000)
     rows = [
