@@ -4,9 +4,12 @@ MinHash bands retrieve the notices that a text may contain, and the exact share
 of the text holds decides. The notices travel with the tasks, so a scan is one pass without a shuffle.
 """
 
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from heapq import heappop, heappush
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -66,21 +69,41 @@ class _Notice:
         hashes, _ = shingle_hashes(words, counts, width)
         return cls(license, width, hashes, frozenset(tuple(spelled[at : at + width]) for at in range(len(hashes))))
 
-    def best_stretch(self, words: pa.Array, hashes: np.ndarray) -> tuple[int, int, int]:
-        """The most distinct shingles that a stretch of this notice's length holds, and the first such stretch."""
+
+class _Hits:
+    """The places at which one text has a shingle of one notice."""
+
+    def __init__(self, notice: _Notice, containment: float, words: pa.Array, hashes: np.ndarray):
         spelled = as_bytes(words)
-        starts = np.flatnonzero(np.isin(hashes, self.hashes)).tolist()
-        likely = ((at, tuple(spelled[at : at + self.width])) for at in starts)
-        hits = [(at, shingle) for at, shingle in likely if shingle in self.shingles]
-        best, held, oldest = (0, 0, 0), Counter(), 0
+        starts = np.flatnonzero(np.isin(hashes, notice.hashes)).tolist()
+        likely = ((at, tuple(spelled[at : at + notice.width])) for at in starts)
+        self._hits = [(at, shingle) for at, shingle in likely if shingle in notice.shingles]
+        self._notice, self._needed = notice, needed_shingles(len(notice.shingles), containment)
+        self.notice_words = len(notice.hashes) + notice.width - 1
+
+    def stretches(self) -> Iterator[Match]:
+        """For each hit, the fullest stretch of at most the notice's length that ends with it, if that holds enough."""
+        return self._stretches(self._hits)
+
+    def remainder(self, match: Match, start: int) -> Match | None:
+        """What is left of a match from the word ``start`` on, if that still holds enough."""
+        first = bisect_left(self._hits, start, key=itemgetter(0))
+        last = bisect_right(self._hits, match.stop - self._notice.width, key=itemgetter(0))
+        return next((it for it in self._stretches(self._hits[first:last]) if it.stop == match.stop), None)
+
+    def _stretches(self, hits: list[tuple[int, tuple[bytes, ...]]]) -> Iterator[Match]:
+        notice, held, oldest = self._notice, Counter(), 0
         for at, shingle in hits:
             held[shingle] += 1
-            while hits[oldest][0] <= at - len(self.hashes):
-                held -= Counter([hits[oldest][1]])
+            # The oldest hit leaves once the stretch has its shingle again, or has grown too long.
+            while held[leaving := hits[oldest][1]] > 1 or hits[oldest][0] <= at - len(notice.hashes):
+                held[leaving] -= 1
+                if not held[leaving]:
+                    del held[leaving]
                 oldest += 1
-            if len(held) > best[0]:
-                best = len(held), hits[oldest][0], at + self.width
-        return best
+            if len(held) >= self._needed:
+                share = len(held) / len(notice.shingles)
+                yield Match(hits[oldest][0], at + notice.width, notice.license.name, notice.license.usage, share)
 
 
 class LicenseScanner:
@@ -112,7 +135,7 @@ class LicenseScanner:
         }
 
     def matches(self, texts: pa.Array) -> pa.Array:
-        """The best match of each notice in each text, in reading order. Of overlapping matches only the best stays."""
+        """Every match of each notice in each text, in reading order. Of overlapping matches only the best stays."""
         words, counts = plain_words(texts)
         encoded, word_bounds, found = words.dictionary_encode(), bounds(counts), [[] for _ in range(len(texts))]
         for width, bands in self._bands.items():
@@ -120,20 +143,31 @@ class LicenseScanner:
             edges = bounds(shingle_counts)
             for text, number in bands.candidates(hashes, shingle_counts):
                 notice, own_words = self._notices[width][number], words[word_bounds[text] : word_bounds[text + 1]]
-                held, start, stop = notice.best_stretch(own_words, hashes[edges[text] : edges[text + 1]])
-                if held >= needed_shingles(len(notice.shingles), self._containment):
-                    share = held / len(notice.shingles)
-                    found[text].append(Match(start, stop, notice.license.name, notice.license.usage, share))
+                found[text].append(_Hits(notice, self._containment, own_words, hashes[edges[text] : edges[text + 1]]))
         return pa.array(map(_without_overlaps, found), pa.list_(_MATCH))
 
 
-def _without_overlaps(matches: list[Match]) -> list[Match]:
-    """The notices of related licenses differ in a word or two, so the most complete, then the longest, one wins."""
-    kept = []
-    for match in sorted(matches, key=lambda it: (-it.containment, it.start - it.stop, it)):
-        if all(match.stop <= other.start or other.stop <= match.start for other in kept):
-            kept.append(match)
-    return sorted(kept)
+def _without_overlaps(notices: list[_Hits]) -> list[Match]:
+    """The notices of related licenses differ in a word or two, so the most complete, then the longest, one wins.
+
+    Of its stretches the tightest does. One that reaches back into a winner competes again with what lies after that.
+    """
+    waiting, kept = [], []
+
+    def enter(match: Match, number: int) -> None:
+        heappush(waiting, (-match.containment, -notices[number].notice_words, match.stop - match.start, match, number))
+
+    for number, hits in enumerate(notices):
+        for match in hits.stretches():
+            enter(match, number)
+    while waiting:
+        *_, match, number = heappop(waiting)
+        place = bisect_left(kept, match.stop, key=lambda it: it.start)
+        if not place or kept[place - 1].stop <= match.start:
+            kept.insert(place, match)
+        elif remainder := notices[number].remainder(match, kept[place - 1].stop):
+            enter(remainder, number)
+    return kept
 
 
 def scan_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> DataFrame:

@@ -67,6 +67,23 @@ def test_containment_decides_exactly():
     ]
 
 
+@pytest.mark.parametrize("gap", [" ", " and some other words "])
+def test_every_occurrence_of_a_notice_is_a_match(gap):
+    texts = [gap.join([notice] * 3) for _, notice in NOTICES]
+    assert licenses_in(texts, LicenseScanner()) == [[name] * 3 for name, _ in NOTICES]
+
+
+def test_a_damaged_notice_is_found_after_an_exact_relative():
+    # The damage is made up for the test: a changed word, a lost beginning and a lost end.
+    exact, words = (max((it for name, it in NOTICES if name == gpl), key=len) for gpl in ("GPL-3.0", "GPL-2.0"))
+    words = bare(words).split()
+    damaged = [[*words[:8], "changed", *words[9:]], words[5:], words[:-5]]
+    texts = [f"{exact}{gap}{' '.join(it)}" for it in damaged[:2] for gap in (" ", " other" * 50 + " ")]
+    assert licenses_in(texts, LicenseScanner()) == [["GPL-3.0", "GPL-2.0"]] * 4
+    cut = " ".join(damaged[2])
+    assert list(map(len, licenses_in([f"{exact} {cut}", f"{cut} {cut}"], LicenseScanner()))) == [2, 2]
+
+
 def test_a_notice_does_not_run_from_one_text_into_the_next():
     assert licenses_in(["All rights", "reserved. Released under the", "MIT License."], LicenseScanner()) == [[], [], []]
 
