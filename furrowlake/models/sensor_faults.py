@@ -54,7 +54,8 @@ def hourly_signals(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
         .groupBy("field_id", nearest_hour(shifted("forecast_ts", HOUR, away)))
         .agg(F.coalesce(between, before.temperature, after.temperature).alias("forecast"))
     )
-    hours = cut_lineage(lookup(measured, expected, ["field_id", "hour"]))
+    # Spark sizes these hours by the forecasts' compressed files, and would broadcast a table a hundred times as large.
+    hours = cut_lineage(lookup(measured, expected.hint("merge"), ["field_id", "hour"]))
     return hours.unpivot(["sensor_id", "hour", "forecast"], list(MEASURES), "measure", "value")
 
 
@@ -122,7 +123,7 @@ def probe_health(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
         .when(F.abs("drift_score") > DRIFT_SCORE_LIMIT, "drifting")
         .otherwise("normal")
     )
-    evidence = lookup(unexplained_trends(signals), flat_days(signals), _SIGNAL).fillna(0, ["flat_hours"])
+    evidence = lookup(unexplained_trends(signals), flat_days(signals).hint("merge"), _SIGNAL).fillna(0, ["flat_hours"])
     return evidence.withColumn("verdict", verdict)
 
 
