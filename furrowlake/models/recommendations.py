@@ -1,13 +1,13 @@
 """Products to recommend, from how customers move between products.
 
 A product scores by its strongest link to a product that the customer knows; without any, it scores lower, by
-popularity. Every link counts. Still, a customer who has met n products can get their k best only from the first n + k
-of each product's links and of the popularity list, so those are found exactly without scoring all products for all.
+popularity. Every link counts, but few have to be read. Each product's links are sorted, strongest first. The first few
+give a customer provisional best products, and a list is read on only while its links still beat the last of those.
 """
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrowlake.operators.joins import lookup
@@ -22,6 +22,9 @@ INTERACTIONS = ("view_product", "add_to_cart", "purchase")
 # Added to each product's moves, so that one move out of two counts for less than fifty out of a hundred.
 _DOUBT_MOVES = 20
 _RANKS_PER_BLOCK = 1000
+_LINKS_PER_PAGE = 32
+# Each pass reads the lists that are still open about this many times as far as the pass before.
+_DEEPENING = 8
 
 
 def product_affinities(interactions: DataFrame) -> DataFrame:
@@ -58,32 +61,95 @@ def _ranks_until_last(rows: DataFrame) -> DataFrame:
     return blocks.repartition(*blocks.columns).withColumn("rank", F.explode(block)).drop("first", "last")
 
 
-def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame:
-    """For each customer with an interaction before ``cutoff``, the ``count`` best products they had not met by then."""
-    interactions = events.where(
-        F.col("event_type").isin(*INTERACTIONS) & F.col("product_id").isNotNull() & (F.col("event_ts") < cutoff)
-    )
-    seen = cut_lineage(interactions.groupBy("customer_id", "product_id").agg(F.log1p(F.count("*")).alias("interest")))
-    reach = seen.groupBy("customer_id").agg((F.count("*") + count).alias("last"))
-    links = cut_lineage(product_affinities(interactions))
-    linked = lookup(lookup(seen, reach, ["customer_id"]), links.groupBy("product_id").count(), ["product_id"], "inner")
-    wanted = _ranks_until_last(linked.withColumn("last", F.least("last", "count")).drop("count"))
-    related = lookup(wanted, links, ["product_id", "rank"]).select(
-        "customer_id", F.col("related").alias("product_id"), (F.col("interest") * F.col("affinity")).alias("affinity")
+def _page_of(rank: str) -> Column:
+    return F.floor((F.col(rank) - 1) / _LINKS_PER_PAGE)
+
+
+def _paged(links: DataFrame) -> DataFrame:
+    """Each product's links in pages of bounded length, so that one shuffled row can ask for many of them."""
+    listed = F.collect_list(F.struct("rank", "related", "affinity")).alias("links")
+    return links.groupBy("product_id", _page_of("rank").alias("page")).agg(listed)
+
+
+def _beats_bar() -> Column:
+    """Whether a link comes before the last of its customer's best products, or the customer has too few of those."""
+    score, bar = F.col("score"), F.col("bar")
+    return bar.isNull() | (score > bar.score) | ((score == bar.score) & (F.col("related") < bar.product_id))
+
+
+def _read_links(wanted: DataFrame, pages: DataFrame) -> DataFrame:
+    """The links from rank ``first`` to ``last`` of each wanted product whose ``score`` beats the ``bar``."""
+    asked = wanted.withColumn("page", F.explode(F.sequence(_page_of("first"), _page_of("last"))))
+    return (
+        lookup(asked.hint("merge"), pages, ["product_id", "page"], "inner")
+        .select(*wanted.columns, F.inline("links"))
+        .where("rank BETWEEN first AND last")
+        .withColumn("score", F.round(1 + F.col("interest") * F.col("affinity"), 12))
+        .where(_beats_bar())
+        .drop("first", "bar")
     )
-    popular = lookup(_ranks_until_last(reach), popularity_ranks(seen), ["rank"], "inner")
-    score = F.coalesce(1 + F.max("affinity"), 1 / F.min("rank"))
+
+
+def _best_unseen(offers: DataFrame, seen: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` best offered products, by the highest ``score`` of each, but for those ``seen``."""
     candidates = (
-        related.unionByName(popular, allowMissingColumns=True)
-        .unionByName(seen, allowMissingColumns=True)
+        offers.unionByName(seen.withColumn("met", F.lit(True)), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.round(score, 12).alias("score"), F.count("interest").alias("met"))
-        .where("met = 0")
+        .agg(F.max("score").alias("score"), F.max("met").alias("met"))
+        .where("met IS NULL")
     )
     best = top_per_group(candidates, ["customer_id"], [F.desc("score"), F.col("product_id")], count)
     return best.select("customer_id", "place", "product_id", "score")
 
 
+def _of_customers(rows: DataFrame, others: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of the customers who occur in ``others``, or with ``left_anti`` of those who do not."""
+    return lookup(rows, others.select("customer_id").distinct(), ["customer_id"], how)
+
+
+def _best_linked(seen: DataFrame, sizes: DataFrame, links: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` best among all the unseen products that those they have seen link to."""
+    pages = cut_lineage(_paged(links))
+    no_bar = F.when(F.lit(False), F.struct(F.lit(0.0).alias("score"), "product_id"))
+    heads = {"first": F.lit(1), "last": F.ceil(2 * count / F.col("size")) + 1, "bar": no_bar}
+    wanted = lookup(seen, sizes.hint("merge"), ["customer_id"]).withColumns(heads).drop("size")
+    settled = provisional = seen.selectExpr("customer_id", "0 AS place", "product_id", "interest AS score").limit(0)
+    known = seen
+    while True:
+        read = _read_links(wanted, pages)
+        offers = read.selectExpr("customer_id", "related AS product_id", "score").union(provisional.drop("place"))
+        best = cut_lineage(_best_unseen(offers, known, count))
+        bars = best.where(F.col("place") == count).select("customer_id", F.struct("score", "product_id").alias("bar"))
+        wanted = cut_lineage(
+            lookup(read.where("rank = last"), bars.hint("merge"), ["customer_id"])
+            .where(_beats_bar())
+            .withColumns({"first": F.col("rank") + 1, "last": F.col("rank") * _DEEPENING + count})
+            .select(wanted.columns)
+        )
+        if wanted.isEmpty():
+            return settled.union(best)
+        settled = settled.union(_of_customers(best, wanted, "left_anti"))
+        provisional, known = _of_customers(best, wanted), _of_customers(seen, wanted)
+
+
+def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> DataFrame:
+    """For each customer with an interaction before ``cutoff``, the ``count`` best products they had not met by then."""
+    interactions = events.where(
+        F.col("event_type").isin(*INTERACTIONS) & F.col("product_id").isNotNull() & (F.col("event_ts") < cutoff)
+    )
+    seen = cut_lineage(interactions.groupBy("customer_id", "product_id").agg(F.log1p(F.count("*")).alias("interest")))
+    sizes = cut_lineage(seen.groupBy("customer_id").agg(F.count("*").alias("size")))
+    linked = cut_lineage(_best_linked(seen, sizes, product_affinities(interactions), count))
+
+    # Whoever has met n products and lacks some of their k best finds them among the n + k most popular ones.
+    short = cut_lineage(_of_customers(sizes, linked.where(F.col("place") == count), "left_anti"))
+    asked = _ranks_until_last(short.select("customer_id", (F.col("size") + count).alias("last")))
+    popular = lookup(asked.hint("merge"), popularity_ranks(seen), ["rank"], "inner")
+    offers = popular.select("customer_id", "product_id", F.round(1 / F.col("rank"), 12).alias("score"))
+    filled = _best_unseen(offers.union(_of_customers(linked, short).drop("place")), _of_customers(seen, short), count)
+    return _of_customers(linked, short, "left_anti").union(filled)
+
+
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINED_UNTIL) -> DataFrame:
     """Recommend ten unseen products to each customer of the exported events."""
     return recommend(exported_events(spark, data_dir), cutoff)
