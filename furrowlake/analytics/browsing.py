@@ -40,7 +40,7 @@ def navigation_rank(events: DataFrame) -> DataFrame:
     views = events.where(_IS_VIEW).select("session_id", "event_ts", "product_id")
     links = cut_lineage(navigation_links(views.distinct()))
     scores = page_rank(views.select(F.col("product_id").alias("node")).distinct(), links)
-    inbound = links.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("inbound"))
+    inbound = links.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("inbound")).hint("merge")
     return scores.join(inbound, "node", "left").fillna(0, ["inbound"]).withColumnRenamed("node", "product_id")
 
 

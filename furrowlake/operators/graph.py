@@ -43,6 +43,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "component")
 
 
+def _in_executors(per_node: DataFrame) -> DataFrame:
+    """Have a table joined partition by partition. A broadcast would take all its nodes through the driver."""
+    return per_node.hint("shuffle_hash")
+
+
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """The ``score`` of each ``node``, given links with ``source``, ``target`` and ``weight``. Scores sum to 1.
 
@@ -51,10 +56,10 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
+    totals = _in_executors(links.groupBy("source").agg(F.sum("weight").alias("total")))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
     shares = cut_lineage(lookup(links, totals, ["source"]).select(F.col("source").alias("node"), "target", share))
-    linked = shares.select("node", F.lit(True).alias("linked")).distinct()
+    linked = _in_executors(shares.select("node", F.lit(True).alias("linked")).distinct())
     state = cut_lineage(nodes.join(linked, "node", "left").withColumns({"mass": F.lit(1.0), "before": F.lit(0.0)}))
     every_node = state.select("node", "linked")
 
@@ -76,7 +81,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 
 
 def _step(state: DataFrame, shares: DataFrame, carried: DataFrame, base: float) -> DataFrame:
-    passed = lookup(shares, state.select("node", "mass"), ["node"], "inner").select(
+    passed = lookup(shares, _in_executors(state.select("node", "mass")), ["node"], "inner").select(
         F.col("target").alias("node"), (F.col("mass") * F.col("share")).alias("mass")
     )
     return (
