@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from furrowlake.bronze.backfill import backfill
 from furrowlake.functions.casts import conform
 from furrowlake.functions.times import instant_sql
-from furrowlake.operators.quality import Rules, rule_counts
+from furrowlake.operators.quality import Rules, rule_counts, rule_outcomes
 from furrowlake.silver.events import EVENT_RULES, EVENT_SCHEMA
 from furrowlake.silver.orders import CHANGE_RULES, CHANGE_SCHEMA, CHECKED_CHANGES_SQL
 from furrowlake.sources.exports import APP_EVENTS, ORDER_CHANGES
@@ -25,10 +25,12 @@ def rule_metrics_flow(lake: Lakehouse, dataset: str, rules: Rules, by: str, valu
     source, schema = CHECKED_DATASETS[dataset]
     labelled = lake.bronze.table(source).stream().withColumns({"dataset": F.lit(dataset), by: value})
     typed = conform(labelled, f"{schema}, dataset string, {by} int")
-    counted = partial(rule_counts, rules=rules, by=["dataset", by])
-    metrics = lake.silver.table(f"rule_metrics_by_{by}", TableKind.STATE).declare(counted(typed).schema)
+    # Spark prunes no columns across the edge of a batch, so the stream itself leaves out those that no rule needs.
+    outcomes, flags = rule_outcomes(typed, rules, ["dataset", by])
+    counted = partial(rule_counts, rules=flags, by=["dataset", by])
+    metrics = lake.silver.table(f"rule_metrics_by_{by}", TableKind.STATE).declare(counted(outcomes).schema)
     progress = Progress(lake.meta, lake.silver.name, f"{metrics.name}_{dataset}")
-    return Flow(progress, lambda: typed, lambda batch, token: metrics.append_once(counted(batch), token))
+    return Flow(progress, lambda: outcomes, lambda batch, token: metrics.append_once(counted(batch), token))
 
 
 def rule_totals(lake: Lakehouse, by: str) -> DataFrame:

@@ -33,6 +33,12 @@ def rejected(rows: DataFrame, rules: Rules, reasons: str | None = None) -> DataF
     return failing.withColumn(reasons, F.concat_ws(",", *broken))
 
 
+def rule_outcomes(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> tuple[DataFrame, Rules]:
+    """The rows cut down to ``by`` and one flag per rule, and rules of the same names that read those flags."""
+    flags = {name: f"_holds_{position}" for position, name in enumerate(rules)}
+    return rows.select(*by, *(_holds(rules[name]).alias(flag) for name, flag in flags.items())), flags
+
+
 def rule_counts(rows: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
     """Count the rows that ``passed`` and ``failed`` each ``rule_name`` per group, in one pass over the rows."""
     counts = (
