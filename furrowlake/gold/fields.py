@@ -19,6 +19,11 @@ def conditions_by_day(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
         F.avg("humidity").alias("avg_humidity"),
         F.avg("ph").alias("avg_ph"),
     )
+    return beside_forecasts(measured, forecasts)
+
+
+def beside_forecasts(measured: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Join the figures ``measured`` per field and day to those of the final forecasts. Either side may lack a day."""
     expected = (
         final_forecasts(forecasts)
         .groupBy("field_id", utc_date("forecast_ts").alias("field_day"))

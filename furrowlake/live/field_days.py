@@ -1,10 +1,12 @@
 """``field_conditions``, refreshed incrementally from new readings and forecasts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from furrowlake.bronze.backfill import THREE_RUNS, Runs, backfill
 from furrowlake.functions.times import utc_date
-from furrowlake.gold.fields import conditions_by_day
+from furrowlake.gold.fields import beside_forecasts
+from furrowlake.session import small_frame
 from furrowlake.silver.sensors import curated_readings_flow
 from furrowlake.silver.weather import curated_forecasts_flow
 from furrowlake.sources.exports import SENSOR_READINGS, WEATHER_FORECASTS
@@ -13,6 +15,8 @@ from furrowlake.storage.tables import TableKind
 from furrowlake.streaming.flows import Flow
 from furrowlake.streaming.keyed_tables import KeyedTable
 
+_MEASURES = ("temperature", "humidity", "ph")
+
 
 def readings_and_forecasts(readings: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Both in one frame with the ``field_day`` that they describe. Only readings have an ``event_ts``."""
@@ -22,8 +26,41 @@ def readings_and_forecasts(readings: DataFrame, forecasts: DataFrame) -> DataFra
     return measured.unionByName(expected, allowMissingColumns=True).dropna(subset=["field_id", "field_day"])
 
 
-def _conditions(both: DataFrame) -> DataFrame:
-    return conditions_by_day(both.where("event_ts IS NOT NULL"), both.where("event_ts IS NULL"))
+def _day_totals(both: DataFrame) -> DataFrame:
+    """A batch's distinct forecasts, and one row per field and day with the sums, counts and range of its readings."""
+    forecast = F.when(F.isnull("event_ts"), F.col("temperature")).alias("forecast")
+    totals = both.groupBy("field_id", "field_day", "forecast_ts", "issued_at", "rain_mm", forecast).agg(
+        F.max("event_ts").alias("event_ts"),
+        F.count("event_ts").alias("readings"),
+        *(F.sum(_measured(name)).alias(name) for name in _MEASURES),
+        *(F.count(_measured(name)).alias(f"{name}_count") for name in _MEASURES),
+        F.min(_measured("temperature")).alias("min_temperature"),
+        F.max(_measured("temperature")).alias("max_temperature"),
+    )
+    return totals.withColumn("temperature", F.coalesce("forecast", "temperature")).drop("forecast")
+
+
+def _measured(name: str) -> Column:
+    return F.when(F.isnotnull("event_ts"), F.col(name))
+
+
+def _conditions(facts: DataFrame) -> DataFrame:
+    """The view that follows from ``_day_totals``. A fact without counts, as older logs hold them, is one reading."""
+
+    def mean(name: str) -> Column:
+        count = F.coalesce(f"{name}_count", F.isnotnull(name).cast("bigint"))
+        return F.try_divide(F.sum(name), F.sum(count)).alias(f"avg_{name}")
+
+    days = facts.where("event_ts IS NOT NULL").groupBy("field_id", "field_day")
+    measured = days.agg(
+        F.sum(F.coalesce("readings", F.lit(1))).alias("readings"),
+        mean("temperature"),
+        F.min(F.coalesce("min_temperature", "temperature")).alias("min_temperature"),
+        F.max(F.coalesce("max_temperature", "temperature")).alias("max_temperature"),
+        mean("humidity"),
+        mean("ph"),
+    )
+    return beside_forecasts(measured, facts.where("event_ts IS NULL"))
 
 
 def live_conditions_flow(lake: Lakehouse) -> Flow:
@@ -33,10 +70,13 @@ def live_conditions_flow(lake: Lakehouse) -> Flow:
         lake.gold.table("field_conditions", TableKind.MATERIALIZED),
         keys=["field_id", "field_day"],
         time="field_day",
+        summarise=_day_totals,
         derive=_conditions,
     )
     readings, forecasts = (lake.silver.table(name).stream() for name in ("sensor_curated", "weather_curated"))
-    return conditions.flow(readings_and_forecasts(readings, forecasts))
+    both = readings_and_forecasts(readings, forecasts)
+    conditions.log.declare(_day_totals(small_frame(lake.spark, [], both.schema)).schema)
+    return conditions.flow(both)
 
 
 def field_conditions_incremental(spark: SparkSession, data_dir: str, runs: Runs = THREE_RUNS) -> DataFrame:
