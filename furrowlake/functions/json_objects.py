@@ -30,10 +30,21 @@ _STRICT = {**dict.fromkeys(_LENIENCIES, "false"), "timeZone": "UTC"}
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
+# Such a string has no escapes, and its opening quote cannot be taken for the closing quote before a separator.
+_PLAIN_STRING = r'"(?![:,])[^"\\]*+"'
+_PLAIN_OBJECT = rf"^\{{{_PLAIN_STRING}(?:[:,]{_PLAIN_STRING})*+\}}\z"
+
 
 def _tagged(json: Column) -> Column:
-    """A number before a colon stays as it is, because as a string it would pass for a name."""
-    return F.regexp_replace(json, rf'"({_STRING_CONTENT})"|({_NUMBER})(?!\s*:)', '"$2:$1"')
+    """A number before a colon stays as it is, because as a string it would pass for a name.
+
+    In a compact object of plain strings, replacing the separators sets the same tags at a fraction of the cost.
+    """
+    plain = F.substr(json.cast("binary"), F.lit(3)).cast("string")
+    for separator in ('":"', '","'):
+        plain = F.replace(plain, F.lit(separator), F.lit(f"{separator}:"))
+    general = F.regexp_replace(json, rf'"({_STRING_CONTENT})"|({_NUMBER})(?!\s*:)', '"$2:$1"')
+    return F.when(json.rlike(_PLAIN_OBJECT), F.concat(F.lit('{":'), plain)).otherwise(general)
 
 
 def _untagged(json: Column) -> Column:
