@@ -4,13 +4,17 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 (vec_id, embedding). The results are reports: they hold digests where the operators give texts or tokens.
 """
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrowlake.functions.columns import with_costly_column
+from furrowlake.llm.arrays import as_bytes, map_texts
 from furrowlake.llm.chain_crf import ChainCrf
-from furrowlake.llm.frames import stored, words_of
+from furrowlake.llm.frames import stored
 from furrowlake.llm.licenses import scan_licenses
 from furrowlake.llm.mixing import schedule_documents, word_count
 from furrowlake.llm.neighbours import nearest_neighbours
@@ -78,14 +82,22 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STRIDE == 0))
 
 
+def _word_digests(texts: pa.Array) -> pa.Array:
+    """How many words each text has, and the SHA-256 of those words joined by spaces."""
+    split = map(bytes.split, as_bytes(texts))
+    digests = [(len(words), hashlib.sha256(b" ".join(words)).hexdigest()) for words in split]
+    return pa.array(digests, pa.struct({"words": pa.int64(), "sha256": pa.string()}))
+
+
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 13 or more words that an earlier document has, and report what each document keeps."""
     cut = remove_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cut.withColumn("kept", words_of("text")).select(
+    kept = map_texts(F.make_valid_utf8("text"), _word_digests, "struct<words: long, sha256: string>")
+    return with_costly_column(cut, "kept", kept).select(
         "doc_id",
-        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        (F.col("kept.words") + F.col("n_removed")).alias("n_words"),
         "n_removed",
-        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
+        F.col("kept.sha256").alias("kept_sha256"),
     )
 
 

@@ -13,6 +13,7 @@ say first where to look, and the automata, which compare the words themselves, s
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -47,10 +48,11 @@ _MATCHES = "doc_id long, text_hash long, start long, stop long"
 class Sizes:
     """How the work is divided. None of these changes the result.
 
-    One task compares the window hashes of ``bucket_bytes`` of text, in five to twenty times that memory. A shuffle
-    deals hashes ``fan_out`` ways at most, so that they travel in bundles: by default 64 GB of text take one such
-    shuffle, and 256 TB two. A shard has about ``shard_words``. At most ``broadcast_bytes`` of automata are broadcast,
-    and a task streams about ``tile_words`` through any other one.
+    Window hashes outweigh their text, so they are compared in ``passes``, of which only one is on disk at a time.
+    One task compares as many hashes as ``bucket_bytes`` of text have, in five to twenty times that memory. A shuffle
+    deals hashes ``fan_out`` ways at most, so that they travel in bundles: by default 128 GB of text take one such
+    shuffle a pass, and 512 TB two. A shard has about ``shard_words``. At most ``broadcast_bytes`` of automata are
+    broadcast, and a task streams about ``tile_words`` through any other one.
     """
 
     bucket_bytes: int = 16 << 20
@@ -58,6 +60,7 @@ class Sizes:
     broadcast_bytes: int = 64 << 20
     tile_words: int = 262_144
     fan_out: int = 4096
+    passes: int = 2
 
 
 def _firsts(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -74,7 +77,7 @@ def _firsts(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
 def _squeeze(origins: np.ndarray) -> bytes:
     """Rows of document ids and word numbers, as differences with like bytes together: under two bytes a window."""
     steps = np.diff(origins, prepend=0).astype("<i8", order="C")
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.copy().tobytes(), 1)
 
 
 def _unsqueeze(squeezed: bytes) -> np.ndarray:
@@ -92,7 +95,7 @@ def _bundles(hashes: np.ndarray, origins: np.ndarray, bucket: int, base: int, di
     leading, repeats = np.flatnonzero(doc_ids == doc_ids[first]), np.flatnonzero(doc_ids > doc_ids[first])
     salted = np.union1d(repeats, first[repeats])
     hashes = np.concatenate([hashes[leading], (hashes[salted] + doc_ids.view(np.uint64).sum()) * MIXER])
-    origins = origins[:, np.concatenate([leading, salted])]
+    origins = origins.take(np.concatenate([leading, salted]), axis=1)
 
     digits = ((hashes >> 24) // base**digit % base).astype(np.min_scalar_type(base))
     order = np.argsort(digits, kind="stable")
@@ -102,7 +105,7 @@ def _bundles(hashes: np.ndarray, origins: np.ndarray, bucket: int, base: int, di
         {
             "bucket": bucket + (digits[order[starts]].astype(np.int32) - bucket // base**digit % base) * base**digit,
             "hashes": [hashes[part].tobytes() for part in parts],
-            "origins": [_squeeze(origins[:, part]) for part in parts],
+            "origins": [_squeeze(origins.take(part, axis=1)) for part in parts],
         }
     )
 
@@ -116,13 +119,11 @@ def _unbundled(bucket: pa.Table, only_repeated: bool = False) -> tuple[np.ndarra
         ordered = np.sort(hashes)
         kept = np.asarray(pc.is_in(hashes, pa.array(ordered[1:][ordered[1:] == ordered[:-1]])))
     by_bundle = zip(bucket["origins"].to_pylist(), np.split(kept, np.cumsum(list(map(len, bundles)))), strict=False)
-    return hashes[kept], np.hstack([_unsqueeze(origins)[:, wanted] for origins, wanted in by_bundle])
+    return hashes[kept], np.hstack([_unsqueeze(origins).compress(wanted, axis=1) for origins, wanted in by_bundle])
 
 
-def _bucketed_windows(texts: DataFrame, width: int, sizes: Sizes) -> GroupedData:
-    """The hash, document and place of every window, in buckets that each see a repeat together with an earlier one."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(text_bytes // sizes.bucket_bytes + 2, texts.sparkSession.sparkContext.defaultParallelism)
+def _bucketed_windows(texts: DataFrame, width: int, sizes: Sizes, buckets: int, turn: int) -> GroupedData:
+    """The hash, document and place of one pass's windows, in buckets that each see a repeat with an earlier one."""
     digits = math.ceil(math.log(buckets, sizes.fan_out))
     base = math.ceil(buckets ** (1 / digits))
 
@@ -130,7 +131,8 @@ def _bucketed_windows(texts: DataFrame, width: int, sizes: Sizes) -> GroupedData
         for chunk in chunks(batches):
             hashes, counts = shingle_hashes(*split_words(chunk["text"]), width)
             text, word = places(counts)
-            origins = np.stack([chunk["doc_id"].to_numpy()[text], word])
+            due = np.flatnonzero((hashes >> 8).astype(np.uint16) % sizes.passes == turn)
+            hashes, origins = hashes[due], np.stack([chunk["doc_id"].to_numpy()[text[due]], word[due]])
             if len(hashes):
                 yield _bundles(hashes, origins, xxhash.xxh3_64_intdigest(origins[0]) % base**digits, base, 0)
 
@@ -154,11 +156,9 @@ def _point_to_sources(bucket: pa.Table) -> pa.Table:
     )
 
 
-def _routes(texts: DataFrame, min_words: int, sizes: Sizes) -> DataFrame:
-    """Stretches of documents, each with the stretch of an earlier document in which some of its windows seem to be."""
+def _stretches(windows: GroupedData, min_words: int) -> DataFrame:
     return (
-        _bucketed_windows(texts, min_words, sizes)
-        .applyInArrow(_point_to_sources, _POINTERS)
+        windows.applyInArrow(_point_to_sources, _POINTERS)
         .withColumns({f"{of}block": F.floor(F.col(f"{of}word") / _BLOCK_WORDS) for of in ("", "source_")})
         .groupBy("doc_id", "block", "source_id", "source_block")
         .agg(
@@ -170,6 +170,17 @@ def _routes(texts: DataFrame, min_words: int, sizes: Sizes) -> DataFrame:
     )
 
 
+def _routes(texts: DataFrame, min_words: int, sizes: Sizes) -> DataFrame:
+    """Stretches of documents, each with the stretch of an earlier document in which some of its windows seem to be.
+
+    A window's hash decides its pass, so equal windows meet. Storing a pass frees its shuffle before the next begins.
+    """
+    pass_bytes = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // sizes.passes
+    buckets = max(pass_bytes // sizes.bucket_bytes + 2, texts.sparkSession.sparkContext.defaultParallelism)
+    passes = (_bucketed_windows(texts, min_words, sizes, buckets, turn) for turn in range(sizes.passes))
+    return reduce(DataFrame.union, (stored(_stretches(windows, min_words)) for windows in passes))
+
+
 def _copy_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row, with its words, for each passage that is wanted of a document."""
     for chunk in chunks(batches):
@@ -296,7 +307,7 @@ def remove_repeated_spans(docs: DataFrame, min_words: int = 13, sizes: Sizes = S
         raise ValueError("min_words must be at least 1")
     rows = boxed(docs, doc_id=F.col("doc_id").cast("long"), text_hash=F.xxhash64("text"))
     texts = rows.select("doc_id", "text_hash", "row.text").dropna()
-    passages = stored(_passages(texts, stored(_routes(texts, min_words, sizes)), sizes))
+    passages = stored(_passages(texts, _routes(texts, min_words, sizes), sizes))
     found = stored(
         _matches(passages, min_words, sizes)
         .groupBy("doc_id", "text_hash")

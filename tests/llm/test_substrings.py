@@ -1,9 +1,11 @@
 import random
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from furrowlake.llm.frames import by_number
 from furrowlake.llm.jobs import KEPT_WORDS_SQL, repeated_span_removal
 from furrowlake.llm.substrings import Sizes, remove_repeated_spans
 from furrowlake.llm.suffix_automaton import BYTES_PER_WORD, SuffixAutomaton
@@ -96,3 +98,11 @@ def test_what_stays_keeps_its_layout_and_other_columns(spark):
 
 def test_no_documents(spark):
     assert_rows(remove_repeated_spans(documents(spark, [])), [])
+
+
+def test_no_shuffle_holds_the_hashes_of_all_windows(spark):
+    words = [f"w{number}" for number in range(4000)]
+    with patch("furrowlake.llm.substrings.by_number", wraps=by_number) as shuffles:
+        assert_like_brute_force(spark, [(1, " ".join(words)), (2, " ".join(words[50:63]))], 13)
+    hashes = [sum(len(row.hashes) // 8 for row in call.args[0].collect()) for call in shuffles.call_args_list]
+    assert sum(hashes) >= len(words) - 12 and max(hashes) < 0.6 * len(words)
