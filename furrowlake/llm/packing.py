@@ -44,6 +44,13 @@ def _pieces(ids: np.ndarray, counts: np.ndarray, max_tokens: int, end_id: int) -
     return text, [pa.array(piece, pa.int32()), pa.array(starts), pa.array(stops - starts), token_ids]
 
 
+def _encoder_of(tokenizer: dict) -> Encoder:
+    """The encoder stays with a worker's copy of the broadcast, so its later tasks find the known words ready."""
+    if "encoder" not in tokenizer:
+        tokenizer["encoder"] = Encoder(tokenizer["definition"])
+    return tokenizer["encoder"]
+
+
 def cut_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_tokens: int = 1024) -> DataFrame:
     """Encode each ``text``, add ``end_id``, and return one row per piece of at most ``max_tokens`` ids.
 
@@ -54,13 +61,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_tokens:
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for chunk in chunks(batches, _CHUNK_BYTES):
-            encoder = encoder or Encoder(definition.value)
-            text, pieces = _pieces(*encoder.encode(chunk["text"]), max_tokens, end_id)
+            text, pieces = _pieces(*_encoder_of(tokenizer.value).encode(chunk["text"]), max_tokens, end_id)
             yield pa.record_batch([chunk["row"].take(text), *pieces], ["row", *_PIECE.names])
 
     row = F.struct(*map(column, docs.drop("text").columns))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate, chain
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -135,3 +136,14 @@ def test_extra_columns_and_no_rows(spark):
     docs = with_extras(documents(spark, [(1, "a")]), "piece", "Length", "offset", "run")
     assert_extras_kept(pack_pieces(cut_pieces(docs, tokenizer_file(), end_id=2)))
     assert_rows(pack_pieces(cut_pieces(docs.limit(0), tokenizer_file(), end_id=2)), [])
+
+
+def test_the_tasks_of_a_worker_share_one_encoder(spark):
+    docs = documents(spark, [(1, "one two")])
+    with patch.object(type(docs), "mapInArrow", autospec=True, side_effect=type(docs).mapInArrow) as mapping:
+        cut_pieces(docs, tokenizer_file(), end_id=2)
+    rows, task, _ = mapping.call_args.args
+    batches = rows.toArrow().to_batches()
+    with patch("furrowlake.llm.packing.Encoder", wraps=Encoder) as built:
+        assert list(task(batches)) == list(task(batches))
+    assert built.call_count == 1
